@@ -1,5 +1,7 @@
 """Comparing Spark results with each other and with DuckDB's."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -48,3 +50,10 @@ def _column_kinds(table: pa.Table) -> list[tuple[str, str]]:
         (field.name, f"decimal, scale {field.type.scale}" if pa.types.is_decimal(field.type) else str(field.type))
         for field in table.schema
     ]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text. After an action it is the plan that adaptive execution ended with."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()

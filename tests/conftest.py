@@ -1,6 +1,7 @@
 """The shared session and source folders."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.building import write_source
 from wardbook import build_session
+from wardbook.sources import files
 
 
 @pytest.fixture(scope="session")
@@ -69,3 +71,24 @@ def awkward_source(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_source(tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    """A context in which a job dies just before, or just after, it publishes a version of ``target``."""
+    create_text = files.create_text
+
+    @contextmanager
+    def at(target: Path, version: int, published: bool = False):
+        def create_or_stop(spark, path: str, text: str) -> None:
+            fatal = path == f"{target}/_versions/{version:010d}.json"
+            if published or not fatal:
+                create_text(spark, path, text)
+            if fatal:
+                raise OSError("stopped on purpose")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(files, "create_text", create_or_stop)
+            yield
+
+    return at

@@ -1,5 +1,7 @@
 """Exact money arithmetic. Amounts stay decimal throughout; only ratios and forecasts are doubles."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -25,6 +27,16 @@ def total(amount: ColumnOrName, where: Column | None = None) -> Column:
     return or_zero(F.sum(amount if where is None else F.when(where, column(amount))))
 
 
+def subtotal(amount: str) -> Column:
+    """Aggregate: the sum of stored amounts within one statement, for further joining and summing.
+
+    Sums of decimals leave machine words for big numbers, which is slow to add, shuffle and sort. This adds whole
+    cents and keeps to 18 digits: room for a million of the largest amounts that a line can hold.
+    """
+    cents = F.sum((F.col(amount) * 100).cast("bigint"))
+    return (cents * Decimal("0.01")).cast(DecimalType(18, 2))
+
+
 def to_cents(amount: Column) -> Column:
     """The amount to two decimals, halves away from zero."""
     return F.round(amount, 2).cast(MONEY)

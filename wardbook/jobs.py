@@ -28,6 +28,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def source_jobs() -> dict[str, Job]:
+    """The jobs that can be called with just a session and a source."""
+    return {name: job for name, job in all_jobs().items() if "source" in inspect.signature(job).parameters}
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     takes_a_folder = list(signature.parameters)[:2] in (["spark", "source"], ["spark", "target"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.codes import ChangeOp
 from wardbook.functions.columns import count_total, decode, first_match
-from wardbook.loads.mirror import REJECTED_CHANGES, REJECTED_COLUMNS, Mirror, quarantine, winning_changes
+from wardbook.loads.mirror import REJECTED_CHANGES, REJECTED_COLUMNS, Mirror, quarantine
 from wardbook.operators.checks import require_equal
 from wardbook.operators.relational import first_per_key, union_all
 from wardbook.session import run_together
@@ -99,10 +99,13 @@ def merge_bill_line_changes(spark: SparkSession, source: Source, target: Target
     mirror = Mirror(BILL_LINES)
     mirror.start_with(store, hospital.bill_services)
     earlier = store.current()
-    effects = _effects(mirror.stored.read(earlier), winning_changes(hospital.change_feed, BILL_LINES))
 
     with store.publishing() as draft:
-        run_together(spark, lambda: mirror.merge(draft, hospital.change_feed), lambda: draft.replace("effects", effects))
+
+        def report(winners: DataFrame) -> None:
+            draft.replace("effects", _effects(mirror.stored.read(earlier), winners))
+
+        mirror.merge(draft, hospital.change_feed, report)
         reported = draft.read("effects").agg(count_total(decode("effect", {"inserted": 1, "deleted": -1})))
         before, after, (growth,) = run_together(spark, mirror.read(earlier).count, mirror.read(draft).count, reported.first)
         require_equal(after - before, growth, "The bill line count did not move by inserts less deletes")

@@ -4,6 +4,9 @@ Of all usable changes to a row, the one with the greatest ``change_id`` wins. Th
 order, so changes may come late, twice, or in any grouping.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,14 +40,17 @@ class Mirror:
         unchanged = {"last_change_id": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
         self.stored.start_with(store, rows.withColumns(unchanged))
 
-    def merge(self, draft: Draft, feed: DataFrame) -> None:
-        """Apply this table's usable changes in ``feed``, and quarantine its others."""
+    def merge(self, draft: Draft, feed: DataFrame, report: Callable[[DataFrame], None] | None = None) -> None:
+        """Apply this table's usable changes in ``feed``, and quarantine its others.
+
+        ``report`` is given the winning changes, so that it need not parse the feed a second time.
+        """
         with cached(table_changes(feed, self.table)) as changes:
-            run_together(
-                draft.spark,
-                lambda: self.stored.upsert(draft, _new_rows(changes, self.table)),
-                lambda: quarantine(draft, changes.where(~is_usable())),
-            )
+            new_rows = _new_rows(changes, self.table)
+            steps = [partial(self.stored.upsert, draft, new_rows), partial(quarantine, draft, changes.where(~is_usable()))]
+            if report:
+                steps.append(partial(report, _newest(new_rows)))
+            run_together(draft.spark, *steps)
 
     def read(self, version: Version) -> DataFrame:
         """The rows that exist, with their ``last_change_id``: null if they never changed."""

@@ -54,7 +54,7 @@ def _usage(hospital: Hospital) -> DataFrame:
         hospital.patients.select(F.col("id").alias("patient_id"), mark.alias("registration")),
         hospital.patient_visits.select("patient_id", mark.alias("visit")),
         hospital.admissions.select("patient_id", mark.alias("admission")),
-        facts.revenue_lines(hospital).select("patient_id", "net_amount"),
+        facts.revenue_per_statement(hospital, "patient_id").select("patient_id", "net_amount"),
     ]
     return (
         union_all(activity)
@@ -78,7 +78,7 @@ def _centres(points: DataFrame, axes: Sequence[str], segments: int, seed: int) -
     cells = points.groupBy([F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in axes]).agg(
         array_to_vector(F.array([F.avg(axis) for axis in axes])).alias("features"), F.count("*").alias("patients")
     )
-    model = KMeans(k=segments, seed=seed, weightCol="patients", maxIter=100, tol=1e-3).fit(cells)
+    model = KMeans(k=segments, seed=seed, weightCol="patients", maxIter=100, tol=1e-3, solver="row").fit(cells)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

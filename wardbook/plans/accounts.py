@@ -87,12 +87,7 @@ def statement_settlement(spark: SparkSession, source: Source) -> DataFrame:
     is owed on a canceled statement, so it appears only if money was taken on it.
     """
     hospital = open_hospital(spark, source)
-    charges = (
-        facts.billable_lines(hospital)
-        .where(rules.is_patient_paid())
-        .groupBy("statement_id")
-        .agg(total("net_amount").alias("charged"))
-    )
+    charges = facts.sum_per_statement(facts.patient_paid_lines(hospital))
     daily_cash = (
         facts.receipts(hospital)
         .groupBy("statement_id", "date_key")
@@ -108,7 +103,7 @@ def statement_settlement(spark: SparkSession, source: Source) -> DataFrame:
         facts.statements(hospital)
         .join(charges, "statement_id", "left")
         .join(daily_cash, "statement_id", "left")
-        .withColumn("charged", F.when(F.col("statement_status") != StatementStatus.CANCELED, F.col("charged")))
+        .withColumn("charged", F.when(F.col("statement_status") != StatementStatus.CANCELED, F.col("net_amount")))
         .where(F.col("charged").isNotNull() | F.col("cash").isNotNull())
         .withColumn("owed", or_zero("charged"))
         .groupBy("statement_id", "owed")
@@ -119,8 +114,10 @@ def statement_settlement(spark: SparkSession, source: Source) -> DataFrame:
 
 def _entries(hospital: Hospital, receipts: DataFrame, *shared: str) -> DataFrame:
     """Each row is a ``charge`` on its billing date, or signed ``cash`` on the day it was taken."""
-    charges = facts.owed_lines(hospital).select(
-        *shared, F.col("billing_date").alias("date_key"), F.col("net_amount").alias("charge")
+    charges = (
+        facts.sum_per_statement(facts.patient_paid_lines(hospital), *shared)
+        .join(facts.live_statements(hospital), "statement_id")
+        .select(*shared, F.col("billing_date").alias("date_key"), F.col("net_amount").alias("charge"))
     )
     return union_all([charges, receipts.select(*shared, "date_key", rules.signed_amount().alias("cash"))])
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions import rules
 from wardbook.functions.dates import month_of, year_start
+from wardbook.functions.money import as_total
 from wardbook.plans import facts
 from wardbook.sources.hospital import Source, open_hospital
 from wardbook.sources.store import Target, open_store
@@ -50,7 +51,7 @@ def patients_in_period(sketches: DataFrame, first_month: date, last_month: date)
 def approx_bill_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median, 90th and 99th percentile bill per month, for inpatients and outpatients."""
     patient_type = rules.revenue_patient_type().alias("patient_type_label")
-    percentiles = F.percentile_approx("net_amount", list(_PERCENTILES.values()), _PERCENTILE_ACCURACY)
+    percentiles = F.percentile_approx(as_total("net_amount"), list(_PERCENTILES.values()), _PERCENTILE_ACCURACY)
     return (
         facts.revenue_per_statement(open_hospital(spark, source))
         .groupBy(month_of("billing_date").alias("month"), patient_type)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from wardbook.functions import rules
 from wardbook.functions.codes import DealingType, PatientType, StatementStatus
+from wardbook.functions.columns import ColumnOrName
 from wardbook.functions.dates import day_of, local_time
+from wardbook.functions.money import subtotal
 from wardbook.operators.relational import union_all
 from wardbook.sources.hospital import Hospital
 
@@ -47,15 +49,23 @@ def revenue_lines(hospital: Hospital) -> DataFrame:
     return billable_lines(hospital).join(issued_statements(hospital), "statement_id")
 
 
-def revenue_per_statement(hospital: Hospital, *line_columns: str) -> DataFrame:
-    """Revenue lines summed per statement and ``line_columns`` before any join, with their ``line_count``."""
-    sums = [F.count("*").alias("line_count"), *(F.sum(name).alias(name) for name in ("net_amount", "discount_amt"))]
-    summed = billable_lines(hospital).groupBy("statement_id", *line_columns).agg(*sums)
-    return summed.join(issued_statements(hospital), "statement_id")
+def sum_per_statement(lines: DataFrame, *line_columns: ColumnOrName) -> DataFrame:
+    """Bill lines summed per statement and ``line_columns``, with their ``line_count``.
+
+    Do this ahead of a join when a statement's lines mostly agree in those columns, as they do in patient, doctor,
+    encounter and payer. Far less is then shuffled, and a statement with very many lines is no longer a hot key.
+    """
+    sums = (subtotal(name).alias(name) for name in ("net_amount", "discount_amt"))
+    return lines.groupBy("statement_id", *line_columns).agg(F.count("*").alias("line_count"), *sums)
+
+
+def revenue_per_statement(hospital: Hospital, *line_columns: ColumnOrName) -> DataFrame:
+    """``revenue_lines``, summed per statement and ``line_columns`` before the join."""
+    return sum_per_statement(billable_lines(hospital), *line_columns).join(issued_statements(hospital), "statement_id")
 
 
 def typed_revenue_per_statement(hospital: Hospital) -> DataFrame:
-    """Summed revenue with its type. A statement's lines mostly share encounter and payer, so both joins shrink."""
+    """Revenue summed per statement, with its ``revenue_type``."""
     return with_revenue_type(revenue_per_statement(hospital, "encounter_id", "payer_id"), hospital)
 
 
@@ -67,9 +77,9 @@ def with_revenue_type(lines: DataFrame, hospital: Hospital) -> DataFrame:
     return matched.withColumn("revenue_type", rules.revenue_type("insured")).drop("insured")
 
 
-def owed_lines(hospital: Hospital) -> DataFrame:
-    """Billable lines that patients pay themselves, on live statements, with their ``billing_date``."""
-    return billable_lines(hospital).where(rules.is_patient_paid()).join(live_statements(hospital), "statement_id")
+def patient_paid_lines(hospital: Hospital) -> DataFrame:
+    """The billable lines that patients pay themselves. They are owed if their statement is live."""
+    return billable_lines(hospital).where(rules.is_patient_paid())
 
 
 def receipts(hospital: Hospital) -> DataFrame:

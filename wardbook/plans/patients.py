@@ -33,7 +33,8 @@ def revenue_by_acquisition_source(spark: SparkSession, source: Source) -> DataFr
     Patients who were never billed count with 0, so the median says what a registration is typically worth.
     """
     hospital = open_hospital(spark, source)
-    earned = facts.revenue_lines(hospital).groupBy(F.col("patient_id").alias("id")).agg(total("net_amount").alias("earned"))
+    bills = facts.revenue_per_statement(hospital, "patient_id")
+    earned = bills.groupBy(F.col("patient_id").alias("id")).agg(total("net_amount").alias("earned"))
     cohort = ["source_label", "registration_year"]
     frequencies = (
         view_patients(spark, hospital)

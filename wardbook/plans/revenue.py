@@ -49,7 +49,7 @@ def revenue_by_department(spark: SparkSession, source: Source) -> DataFrame:
 def revenue_by_doctor(spark: SparkSession, source: Source) -> DataFrame:
     """Doctors ranked by net revenue, with the cumulative share that shows how few of them earn most of it."""
     hospital = open_hospital(spark, source)
-    doctors = facts.revenue_lines(hospital).groupBy("staff_id").agg(*revenue_measures())
+    doctors = facts.revenue_per_statement(hospital, "staff_id").groupBy("staff_id").agg(*revenue_measures("line_count"))
     earned_so_far = F.sum("net").over(Window.orderBy(F.desc("net"), F.asc_nulls_last("staff_id")))
     return with_staff_name(doctors, hospital, "staff_id", "doctor_name").select(
         "staff_id",
@@ -63,8 +63,11 @@ def revenue_by_doctor(spark: SparkSession, source: Source) -> DataFrame:
 def revenue_by_payer(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue, patients and discount rate per insurer. What patients pay themselves is the row 'Self-pay'."""
     hospital = open_hospital(spark, source)
-    patients = F.count_distinct("patient_id").alias("patients")
-    payers = facts.revenue_lines(hospital).groupBy("payer_id").agg(*revenue_measures(), patients)
+    payers = (
+        facts.revenue_per_statement(hospital, "payer_id", "patient_id")
+        .groupBy("payer_id")
+        .agg(*revenue_measures("line_count"), F.count_distinct("patient_id").alias("patients"))
+    )
     return with_title(payers, code_list(hospital, CodeGroup.PAYER), "payer_id", "title").select(
         "payer_id",
         F.when(rules.is_patient_paid(), "Self-pay").otherwise(F.col("title")).alias("payer_name"),

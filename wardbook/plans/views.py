@@ -132,8 +132,11 @@ def view_amount_to_collect(spark: SparkSession, source: Source) -> DataFrame:
 
     Payments are not subtracted. The view has no key: identical rows are separate charges.
     """
-    return facts.owed_lines(open_hospital(spark, source)).select(
-        "patient_id", F.col("billing_date").alias("date_key"), F.col("net_amount").alias("total_to_collect")
+    hospital = open_hospital(spark, source)
+    return (
+        facts.patient_paid_lines(hospital)
+        .join(facts.live_statements(hospital), "statement_id")
+        .select("patient_id", F.col("billing_date").alias("date_key"), F.col("net_amount").alias("total_to_collect"))
     )
 
 

@@ -1,6 +1,6 @@
 """Faults and edge cases in the source that move reported figures."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,13 +13,10 @@ from wardbook.functions.dates import calendar_days, calendar_months, day_of, mon
 from wardbook.functions.money import total
 from wardbook.operators.intervals import overlap_summary
 from wardbook.operators.relational import union_all
-from wardbook.operators.sequences import by_time, with_previous
 from wardbook.plans import facts
 from wardbook.plans.views import view_admissions, view_amount_to_collect, view_revenue_lines
 from wardbook.sources.hospital import Source, open_hospital
 
-_REPEAT_WITHIN = timedelta(minutes=5)
-
 
 def audit_edge_cases(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
     """The cases that the business rules hinge on: how many the source has, and what the views make of them.
@@ -84,23 +81,6 @@ def audit_encounter_statements(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
-def audit_double_postings(spark: SparkSession, source: Source) -> DataFrame:
-    """Valid bill lines and payments that repeat a like posting within five minutes, with the amount each adds."""
-    hospital = open_hospital(spark, source)
-
-    def repeats(table: str, amount: str, *alike: str) -> DataFrame:
-        postings = hospital.table(table).where(rules.is_valid_posting()).select("id", "created_date", amount, *alike)
-        return (
-            with_previous(postings, [*alike, amount], by_time("created_date", "id"), ["id", "created_date"])
-            .where(F.col("created_date") <= F.col("previous.created_date") + F.lit(_REPEAT_WITHIN))
-            .select(F.lit(table).alias("source_table"), "id", F.col("previous.id").alias("previous_id"), F.col(amount).alias("amount"))
-        )
-
-    lines = repeats("bill_services", "net_amount", "statement_id", "action_id", "payer_id")
-    payments = repeats("statement_transactions", "amount", "patient_statement_id", "payment_code", "payment_type")
-    return lines.unionByName(payments)
-
-
 def audit_bed_overlaps(spark: SparkSession, source: Source, now: datetime = NOW) -> DataFrame:
     """Stays recorded on one bed at the same time: how many others each overlaps, and the lowest of their ids."""
     periods = facts.stay_periods(open_hospital(spark, source), now)
@@ -113,12 +93,12 @@ def audit_late_charges(spark: SparkSession, source: Source) -> DataFrame:
 
     Late charges restate months already reported, so this shows how far back a refresh must reach.
     """
-    months_late = F.greatest(calendar_months("billing_date", "created_date"), F.lit(0))
+    months_late = F.greatest(calendar_months("billing_date", "posted_in"), F.lit(0))
     month = Window.partitionBy("month")
     return (
-        facts.revenue_lines(open_hospital(spark, source))
+        facts.revenue_per_statement(open_hospital(spark, source), month_of("created_date").alias("posted_in"))
         .groupBy(month_of("billing_date").alias("month"), months_late.alias("months_late"))
-        .agg(F.count("*").alias("line_count"), total("net_amount").alias("net"))
+        .agg(F.sum("line_count").alias("line_count"), total("net_amount").alias("net"))
         .withColumn("known_share", ratio(F.sum("net").over(month.orderBy("months_late")), F.sum("net").over(month)))
     )
 

@@ -8,37 +8,48 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardbook.functions import rules
+from wardbook.functions.columns import count_total
+from wardbook.functions.money import as_total
 from wardbook.plans import facts
 from wardbook.sources.hospital import Hospital
 
 
 @dataclass(frozen=True)
 class Origin:
-    """A view's source ``table``, and the view's columns that carry its money and its date."""
+    """A view's source ``table``, and the view's columns that carry its money and its date.
+
+    Where not all source rows belong in the view, ``eligible`` gives those that do, as ``row_count`` and ``amount``.
+    """
 
     table: str
     amount: str | None = None
     day: str = "date_key"
-    select: Callable[[Hospital], DataFrame] | None = None
+    eligible: Callable[[Hospital], DataFrame] | None = None
+
+    def expected_totals(self, hospital: Hospital) -> DataFrame:
+        """One row: the ``row_count`` and ``amount`` that the view must have."""
+        if self.eligible is None:
+            return hospital.table(self.table).select(F.count("*").alias("row_count"), as_total(F.lit(None)).alias("amount"))
+        return self.eligible(hospital).select(count_total("row_count").alias("row_count"), as_total(F.sum("amount")).alias("amount"))
+
 
-    def eligible_rows(self, hospital: Hospital) -> DataFrame:
-        """The source rows that belong in the view, with their money under the view's name for it."""
-        return self.select(hospital) if self.select else hospital.table(self.table)
+def _lines_on(lines: DataFrame, statements: DataFrame) -> DataFrame:
+    eligible = facts.sum_per_statement(lines).join(statements, "statement_id", "left_semi")
+    return eligible.withColumnsRenamed({"line_count": "row_count", "net_amount": "amount"})
 
 
 def _revenue(hospital: Hospital) -> DataFrame:
-    return facts.billable_lines(hospital).join(facts.issued_statements(hospital), "statement_id", "left_semi")
+    return _lines_on(facts.billable_lines(hospital), facts.issued_statements(hospital))
 
 
 def _owed(hospital: Hospital) -> DataFrame:
-    return (
-        facts.billable_lines(hospital)
-        .where(rules.is_patient_paid())
-        .join(facts.live_statements(hospital), "statement_id", "left_semi")
-        .withColumnRenamed("net_amount", "total_to_collect")
-    )
+    return _lines_on(facts.patient_paid_lines(hospital), facts.live_statements(hospital))
+
+
+def _receipts(hospital: Hospital) -> DataFrame:
+    return facts.receipts(hospital).withColumn("row_count", F.lit(1))
 
 
 ORIGINS = {
@@ -47,6 +58,6 @@ ORIGINS = {
     "view_admissions": Origin("admissions"),
     "view_appointments": Origin("appointments"),
     "view_patients": Origin("patients"),
-    "view_collections": Origin("statement_transactions", "amount", select=facts.receipts),
-    "view_amount_to_collect": Origin("bill_services", "total_to_collect", select=_owed),
+    "view_collections": Origin("statement_transactions", "amount", eligible=_receipts),
+    "view_amount_to_collect": Origin("bill_services", "total_to_collect", eligible=_owed),
 }

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.clock import TODAY
@@ -30,18 +30,17 @@ def reconcile_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     hospital = open_hospital(spark, source)
     plain_join = "collections_plain_join"
 
-    def counted(rows: DataFrame, measure: str, *view_names: str) -> DataFrame:
-        return rows.select(F.lit(list(view_names)).alias("view_names"), F.count("*").alias(measure))
+    def applies_to(*view_names: str) -> Column:
+        return F.lit(list(view_names)).alias("view_names")
 
-    copies = count_total("copies").alias("view_rows")
-    counts = [receipts_with_copies(hospital).select(F.lit([plain_join]).alias("view_names"), copies)]
+    counts = [receipts_with_copies(hospital).select(applies_to(plain_join), count_total("copies").alias("view_rows"))]
     for name, view in all_views(spark, hospital).items():
         origin = ORIGINS[name]
-        same_source = [name, plain_join] if name == "view_collections" else [name]
+        same_source = applies_to(name, plain_join) if name == "view_collections" else applies_to(name)
         counts += [
-            counted(hospital.table(origin.table), "source_rows", *same_source),
-            counted(origin.eligible_rows(hospital), "eligible_rows", *same_source),
-            counted(view, "view_rows", name),
+            hospital.table(origin.table).select(same_source, F.count("*").alias("source_rows")),
+            origin.expected_totals(hospital).select(same_source, F.col("row_count").alias("eligible_rows")),
+            view.select(applies_to(name), F.count("*").alias("view_rows")),
         ]
     return (
         union_all(counts)
@@ -98,7 +97,7 @@ def reconcile_revenue_with_to_collect(spark: SparkSession, source: Source) -> Da
         "to_collect": rules.is_patient_paid(),
     }
     return (
-        facts.billable_lines(hospital)
+        facts.sum_per_statement(facts.billable_lines(hospital), "payer_id")
         .join(facts.live_statements(hospital), "statement_id")
         .groupBy(month_of("billing_date").alias("month"))
         .agg(*(total("net_amount", belongs).alias(name) for name, belongs in parts.items()))

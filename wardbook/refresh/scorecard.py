@@ -30,7 +30,7 @@ def executive_monthly_scorecard(spark: SparkSession, source: Source, target: Tar
         return records.groupBy(month_of(day).alias("month")).agg(*(value.alias(name) for name, value in measures.items()))
 
     parts = [
-        monthly(facts.revenue_lines(hospital), "billing_date", net_revenue=F.sum("net_amount")),
+        monthly(facts.revenue_per_statement(hospital), "billing_date", net_revenue=F.sum("net_amount")),
         monthly(facts.receipts(hospital), "date_key", collected=F.sum(rules.signed_amount())),
         monthly(hospital.patient_visits, "visit_date", visits=rows),
         monthly(hospital.admissions.where(~rules.is_canceled_admission()), "admission_date", admissions=rows),

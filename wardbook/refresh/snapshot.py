@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wardbook.clock import TODAY
 from wardbook.functions.dates import month_of, months_covering
-from wardbook.functions.money import MONEY
 from wardbook.operators.checks import require_equal
 from wardbook.operators.relational import union_all
 from wardbook.plans.views import all_views, view_revenue_lines
@@ -17,10 +16,11 @@ from wardbook.quality.eligibility import ORIGINS
 from wardbook.refresh.run_log import recorded_run
 from wardbook.session import run_together
 from wardbook.sources.hospital import Source, open_hospital
-from wardbook.sources.store import Store, Target, open_store
+from wardbook.sources.store import Store, Target, Version, open_store
 
 REVENUE = "view_revenue_lines"
 TO_COLLECT = "view_amount_to_collect"
+CONTENTS = "totals_at_last_full_refresh"
 BY_MONTH = ("month",)
 
 
@@ -33,15 +33,18 @@ def refresh_daily_snapshot(spark: SparkSession, source: Source, target: Target =
     hospital = open_hospital(spark, source)
     store = open_store(spark, target, "snapshot")
     with recorded_run(store, today), store.publishing() as draft:
-        eligible = {name: origin.eligible_rows(hospital) for name, origin in ORIGINS.items()}
+        in_source = union_all(
+            origin.expected_totals(hospital).select(F.lit(name).alias("view_name"), "*") for name, origin in ORIGINS.items()
+        )
         views = all_views(spark, hospital, today)
         writes = (partial(draft.replace, name, with_month(view, name), BY_MONTH) for name, view in views.items())
-        expected, *_ = run_together(spark, _totals(eligible).collect, *writes)
+        expected, *_ = run_together(spark, in_source.where(F.col("row_count") > 0).collect, *writes)
 
-        stored = {name: draft.read(name) for name in views}
-        require_equal(sorted(_totals(stored).collect()), sorted(expected), "The snapshot differs from its source")
+        draft.replace(CONTENTS, _monthly_totals(draft))
+        stored = draft.read(CONTENTS).groupBy("view_name").sum("row_count", "amount").collect()
+        require_equal(sorted(stored), sorted(expected), "The snapshot differs from its source")
         draft.notes["today"] = today.isoformat()
-    return _totals(stored, "month")
+    return store.read(CONTENTS)
 
 
 def import_revenue_period(
@@ -69,10 +72,10 @@ def with_month(view: DataFrame, view_name: str) -> DataFrame:
     return view.withColumn("month", month_of(ORIGINS[view_name].day))
 
 
-def _totals(views: dict[str, DataFrame], *by: str) -> DataFrame:
-    def amounts(name: str, rows: DataFrame) -> DataFrame:
-        amount = ORIGINS[name].amount
-        return rows.select(F.lit(name).alias("view_name"), *by, (F.col(amount) if amount else F.lit(None).cast(MONEY)).alias("amount"))
+def _monthly_totals(snapshot: Version) -> DataFrame:
+    def amounts(name: str, amount: str | None) -> DataFrame:
+        money = [F.col(amount).alias("amount")] if amount else []
+        return snapshot.read(name).select(F.lit(name).alias("view_name"), "month", *money)
 
-    stacked = union_all(amounts(name, rows) for name, rows in views.items())
-    return stacked.groupBy("view_name", *by).agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount"))
+    stacked = union_all(amounts(name, origin.amount) for name, origin in ORIGINS.items())
+    return stacked.groupBy("view_name", "month").agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount"))

@@ -17,7 +17,7 @@ from wardbook.sources.schemas import TIME, Table
 
 OK = "ok"
 
-# Money and times travel as text in these notations. Every other column is a whole JSON number.
+# Money and times travel as text in these notations. Ids and codes are whole JSON numbers.
 _TEXT_NOTATION = {
     MONEY: r"\A-?[0-9]+\.[0-9]{2}\z",
     TIME: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
@@ -28,25 +28,27 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def check_changes(feed: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Add a ``verdict`` and the typed columns of ``tables`` to every change, in one pass.
 
-    The verdict is the first that applies of ``unknown_table``, ``unknown_op``, ``ok`` for a delete,
-    ``malformed``, ``bad_value`` and ``missing_required``, and otherwise ``ok``. An absent column takes its
-    default, an explicit null does not, and unknown keys are ignored. No payload makes the job fail.
+    An absent column takes its default, an explicit null does not, and unknown keys are ignored. No payload
+    makes the job fail. The typed columns mean something only where the verdict is ``ok``.
     """
+    fields = F.col("_fields")
     types = {field.name: field.dataType for table in tables for field in _payload_fields(table)}
-    # The parser stops at the end of the first value. Inside a list, it must read on to the closing marker,
-    # and so trips over anything that trails the object.
-    listed = F.concat(F.lit("["), "payload", F.lit(",null]"))
-    typed = (
-        feed.withColumn("_listed", F.from_json(listed, "array<map<string,variant>>", _STRICT_JSON))
-        .withColumn("_fields", F.when(F.size("_listed") == 2, F.col("_listed")[0]))
-        .withColumns({f"_{name}": F.schema_of_variant(F.col("_fields")[name]) for name in types})
-        .withColumns({name: _typed_value(name, data_type, tables) for name, data_type in types.items()})
+    verdict = first_match(
+        [
+            (~F.col("source_table").isin([table.name for table in tables]), "unknown_table"),
+            (~F.col("op").isin(*ChangeOp.ALL), "unknown_op"),
+            (F.col("op") == ChangeOp.DELETE, OK),
+            (fields.isNull(), "malformed"),
+            (any_of(_has_misfit(fields, data_type, tables) for data_type in dict.fromkeys(types.values())), "bad_value"),
+            (decode("source_table", {table.name: _lacks_required(fields, table) for table in tables}), "missing_required"),
+        ],
+        OK,
     )
-    verdict = decode("source_table", {table.name: _verdict(table) for table in tables}, "unknown_table")
+    values = (_typed_value(fields[name], name, data_type, tables).alias(name) for name, data_type in types.items())
     # A filter on a plain column would be rewritten in terms of the payload and parse it once per field.
     # Filters don't move below a generator.
-    checked = F.inline(F.array(F.struct(verdict.alias("verdict"), *types)))
-    return typed.select(*feed.columns, F.col("row_id").alias("id"), checked)
+    checked = F.inline(F.array(F.struct(verdict.alias("verdict"), *values)))
+    return feed.withColumn("_fields", _json_object("payload")).select(*feed.columns, F.col("row_id").alias("id"), checked)
 
 
 def table_changes(feed: DataFrame, table: Table) -> DataFrame:
@@ -59,39 +61,44 @@ def is_usable() -> Column:
     return F.col("verdict") == OK
 
 
+def _json_object(text: str) -> Column:
+    """The fields of a complete JSON object; null for any other text.
+
+    The parser stops at the end of the first value. Inside a list it must read on to the closing marker, and so
+    trips over anything that trails the object.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<map<string,variant>>", _STRICT_JSON)
+    return F.transform(F.array(listed), lambda values: F.when(F.size(values) == 2, values[0]))[0]
+
+
 def _payload_fields(table: Table) -> list[StructField]:
     return [field for field in table.fields if field.name != "id"]
 
 
-def _json_type(name: str) -> Column:
-    """``BIGINT``, ``STRING`` and so on; ``VOID`` for an explicit null, and null for an absent field."""
-    return F.col(f"_{name}")
+def _has_misfit(fields: Column, data_type: DataType, tables: Sequence[Table]) -> Column:
+    """Whether one of the table's columns of this type has a value that is neither null nor valid."""
 
+    def misfit(value: Column) -> Column:
+        kind = F.schema_of_variant(value)
+        notation = _TEXT_NOTATION.get(data_type)
+        well_written = (kind == "STRING") & value.cast("string").rlike(notation) if notation else kind == "BIGINT"
+        return value.isNotNull() & ~F.is_variant_null(value) & ~(well_written & value.try_cast(data_type).isNotNull())
 
-def _typed_value(name: str, data_type: DataType, tables: Sequence[Table]) -> Column:
-    raw = F.col("_fields")[name]
-    if data_type in _TEXT_NOTATION:
-        text = raw.cast("string")
-        value = F.when((_json_type(name) == "STRING") & text.rlike(_TEXT_NOTATION[data_type]), text.try_cast(data_type))
-    else:
-        value = F.when(_json_type(name) == "BIGINT", raw.try_cast(data_type))
-    defaults = {table.name: table.defaults[name] for table in tables if name in table.defaults}
-    if defaults:
-        value = value.when(_json_type(name).isNull(), decode("source_table", defaults).cast(data_type))
-    return value
+    names = {
+        table.name: F.lit([field.name for field in _payload_fields(table) if field.dataType == data_type])
+        for table in tables
+    }
+    return F.exists(F.transform(decode("source_table", names), lambda name: fields[name]), misfit)
 
 
-def _verdict(table: Table) -> Column:
-    fields = _payload_fields(table)
-    mistyped = any_of((_json_type(field.name) != "VOID") & F.col(field.name).isNull() for field in fields)
-    incomplete = any_of(F.col(field.name).isNull() for field in fields if not field.nullable)
-    return first_match(
-        [
-            (~F.col("op").isin(*ChangeOp.ALL), "unknown_op"),
-            (F.col("op") == ChangeOp.DELETE, OK),
-            (F.col("_fields").isNull(), "malformed"),
-            (mistyped, "bad_value"),
-            (incomplete, "missing_required"),
-        ],
-        OK,
+def _lacks_required(fields: Column, table: Table) -> Column:
+    required = (field.name for field in _payload_fields(table) if not field.nullable)
+    return any_of(
+        F.is_variant_null(fields[name]) | (fields[name].isNull() & F.lit(name not in table.defaults)) for name in required
     )
+
+
+def _typed_value(value: Column, name: str, data_type: DataType, tables: Sequence[Table]) -> Column:
+    defaults = {table.name: table.defaults[name] for table in tables if name in table.defaults}
+    typed = value.try_cast(data_type)
+    return F.when(value.isNull(), decode("source_table", defaults)).otherwise(typed) if defaults else typed
