@@ -115,8 +115,9 @@ def _row(generator: random.Random, table: str) -> dict:
 def _change(generator: random.Random, change_id: int) -> dict:
     table = generator.choice(FEED_TABLES).name
     extracted = date(2024, 3, 11) + timedelta(days=generator.randrange(20))
-    row = change(change_id, table, generator.choice("IIIUUUUDXu"), _key(generator, table), str(extracted), **_row(generator, table))
-    row["changed_at"] = datetime(2024, 3, 10) + timedelta(days=generator.randrange(3), seconds=generator.choice(_SECONDS))
+    op = generator.choice("IIIUUUUDXu")
+    row = change(change_id, table, op, _key(generator, table), str(extracted), **_row(generator, table))
+    row["changed_at"] = datetime(2024, 3, 10 + generator.randrange(3)) + timedelta(seconds=generator.choice(_SECONDS))
     if generator.random() < 0.15:
         row["row_id"] = 2**34 + generator.randrange(8)
     if generator.random() < 0.03:

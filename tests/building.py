@@ -9,7 +9,7 @@ from textwrap import dedent
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardbook import Hospital
@@ -18,13 +18,22 @@ from wardbook.sources.schemas import CODE, DAY, FLAG, KEY, TABLES, TEXT, TIME
 
 Rows = list[dict] | str
 
-_PARSERS = {KEY: int, CODE: int, TEXT: str, MONEY: Decimal, FLAG: json.loads, DAY: date.fromisoformat, TIME: datetime.fromisoformat}
+_PARSERS = {
+    KEY: int,
+    CODE: int,
+    TEXT: str,
+    MONEY: Decimal,
+    FLAG: json.loads,
+    DAY: date.fromisoformat,
+    TIME: datetime.fromisoformat,
+}
 _FILLERS = {KEY: 1, CODE: 1, MONEY: "10.00", DAY: "2024-03-11", TIME: "2024-01-15 10:00"}
 
 
 def parse_rows(text: str) -> list[dict]:
     """Rows from CSV text with a header. An empty field is null."""
-    return [{name: value or None for name, value in row.items()} for row in csv.DictReader(dedent(text).strip().splitlines())]
+    rows = csv.DictReader(dedent(text).strip().splitlines())
+    return [{name: value or None for name, value in row.items()} for row in rows]
 
 
 def arrow_table(name: str, rows: Rows) -> pa.Table:
@@ -36,14 +45,19 @@ def arrow_table(name: str, rows: Rows) -> pa.Table:
         given = row.get(field.name, filler)
         return _PARSERS[field.dataType](given) if isinstance(given, str) else given
 
-    numbered = ({"id": number, **row} for number, row in enumerate(parse_rows(rows) if isinstance(rows, str) else rows, 1))
+    listed = parse_rows(rows) if isinstance(rows, str) else rows
+    numbered = ({"id": number, **row} for number, row in enumerate(listed, 1))
     complete = [{field.name: value(row, field) for field in table.fields} for row in numbered]
     return pa.Table.from_pylist(complete, to_arrow_schema(table.schema))
 
 
 def hospital_of(spark: SparkSession, **tables: Rows) -> Hospital:
     """A hospital in memory. Tables that are not given are empty."""
-    return Hospital.from_frames(spark, **{name: spark.createDataFrame(arrow_table(name, rows)) for name, rows in tables.items()})
+
+    def frame(name: str) -> DataFrame:
+        return spark.createDataFrame(arrow_table(name, tables[name]), TABLES[name].schema)
+
+    return Hospital.from_frames(spark, **{name: frame(name) for name in tables})
 
 
 def write_source(folder: Path, **tables: Rows) -> str:
@@ -58,4 +72,11 @@ def change(change_id: int, table: str, op: str, row_id: int, extracted: str = "2
     """A row of the change feed whose payload is a valid row of ``table`` with these values."""
     (row,) = arrow_table(table, [values]).drop_columns("id").to_pylist()
     payload = None if op == "D" else json.dumps(row, default=str)
-    return {"change_id": change_id, "source_table": table, "op": op, "row_id": row_id, "extract_date": extracted, "payload": payload}
+    return {
+        "change_id": change_id,
+        "source_table": table,
+        "op": op,
+        "row_id": row_id,
+        "extract_date": extracted,
+        "payload": payload,
+    }

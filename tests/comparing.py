@@ -41,7 +41,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(rows_of(actual), rows_of(expected)):
         if found != wanted:
-            assert found == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
+            assert found == tuple(pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in wanted)
 
 
 def _column_kinds(table: pa.Table) -> list[tuple[str, str]]:

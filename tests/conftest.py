@@ -9,6 +9,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.building import write_source
 from wardbook import build_session
+from wardbook.operators import skew
 from wardbook.sources import files
 
 
@@ -19,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         # Clocks in this zone go forward on the default reporting day, which shows up any use of zoned times.
@@ -48,6 +50,13 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def nothing_is_small(settings, monkeypatch):
+    """Plan as for huge tables: no table is broadcast, and even a few rows can make a key hot."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
+
+
 @pytest.fixture(scope="session")
 def small_source() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -24,7 +24,8 @@ def assert_close(estimates: list[tuple], exact: dict[tuple, list]) -> None:
 
 def test_patient_estimates_are_close_for_every_period(spark, source, tmp_path):
     periods, winter = defaultdict(list), defaultdict(list)
-    for day, section, patient in rows_of(run_spec("view_revenue_lines", source), "billing_date", "section_id", "patient_id"):
+    lines = run_spec("view_revenue_lines", source)
+    for day, section, patient in rows_of(lines, "billing_date", "section_id", "patient_id"):
         for period in (("month", day.replace(day=1)), ("year", date(day.year, 1, 1)), ("all", None)):
             periods[(*period, section)].append(patient)
         if date(2023, 12, 1) <= day < date(2024, 3, 1):
@@ -38,8 +39,8 @@ def test_patient_estimates_are_close_for_every_period(spark, source, tmp_path):
 def test_percentiles_are_real_bills_at_nearly_the_right_rank(spark, source):
     bills = defaultdict(Counter)
     lines = run_spec("view_revenue_lines", source)
-    for day, label, statement, amount in rows_of(lines, "billing_date", "patient_type_label", "statement_id", "net_amount"):
-        bills[day.replace(day=1), label][statement] += amount
+    for day, label, bill, amount in rows_of(lines, "billing_date", "patient_type_label", "statement_id", "net_amount"):
+        bills[day.replace(day=1), label][bill] += amount
 
     estimates = rows_of(approx_bill_percentiles(spark, source))
     assert {row[:2]: row[2] for row in estimates} == {key: len(group) for key, group in bills.items()}

@@ -8,7 +8,13 @@ from tests.building import hospital_of
 from wardbook.sources.feed import check_changes
 from wardbook.sources.schemas import FEED_TABLES
 
-LINE = {"statement_id": 2**40, "encounter_id": 1, "patient_id": -3, "net_amount": "-12.50", "created_date": "2024-03-10 02:30:00"}
+LINE = {
+    "statement_id": 2**40,
+    "encounter_id": 1,
+    "patient_id": -3,
+    "net_amount": "-12.50",
+    "created_date": "2024-03-10 02:30:00",
+}
 TEXT = json.dumps(LINE)
 
 
@@ -51,7 +57,8 @@ def test_values_outside_their_notation_are_bad(spark):
         "net_amount": [12.55, "12,50", "12.505", "1e2", " 12.50", "12.50\n", "10000000000.00", "n/a"],
         "created_date": ["2023-02-29 08:00:00", "2024-03-11", "2024-03-11T08:00:00", "2024-03-11 24:00:00", 20240311],
     }
-    assert_verdict(spark, "bad_value", [line_with(**{name: value}) for name, values in wrong.items() for value in values])
+    payloads = [line_with(**{name: value}) for name, values in wrong.items() for value in values]
+    assert_verdict(spark, "bad_value", payloads)
 
 
 def test_a_bad_value_is_reported_before_a_missing_one(spark):

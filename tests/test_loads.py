@@ -7,7 +7,12 @@ from tests.comparing import assert_same_rows, rows_of, run_spec
 from wardbook import CheckFailed, Hospital, Store, TargetExists
 from wardbook.loads.beds import mark_occupied_beds
 from wardbook.loads.billing import complete_bill_lines, derive_statements
-from wardbook.loads.changes import load_new_bill_lines, merge_bill_line_changes, merge_statement_changes, validate_change_feed
+from wardbook.loads.changes import (
+    load_new_bill_lines,
+    merge_bill_line_changes,
+    merge_statement_changes,
+    validate_change_feed,
+)
 from wardbook.loads.database import load_bookable_resources, load_hospital_database
 from wardbook.loads.dimensions import load_dimension_tables
 from wardbook.loads.mirror import Mirror
@@ -74,7 +79,11 @@ def test_lines_without_a_statement_are_quarantined_unchanged(spark, tmp_path):
 
 @pytest.mark.parametrize("consistent, patient", [(False, 9), (True, 6)])
 def test_marking_beds_survives_a_stop_and_a_repeat(spark, tmp_path, stopping, consistent, patient):
-    admissions = [{"id": 5, "patient_id": 9, "bed_id": 1, "status": 1}, {"id": 6, "patient_id": 6, "bed_id": 1, "status": 2}]
+    admissions = """
+        id,patient_id,bed_id,status
+        5,9,1,1
+        6,6,1,2
+    """
     hospital = hospital_of(spark, beds=[{}], admissions=admissions)
     with stopping(tmp_path, version=2):
         mark_occupied_beds(spark, hospital, tmp_path, consistent)
@@ -120,7 +129,8 @@ def test_a_late_change_neither_overwrites_nor_revives(spark, tmp_path):
         change(1, "patient_statement", "U", 1, "2024-03-12"),
         change(2, "patient_statement", "U", 2, "2024-03-12", status=4),
     ]
-    merged = merge_statement_changes(spark, hospital_of(spark, patient_statement=[{}, {}], change_feed=feed), tmp_path, 1)
+    hospital = hospital_of(spark, patient_statement=[{}, {}], change_feed=feed)
+    merged = merge_statement_changes(spark, hospital, tmp_path, extracts_per_run=1)
     assert rows_of(merged, "id", "status", "last_change_id") == [(2, 3, 6)]
 
 
@@ -144,7 +154,8 @@ def test_merging_extracts_resumes_after_a_stop_and_then_rests(spark, awkward_sou
 def test_an_extract_that_grew_is_merged_again(spark, tmp_path):
     feed = [change(1, "patient_statement", "I", 1), change(2, "patient_statement", "I", 2)]
     for delivered in (1, 2):
-        assert merge_statement_changes(spark, hospital_of(spark, change_feed=feed[:delivered]), tmp_path).count() == delivered
+        hospital = hospital_of(spark, change_feed=feed[:delivered])
+        assert merge_statement_changes(spark, hospital, tmp_path).count() == delivered
 
 
 def test_merging_bill_lines_again_has_no_effect(spark, awkward_source, tmp_path):

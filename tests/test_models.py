@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import hospital_of
-from tests.comparing import duckdb_over, rows_of, run_spec
+from tests.comparing import rows_of, run_spec
 from wardbook import Hospital, Store
 from wardbook.models.cashier_days import flag_unusual_cashier_days
 from wardbook.models.forecast import forecast_department_revenue
@@ -49,7 +49,8 @@ def test_every_later_booking_is_scored_without_regard_to_its_outcome(spark, hard
     scored = predict_no_show(spark, hospital).toArrow()
     bookings = rows_of(run_spec("view_appointments", hard_source), "id", "appointment_status", "date_key")
     outcomes = {"No Show": True, "Completed": False}
-    assert rows_of(scored, "id", "missed") == [(row_id, outcomes.get(label)) for row_id, label, day in bookings if day >= date(2023, 10, 1)]
+    later = [(row_id, outcomes.get(label)) for row_id, label, day in bookings if day >= date(2023, 10, 1)]
+    assert rows_of(scored, "id", "missed") == later
     assert all(0 < probability < 1 for probability in scored["probability"].to_pylist())
 
     all_missed = rewritten(hospital.appointments, "appointment_date >= '2023-10-01'", "status", "5")
@@ -61,7 +62,8 @@ def test_stay_model_beats_the_training_median_on_later_stays(spark, large_source
     predictions = predict_length_of_stay(spark, large_source, tmp_path)
     known = predictions.dropna().toPandas()
     stays = run_spec("view_admissions", large_source).to_pandas()
-    median = stays.query("status == 5 and admission_date < '2023-10-01' and discharge_date < '2023-10-01'").length_of_stay.median()
+    history = stays.query("status == 5 and admission_date < '2023-10-01' and discharge_date < '2023-10-01'")
+    median = history.length_of_stay.median()
     model_error, median_error = ((known.actual_days - guess).abs().mean() for guess in (known.predicted_days, median))
     assert model_error <= 0.9 * median_error
 
@@ -74,7 +76,8 @@ def test_stay_model_beats_the_training_median_on_later_stays(spark, large_source
 def test_every_later_stay_is_scored_without_regard_to_its_discharge(spark, hard_source):
     hospital = Hospital.from_folder(spark, hard_source)
     scored = predict_length_of_stay(spark, hospital).toArrow()
-    stays = rows_of(run_spec("view_admissions", hard_source), "id", "status", "date_key", "discharge_date", "length_of_stay")
+    admissions = run_spec("view_admissions", hard_source)
+    stays = rows_of(admissions, "id", "status", "date_key", "discharge_date", "length_of_stay")
     assert rows_of(scored, "id", "actual_days") == [
         (row_id, days if status == 5 and discharged else None)
         for row_id, status, day, discharged, days in stays
@@ -82,7 +85,8 @@ def test_every_later_stay_is_scored_without_regard_to_its_discharge(spark, hard_
     ]
     assert all(1 <= days < np.inf for days in scored["predicted_days"].to_pylist())
 
-    backdated = rewritten(hospital.admissions, "admission_date >= '2023-10-01'", "discharge_date", "TIMESTAMP_NTZ '2020-01-01'")
+    long_ago = "TIMESTAMP_NTZ '2020-01-01'"
+    backdated = rewritten(hospital.admissions, "admission_date >= '2023-10-01'", "discharge_date", long_ago)
     again = predict_length_of_stay(spark, hospital.replacing(admissions=backdated))
     assert rows_of(again, "id", "predicted_days") == rows_of(scored, "id", "predicted_days")
 
@@ -173,4 +177,4 @@ def test_every_cashier_day_gets_a_finite_score_and_its_own_rank(spark, hard_sour
     days = flag_unusual_cashier_days(spark, hard_source).toPandas()
     assert sorted(days.review_rank) == list(range(1, len(days) + 1))
     assert np.isfinite(days.score).all() and days.reason.notna().all()
-    assert [(days.transactions.sum(),)] == duckdb_over(hard_source).sql("SELECT count(*) FROM statement_transactions").fetchall()
+    assert days.transactions.sum() == Hospital.from_folder(spark, hard_source).statement_transactions.count()

@@ -91,7 +91,8 @@ def test_median_is_exact_within_and_across_bands(spark):
     rows = [{"group": group, "x": value, "times": times} for group, values in groups.items() for value, times in values]
     medians = dict(rows_of(exact_median(frame(spark, rows), ["group"], "x", "times")))
     assert medians == {
-        group: statistics.median(value for value, times in values for _ in range(times)) for group, values in groups.items()
+        group: statistics.median(value for value, times in values for _ in range(times))
+        for group, values in groups.items()
     }
 
 
@@ -121,7 +122,7 @@ def test_top_per_group_is_the_same_when_sliced_first(spark, settings, events):
 
 def test_top_one_join_keeps_the_left_rows_and_the_chosen_row_whole(spark):
     payments = frame(spark, [{"receipt": receipt} for receipt in (1, 2, 3)])
-    handled = frame(spark, [{"id": 2, "receipt": 1, "by": "B"}, {"id": 1, "receipt": 1, "by": None}, {"id": 3, "receipt": 2, "by": "A"}])
+    handled = spark.sql("SELECT * FROM VALUES (2, 1, 'B'), (1, 1, NULL), (3, 2, 'A') AS t (id, receipt, cashier)")
     assert rows_of(join_top_one(payments, handled, ["receipt"], "id")) == [(1, 1, None), (2, 3, "A"), (3, None, None)]
 
 

@@ -14,7 +14,11 @@ from wardbook import CheckFailed, Hospital, Store
 from wardbook.plans.views import view_collections_one_cashier
 from wardbook.quality.constraints import check_constraints
 from wardbook.quality.duplicates import duplicate_patient_groups
-from wardbook.quality.fanout import detect_receipt_fanout, reconcile_collections_by_cashier, reconcile_collections_by_day
+from wardbook.quality.fanout import (
+    detect_receipt_fanout,
+    reconcile_collections_by_cashier,
+    reconcile_collections_by_day,
+)
 from wardbook.quality.orphans import audit_orphan_references
 from wardbook.quality.postings import audit_double_postings
 from wardbook.quality.reconcile import reconcile_revenue_to_source, reconcile_row_counts
@@ -25,11 +29,12 @@ def test_a_payment_with_two_cashier_rows_is_found_and_counted_once(spark):
     hospital = hospital_of(
         spark,
         statement_transactions=[{"amount": amount} for amount in ("100.00", "50.00", "25.00")],
-        cashier_funds=[{"receipt_id": 1, "staff_id": 7}, {"receipt_id": 1, "staff_id": 8}, {"receipt_id": 2, "staff_id": 7}],
+        cashier_funds=[{"receipt_id": receipt, "staff_id": cashier} for receipt, cashier in [(1, 7), (1, 8), (2, 7)]],
     )
     assert rows_of(reconcile_collections_by_day(spark, hospital), "source_amount", "joined_amount") == [(175, 275)]
     assert rows_of(detect_receipt_fanout(spark, hospital), "receipt_id", "overstatement") == [(1, 100)]
-    assert rows_of(view_collections_one_cashier(spark, hospital), "amount", "staff_id") == [(25, None), (50, 7), (100, 7)]
+    corrected = view_collections_one_cashier(spark, hospital)
+    assert rows_of(corrected, "amount", "staff_id") == [(25, None), (50, 7), (100, 7)]
 
 
 def test_checks_notice_when_a_repeated_key_inflates_a_view(spark):
@@ -57,7 +62,7 @@ def test_groups_that_do_not_reconcile_are_stored(spark, awkward_source, tmp_path
 
 
 def test_orphan_rows_are_stored_with_their_ids(spark, tmp_path):
-    hospital = hospital_of(spark, patients=[{}], appointments=[{"patient_id": 1}, {"patient_id": 5}, {"patient_id": None}])
+    hospital = hospital_of(spark, patients=[{}], appointments=[{"patient_id": patient} for patient in (1, 5, None)])
     audit_orphan_references(spark, hospital, tmp_path)
     assert rows_of(Store(spark, tmp_path).read("findings")) == [("appointments.patient_id", 2, 5)]
 
@@ -68,8 +73,12 @@ def test_repeats_are_found_across_midnight_up_to_exactly_five_minutes(spark):
     assert rows_of(audit_double_postings(spark, hospital), "id", "previous_id") == [(2, 1), (3, 2)]
 
 
+def words_of(name: str | None) -> list[str]:
+    return [word for word in unicodedata.normalize("NFC", name or "").lower().split(" ") if word]
+
+
 def groups_by_comparing_all_pairs(patients: list[tuple]) -> list[tuple]:
-    words = {row_id: [w for w in unicodedata.normalize("NFC", name or "").lower().split(" ") if w] for row_id, name, _ in patients}
+    words = {row_id: words_of(name) for row_id, name, _ in patients}
     born = {row_id: birth_date for row_id, _, birth_date in patients if birth_date and words[row_id]}
     groups = {row_id: {row_id} for row_id in born}
     for a in born:

@@ -5,9 +5,8 @@ from datetime import date
 import pytest
 
 from tests.building import change, hospital_of
-from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of, run_spec
 from wardbook import CheckFailed, Hospital, Store
-from wardbook.loads.mirror import apply_changes, winning_changes
 from wardbook.plans.views import all_views, view_revenue_lines
 from wardbook.refresh.clock_values import CLOCK_VALUES, refresh_clock_changes
 from wardbook.refresh.incremental import refresh_revenue_incremental, refresh_to_collect_window
@@ -15,7 +14,6 @@ from wardbook.refresh.run_log import run_history
 from wardbook.refresh.scorecard import executive_monthly_scorecard
 from wardbook.refresh.snapshot import REVENUE, TO_COLLECT, import_revenue_period, refresh_daily_snapshot
 from wardbook.refresh.star import DIMENSION_KEYS, build_star_schema
-from wardbook.sources.schemas import BILL_LINES, STATEMENTS
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in range(1, 5))
 
@@ -34,7 +32,9 @@ def moving_bill(spark):
     )
 
 
-def test_a_refresh_replaces_the_whole_snapshot_even_after_a_stop(spark, moving_bill, awkward_source, tmp_path, stopping):
+def test_a_refresh_replaces_the_whole_snapshot_even_after_a_stop(
+    spark, moving_bill, awkward_source, tmp_path, stopping
+):
     store = Store(spark, tmp_path)
     refresh_daily_snapshot(spark, awkward_source, tmp_path)
     with stopping(tmp_path, version=2):
@@ -45,7 +45,8 @@ def test_a_refresh_replaces_the_whole_snapshot_even_after_a_stop(spark, moving_b
     refresh_daily_snapshot(spark, moving_bill, tmp_path)
     for name, view in all_views(spark, moving_bill).items():
         assert_same_rows(store.read(name).drop("month"), view)
-    assert [run.status for run in run_history(store).orderBy("recorded_at").collect()] == ["succeeded", "failed", "succeeded"]
+    runs = run_history(store).orderBy("recorded_at").collect()
+    assert [run.status for run in runs] == ["succeeded", "failed", "succeeded"]
 
 
 def test_a_view_that_multiplies_rows_is_not_published(spark, tmp_path):
@@ -71,7 +72,8 @@ def test_incremental_refresh_rewrites_only_the_months_that_differ(spark, moving_
     unaffected = store.current().folders(REVENUE, month=[JANUARY, MARCH])
 
     report = refresh_revenue_incremental(spark, moving_bill, tmp_path)
-    assert rows_of(report, "month", "lines_before", "lines_after") == [(JANUARY, 1, 1), (FEBRUARY, 2, 0), (MARCH, 1, 1), (APRIL, 0, 2)]
+    lines = rows_of(report, "month", "lines_before", "lines_after")
+    assert lines == [(JANUARY, 1, 1), (FEBRUARY, 2, 0), (MARCH, 1, 1), (APRIL, 0, 2)]
     assert store.current().folders(REVENUE, month=[JANUARY, FEBRUARY, MARCH]) == unaffected
 
     refreshed = store.current().tables
@@ -84,11 +86,12 @@ def test_incremental_refreshes_over_a_growing_feed_equal_a_full_rebuild(spark, a
     first_week = hospital.change_feed.where("extract_date < '2024-03-18'")
     refresh_revenue_incremental(spark, hospital.replacing(change_feed=first_week), tmp_path)
     refresh_revenue_incremental(spark, hospital, tmp_path)
-    changed = {
-        table.name: apply_changes(hospital.table(table.name), winning_changes(hospital.change_feed, table))
-        for table in (BILL_LINES, STATEMENTS)
-    }
-    assert_same_rows(Store(spark, tmp_path).read(REVENUE).drop("month"), view_revenue_lines(spark, hospital.replacing(**changed)))
+    changed = hospital_of(
+        spark,
+        bill_services=run_spec("merged_bill_lines", awkward_source).to_pylist(),
+        patient_statement=run_spec("merged_statements", awkward_source).to_pylist(),
+    ).replacing(patient_visits=hospital.patient_visits, admissions=hospital.admissions)
+    assert_same_rows(Store(spark, tmp_path).read(REVENUE).drop("month"), view_revenue_lines(spark, changed))
 
 
 def test_a_window_refresh_clears_its_months_and_leaves_the_others_stale(spark, moving_bill, tmp_path):
@@ -130,4 +133,5 @@ def test_a_star_with_an_ambiguous_key_is_not_published(spark, moving_bill, tmp_p
 def test_a_scorecard_replaces_the_previous_one(spark, awkward_source, moving_bill, tmp_path):
     executive_monthly_scorecard(spark, awkward_source, tmp_path)
     executive_monthly_scorecard(spark, moving_bill, tmp_path)
-    assert rows_of(Store(spark, tmp_path).read("scorecard"), "month", "net_revenue") == [(JANUARY, 10), (FEBRUARY, 20), (MARCH, 10)]
+    stored = Store(spark, tmp_path).read("scorecard")
+    assert rows_of(stored, "month", "net_revenue") == [(JANUARY, 10), (FEBRUARY, 20), (MARCH, 10)]

@@ -63,6 +63,14 @@ def test_partitions_are_read_replaced_and_emptied_on_their_own(store, monthly):
     assert store.read("rows", month=[FEBRUARY]).dtypes == monthly.dtypes
 
 
+def test_many_small_appends_are_joined_up_and_their_folders_retired(spark, store):
+    for number in range(18):
+        with store.publishing() as draft:
+            draft.append("numbers", spark.range(number, number + 1, 1, 1))
+    assert rows_of(store.read("numbers")) == [(number,) for number in range(18)]
+    assert (len(store.current().folders("numbers")), len(store.retired_folders())) == (2, 17)
+
+
 def test_routing_fills_several_tables_with_their_own_columns(store, monthly):
     with store.publishing() as draft:
         destination = F.when(F.col("month").isNull(), "undated").otherwise("dated")
@@ -73,7 +81,10 @@ def test_routing_fills_several_tables_with_their_own_columns(store, monthly):
 
 @pytest.fixture
 def counters(spark, store):
-    table = KeyedTable("counters", ["id"], lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), ids_per_shard=50_000)
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = KeyedTable("counters", ["id"], add_up, ids_per_shard=50_000)
     table.start_with(store, ones(spark, 0, 150_000))
     return table
 

@@ -14,7 +14,11 @@ from tests.specified import SPECIFIED
 from wardbook import Store
 from wardbook.jobs import source_jobs
 from wardbook.sources.schemas import TABLES
-from wardbook.streaming.change_feed import stream_appointment_upserts, stream_land_change_feed, stream_live_bed_occupancy
+from wardbook.streaming.change_feed import (
+    stream_appointment_upserts,
+    stream_land_change_feed,
+    stream_live_bed_occupancy,
+)
 from wardbook.streaming.records import stream_first_visits, stream_receipt_cashiers
 from wardbook.streaming.totals import stream_hourly_collections
 
@@ -45,7 +49,9 @@ def landing(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", [name for name in SPECIFIED if name.startswith("stream_")])
-def test_a_stream_stopped_before_and_after_publishing_ends_as_if_never_stopped(spark, awkward_source, tmp_path, stopping, name):
+def test_a_stream_stopped_before_and_after_publishing_ends_as_if_never_stopped(
+    spark, awkward_source, tmp_path, stopping, name
+):
     job = source_jobs()[name]
     for published in (False, True):
         with stopping(tmp_path, version=3, published=published):
@@ -72,7 +78,8 @@ def test_a_back_dated_visit_becomes_the_first(landing):
 def test_a_receipt_that_is_years_late_counts_in_its_own_hour(landing):
     on_time = [{"id": 1, "created_date": "2021-03-14 02:00"}, {"id": 2, "created_date": "2024-03-10 03:00"}]
     landing.run(stream_hourly_collections, statement_transactions=on_time)
-    hours = landing.run(stream_hourly_collections, statement_transactions=[{"id": 3, "created_date": "2021-03-14 02:59"}])
+    late = [{"id": 3, "created_date": "2021-03-14 02:59"}]
+    hours = landing.run(stream_hourly_collections, statement_transactions=late)
     assert rows_of(hours, "hour_start", "receipts") == [(datetime(2021, 3, 14, 2), 2), (datetime(2024, 3, 10, 3), 1)]
 
 

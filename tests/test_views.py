@@ -7,7 +7,12 @@ import pytest
 
 from tests.building import hospital_of, parse_rows
 from tests.comparing import assert_same_rows, rows_of
-from wardbook.functions.measures import appointment_measures, collection_measures, revenue_measures, revenue_split_measures
+from wardbook.functions.measures import (
+    appointment_measures,
+    collection_measures,
+    revenue_measures,
+    revenue_split_measures,
+)
 from wardbook.plans import views
 from wardbook.plans.accounts import collections_balance_by_patient
 from wardbook.plans.comparison import revenue_year_over_year
@@ -21,7 +26,6 @@ CODES = """
     3,HEAR_US,Radio,true
     4,HEAR_US,Leaflet,false
     5,hear_us ,Poster,true
-    6,FUND,Front Desk,false
 """
 PATIENTS = """
     id,gender_id,birth_date,nationality_id,hear_us,=age,=age_group,=gender,=nationality_label,=source_label
@@ -86,15 +90,15 @@ LINES = """
     16,777,1,16,,9.00,0.00,1,,
 """
 TRANSACTIONS = """
-    id,patient_statement_id,amount,payment_code,payment_type,fund_id,cashier_id,status,=payment_method_label,=cashier_name
-    1,1,20.00,1,1,6,1,1,Cash,Second Clerk
-    2,2,50.00,1,3,6,2,1,Credit Card,First Clerk
-    3,2,10.00,2,1,6,2,1,Cash,First Clerk
-    4,10001,100.00,4,4,6,9,1,Bank Transfer,
-    5,2,5.00,3,1,6,1,1,,
-    6,2,5.00,1,1,6,1,2,,
-    7,777,7.00,1,9,1,1,1,,Second Clerk
-    8,20001,15.00,1,2,6,9,1,Cheque,
+    id,patient_statement_id,amount,payment_code,payment_type,cashier_id,status,=payment_method_label,=cashier_name
+    1,1,20.00,1,1,1,1,Cash,Second Clerk
+    2,2,50.00,1,3,2,1,Credit Card,First Clerk
+    3,2,10.00,2,1,2,1,Cash,First Clerk
+    4,10001,100.00,4,4,9,1,Bank Transfer,
+    5,2,5.00,3,1,1,1,,
+    6,2,5.00,1,1,1,2,,
+    7,777,7.00,1,9,1,1,,Second Clerk
+    8,20001,15.00,1,2,9,1,Cheque,
 """
 APPOINTMENTS = """
     id,patient_id,status,appointment_date,=patient_id,=appointment_status
@@ -139,7 +143,7 @@ def hospital(spark):
     ],
 )
 def test_view_gives_the_expected_values_and_drops_rows_without_any(spark, hospital, view, rows):
-    expected = {int(row["id"]): {name[1:]: row[name] for name in row if name.startswith("=")} for row in parse_rows(rows)}
+    expected = {int(row["id"]): {name[1:]: row[name] for name in row if name[0] == "="} for row in parse_rows(rows)}
     found = {
         row.id: {name: None if row[name] is None else str(row[name]) for name in expected[row.id]}
         for row in view(spark, hospital).collect()

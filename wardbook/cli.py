@@ -35,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"{job}: {refusal}", file=sys.stderr)
         return 1
     if output:
-        result.write.save(output, output_format, "errorifexists", **FORMAT_OPTIONS[output_format])
+        result.write.options(**FORMAT_OPTIONS[output_format]).save(output, output_format, "errorifexists")
     else:
         result.show(rows, truncate=False)
     return 0

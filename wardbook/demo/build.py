@@ -52,9 +52,11 @@ def write_hospital(spark: SparkSession, target: str | PathLike, profile: Profile
     tables = DemoTables(spark, profile, seed, today)
     written = Hospital.from_folder(spark, folder)
 
+    def write_table(name: str, rows: DataFrame) -> None:
+        TABLES[name].conform(rows).write.parquet(files.child(folder, f"{name}.parquet"))
+
     def write(**frames: DataFrame) -> None:
-        writers = {name: TABLES[name].conform(rows).write for name, rows in frames.items()}
-        run_together(spark, *(partial(writer.parquet, files.child(folder, f"{name}.parquet")) for name, writer in writers.items()))
+        run_together(spark, *(partial(write_table, name, rows) for name, rows in frames.items()))
 
     write(
         codes=lookups.codes(spark),

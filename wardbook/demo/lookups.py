@@ -28,7 +28,7 @@ OFFICES = ("Accounts Office",)
 LISTS = {
     CodeGroup.SECTION: (*SERVICES, *CLINICS, *WARDS, *OFFICES),
     CodeGroup.COUNTRY: ("Homeland", *(f"Country {letter}" for letter in "ABCDEFGHIJKL")),
-    CodeGroup.SOURCE: ("Word of mouth", "Advertising", "Web search", "Insurer's list", "Another doctor", "Lives nearby"),
+    CodeGroup.SOURCE: ("Word of mouth", "Advertising", "Web search", "Insurer", "Another doctor", "Lives nearby"),
     CodeGroup.PAYER: tuple(f"Insurer {letter}" for letter in "ABCDEFGH"),
     CodeGroup.FUND: ("Front Desk", "Emergency Desk", "Pharmacy Counter", "Ward Office"),
     CodeGroup.WARD_CLASS: ("Suite", "Private", "Semi-private", "Shared"),
@@ -45,9 +45,9 @@ def code_ids(group: str, titles: tuple[str, ...] | None = None) -> list[int]:
 
 
 def codes(spark: SparkSession) -> DataFrame:
-    """The entries of all lists. Sections have a short code as well."""
+    """The entries of all lists."""
     entries = [
-        {"id": code_id, "group_code": group, "code": f"S{code_id}" if group == CodeGroup.SECTION else None, "title": title}
+        {"id": code_id, "group_code": group, "code": f"{group[0]}{code_id}", "title": title}
         for group, titles in LISTS.items()
         for code_id, title in zip(code_ids(group), titles)
     ]

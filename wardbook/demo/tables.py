@@ -47,11 +47,21 @@ LINE_PRICES = {PatientType.OUTPATIENT: (5, 150), PatientType.INPATIENT: (20, 400
 INSURER_PAID_SHARE = 0.80
 DISCOUNT_RATE = Decimal("0.10")
 PAID_WITHOUT_CHARGES = 40
-PAYMENT_METHODS = {PaymentMethod.CASH: 55, PaymentMethod.CHEQUE: 15, PaymentMethod.CREDIT_CARD: 15, PaymentMethod.BANK_TRANSFER: 15}
+PAYMENT_METHODS = {
+    PaymentMethod.CASH: 55,
+    PaymentMethod.CHEQUE: 15,
+    PaymentMethod.CREDIT_CARD: 15,
+    PaymentMethod.BANK_TRANSFER: 15,
+}
 BOOKABLE_DOCTORS = 20
 BOOKING_DAYS = (-180, 29)
 UPCOMING_BOOKINGS = {BookingStatus.BOOKED: 60, BookingStatus.CONFIRMED: 40}
-PAST_BOOKINGS = {BookingStatus.COMPLETED: 62, BookingStatus.CANCELLED: 13, BookingStatus.NO_SHOW: 12, BookingStatus.SEEN: 13}
+PAST_BOOKINGS = {
+    BookingStatus.COMPLETED: 62,
+    BookingStatus.CANCELLED: 13,
+    BookingStatus.NO_SHOW: 12,
+    BookingStatus.SEEN: 13,
+}
 
 
 @dataclass(frozen=True)
@@ -123,13 +133,15 @@ class DemoTables:
     def admissions(self) -> DataFrame:
         """Finished and canceled stays in the past, and recent ones in every stage before the final discharge."""
         draw, profile = Draws(self.seed, "admissions"), self.profile
-        finished = {AdmissionStatus.FINAL_DISCHARGE: profile.discharged_share, AdmissionStatus.CANCELED: profile.canceled_admission_share}
+        discharged, canceled = AdmissionStatus.FINAL_DISCHARGE, AdmissionStatus.CANCELED
+        finished = {discharged: profile.discharged_share, canceled: profile.canceled_admission_share}
         in_house = dict.fromkeys(AdmissionStatus.IN_HOUSE, (1 - sum(finished.values())) / len(AdmissionStatus.IN_HOUSE))
-        status = F.col("status")
         days_ago = _either(
-            status.isin(*finished), draw.between("day", *DAYS_SINCE_FINISHED_STAY), draw.between("day", *DAYS_SINCE_OPEN_STAY)
+            F.col("status").isin(*finished),
+            draw.between("day", *DAYS_SINCE_FINISHED_STAY),
+            draw.between("day", *DAYS_SINCE_OPEN_STAY),
         )
-        stayed = decode(status, {AdmissionStatus.FINAL_DISCHARGE: draw.between("stay", *STAY_DAYS), AdmissionStatus.CANCELED: 0})
+        stayed = decode("status", {discharged: draw.between("stay", *STAY_DAYS), canceled: 0})
         admitted = self._opening_hours(draw, -days_ago)
         bed = draw.between("bed", 1, profile.beds)
         return self._rows(profile.admissions, status=draw.weighted("status", finished | in_house)).withColumns(
@@ -153,7 +165,9 @@ class DemoTables:
             patient_id=draw.between("patient", 1, self.profile.patients),
             resource_id=draw.between("doctor", 1, min(self.profile.doctors, BOOKABLE_DOCTORS)),
             status=_either(
-                day_of(booked_for) < self.today, draw.weighted("status", PAST_BOOKINGS), draw.weighted("status", UPCOMING_BOOKINGS)
+                day_of(booked_for) < self.today,
+                draw.weighted("status", PAST_BOOKINGS),
+                draw.weighted("status", UPCOMING_BOOKINGS),
             ),
             appointment_date=booked_for,
         )
@@ -162,9 +176,13 @@ class DemoTables:
     def bill_lines(self, hospital: Hospital) -> DataFrame:
         """Lines on random encounters; insurers pay most of those on insured ones. Needs the statements."""
         draw, profile = Draws(self.seed, "bill_lines"), self.profile
-        sizes = {PatientType.OUTPATIENT: profile.visits, PatientType.INPATIENT: profile.admissions}
-        encounter = decode("patient_type_id", {kind: draw.between("encounter", 1, size) for kind, size in sizes.items()})
-        price = decode("patient_type_id", {kind: draw.between("price", *limits) for kind, limits in LINE_PRICES.items()})
+
+        def per_patient_type(name: str, ranges: dict[int, tuple[int, int]]) -> Column:
+            return decode("patient_type_id", {kind: draw.between(name, *limits) for kind, limits in ranges.items()})
+
+        encounter_ids = {PatientType.OUTPATIENT: (1, profile.visits), PatientType.INPATIENT: (1, profile.admissions)}
+        encounter = per_patient_type("encounter", encounter_ids)
+        price = per_patient_type("price", LINE_PRICES)
         insurer_pays = (F.col("dealing_type") == DealingType.INSURED) & draw.chance("covered", INSURER_PAID_SHARE)
         discounted = draw.chance("discounted", profile.discounted_line_share)
         return (
@@ -184,7 +202,8 @@ class DemoTables:
     def cashier_rows(self) -> DataFrame:
         """Exactly one cashier row for every transaction, under the same id. Each cashier keeps to one fund."""
         cashier, fund = self._cashier_and_fund()
-        return self._rows(self.profile.transactions, fund_id=fund, staff_id=self.profile.doctors + cashier, receipt_id=F.col("id"))
+        staff_id = self.profile.doctors + cashier
+        return self._rows(self.profile.transactions, fund_id=fund, staff_id=staff_id, receipt_id=F.col("id"))
 
     def transactions(self, hospital: Hospital) -> DataFrame:
         """Receipts for half to all of the patient's part of a visit, two hours after it. Needs the bill lines."""

@@ -18,7 +18,9 @@ def all_jobs() -> dict[str, Job]:
     """Every public function that takes ``spark`` and then a ``source`` or ``target``, and returns a DataFrame."""
     packages = (import_module(f"wardbook.{name}") for name in _PACKAGES)
     modules = (
-        import_module(found.name) for package in packages for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+        import_module(found.name)
+        for package in packages
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
     return {
         name: function

@@ -11,7 +11,9 @@ from wardbook.sources.schemas import BEDS
 from wardbook.sources.store import Target, open_store
 
 
-def mark_occupied_beds(spark: SparkSession, source: Source, target: Target = None, consistent: bool = False) -> DataFrame:
+def mark_occupied_beds(
+    spark: SparkSession, source: Source, target: Target = None, consistent: bool = False
+) -> DataFrame:
     """Mark every bed that an in-house admission names as occupied, in a stored copy of the bed register.
 
     Other beds stay as they are, even if their occupant has left. See ``with_occupants`` for ``consistent``.

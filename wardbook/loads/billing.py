@@ -7,6 +7,7 @@ from wardbook.functions import rules
 from wardbook.functions.codes import PatientType, StatementStatus
 from wardbook.functions.columns import any_of
 from wardbook.operators.checks import repeated_keys, require_none
+from wardbook.operators.skew import lookup
 from wardbook.plans import facts
 from wardbook.sources.hospital import Hospital, Source, open_hospital
 from wardbook.sources.schemas import BILL_LINES, STATEMENTS
@@ -43,10 +44,11 @@ def complete_bill_lines(spark: SparkSession, source: Source, target: Target = No
     hospital = open_hospital(spark, source)
     details = statement_details(hospital).select("statement_id", F.struct(*_INHERITED).alias("implied"))
     implied = F.col("implied")
-    lines = hospital.bill_services.join(details, "statement_id", "left").withColumns(
+    differs = any_of(~implied[name].eqNullSafe(F.col(name)) for name in _INHERITED)
+    lines = lookup(hospital.bill_services, details, ["statement_id"]).withColumns(
         {
             **{name: F.when(implied.isNotNull(), implied[name]).otherwise(F.col(name)) for name in _INHERITED},
-            "changed": F.when(implied.isNotNull(), any_of(~implied[name].eqNullSafe(F.col(name)) for name in _INHERITED)),
+            "changed": F.when(implied.isNotNull(), differs),
         }
     )
     with open_store(spark, target, "bill_lines").publishing() as draft:
@@ -90,4 +92,4 @@ def statement_details(hospital: Hospital) -> DataFrame:
     """Statements with the doctor, department and dealing type of their encounter, if it exists."""
     key = ["encounter_id", "patient_type_id"]
     encounters = facts.encounters(hospital).select(*key, "staff_id", "section_id", "dealing_type")
-    return hospital.patient_statement.withColumnRenamed("id", "statement_id").join(encounters, key, "left")
+    return lookup(hospital.patient_statement, encounters, key).withColumnRenamed("id", "statement_id")

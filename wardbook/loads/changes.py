@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.codes import ChangeOp
 from wardbook.functions.columns import count_total, decode, first_match
-from wardbook.loads.mirror import REJECTED_CHANGES, REJECTED_COLUMNS, Mirror, quarantine
+from wardbook.loads.mirror import REJECTED_CHANGES, REJECTED_COLUMNS, Mirror, quarantine, winning_changes
 from wardbook.operators.checks import require_equal
 from wardbook.operators.relational import first_per_key, union_all
-from wardbook.session import run_together
+from wardbook.session import cached, run_together
 from wardbook.sources.feed import check_changes, is_usable, table_changes
 from wardbook.sources.files import staging
 from wardbook.sources.hospital import Source, open_hospital
 from wardbook.sources.schemas import BILL_LINES, FEED_TABLES, STATEMENTS
 from wardbook.sources.store import Target, open_store
 
+EFFECTS = "effects"
 MERGED_EXTRACTS = "merged_extracts"
 
 
@@ -23,10 +24,8 @@ def validate_change_feed(spark: SparkSession, source: Source, target: Target = N
 
     Accepted changes are stored with typed columns under their table's name. The others are quarantined.
     """
-    changes = (
-        check_changes(open_hospital(spark, source).change_feed, FEED_TABLES)
-        .withColumn("payload", F.when(~is_usable(), F.col("payload")))
-    )
+    checked = check_changes(open_hospital(spark, source).change_feed, FEED_TABLES)
+    changes = checked.withColumn("payload", F.when(~is_usable(), F.col("payload")))
     distinct = changes.groupBy(changes.columns).agg(F.count("*").alias("copies"))
     reported = ["change_id", "source_table", "op", "row_id", "copies", "verdict"]
     tables = {table.name: [*reported, "changed_at", "extract_date", *table.columns] for table in FEED_TABLES}
@@ -75,16 +74,16 @@ def merge_statement_changes(
     store = open_store(spark, target, "statements")
     mirror = Mirror(STATEMENTS)
     feed = hospital.change_feed.where(F.col("source_table") == STATEMENTS.name)
-    _, extracts = run_together(
-        spark, lambda: mirror.start_with(store, hospital.patient_statement), feed.groupBy("extract_date").count().collect
-    )
+    sizes = feed.groupBy("extract_date").count()
+    _, extracts = run_together(spark, lambda: mirror.start_with(store, hospital.patient_statement), sizes.collect)
 
     merged = store.current().notes.get(MERGED_EXTRACTS, {})
     pending = sorted((day, size) for day, size in extracts if merged.get(day.isoformat()) != size)
+    changes = table_changes(feed, STATEMENTS)
     for start in range(0, len(pending), extracts_per_run):
         run = dict(pending[start : start + extracts_per_run])
         with store.publishing() as draft:
-            mirror.merge(draft, feed.where(F.col("extract_date").isin(list(run))))
+            mirror.merge(draft, changes.where(F.col("extract_date").isin(list(run))))
             draft.notes.setdefault(MERGED_EXTRACTS, {}).update({day.isoformat(): size for day, size in run.items()})
     return mirror.read(store.current())
 
@@ -100,16 +99,16 @@ def merge_bill_line_changes(spark: SparkSession, source: Source, target: Target
     mirror.start_with(store, hospital.bill_services)
     earlier = store.current()
 
-    with store.publishing() as draft:
+    with store.publishing() as draft, cached(table_changes(hospital.change_feed, BILL_LINES)) as changes:
+        effects = _effects(mirror.stored.read(earlier), winning_changes(changes, BILL_LINES))
+        run_together(spark, lambda: mirror.merge(draft, changes), lambda: draft.replace(EFFECTS, effects))
 
-        def report(winners: DataFrame) -> None:
-            draft.replace("effects", _effects(mirror.stored.read(earlier), winners))
-
-        mirror.merge(draft, hospital.change_feed, report)
-        reported = draft.read("effects").agg(count_total(decode("effect", {"inserted": 1, "deleted": -1})))
-        before, after, (growth,) = run_together(spark, mirror.read(earlier).count, mirror.read(draft).count, reported.first)
+        reported = draft.read(EFFECTS).agg(count_total(decode("effect", {"inserted": 1, "deleted": -1})))
+        before, after, (growth,) = run_together(
+            spark, mirror.read(earlier).count, mirror.read(draft).count, reported.first
+        )
         require_equal(after - before, growth, "The bill line count did not move by inserts less deletes")
-    return store.read("effects")
+    return store.read(EFFECTS)
 
 
 def _effects(stored: DataFrame, winners: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ def load_hospital_database(spark: SparkSession, source: Source, target: Target =
     folder, prefix = _placement(spark, target, prefix)
     namespaces = sorted({prefix + table.namespace for table in DATABASE_TABLES})
     taken = [
-        name for name in namespaces if spark.catalog.databaseExists(name) or files.exists(spark, files.child(folder, name))
+        name
+        for name in namespaces
+        if spark.catalog.databaseExists(name) or files.exists(spark, files.child(folder, name))
     ]
     if taken:
         raise TargetExists(f"Refusing to load over existing namespaces: {', '.join(taken)}")

@@ -11,17 +11,9 @@ from wardbook.operators.relational import union_all
 from wardbook.plans.lookups import code_list
 from wardbook.session import run_together
 from wardbook.sources.hospital import Hospital, Source, open_hospital
+from wardbook.sources.normalized import LOOKUP_TABLES
 from wardbook.sources.store import Target, open_store
 
-_CODE_LISTS = {
-    "organization_sections": CodeGroup.SECTION,
-    "countries": CodeGroup.COUNTRY,
-    "sources": CodeGroup.SOURCE,
-    "payer": CodeGroup.PAYER,
-    "funds": CodeGroup.FUND,
-    "classes": CodeGroup.WARD_CLASS,
-}
-
 
 def load_dimension_tables(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Store six lookup lists and the rooms of the bed register as dimension tables, and list their rows.
@@ -38,7 +30,7 @@ def load_dimension_tables(spark: SparkSession, source: Source, target: Target =
 def dimension_tables(hospital: Hospital) -> dict[str, DataFrame]:
     """The dimension tables by name. Where a room's beds disagree about it, the greatest value is taken."""
     tables = {}
-    for name, group in _CODE_LISTS.items():
+    for name, group in LOOKUP_TABLES.items():
         extras = ["code", "foreign_title"] if group == CodeGroup.SECTION else []
         tables[name] = code_list(hospital, group).select("id", "title", *extras, "is_active")
     tables["rooms"] = (

@@ -4,16 +4,13 @@ Of all usable changes to a row, the one with the greatest ``change_id`` wins. Th
 order, so changes may come late, twice, or in any grouping.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.codes import ChangeOp
 from wardbook.operators.relational import last_per_key
 from wardbook.session import cached, run_together
-from wardbook.sources.feed import is_usable, table_changes
+from wardbook.sources.feed import is_usable
 from wardbook.sources.keyed import KeyedTable
 from wardbook.sources.schemas import CHANGE_FEED, Table
 from wardbook.sources.store import Draft, Store, Version
@@ -40,26 +37,23 @@ class Mirror:
         unchanged = {"last_change_id": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
         self.stored.start_with(store, rows.withColumns(unchanged))
 
-    def merge(self, draft: Draft, feed: DataFrame, report: Callable[[DataFrame], None] | None = None) -> None:
-        """Apply this table's usable changes in ``feed``, and quarantine its others.
-
-        ``report`` is given the winning changes, so that it need not parse the feed a second time.
-        """
-        with cached(table_changes(feed, self.table)) as changes:
-            new_rows = _new_rows(changes, self.table)
-            steps = [partial(self.stored.upsert, draft, new_rows), partial(quarantine, draft, changes.where(~is_usable()))]
-            if report:
-                steps.append(partial(report, _newest(new_rows)))
-            run_together(draft.spark, *steps)
+    def merge(self, draft: Draft, changes: DataFrame) -> None:
+        """Apply the usable ones among this table's checked ``changes``, and quarantine the others."""
+        with cached(changes):
+            run_together(
+                draft.spark,
+                lambda: self.stored.upsert(draft, _new_rows(changes, self.table)),
+                lambda: quarantine(draft, changes.where(~is_usable())),
+            )
 
     def read(self, version: Version) -> DataFrame:
         """The rows that exist, with their ``last_change_id``: null if they never changed."""
         return self.stored.read(version).where(~F.col("deleted")).drop("deleted")
 
 
-def winning_changes(feed: DataFrame, table: Table) -> DataFrame:
+def winning_changes(changes: DataFrame, table: Table) -> DataFrame:
     """One row per changed id: the table's columns, ``last_change_id`` and whether the row is ``deleted``."""
-    return _newest(_new_rows(table_changes(feed, table), table))
+    return _newest(_new_rows(changes, table))
 
 
 def apply_changes(rows: DataFrame, winners: DataFrame) -> DataFrame:
@@ -77,8 +71,8 @@ def quarantine(draft: Draft, rejected: DataFrame) -> None:
 
 
 def _new_rows(changes: DataFrame, table: Table) -> DataFrame:
-    deleted = F.col("op") == ChangeOp.DELETE
-    return changes.where(is_usable()).select(*table.columns, F.col("change_id").alias("last_change_id"), deleted.alias("deleted"))
+    deleted = (F.col("op") == ChangeOp.DELETE).alias("deleted")
+    return changes.where(is_usable()).select(*table.columns, F.col("change_id").alias("last_change_id"), deleted)
 
 
 def _newest(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Days on which a cashier's till looks unlike that cashier's other days."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardbook.functions import rules
@@ -64,11 +64,11 @@ def flag_unusual_cashier_days(spark: SparkSession, source: Source, threshold: fl
     )
 
 
-def _on_other_days(value: Column, cashier) -> Column:
+def _on_other_days(value: Column, cashier: WindowSpec) -> Column:
     return F.sum(value).over(cashier) - value
 
 
-def _excess_share(count: str, cashier) -> Column:
+def _excess_share(count: str, cashier: WindowSpec) -> Column:
     """How surprising so many of the day's transactions are: the root of the binomial deviance, 0 if they are few."""
     seen, trials = F.col(count), F.col("transactions")
     rate = (_on_other_days(seen, cashier) + 0.5) / (_on_other_days(trials, cashier) + 1)
@@ -80,7 +80,7 @@ def _excess_share(count: str, cashier) -> Column:
     return F.when(seen > trials * rate, F.sqrt(F.greatest(deviance, F.lit(0.0)))).otherwise(0.0)
 
 
-def _excess_refund_size(cashier) -> Column:
+def _excess_refund_size(cashier: WindowSpec) -> Column:
     """How far the day's refunded amount exceeds that of other days with refunds, on a log scale; null without any."""
     size = F.when(F.col("refunded") > 0, F.log1p("refunded"))
     others = F.count(size).over(cashier) - 1

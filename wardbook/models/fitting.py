@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wardbook.functions.dates import calendar_years
 from wardbook.session import cached
 from wardbook.sources import files
-from wardbook.sources.hospital import Hospital
 from wardbook.sources.store import Draft, Version
 
 PREDICTIONS = "predictions"
@@ -20,11 +19,6 @@ _HASHED_FEATURES = 2**15
 _TYPICAL_AGE, _AGE_UNIT, _OLDEST_BELIEVABLE_AGE = 40, 20, 110
 
 
-def with_birth_date(rows: DataFrame, hospital: Hospital) -> DataFrame:
-    """Add the patient's ``birth_date``; null for an unknown patient."""
-    return rows.join(hospital.patients.select(F.col("id").alias("patient_id"), "birth_date"), "patient_id", "left")
-
-
 def age_feature(at: str) -> Column:
     """Age at a time, centred and scaled. A missing or impossible birth date counts as a typical age."""
     years = calendar_years("birth_date", at)
@@ -32,7 +26,12 @@ def age_feature(at: str) -> Column:
 
 
 def fit_and_store(
-    draft: Draft, learner: Estimator, examples: DataFrame, numbers: Sequence[str], categories: Sequence[str], prior: float
+    draft: Draft,
+    learner: Estimator,
+    examples: DataFrame,
+    numbers: Sequence[str],
+    categories: Sequence[str],
+    prior: float,
 ) -> None:
     """Fit a linear ``learner`` to the examples' ``label`` and make it the draft's model.
 
@@ -40,7 +39,10 @@ def fit_and_store(
     ``prior`` is the L2 penalty for all examples together: it restrains rare categories and fades as data grows.
     """
     hasher = FeatureHasher(
-        numFeatures=_HASHED_FEATURES, inputCols=[*numbers, *categories], categoricalCols=list(categories), outputCol="features"
+        numFeatures=_HASHED_FEATURES,
+        inputCols=[*numbers, *categories],
+        categoricalCols=list(categories),
+        outputCol="features",
     )
     with cached(examples.select("label", *numbers, *categories)) as training:
         settings = {learner.regParam: prior / training.count(), learner.standardization: False}

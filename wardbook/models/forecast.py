@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.columns import ratio
@@ -14,7 +14,9 @@ _LEVEL_WEEKS = 4
 _PROFILE_WEEKS = 52
 
 
-def forecast_department_revenue(spark: SparkSession, source: Source, first_day: date = date(2024, 2, 11), days: int = 28) -> DataFrame:
+def forecast_department_revenue(
+    spark: SparkSession, source: Source, first_day: date = date(2024, 2, 11), days: int = 28
+) -> DataFrame:
     """Forecast each department's daily net revenue from ``first_day`` on, beside what was then billed.
 
     The forecast is the department's average week of the last four, spread over the weekdays as its revenue of
@@ -24,7 +26,7 @@ def forecast_department_revenue(spark: SparkSession, source: Source, first_day:
     last_day = first_day + timedelta(days=days - 1)
     day = F.col("billing_date")
 
-    def past_net(weeks: int):
+    def past_net(weeks: int) -> Column:
         return F.sum(F.when((day >= first_day - timedelta(weeks=weeks)) & (day < first_day), F.col("actual_net")))
 
     department = Window.partitionBy("section_id")

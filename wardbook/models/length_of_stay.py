@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.codes import AdmissionStatus
 from wardbook.functions.dates import calendar_days, day_of
-from wardbook.models.fitting import PREDICTIONS, QUALITY, age_feature, fit_and_store, stored_model, with_birth_date
+from wardbook.models.fitting import PREDICTIONS, QUALITY, age_feature, fit_and_store, stored_model
 from wardbook.operators.relational import union_all
 from wardbook.plans import facts
+from wardbook.plans.lookups import with_bed_class, with_patient
 from wardbook.sources.hospital import Hospital, Source, open_hospital
 from wardbook.sources.store import Target, Version, open_store
 
@@ -18,7 +19,9 @@ _NUMBERS = ("age", "time_of_day")
 _CATEGORIES = ("section_id", "class_id", "admission_doctor", "dealing_type")
 
 
-def predict_length_of_stay(spark: SparkSession, source: Source, target: Target = None, cutoff: date = date(2023, 10, 1)) -> DataFrame:
+def predict_length_of_stay(
+    spark: SparkSession, source: Source, target: Target = None, cutoff: date = date(2023, 10, 1)
+) -> DataFrame:
     """Learn from stays that ended before ``cutoff``, and predict the days of every stay that began since.
 
     A ridge regression on the logarithm of the days, from ward, bed class, doctor, dealing type, age and time of
@@ -34,7 +37,7 @@ def predict_length_of_stay(spark: SparkSession, source: Source, target: Target =
     with open_store(spark, target, "length_of_stay").publishing() as draft:
         examples = _features(history, hospital).withColumn("label", F.ln("actual_days"))
         # One blank stay of a day and one of two keep the fit defined for a history that is empty or uniform.
-        blanks = spark.range(1, 3, 1, 1).select(F.ln("id").alias("label"))
+        blanks = spark.range(1, 3, numPartitions=1).select(F.ln("id").alias("label"))
         learner = LinearRegression(maxIter=30, tol=1e-5)
         fit_and_store(draft, learner, union_all([examples, blanks]), _NUMBERS, _CATEGORIES, prior=20.0)
 
@@ -47,7 +50,8 @@ def predict_length_of_stay(spark: SparkSession, source: Source, target: Target =
 def score_admissions(admissions: DataFrame, hospital: Hospital, trained: Version) -> DataFrame:
     """Add ``predicted_days``, at least 1, to any admissions, with the model stored in ``trained``."""
     scored = stored_model(trained).transform(_features(admissions, hospital))
-    return scored.select(*admissions.columns, F.round(F.greatest(F.exp("prediction"), F.lit(1.0)), 4).alias("predicted_days"))
+    days = F.round(F.greatest(F.exp("prediction"), F.lit(1.0)), 4)
+    return scored.select(*admissions.columns, days.alias("predicted_days"))
 
 
 def prediction_quality(predictions: DataFrame, history: DataFrame) -> DataFrame:
@@ -62,6 +66,5 @@ def prediction_quality(predictions: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _features(admissions: DataFrame, hospital: Hospital) -> DataFrame:
-    classes = hospital.beds.select(F.col("id").alias("bed_id"), "class_id")
-    known = with_birth_date(admissions, hospital).join(classes, "bed_id", "left")
+    known = with_bed_class(with_patient(admissions, hospital, "birth_date"), hospital)
     return known.withColumns({"age": age_feature("admission_date"), "time_of_day": F.hour("admission_date") / 12 - 1})

@@ -11,8 +11,10 @@ from wardbook.clock import TODAY
 from wardbook.functions import rules
 from wardbook.functions.columns import count_total, first_match, ratio
 from wardbook.functions.dates import day_of
-from wardbook.models.fitting import PREDICTIONS, QUALITY, age_feature, fit_and_store, stored_model, with_birth_date
+from wardbook.models.fitting import PREDICTIONS, QUALITY, age_feature, fit_and_store, stored_model
 from wardbook.operators.relational import union_all
+from wardbook.operators.skew import lookup
+from wardbook.plans.lookups import with_patient
 from wardbook.sources.hospital import Hospital, Source, open_hospital
 from wardbook.sources.store import Target, Version, open_store
 
@@ -43,9 +45,10 @@ def predict_no_show(
         draft.replace(TRACK_RECORDS, records.agg(F.count("*").alias("booked"), F.count_if("missed").alias("misses")))
         # A booking must not see its own outcome in the patient's record, or the model would learn to read it.
         label = F.col("missed").cast("int")
-        examples = _features(history, hospital, draft, F.col("booked") - 1, F.col("misses") - label).withColumn("label", label)
+        labelled = history.withColumn("label", label)
+        examples = _features(labelled, hospital, draft, F.col("booked") - 1, F.col("misses") - label)
         # One blank example of each outcome keeps the fit defined for a history that lacks either.
-        blanks = spark.range(0, 2, 1, 1).toDF("label")
+        blanks = spark.range(2, numPartitions=1).toDF("label")
         learner = LogisticRegression(maxIter=30, tol=1e-5)
         fit_and_store(draft, learner, union_all([examples, blanks]), _NUMBERS, _CATEGORIES, prior=2.0)
 
@@ -69,7 +72,11 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
     steps = (
         predictions.where(F.col("missed").isNotNull())
         .groupBy(F.floor(F.col("probability") * _RANKING_STEPS).alias("step"))
-        .agg(F.count_if("missed").alias("missed"), F.count_if(~F.col("missed")).alias("kept"), F.sum("probability").alias("expected"))
+        .agg(
+            F.count_if("missed").alias("missed"),
+            F.count_if(~F.col("missed")).alias("kept"),
+            F.sum("probability").alias("expected"),
+        )
         .withColumn("outscored", F.sum("kept").over(Window.orderBy("step")) - F.col("kept") / 2)
     )
     bookings = count_total(F.col("missed") + F.col("kept"))
@@ -82,7 +89,8 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
 
 
 def _features(bookings: DataFrame, hospital: Hospital, trained: Version, booked: Column, misses: Column) -> DataFrame:
-    known = with_birth_date(bookings, hospital).join(trained.read(TRACK_RECORDS), "patient_id", "left")
+    known = with_patient(bookings, hospital, "birth_date")
+    known = lookup(known, trained.read(TRACK_RECORDS), ["patient_id"], origin=bookings)
     return known.withColumns(
         {
             "age": age_feature("appointment_date"),

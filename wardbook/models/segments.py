@@ -20,9 +20,13 @@ SEGMENTS = "segments"
 _MEASURES = ("visits", "admissions", "net")
 # Points are merged on a grid of this many cells per standard deviation before they are clustered.
 _CELLS_PER_DEVIATION = 50
+# Points farther out are drawn in for the fit, or a shared account would claim a segment for itself.
+_FARTHEST_DEVIATIONS = 5.0
 
 
-def segment_patients(spark: SparkSession, source: Source, target: Target = None, segments: int = 5, seed: int = 42) -> DataFrame:
+def segment_patients(
+    spark: SparkSession, source: Source, target: Target = None, segments: int = 5, seed: int = 42
+) -> DataFrame:
     """Put every patient into a segment by visits, admissions and net revenue, numbered by rising mean revenue.
 
     Runs k-means on the standardised logarithms of the three. It iterates over weighted grid cells, whose number
@@ -32,7 +36,8 @@ def segment_patients(spark: SparkSession, source: Source, target: Target = None,
         draft.replace(USAGE, _usage(open_hospital(spark, source)))
         usage = draft.read(USAGE)
         logs = usage.unpivot([], [F.log1p(name).alias(name) for name in _MEASURES], "measure", "value")
-        draft.replace(SCALING, logs.groupBy("measure").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("deviation")))
+        moments = (F.avg("value").alias("mean"), F.stddev_pop("value").alias("deviation"))
+        draft.replace(SCALING, logs.groupBy("measure").agg(*moments))
 
         scaling = {measure: (mean, deviation) for measure, mean, deviation in draft.read(SCALING).collect()}
         axes = {f"{name}_scaled": _standardised(name, *scaling.get(name, (0.0, 0.0))) for name in _MEASURES}
@@ -75,14 +80,17 @@ def _standardised(name: str, mean: float, deviation: float) -> Column:
 
 
 def _centres(points: DataFrame, axes: Sequence[str], segments: int, seed: int) -> list[list[float]]:
-    cells = points.groupBy([F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in axes]).agg(
-        array_to_vector(F.array([F.avg(axis) for axis in axes])).alias("features"), F.count("*").alias("patients")
+    cells = (
+        points.withColumns({axis: F.least(axis, F.lit(_FARTHEST_DEVIATIONS)) for axis in axes})
+        .groupBy([F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in axes])
+        .agg(array_to_vector(F.array([F.avg(axis) for axis in axes])).alias("features"), F.count("*").alias("patients"))
     )
+    # The default solver fails when there are fewer distinct points than segments.
     model = KMeans(k=segments, seed=seed, weightCol="patients", maxIter=100, tol=1e-3, solver="row").fit(cells)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def _nearest(axes: Sequence[str], centres: list[list[float]]) -> Column:
     distances = [sum((F.col(axis) - at) * (F.col(axis) - at) for axis, at in zip(axes, centre)) for centre in centres]
-    candidates = [F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster")) for cluster, distance in enumerate(distances)]
+    candidates = [F.struct(distance, F.lit(cluster).alias("cluster")) for cluster, distance in enumerate(distances)]
     return F.array_min(F.array(candidates))["cluster"]

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.sequences import by_time, with_totals_before
+from wardbook.operators.skew import lookup
+from wardbook.sources.files import materialize
 
 
 def overlap_summary(intervals: DataFrame, group: str) -> DataFrame:
@@ -15,12 +17,12 @@ def overlap_summary(intervals: DataFrame, group: str) -> DataFrame:
 
     ``intervals`` has a unique ``id``, a non-null group, and ``begins`` < ``ends``. Touching is not overlapping.
     """
-    overlapping = _swept(intervals, group).where(F.col("overlaps") > 0)
+    overlapping = materialize(_swept(intervals, group).where(F.col("overlaps") > 0))
     blocks = _blocks(overlapping, group)
     meeting = [group, "block", "level", "covers"]
     lowest = blocks.groupBy(*meeting).agg(F.min("id").alias("other_id"))
     return (
-        blocks.join(lowest.withColumn("covers", ~F.col("covers")), meeting)
+        lookup(blocks, lowest.withColumn("covers", ~F.col("covers")), meeting, "inner")
         .groupBy("id", group, "overlaps")
         .agg(F.min("other_id").alias("lowest_other_id"))
     )

@@ -45,7 +45,8 @@ def approx_distinct_patients(spark: SparkSession, source: Source, target: Target
 
 def patients_in_period(sketches: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """Lines and estimated patients per department for any run of months, from the stored sketches."""
-    return sketches.where(F.col("month").between(first_month, last_month)).groupBy("section_id").agg(*_merged_sketches())
+    in_period = sketches.where(F.col("month").between(first_month, last_month))
+    return in_period.groupBy("section_id").agg(*_merged_sketches())
 
 
 def approx_bill_percentiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -15,6 +15,7 @@ from wardbook.functions.columns import ColumnOrName
 from wardbook.functions.dates import day_of, local_time
 from wardbook.functions.money import subtotal
 from wardbook.operators.relational import union_all
+from wardbook.operators.skew import lookup
 from wardbook.sources.hospital import Hospital
 
 
@@ -46,7 +47,7 @@ def billable_lines(hospital: Hospital) -> DataFrame:
 
 def revenue_lines(hospital: Hospital) -> DataFrame:
     """Billable lines on issued statements, with their ``billing_date``."""
-    return billable_lines(hospital).join(issued_statements(hospital), "statement_id")
+    return _on_statements(billable_lines(hospital), issued_statements(hospital), hospital)
 
 
 def sum_per_statement(lines: DataFrame, *line_columns: ColumnOrName) -> DataFrame:
@@ -66,14 +67,15 @@ def revenue_per_statement(hospital: Hospital, *line_columns: ColumnOrName) -> Da
 
 def typed_revenue_per_statement(hospital: Hospital) -> DataFrame:
     """Revenue summed per statement, with its ``revenue_type``."""
-    return with_revenue_type(revenue_per_statement(hospital, "encounter_id", "payer_id"), hospital)
+    return with_revenue_type(revenue_per_statement(hospital, "encounter_id", "payer_id"), hospital, "statement_id")
 
 
-def with_revenue_type(lines: DataFrame, hospital: Hospital) -> DataFrame:
+def with_revenue_type(lines: DataFrame, hospital: Hospital, spread_by: str = "id") -> DataFrame:
     """Class revenue lines as Credit, Copayment or Cash. A line whose encounter is missing stays."""
     key = ["encounter_id", "patient_type_id"]
     insured = encounters(hospital).where(F.col("dealing_type") == DealingType.INSURED)
-    matched = lines.join(insured.select(*key, F.lit(True).alias("insured")), key, "left")
+    marks = insured.select(*key, F.lit(True).alias("insured"))
+    matched = lookup(lines, marks, key, origin=hospital.bill_services, spread_by=spread_by)
     return matched.withColumn("revenue_type", rules.revenue_type("insured")).drop("insured")
 
 
@@ -82,6 +84,11 @@ def patient_paid_lines(hospital: Hospital) -> DataFrame:
     return billable_lines(hospital).where(rules.is_patient_paid())
 
 
+def owed_lines(hospital: Hospital) -> DataFrame:
+    """Patient-paid lines on live statements, with their ``billing_date``."""
+    return _on_statements(patient_paid_lines(hospital), live_statements(hospital), hospital)
+
+
 def receipts(hospital: Hospital) -> DataFrame:
     """Valid payments, refunds and down payments, with their day as ``date_key``."""
     return (
@@ -94,7 +101,7 @@ def receipts(hospital: Hospital) -> DataFrame:
 def with_statement_patient(receipt_rows: DataFrame, hospital: Hospital) -> DataFrame:
     """Add the statement's ``patient_id`` and ``patient_type_id``, whatever its status; null without one."""
     patients = hospital.patient_statement.select(F.col("id").alias("statement_id"), "patient_id", "patient_type_id")
-    return receipt_rows.join(patients, "statement_id", "left")
+    return lookup(receipt_rows, patients, ["statement_id"], origin=receipts(hospital))
 
 
 def encounters(hospital: Hospital) -> DataFrame:
@@ -128,3 +135,7 @@ def beds_in_use(hospital: Hospital) -> DataFrame:
     named = hospital.admissions.where(rules.is_in_house()).select(F.col("bed_id").alias("id")).distinct()
     matched = hospital.beds.join(named.withColumn("in_use", F.lit(True)), "id", "left")
     return matched.withColumn("in_use", F.col("in_use").isNotNull())
+
+
+def _on_statements(lines: DataFrame, chosen: DataFrame, hospital: Hospital) -> DataFrame:
+    return lookup(lines, chosen, ["statement_id"], "inner", origin=hospital.bill_services)

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from wardbook.clock import NOW, TODAY
 from wardbook.functions.codes import AdmissionStatus, BedStatus, ChangeOp, CodeGroup
-from wardbook.functions.columns import ratio
+from wardbook.functions.columns import count_total, ratio
 from wardbook.functions.dates import calendar_days, day_of, elapsed_seconds, month_of
 from wardbook.functions.measures import admission_measures, occupancy_measures
 from wardbook.operators.medians import exact_median
 from wardbook.operators.relational import join_null_safe, union_all
 from wardbook.operators.sequences import by_number, with_previous
 from wardbook.plans import facts
-from wardbook.plans.lookups import code_list, with_title
+from wardbook.plans.lookups import code_list, with_bed_class, with_title
 from wardbook.plans.views import view_admissions
 from wardbook.sources.feed import is_usable, table_changes
 from wardbook.sources.hospital import Hospital, Source, open_hospital
@@ -31,8 +31,7 @@ def admissions_by_ward_class(spark: SparkSession, source: Source, today: date =
     """Admissions and their average length of stay per month and class of bed."""
     hospital = open_hospital(spark, source)
     classes = (
-        view_admissions(spark, hospital, today)
-        .join(hospital.beds.select(F.col("id").alias("bed_id"), "class_id"), "bed_id", "left")
+        with_bed_class(view_admissions(spark, hospital, today), hospital)
         .groupBy(month_of("date_key").alias("month"), "class_id")
         .agg(*admission_measures())
     )
@@ -51,7 +50,8 @@ def bed_occupancy(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("class_id")
         .agg(*occupancy_measures(registered | in_use), F.count_if(registered & ~in_use).alias("stale"))
     )
-    return _with_class_name(classes, hospital).select("class_id", "class_name", "beds", "occupied", "stale", "occupancy")
+    named = _with_class_name(classes, hospital)
+    return named.select("class_id", "class_name", "beds", "occupied", "stale", "occupancy")
 
 
 def daily_inpatient_census(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
@@ -98,11 +98,13 @@ def readmission_rates(spark: SparkSession, source: Source, today: date = TODAY,
         .agg(F.max("admission_date").alias("latest_admission"))
         .withColumn("latest_admission", F.max("latest_admission").over(period))
     )
-    readmitted = F.count_if(F.col("latest_admission") > F.col("discharge_date"))
+    readmitted = count_total(F.when(F.col("latest_admission") > F.col("discharge_date"), F.col("count")))
     return (
-        discharges.join(outlook, ["patient_id", "day"])
+        discharges.groupBy("patient_id", "day", "discharge_date", "section_id")
+        .count()
+        .join(outlook, ["patient_id", "day"])
         .groupBy(month_of("day").alias("month"), "section_id")
-        .agg(F.count("*").alias("discharges"), readmitted.alias("readmitted"))
+        .agg(F.sum("count").alias("discharges"), readmitted.alias("readmitted"))
         .withColumn("readmission_rate", ratio("readmitted", "discharges"))
     )
 
@@ -113,11 +115,14 @@ def inpatient_episodes(spark: SparkSession, source: Source, now: datetime = NOW)
     A stay continues an episode if it begins within 24 hours of the latest end so far. Stays that begin on one
     day always do so, which is why they can be folded into a single row first.
     """
-    opening = F.struct("begins", "id")
     days = (
         facts.stay_periods(open_hospital(spark, source), now)
         .groupBy("patient_id", day_of("begins").alias("day"))
-        .agg(F.min(opening).alias("first"), F.max(F.greatest("begins", "ends")).alias("ends"), F.count("*").alias("stays"))
+        .agg(
+            F.min(F.struct("begins", "id")).alias("first"),
+            F.max(F.greatest("begins", "ends")).alias("ends"),
+            F.count("*").alias("stays"),
+        )
     )
     history = Window.partitionBy("patient_id").orderBy("day")
     latest_end = F.max("ends").over(history.rowsBetween(Window.unboundedPreceding, -1))

@@ -1,8 +1,10 @@
-"""Names for ids. A failed lookup gives null and keeps the row, since the source enforces no foreign keys."""
+"""Details for ids. A failed lookup gives null and keeps the row, since the source enforces no foreign keys."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.functions.columns import ColumnOrName
+from wardbook.operators.skew import lookup
 from wardbook.sources.hospital import Hospital
 
 
@@ -24,4 +26,15 @@ def with_staff_name(rows: DataFrame, hospital: Hospital, key: str, name: str) ->
 def with_cashier(transactions: DataFrame, hospital: Hospital) -> DataFrame:
     """Add the cashier's ``staff_id``. A transaction's ``cashier_id`` names a cashier row, not a staff member."""
     cashier_rows = hospital.cashier_funds.select(F.col("id").alias("cashier_id"), "staff_id")
-    return transactions.join(cashier_rows, "cashier_id", "left")
+    return lookup(transactions, cashier_rows, ["cashier_id"])
+
+
+def with_patient(rows: DataFrame, hospital: Hospital, *details: ColumnOrName) -> DataFrame:
+    """Add ``details`` from the record of the row's patient."""
+    return lookup(rows, hospital.patients.select(F.col("id").alias("patient_id"), *details), ["patient_id"])
+
+
+def with_bed_class(admissions: DataFrame, hospital: Hospital) -> DataFrame:
+    """Add the ``class_id`` of the admission's bed."""
+    classes = hospital.beds.select(F.col("id").alias("bed_id"), "class_id")
+    return lookup(admissions, classes, ["bed_id"], origin=hospital.admissions)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardbook.functions.columns import first_match, ratio
+from wardbook.functions.columns import decode, ratio
 from wardbook.functions.dates import calendar_months, day_of, month_of
 from wardbook.functions.measures import visit_measures
 from wardbook.operators.relational import union_all
@@ -17,7 +17,7 @@ def visit_volume(spark: SparkSession, source: Source) -> DataFrame:
 
     Distinct patients don't add up from one ``level`` to the next, so each level is counted exactly.
     """
-    level = first_match([(F.grouping("section_id") == 1, "month"), (F.grouping("doctor_id") == 1, "department")], "doctor")
+    level = decode(F.grouping("section_id") + F.grouping("doctor_id"), {0: "doctor", 1: "department", 2: "month"})
     volumes = (
         open_hospital(spark, source)
         .patient_visits.withColumn("month", month_of("visit_date"))

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, EXISTS (FROM admissions stay WHERE stay.bed_id = beds.id AND stay.status BETWEEN 1 AND 4) AS named FROM beds
+    SELECT *, EXISTS (FROM admissions stay WHERE stay.bed_id = beds.id AND stay.status BETWEEN 1 AND 4) AS named
+    FROM beds
 )
 SELECT
     class_id, title AS class_name, count(*) AS beds, count(*) FILTER (named OR status = 2) AS occupied,

@@ -5,7 +5,8 @@ WITH stays AS (
     FROM stays
     WINDOW earlier AS (PARTITION BY patient_id ORDER BY begins, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ), assigned AS (
-    SELECT *, last_value(if(opens, id, NULL) IGNORE NULLS) OVER (PARTITION BY patient_id ORDER BY begins, id) AS episode_id
+    SELECT *, last_value(if(opens, id, NULL) IGNORE NULLS) OVER (PARTITION BY patient_id ORDER BY begins, id)
+        AS episode_id
     FROM marked
 )
 SELECT

@@ -1,5 +1,6 @@
 WITH cohorts AS (
-    SELECT patient_id, date_trunc('month', min(visit_date))::DATE AS cohort_month FROM patient_visits GROUP BY patient_id
+    SELECT patient_id, date_trunc('month', min(visit_date))::DATE AS cohort_month
+    FROM patient_visits GROUP BY patient_id
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY cohort_month) AS cohort_size FROM cohorts
 )

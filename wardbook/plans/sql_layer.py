@@ -47,12 +47,14 @@ LEFT JOIN paid USING (patient_id)
 
 
 def register_views(spark: SparkSession, source: Source, today: date = TODAY) -> None:
-    """Make the seven views available to ``spark.sql`` under their names. No data is read or stored."""
+    """Make the seven views available to ``spark.sql`` under their names. No data is stored."""
     for name, view in all_views(spark, source, today).items():
         view.createOrReplaceTempView(name)
 
 
-def publish_view_layer(spark: SparkSession, source: Source, today: date = TODAY, sql: str = PATIENT_OVERVIEW) -> DataFrame:
+def publish_view_layer(
+    spark: SparkSession, source: Source, today: date = TODAY, sql: str = PATIENT_OVERVIEW
+) -> DataFrame:
     """Publish the seven views and answer a SQL query over them: by default, an overview of every patient."""
     register_views(spark, source, today)
     return spark.sql(sql)

@@ -13,7 +13,7 @@ from wardbook.functions.dates import day_of
 from wardbook.operators.checks import require_reconciled
 from wardbook.operators.relational import join_top_one
 from wardbook.plans import facts
-from wardbook.plans.lookups import code_list, with_cashier, with_staff_name, with_title
+from wardbook.plans.lookups import code_list, with_cashier, with_patient, with_staff_name, with_title
 from wardbook.sources.hospital import Hospital, Source, open_hospital
 
 
@@ -41,8 +41,7 @@ def view_revenue_lines(spark: SparkSession, source: Source) -> DataFrame:
 def view_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Every outpatient visit, with its day and the patient's gender."""
     hospital = open_hospital(spark, source)
-    genders = hospital.patients.select(F.col("id").alias("patient_id"), "gender_id")
-    return hospital.patient_visits.join(genders, "patient_id", "left").select(
+    return with_patient(hospital.patient_visits, hospital, "gender_id").select(
         "id",
         "patient_id",
         "section_id",
@@ -132,11 +131,8 @@ def view_amount_to_collect(spark: SparkSession, source: Source) -> DataFrame:
 
     Payments are not subtracted. The view has no key: identical rows are separate charges.
     """
-    hospital = open_hospital(spark, source)
-    return (
-        facts.patient_paid_lines(hospital)
-        .join(facts.live_statements(hospital), "statement_id")
-        .select("patient_id", F.col("billing_date").alias("date_key"), F.col("net_amount").alias("total_to_collect"))
+    return facts.owed_lines(open_hospital(spark, source)).select(
+        "patient_id", F.col("billing_date").alias("date_key"), F.col("net_amount").alias("total_to_collect")
     )
 
 

@@ -63,7 +63,7 @@ def audit_encounter_statements(spark: SparkSession, source: Source) -> DataFrame
         current("patient_id").alias("billed_patient"),
         current("status").alias("billed_status"),
     )
-    expected = facts.encounters(hospital).select(*key, "patient_id", rules.expected_statement_status().alias("due_status"))
+    expected = facts.encounters(hospital).withColumn("due_status", rules.expected_statement_status())
     finding = first_match(
         [
             (F.col("due_status").isNull(), "no_encounter"),
@@ -85,7 +85,8 @@ def audit_bed_overlaps(spark: SparkSession, source: Source, now: datetime = NOW)
     """Stays recorded on one bed at the same time: how many others each overlaps, and the lowest of their ids."""
     periods = facts.stay_periods(open_hospital(spark, source), now)
     on_a_bed = periods.where(F.col("bed_id").isNotNull() & (F.col("begins") < F.col("ends")))
-    return overlap_summary(on_a_bed, "bed_id").withColumnsRenamed({"id": "admission_id", "overlaps": "overlapping_stays"})
+    overlapping = overlap_summary(on_a_bed, "bed_id")
+    return overlapping.withColumnsRenamed({"id": "admission_id", "overlaps": "overlapping_stays"})
 
 
 def audit_late_charges(spark: SparkSession, source: Source) -> DataFrame:

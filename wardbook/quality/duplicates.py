@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.text import comparable_name
+from wardbook.operators.skew import lookup
 from wardbook.sources.files import materialize
 from wardbook.sources.hospital import Source, open_hospital
 
@@ -37,10 +38,10 @@ def duplicate_patient_groups(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min("id").alias("lowest_id"), F.count("*").alias("records"))
         .join(_bridged_dates(records), _NODE, "left")
         .withColumn("root_date", F.coalesce("root_date", "birth_date"))
-        .select(*_NODE, F.min("lowest_id").over(group).alias("master_id"), F.sum("records").over(group).alias("group_size"))
+        .withColumns({"master_id": F.min("lowest_id").over(group), "group_size": F.sum("records").over(group)})
         .where(F.col("group_size") > 1)
     )
-    return records.join(groups, _NODE).select(F.col("id").alias("patient_id"), "master_id", "group_size")
+    return lookup(records, groups, _NODE, "inner").select(F.col("id").alias("patient_id"), "master_id", "group_size")
 
 
 def _bridged_dates(records: DataFrame) -> DataFrame:

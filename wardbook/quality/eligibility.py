@@ -30,9 +30,11 @@ class Origin:
 
     def expected_totals(self, hospital: Hospital) -> DataFrame:
         """One row: the ``row_count`` and ``amount`` that the view must have."""
-        if self.eligible is None:
-            return hospital.table(self.table).select(F.count("*").alias("row_count"), as_total(F.lit(None)).alias("amount"))
-        return self.eligible(hospital).select(count_total("row_count").alias("row_count"), as_total(F.sum("amount")).alias("amount"))
+        if self.eligible:
+            rows = self.eligible(hospital)
+        else:
+            rows = hospital.table(self.table).withColumns({"row_count": F.lit(1), "amount": as_total(F.lit(None))})
+        return rows.select(count_total("row_count").alias("row_count"), as_total(F.sum("amount")).alias("amount"))
 
 
 def _lines_on(lines: DataFrame, statements: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """Foreign keys that match nothing. The source enforces none, and joins drop or blank such rows in silence."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.relational import union_all
+from wardbook.operators.skew import lookup
+from wardbook.session import run_together
 from wardbook.sources.hospital import Hospital, Source, open_hospital
 from wardbook.sources.store import Target, open_store
 
@@ -23,9 +27,9 @@ def audit_orphan_references(spark: SparkSession, source: Source, target: Target
     """Per foreign key, how many rows leave it null or point to nothing. Each orphan is stored in ``findings``."""
     hospital = open_hospital(spark, source)
     store = open_store(spark, target, "orphans")
+    searches = (partial(_orphans, hospital, table, column) for table in FOREIGN_KEYS for column in FOREIGN_KEYS[table])
     with store.publishing() as draft:
-        orphans = (_orphans(hospital, table, column) for table, columns in FOREIGN_KEYS.items() for column in columns)
-        draft.replace("findings", union_all(orphans))
+        draft.replace("findings", union_all(run_together(spark, *searches)))
     found = (
         store.read("findings")
         .groupBy("reference")
@@ -41,13 +45,9 @@ def audit_orphan_references(spark: SparkSession, source: Source, target: Target
 
 def _orphans(hospital: Hospital, table: str, column: str) -> DataFrame:
     known = hospital.table(FOREIGN_KEYS[table][column]).select(F.col("id").alias("value"))
-    return (
-        hospital.table(table)
-        .select("id", F.col(column).alias("value"))
-        .where(F.col("value").isNotNull())
-        .join(known, "value", "left_anti")
-        .select(F.lit(f"{table}.{column}").alias("reference"), "id", "value")
-    )
+    pointers = hospital.table(table).select("id", F.col(column).alias("value")).where(F.col("value").isNotNull())
+    orphans = lookup(pointers, known, ["value"], "left_anti")
+    return orphans.select(F.lit(f"{table}.{column}").alias("reference"), "id", "value")
 
 
 def _sizes(hospital: Hospital, table: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardbook.functions import rules
 from wardbook.functions.dates import day_of
 from wardbook.operators.sequences import by_time, with_previous
+from wardbook.operators.skew import lookup
 from wardbook.sources.hospital import Source, open_hospital
 
 
@@ -20,8 +21,9 @@ def audit_double_postings(spark: SparkSession, source: Source, within_minutes: i
     def repeats(table: str, amount: str, *others: str) -> DataFrame:
         alike = [*others, amount]
         postings = hospital.table(table).where(rules.is_valid_posting()).select("id", "created_date", *alike)
+        suspects = _suspects(postings, alike, reach)
         return (
-            with_previous(_suspects(postings, alike, reach), alike, by_time("created_date", "id"), ["id", "created_date"])
+            with_previous(suspects, alike, by_time("created_date", "id"), ["id", "created_date"])
             .where(F.col("created_date") <= F.col("previous.created_date") + reach)
             .select(F.lit(table), "id", "previous.id", amount)
             .toDF("source_table", "id", "previous_id", "amount")
@@ -39,7 +41,7 @@ def _suspects(postings: DataFrame, alike: Sequence[str], reach: Column) -> DataF
     """
     time = F.col("created_date")
     marked = postings.withColumn("fingerprint", F.xxhash64(*alike, day_of(time)))
-    # Spark splits a hot join key only if both sides come straight from a shuffle, which the hint sees to.
-    shared = marked.groupBy("fingerprint").count().where(F.col("count") > 1).hint("rebalance")
+    shared = marked.groupBy("fingerprint").count().where(F.col("count") > 1)
     near_midnight = day_of(time - reach) != day_of(time + reach)
-    return marked.join(shared, "fingerprint", "left").where(F.col("count").isNotNull() | near_midnight).select(postings.columns)
+    matched = lookup(marked, shared, ["fingerprint"])
+    return matched.where(F.col("count").isNotNull() | near_midnight).select(postings.columns)

@@ -13,7 +13,9 @@ from wardbook.functions.dates import day_of, month_of
 from wardbook.functions.money import total
 from wardbook.operators.checks import require_equal
 from wardbook.operators.relational import union_all
+from wardbook.operators.skew import lookup
 from wardbook.plans import facts
+from wardbook.plans.lookups import with_patient
 from wardbook.plans.views import all_views, view_revenue_lines
 from wardbook.quality.eligibility import ORIGINS
 from wardbook.quality.fanout import receipts_with_copies
@@ -69,16 +71,20 @@ def reconcile_revenue_to_source(spark: SparkSession, source: Source) -> DataFram
         ],
         "revenue",
     )
-    figures = [F.count("*").alias("line_count"), total("net_amount").alias("net"), total("discount_amt").alias("discount")]
+    figures = [
+        F.count("*").alias("line_count"),
+        total("net_amount").alias("net"),
+        total("discount_amt").alias("discount"),
+    ]
     outcomes = (
-        hospital.bill_services.join(facts.statements(hospital), "statement_id", "left")
+        lookup(hospital.bill_services, facts.statements(hospital), ["statement_id"])
         .groupBy(month_of("created_date").alias("month"), outcome.alias("outcome"))
         .agg(*figures)
     )
     view_totals = view_revenue_lines(spark, hospital).agg(*figures)
     report, in_view = run_together(spark, lambda: materialize(outcomes), view_totals.first)
-    revenue = report.where(F.col("outcome") == "revenue").agg(*(total(name).alias(name) for name in view_totals.columns))
-    require_equal(revenue.first(), in_view, "Revenue in the source differs from the revenue view")
+    revenue = report.where(F.col("outcome") == "revenue").agg(*map(total, view_totals.columns))
+    require_equal(tuple(revenue.first()), tuple(in_view), "Revenue lines, net and discount differ from the view's")
     return report
 
 
@@ -111,10 +117,8 @@ def reconcile_appointments_with_visits(spark: SparkSession, source: Source, toda
     those three rather than joined, so several of each on one day cannot multiply.
     """
     hospital = open_hospital(spark, source)
-    registered = hospital.patients.select(
-        F.col("id").alias("patient_id"), F.col("gender_id").alias("registered_gender"), F.lit(True).alias("registered")
-    )
-    bookings = hospital.appointments.join(registered, "patient_id", "left").select(
+    record = (F.col("gender_id").alias("registered_gender"), F.lit(True).alias("registered"))
+    bookings = with_patient(hospital.appointments, hospital, *record).select(
         "patient_id",
         "resource_id",
         day_of("appointment_date").alias("day"),
@@ -125,7 +129,10 @@ def reconcile_appointments_with_visits(spark: SparkSession, source: Source, toda
         (F.col("gender_id") != F.col("registered_gender")).alias("gender_conflict"),
     )
     visits = hospital.patient_visits.select(
-        "patient_id", F.col("doctor_id").alias("resource_id"), day_of("visit_date").alias("day"), F.col("id").alias("visit_id")
+        "patient_id",
+        F.col("doctor_id").alias("resource_id"),
+        day_of("visit_date").alias("day"),
+        F.col("id").alias("visit_id"),
     )
     visited = F.col("visits") > 0
     return (

@@ -8,7 +8,8 @@ WITH source AS (
     GROUP BY ALL
 )
 SELECT
-    coalesce(source.date_key, corrected.date_key) AS date_key, coalesce(source.staff_id, corrected.staff_id) AS staff_id,
+    coalesce(source.date_key, corrected.date_key) AS date_key,
+    coalesce(source.staff_id, corrected.staff_id) AS staff_id,
     coalesce(source.receipts, 0) AS source_rows, coalesce(corrected.receipts, 0) AS view_rows,
     coalesce(source.amount, 0) AS source_amount, coalesce(corrected.amount, 0) AS view_amount,
     view_amount - source_amount AS difference, source_rows = view_rows AND difference = 0 AS reconciles

@@ -1,5 +1,6 @@
 WITH postings AS (
-    SELECT 'bill_services' AS source_table, id, created_date, net_amount AS amount, [statement_id, action_id, payer_id] AS kind
+    SELECT 'bill_services' AS source_table, id, created_date, net_amount AS amount,
+        [statement_id, action_id, payer_id] AS kind
     FROM bill_services WHERE status = 1
     UNION ALL
     SELECT 'statement_transactions', id, created_date, amount, [patient_statement_id, payment_code, payment_type]

@@ -1,7 +1,8 @@
 WITH issued_lines AS (
     FROM {{ billable_lines }} WHERE statement_id IN (SELECT id FROM patient_statement WHERE status = 3)
 ), owed_lines AS (
-    FROM {{ billable_lines }} WHERE payer_id IS NULL AND statement_id IN (SELECT id FROM patient_statement WHERE status <> 4)
+    FROM {{ billable_lines }}
+    WHERE payer_id IS NULL AND statement_id IN (SELECT id FROM patient_statement WHERE status <> 4)
 ), counts (view_name, source_rows, eligible_rows, view_rows) AS (
     SELECT 'view_visits', (SELECT count(*) FROM patient_visits),
         (SELECT count(*) FROM patient_visits), (SELECT count(*) FROM {{ view_visits }})

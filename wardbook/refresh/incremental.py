@@ -10,12 +10,14 @@ from wardbook.functions.dates import months_covering
 from wardbook.loads.mirror import apply_changes, winning_changes
 from wardbook.operators.checks import compare_totals
 from wardbook.operators.relational import union_all
+from wardbook.operators.skew import lookup
 from wardbook.plans.views import view_amount_to_collect, view_revenue_lines
 from wardbook.refresh.snapshot import BY_MONTH, REVENUE, TO_COLLECT, with_month
 from wardbook.session import run_together
+from wardbook.sources.feed import table_changes
 from wardbook.sources.files import materialize, staging
-from wardbook.sources.hospital import Source, open_hospital
-from wardbook.sources.schemas import BILL_LINES, STATEMENTS
+from wardbook.sources.hospital import Hospital, Source, open_hospital
+from wardbook.sources.schemas import BILL_LINES, STATEMENTS, Table
 from wardbook.sources.store import Target, open_store
 
 RECENT_MONTHS = tuple(months_covering(date(2024, 1, 1), date(2024, 4, 30)))
@@ -33,20 +35,21 @@ def refresh_revenue_incremental(spark: SparkSession, source: Source, target: Tar
         _, line_changes, statement_changes = run_together(
             spark,
             lambda: store.start_with(REVENUE, with_month(view_revenue_lines(spark, hospital), REVENUE), BY_MONTH),
-            lambda: stage(winning_changes(hospital.change_feed, BILL_LINES)),
-            lambda: stage(winning_changes(hospital.change_feed, STATEMENTS)),
+            lambda: stage(_feed_winners(hospital, BILL_LINES)),
+            lambda: stage(_feed_winners(hospital, STATEMENTS)),
         )
         before = store.read(REVENUE)
         touched = stage(_touched_statements(before, line_changes, statement_changes))
+        touched_lines = lookup(hospital.bill_services, touched, ["statement_id"], "left_semi")
         changed_part = hospital.replacing(
-            bill_services=apply_changes(hospital.bill_services.join(touched, "statement_id", "left_semi"), line_changes),
+            bill_services=stage(apply_changes(touched_lines, line_changes)),
             patient_statement=apply_changes(hospital.patient_statement, statement_changes),
         )
         fresh = stage(with_month(view_revenue_lines(spark, changed_part), REVENUE))
-        months = _months_that_differ(before.join(touched, "statement_id", "left_semi"), fresh)
+        months = _months_that_differ(lookup(before, touched, ["statement_id"], "left_semi"), fresh)
         if months:
             with store.publishing() as draft:
-                kept = draft.read(REVENUE, month=months).join(touched, "statement_id", "left_anti")
+                kept = lookup(draft.read(REVENUE, month=months), touched, ["statement_id"], "left_anti")
                 rows = fresh.where(F.col("month").isin(months)).unionByName(kept)
                 draft.replace_partitions(REVENUE, rows, month=months)
 
@@ -72,7 +75,7 @@ def refresh_to_collect_window(
     _, changes = run_together(
         spark,
         lambda: store.start_with(TO_COLLECT, with_month(view_amount_to_collect(spark, hospital), TO_COLLECT), BY_MONTH),
-        lambda: materialize(winning_changes(hospital.change_feed, STATEMENTS)),
+        lambda: materialize(_feed_winners(hospital, STATEMENTS)),
     )
     changed = hospital.replacing(patient_statement=apply_changes(hospital.patient_statement, changes))
     current = with_month(view_amount_to_collect(spark, changed), TO_COLLECT)
@@ -89,6 +92,10 @@ def refresh_to_collect_window(
     )
 
 
+def _feed_winners(hospital: Hospital, table: Table) -> DataFrame:
+    return winning_changes(table_changes(hospital.change_feed, table), table)
+
+
 def _touched_statements(stored: DataFrame, line_changes: DataFrame, statement_changes: DataFrame) -> DataFrame:
     """The statements that changed, that a changed line was on, and that a changed line is on now."""
     statements = [

@@ -17,8 +17,13 @@ from wardbook.sources.store import Target, open_store
 
 SCORECARD = "scorecard"
 
+_AMOUNTS = ("net_revenue", "collected")
+_COUNTS = ("visits", "admissions", "bookings", "no_shows", "new_patients")
 
-def executive_monthly_scorecard(spark: SparkSession, source: Source, target: Target = None, today: date = TODAY) -> DataFrame:
+
+def executive_monthly_scorecard(
+    spark: SparkSession, source: Source, target: Target = None, today: date = TODAY
+) -> DataFrame:
     """Store revenue, cash, visits, admissions, bookings and new patients per month, replacing the last scorecard.
 
     Each source is summed by its own date before they meet. Undated rows fall under a null month.
@@ -27,7 +32,8 @@ def executive_monthly_scorecard(spark: SparkSession, source: Source, target: Tar
     rows = F.count("*")
 
     def monthly(records: DataFrame, day: str, **measures: Column) -> DataFrame:
-        return records.groupBy(month_of(day).alias("month")).agg(*(value.alias(name) for name, value in measures.items()))
+        months = records.groupBy(month_of(day).alias("month"))
+        return months.agg(*(value.alias(name) for name, value in measures.items()))
 
     parts = [
         monthly(facts.revenue_per_statement(hospital), "billing_date", net_revenue=F.sum("net_amount")),
@@ -37,8 +43,8 @@ def executive_monthly_scorecard(spark: SparkSession, source: Source, target: Tar
         monthly(hospital.appointments, "appointment_date", bookings=rows, no_shows=F.count_if(rules.is_no_show(today))),
         monthly(hospital.patients, "created_date", new_patients=rows),
     ]
-    amounts = (total(name).alias(name) for name in ("net_revenue", "collected"))
-    counts = (count_total(name).alias(name) for name in ("visits", "admissions", "bookings", "no_shows", "new_patients"))
+    amounts = (total(name).alias(name) for name in _AMOUNTS)
+    counts = (count_total(name).alias(name) for name in _COUNTS)
     with open_store(spark, target, SCORECARD).publishing() as draft:
         draft.replace(SCORECARD, union_all(parts).groupBy("month").agg(*amounts, *counts))
     return draft.read(SCORECARD)

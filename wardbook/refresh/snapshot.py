@@ -24,7 +24,9 @@ CONTENTS = "totals_at_last_full_refresh"
 BY_MONTH = ("month",)
 
 
-def refresh_daily_snapshot(spark: SparkSession, source: Source, target: Target = None, today: date = TODAY) -> DataFrame:
+def refresh_daily_snapshot(
+    spark: SparkSession, source: Source, target: Target = None, today: date = TODAY
+) -> DataFrame:
     """Rebuild all seven views by month, check them against the source, and replace the snapshot in one step.
 
     Until then readers see the previous snapshot, and they keep seeing it if the run fails. Returns the stored
@@ -34,7 +36,8 @@ def refresh_daily_snapshot(spark: SparkSession, source: Source, target: Target =
     store = open_store(spark, target, "snapshot")
     with recorded_run(store, today), store.publishing() as draft:
         in_source = union_all(
-            origin.expected_totals(hospital).select(F.lit(name).alias("view_name"), "*") for name, origin in ORIGINS.items()
+            origin.expected_totals(hospital).select(F.lit(name).alias("view_name"), "*")
+            for name, origin in ORIGINS.items()
         )
         views = all_views(spark, hospital, today)
         writes = (partial(draft.replace, name, with_month(view, name), BY_MONTH) for name, view in views.items())

@@ -10,6 +10,7 @@ from wardbook.functions.codes import UNKNOWN_KEY, CodeGroup
 from wardbook.functions.dates import date_number, month_of
 from wardbook.operators.checks import require_none
 from wardbook.operators.relational import union_all
+from wardbook.operators.skew import lookup
 from wardbook.plans import facts
 from wardbook.plans.lookups import code_list
 from wardbook.session import run_together
@@ -26,7 +27,12 @@ DIMENSION_KEYS = {
     "dim_payer": "payer_key",
 }
 # The column of a bill line that points into each dimension but the calendar.
-_LINE_COLUMNS = {"dim_patient": "patient_id", "dim_doctor": "staff_id", "dim_department": "section_id", "dim_payer": "payer_id"}
+_LINE_COLUMNS = {
+    "dim_patient": "patient_id",
+    "dim_doctor": "staff_id",
+    "dim_department": "section_id",
+    "dim_payer": "payer_id",
+}
 
 
 def build_star_schema(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -45,7 +51,8 @@ def build_star_schema(spark: SparkSession, source: Source, target: Target = None
 
         def write_dimension(name: str) -> None:
             key = F.lit(UNKNOWN_KEY).alias(DIMENSION_KEYS[name])
-            draft.replace(name, union_all([members[name], spark.range(0, 1, 1, 1).select(key, F.lit("Unknown").alias("name"))]))
+            unknown = spark.range(1, numPartitions=1).select(key, F.lit("Unknown").alias("name"))
+            draft.replace(name, union_all([members[name], unknown]))
 
         run_together(spark, write_fact_and_calendar, *(partial(write_dimension, name) for name in members))
         require_none(unmatched_keys(draft), "Fact keys without exactly one dimension row")
@@ -69,10 +76,11 @@ def unmatched_keys(star: Version) -> DataFrame:
 
 def _known_members(hospital: Hospital) -> dict[str, DataFrame]:
     person, title = F.col("full_name").alias("name"), F.col("title").alias("name")
+    sections = code_list(hospital, CodeGroup.SECTION)
     tables = {
         "dim_patient": hospital.patients.select("id", person, rules.gender_label().alias("gender"), "birth_date"),
         "dim_doctor": hospital.staff.select("id", person, "staff_type"),
-        "dim_department": code_list(hospital, CodeGroup.SECTION).select("id", title, "code", "foreign_title", "is_active"),
+        "dim_department": sections.select("id", title, "code", "foreign_title", "is_active"),
         "dim_payer": code_list(hospital, CodeGroup.PAYER).select("id", title, "is_active"),
     }
     return {
@@ -85,7 +93,8 @@ def _fact(hospital: Hospital, members: dict[str, DataFrame]) -> DataFrame:
     lines = facts.revenue_lines(hospital).withColumn("date_id", date_number("billing_date"))
     for name, line_column in _LINE_COLUMNS.items():
         key = DIMENSION_KEYS[name]
-        matched = lines.join(members[name].select(key), F.col(line_column) == F.col(key), "left")
+        known = members[name].select(key, F.col(key).alias(line_column))
+        matched = lookup(lines, known, [line_column], origin=hospital.bill_services)
         lines = matched.withColumn(key, F.coalesce(key, F.lit(UNKNOWN_KEY)))
     return lines.select("id", *DIMENSION_KEYS.values(), "net_amount", "discount_amt")
 

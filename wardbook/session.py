@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
-    # Row-level joins meet hot keys, such as the shared walk-in account. Split those partitions at run time,
-    # even where that costs a further shuffle.
+    # The jobs spread their hottest keys themselves. Let Spark split milder skew, even at the cost of a further
+    # shuffle, and keep the sizes it needs for that when there are thousands of partitions.
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip the sort of a shuffled join whenever every measured build partition is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
@@ -39,8 +40,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several actions. Lost blocks are recomputed from their lineage."""
-    rows.persist()
-    try:
+    if rows.is_cached:
         yield rows
+        return
+    try:
+        yield rows.persist()
     finally:
         rows.unpersist()

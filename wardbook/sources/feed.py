@@ -33,22 +33,25 @@ def check_changes(feed: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """
     fields = F.col("_fields")
     types = {field.name: field.dataType for table in tables for field in _payload_fields(table)}
+    mistyped = any_of(_has_misfit(fields, data_type, tables) for data_type in dict.fromkeys(types.values()))
+    incomplete = decode("source_table", {table.name: _lacks_required(fields, table) for table in tables})
     verdict = first_match(
         [
             (~F.col("source_table").isin([table.name for table in tables]), "unknown_table"),
             (~F.col("op").isin(*ChangeOp.ALL), "unknown_op"),
             (F.col("op") == ChangeOp.DELETE, OK),
             (fields.isNull(), "malformed"),
-            (any_of(_has_misfit(fields, data_type, tables) for data_type in dict.fromkeys(types.values())), "bad_value"),
-            (decode("source_table", {table.name: _lacks_required(fields, table) for table in tables}), "missing_required"),
+            (mistyped, "bad_value"),
+            (incomplete, "missing_required"),
         ],
         OK,
     )
-    values = (_typed_value(fields[name], name, data_type, tables).alias(name) for name, data_type in types.items())
-    # A filter on a plain column would be rewritten in terms of the payload and parse it once per field.
-    # Filters don't move below a generator.
-    checked = F.inline(F.array(F.struct(verdict.alias("verdict"), *values)))
-    return feed.withColumn("_fields", _json_object("payload")).select(*feed.columns, F.col("row_id").alias("id"), checked)
+    values = {name: _typed_value(fields[name], name, data_type, tables) for name, data_type in types.items()}
+    checked = feed.withColumn("_fields", _json_object("payload")).withColumns({"verdict": verdict, **values})
+    # A filter on one of these columns would be rewritten in terms of the payload, and parse it once per field.
+    # Passing them through a generator keeps filters above the parsing.
+    added = F.inline(F.array(F.struct("verdict", *values)))
+    return checked.select(*feed.columns, F.col("row_id").alias("id"), added)
 
 
 def table_changes(feed: DataFrame, table: Table) -> DataFrame:
@@ -92,10 +95,9 @@ def _has_misfit(fields: Column, data_type: DataType, tables: Sequence[Table]) ->
 
 
 def _lacks_required(fields: Column, table: Table) -> Column:
-    required = (field.name for field in _payload_fields(table) if not field.nullable)
-    return any_of(
-        F.is_variant_null(fields[name]) | (fields[name].isNull() & F.lit(name not in table.defaults)) for name in required
-    )
+    required = [field.name for field in _payload_fields(table) if not field.nullable]
+    set_to_null = any_of(F.is_variant_null(fields[name]) for name in required)
+    return set_to_null | any_of(fields[name].isNull() for name in required if name not in table.defaults)
 
 
 def _typed_value(value: Column, name: str, data_type: DataType, tables: Sequence[Table]) -> Column:

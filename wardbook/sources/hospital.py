@@ -10,12 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from wardbook.sources.files import child
 from wardbook.sources.schemas import TABLES, Table
 
-# Options under which each file format carries every value of the tables, for reading and for writing.
+# The supported file formats. Text that doesn't fit its table stops the job rather than turn into nulls.
 FORMAT_OPTIONS = {
     "parquet": {},
     "orc": {},
     "json": {"mode": "FAILFAST"},
-    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "escape": '"'},
+    "csv": {
+        "mode": "FAILFAST",
+        "header": "true",
+        "enforceSchema": "false",
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
 }
 
 
@@ -79,7 +86,7 @@ class Hospital:
     def from_jdbc(
         spark: SparkSession,
         url: str,
-        properties: Mapping[str, str],
+        properties: Mapping[str, str] | None = None,
         names: Mapping[str, str] | None = None,
         connections: int = 16,
     ) -> Hospital:
@@ -89,12 +96,13 @@ class Hospital:
         ``names`` maps a table to its name there, or to a view that renames its columns; the default is
         ``<namespace>.<table>``.
         """
+        settings = {"preferTimestampNTZ": "true", "fetchsize": "10000", **(properties or {})}
 
         def read(table: Table) -> DataFrame:
             name = (names or {}).get(table.name) or _qualified_name(table)
             id_range = f"(SELECT MIN(id) AS low_id, MAX(id) AS high_id FROM {name}) id_range"
-            low, high = spark.read.jdbc(url, id_range, properties=dict(properties)).first()
-            rows = spark.read.jdbc(url, name, "id", low or 0, high or 0, connections, properties=dict(properties))
+            low, high = spark.read.jdbc(url, id_range, properties=settings).first()
+            rows = spark.read.jdbc(url, name, "id", low or 0, high or 0, connections, properties=settings)
             return table.conform(rows)
 
         return Hospital(read)

@@ -1,6 +1,6 @@
 """Upserts into a large stored table, at a cost that follows the size of the changes."""
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wardbook.sources.store import Draft, Store, Version
 
 _MAX_SHARDS = 4096
-_MAX_WAITING_WRITES = 32
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,7 @@ class KeyedTable:
     def read(self, version: Version) -> DataFrame:
         """The table's rows. Shards without waiting changes are read as they are, with no join."""
         stored = version.read(self.name)
-        behind = list(_sizes_by_shard(version, self.waiting))
+        behind = list(_bytes_per_shard(version, self.waiting))
         if not behind:
             return stored.drop("shard")
         changes = version.read(self.waiting).drop("shard")
@@ -74,17 +73,13 @@ class KeyedTable:
         return rows.withColumn("shard", F.pmod(id_range, F.lit(_MAX_SHARDS)).cast("int"))
 
     def _due_shards(self, version: Version) -> list[int]:
-        stored = _sizes_by_shard(version, self.name)
-        return [
-            shard
-            for shard, writes in _sizes_by_shard(version, self.waiting).items()
-            if sum(writes) >= self.rewrite_at * sum(stored[shard]) or len(writes) >= _MAX_WAITING_WRITES
-        ]
+        stored, waiting = _bytes_per_shard(version, self.name), _bytes_per_shard(version, self.waiting)
+        return [shard for shard, size in waiting.items() if size >= self.rewrite_at * stored[shard]]
 
 
-def _sizes_by_shard(version: Version, name: str) -> dict[int, list[int]]:
-    sizes = defaultdict(list)
+def _bytes_per_shard(version: Version, name: str) -> Counter[int]:
+    sizes = Counter()
     if name in version:
         for folder, size in version.folders(name).items():
-            sizes[int(folder.rpartition("shard=")[2])].append(size)
+            sizes[int(folder.rpartition("shard=")[2])] += size
     return sizes

@@ -29,6 +29,8 @@ from wardbook.sources import files
 Target = str | PathLike | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SMALL_FOLDER_BYTES = 32 * 2**20
+_MAX_SMALL_FOLDERS = 16
 
 
 class Version:
@@ -54,9 +56,12 @@ class Version:
 
     def read(self, name: str, **partitions: Collection) -> DataFrame:
         """A table's rows. With ``month=[...]``, other partitions are neither listed nor opened."""
+        return self._read(name, self.folders(name, **partitions))
+
+    def _read(self, name: str, folders: Collection[str]) -> DataFrame:
         table = self.tables[name]
         schema = StructType.fromJson(table["schema"])
-        paths = [files.child(self.path, folder) for folder in self.folders(name, **partitions)]
+        paths = [files.child(self.path, folder) for folder in folders]
         if not paths:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema)
@@ -76,15 +81,17 @@ class Draft(Version):
         """
         self._describe(name, rows.schema, partition_by, self._write(name, rows, partition_by, gather))
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add ``rows`` to a table, creating it if need be."""
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), gather: bool = True) -> None:
+        """Add ``rows`` to a table, creating it if need be. Small appends are joined up once there are many."""
         earlier = self.folders(name) if name in self else {}
-        self._describe(name, rows.schema, partition_by, earlier | self._write(name, rows, partition_by, True))
+        self._describe(name, rows.schema, partition_by, earlier | self._write(name, rows, partition_by, gather))
+        fragments = _fragments(self.folders(name))
+        if fragments:
+            self._exchange(name, fragments, self._write(name, self._read(name, fragments), partition_by, gather=True))
 
     def clear(self, name: str, **partitions: Collection) -> None:
         """Take the named partitions out of a table."""
-        cleared = self.folders(name, **partitions)
-        self.tables[name]["folders"] = {f: size for f, size in self.folders(name).items() if f not in cleared}
+        self._exchange(name, self.folders(name, **partitions), {})
 
     def replace_partitions(self, name: str, rows: DataFrame, **partitions: Collection) -> None:
         """Put ``rows`` in place of the named partitions. One that gets no rows ends up empty."""
@@ -112,6 +119,10 @@ class Draft(Version):
             sizes[file[file.rindex(folder) : file.rindex("/")]] += size
         return dict(sizes)
 
+    def _exchange(self, name: str, old: Collection[str], new: dict[str, int]) -> None:
+        kept = {folder: size for folder, size in self.folders(name).items() if folder not in old}
+        self.tables[name]["folders"] = kept | new
+
     def _describe(self, name: str, schema: StructType, partition_by: Sequence[str], folders: dict) -> None:
         self.tables[name] = {"schema": schema.jsonValue(), "partition_by": list(partition_by), "folders": folders}
 
@@ -154,6 +165,16 @@ class Store:
         if (draft.tables, draft.notes) != (base.tables, base.notes):
             files.create_text(self.spark, version_file, json.dumps({"tables": draft.tables, "notes": draft.notes}))
 
+    def retired_folders(self) -> list[str]:
+        """The writes that the latest version no longer uses, for a retention policy to expire.
+
+        Readers of earlier versions still need them, and a job that is running has not published its own yet.
+        """
+        version = self.current()
+        in_use = {folder.split("/")[1] for name in version.tables for folder in version.folders(name)}
+        writes = files.matching(self.spark, files.child(self.path, "*", "write=*"))
+        return [path for path in writes if path.rpartition("/")[2] not in in_use]
+
     def _version_file(self, number: int) -> str:
         return files.child(self.path, "_versions", f"{number:010d}.json")
 
@@ -168,5 +189,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
+def _fragments(folders: Mapping[str, int]) -> set[str]:
+    """The small folders of those partitions that have too many of them."""
+    small = {folder: tuple(folder.split("/")[2:]) for folder, size in folders.items() if size < _SMALL_FOLDER_BYTES}
+    per_partition = Counter(small.values())
+    return {folder for folder, partition in small.items() if per_partition[partition] > _MAX_SMALL_FOLDERS}
+
+
 def _partition_name(column: str, value: Any) -> str:
     return f"{column}={_NULL_PARTITION if value is None else value}"

@@ -9,36 +9,30 @@ from wardbook.functions.measures import occupancy_measures
 from wardbook.loads.mirror import Mirror
 from wardbook.plans import facts
 from wardbook.session import run_together
+from wardbook.sources.feed import table_changes
 from wardbook.sources.hospital import Source, open_hospital
 from wardbook.sources.schemas import ADMISSIONS, APPOINTMENTS, CHANGE_FEED
-from wardbook.sources.store import Draft, Store, Target, open_store
+from wardbook.sources.store import Draft, Store, Target, no_rows, open_store
 from wardbook.streaming.runner import apply_batches, read_stream
 
 LANDED_CHANGES = "landed_changes"
 OCCUPANCY = "occupancy"
 
+_LANDING_LAYOUT = ("table_folder", "change_date")
+_CHANGES_PER_TASK = 10_000
 
-def stream_land_change_feed(spark: SparkSession, source: Source, target: Target = None, every: str | None = None) -> DataFrame:
+
+def stream_land_change_feed(
+    spark: SparkSession, source: Source, target: Target = None, every: str | None = None
+) -> DataFrame:
     """Store every change exactly once, by source table and day of change, and summarise what has landed.
 
     A repeat equals its original in all columns, so it can only be in the same day's folders. Only those are
     searched, however long ago the original came.
     """
     store = open_store(spark, target, LANDED_CHANGES)
-    layout = ["table_folder", "change_date"]
-
-    def placed(feed: DataFrame) -> DataFrame:
-        # Not every text survives as a folder name, so the table's name is also kept as an ordinary column.
-        folder = F.when(F.col("source_table").rlike(r"\A[a-z][a-z0-9_]{0,99}\z"), F.col("source_table")).otherwise("other")
-        return feed.withColumns({"table_folder": folder, "change_date": day_of("changed_at")})
-
-    def land(draft: Draft, batch: DataFrame) -> None:
-        days = [day for (day,) in batch.select("change_date").distinct().collect()]
-        known = draft.read(LANDED_CHANGES, change_date=days)
-        draft.append(LANDED_CHANGES, batch.distinct().join(known, "change_id", "left_anti"), layout)
-
-    store.start_with(LANDED_CHANGES, placed(open_hospital(spark, source).change_feed.limit(0)), layout)
-    apply_batches(placed(read_stream(source, CHANGE_FEED, store, every)), store, land, every)
+    store.start_with(LANDED_CHANGES, _placed(no_rows(spark, CHANGE_FEED.schema)), _LANDING_LAYOUT)
+    apply_batches(_placed(read_stream(source, CHANGE_FEED, store, every)), store, _land, every)
     return (
         store.read(LANDED_CHANGES)
         .groupBy("source_table", "change_date")
@@ -51,7 +45,9 @@ def stream_land_change_feed(spark: SparkSession, source: Source, target: Target
     )
 
 
-def stream_appointment_upserts(spark: SparkSession, source: Source, target: Target = None, every: str | None = None) -> DataFrame:
+def stream_appointment_upserts(
+    spark: SparkSession, source: Source, target: Target = None, every: str | None = None
+) -> DataFrame:
     """Keep a stored copy of the appointments in step with the feed, and return it."""
     store = open_store(spark, target, "appointments")
     mirror = Mirror(APPOINTMENTS)
@@ -60,7 +56,9 @@ def stream_appointment_upserts(spark: SparkSession, source: Source, target: Targ
     return mirror.read(store.current()).select(APPOINTMENTS.columns)
 
 
-def stream_live_bed_occupancy(spark: SparkSession, source: Source, target: Target = None, every: str | None = None) -> DataFrame:
+def stream_live_bed_occupancy(
+    spark: SparkSession, source: Source, target: Target = None, every: str | None = None
+) -> DataFrame:
     """Keep occupancy per ward and class current as patients are admitted, moved and discharged.
 
     Admissions alone decide; the bed register's own status is ignored. A change carries its whole row, so only
@@ -85,9 +83,26 @@ def stream_live_bed_occupancy(spark: SparkSession, source: Source, target: Targe
     return store.read(OCCUPANCY)
 
 
+def _placed(feed: DataFrame) -> DataFrame:
+    """Not every text survives as a folder name, so ``source_table`` itself stays an ordinary column."""
+    name = F.col("source_table")
+    folder = F.when(name.rlike(r"\A[a-z][a-z0-9_]{0,99}\z"), name).otherwise("other")
+    return feed.withColumns({"table_folder": folder, "change_date": day_of("changed_at")})
+
+
+def _land(draft: Draft, batch: DataFrame) -> None:
+    """Late changes scatter a small batch over many folders, which all tasks should share. A large one is gathered."""
+    per_day = dict(batch.groupBy("change_date").count().collect())
+    new = batch.distinct().join(draft.read(LANDED_CHANGES, change_date=per_day), "change_id", "left_anti")
+    small = all(changes <= _CHANGES_PER_TASK for changes in per_day.values())
+    if small:
+        new = new.repartition(draft.spark.sparkContext.defaultParallelism, *_LANDING_LAYOUT)
+    draft.append(LANDED_CHANGES, new, _LANDING_LAYOUT, gather=not small)
+
+
 def _start_mirror(mirror: Mirror, rows: DataFrame, source: Source, store: Store, every: str | None) -> DataFrame:
-    """Store the mirror's first state if need be, and return the stream of its changes."""
+    """Store the mirror's first state if need be, and return the stream of its checked changes."""
     _, feed = run_together(
         store.spark, lambda: mirror.start_with(store, rows), lambda: read_stream(source, CHANGE_FEED, store, every)
     )
-    return feed.where(F.col("source_table") == mirror.table.name)
+    return table_changes(feed, mirror.table)

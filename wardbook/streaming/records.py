@@ -38,7 +38,9 @@ PATIENT_VISIT_SPANS = KeyedTable("patient_visit_spans", ["patient_id"], _combine
 RECEIPT_CASHIERS = KeyedTable("receipt_cashiers", ["id"], _combine_receipts)
 
 
-def stream_first_visits(spark: SparkSession, source: Source, target: Target = None, every: str | None = None) -> DataFrame:
+def stream_first_visits(
+    spark: SparkSession, source: Source, target: Target = None, every: str | None = None
+) -> DataFrame:
     """Keep each patient's visit count, first visit and latest day current. A back-dated visit becomes the first."""
     store = open_store(spark, target, PATIENT_VISIT_SPANS.name)
     summaries = read_stream(source, VISITS, store, every).select(
@@ -57,7 +59,9 @@ def stream_first_visits(spark: SparkSession, source: Source, target: Target = No
     )
 
 
-def stream_receipt_cashiers(spark: SparkSession, source: Source, target: Target = None, every: str | None = None) -> DataFrame:
+def stream_receipt_cashiers(
+    spark: SparkSession, source: Source, target: Target = None, every: str | None = None
+) -> DataFrame:
     """Match receipts with their cashier rows, whichever stream is ahead, keeping one row per receipt.
 
     Cashier rows that come first wait in the row of the receipt they name, which stays hidden until it arrives.
@@ -68,7 +72,10 @@ def stream_receipt_cashiers(spark: SparkSession, source: Source, target: Target
     )
     receipts = facts.receipts(streams).select("id", "date_key", "amount", F.lit(0).alias("cashier_rows"))
     cashier_rows = streams.cashier_funds.where(F.col("receipt_id").isNotNull()).select(
-        F.col("receipt_id").alias("id"), F.lit(1).alias("cashier_rows"), F.col("id").alias("cashier_fund_id"), "staff_id"
+        F.col("receipt_id").alias("id"),
+        F.lit(1).alias("cashier_rows"),
+        F.col("id").alias("cashier_fund_id"),
+        "staff_id",
     )
     matched = _maintain(RECEIPT_CASHIERS, union_all([receipts, cashier_rows]), store, every)
     return matched.where(F.col("date_key").isNotNull()).drop("cashier_fund_id")

@@ -17,7 +17,9 @@ DAILY_REVENUE = "daily_revenue"
 HOURLY_COLLECTIONS = "hourly_collections"
 
 
-def stream_revenue_totals(spark: SparkSession, source: Source, target: Target = None, every: str | None = None) -> DataFrame:
+def stream_revenue_totals(
+    spark: SparkSession, source: Source, target: Target = None, every: str | None = None
+) -> DataFrame:
     """Keep revenue per billing day and type current as bill lines are posted.
 
     Each batch is joined as an ordinary batch query and added to the stored totals. Unlike a join ahead of a
@@ -32,7 +34,8 @@ def stream_revenue_totals(spark: SparkSession, source: Source, target: Target =
     def add(draft: Draft, batch: DataFrame) -> None:
         so_far = draft.read(DAILY_REVENUE).withColumnsRenamed({"net": "net_amount", "discount": "discount_amt"})
         with cached(batch) as lines:
-            draft.replace(DAILY_REVENUE, daily_totals(so_far, facts.typed_revenue_per_statement(_around(lines, hospital))))
+            added = facts.typed_revenue_per_statement(_around(lines, hospital))
+            draft.replace(DAILY_REVENUE, daily_totals(so_far, added))
 
     nothing = Hospital.from_frames(spark)
     store.start_with(DAILY_REVENUE, daily_totals(facts.typed_revenue_per_statement(nothing)))
@@ -40,7 +43,9 @@ def stream_revenue_totals(spark: SparkSession, source: Source, target: Target =
     return store.read(DAILY_REVENUE)
 
 
-def stream_hourly_collections(spark: SparkSession, source: Source, target: Target = None, every: str | None = None) -> DataFrame:
+def stream_hourly_collections(
+    spark: SparkSession, source: Source, target: Target = None, every: str | None = None
+) -> DataFrame:
     """Keep each fund's takings per clock hour current. A late receipt counts in its own hour, however late.
 
     The aggregation's state is one small row per fund and hour, and each batch delivers the hours it changed.
@@ -50,7 +55,8 @@ def stream_hourly_collections(spark: SparkSession, source: Source, target: Targe
 
     def hourly_totals(transactions: DataFrame) -> DataFrame:
         receipts = transactions.where(rules.is_receipt())
-        return receipts.withColumn("hour_start", F.window("created_date", "1 hour").start).groupBy(*key).agg(*collection_measures())
+        in_hours = receipts.withColumn("hour_start", F.window("created_date", "1 hour").start)
+        return in_hours.groupBy(*key).agg(*collection_measures())
 
     def replace_hours(draft: Draft, batch: DataFrame) -> None:
         with cached(batch) as changed:
@@ -65,5 +71,8 @@ def stream_hourly_collections(spark: SparkSession, source: Source, target: Targe
 def _around(lines: DataFrame, hospital: Hospital) -> Hospital:
     """The hospital cut down to these lines and their encounters, so that a small batch shuffles no large table."""
     named = lines.select(F.col("encounter_id").alias("id")).distinct()
-    encounters = {name: hospital.table(name).join(named, "id", "left_semi") for name in ("patient_visits", "admissions")}
-    return hospital.replacing(bill_services=lines, **encounters)
+    return hospital.replacing(
+        bill_services=lines,
+        patient_visits=hospital.patient_visits.join(named, "id", "left_semi"),
+        admissions=hospital.admissions.join(named, "id", "left_semi"),
+    )
