@@ -31,6 +31,7 @@ SPECIFIED = {name: name for name in all_jobs() if name in spec_files()} | {
     "reconcile_revenue_to_source": "bill_line_outcomes",
     "reconcile_revenue_with_to_collect": "revenue_to_collect_bridge",
     "reconcile_appointments_with_visits": "booking_disagreements",
+    "audit_unknown_codes": "unknown_codes",
     "audit_edge_cases": "edge_case_counts",
     "audit_orphan_references": "orphan_counts",
     "audit_encounter_statements": "encounter_findings",

@@ -167,7 +167,7 @@ def test_planted_faults_lead_the_ranking_of_cashier_days(spark):
         for number in range(20)
     ]
     hospital = hospital_of(spark, statement_transactions=transactions, cashier_funds=[{"staff_id": 1}, {"staff_id": 2}])
-    days = flag_unusual_cashier_days(spark, hospital).orderBy("review_rank").collect()
+    days = flag_unusual_cashier_days(spark, hospital).orderBy("priority").collect()
     leaders = {(day.staff_id, (day.date_key - opening.date()).days): day.reason for day in days[:3]}
     assert leaders == {(1, 10): "voided", (2, 20): "refunds", (1, 30): "takings"}
     assert 3 <= sum(day.unusual for day in days) <= 6
@@ -175,6 +175,6 @@ def test_planted_faults_lead_the_ranking_of_cashier_days(spark):
 
 def test_every_cashier_day_gets_a_finite_score_and_its_own_rank(spark, hard_source):
     days = flag_unusual_cashier_days(spark, hard_source).toPandas()
-    assert sorted(days.review_rank) == list(range(1, len(days) + 1))
+    assert sorted(days.priority) == list(range(1, len(days) + 1))
     assert np.isfinite(days.score).all() and days.reason.notna().all()
     assert days.transactions.sum() == Hospital.from_folder(spark, hard_source).statement_transactions.count()

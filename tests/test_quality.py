@@ -56,6 +56,12 @@ def test_checks_notice_when_a_repeated_key_inflates_a_view(spark):
             job(spark, hospital)
 
 
+def test_repeated_ids_are_counted_exactly_over_their_whole_range(spark):
+    ids = [*range(-130, 130), *random.Random(4).choices(range(-130, 130), k=40), 2**63 - 1, -(2**63), None, None]
+    counted = check_constraints(spark, hospital_of(spark, staff=[{"id": row_id} for row_id in ids]))
+    assert rows_of(counted.where("row_count > 0")) == [("staff", len(ids), 40, 2)]
+
+
 def test_groups_that_do_not_reconcile_are_stored(spark, awkward_source, tmp_path):
     report = reconcile_collections_by_cashier(spark, awkward_source, tmp_path)
     assert_same_rows(Store(spark, tmp_path).read("findings"), report.where("not reconciles"))

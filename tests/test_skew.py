@@ -35,7 +35,7 @@ def busiest_task_share(rows) -> float:
 @pytest.mark.parametrize("hot_value", [4, -1, None], ids=["matched", "unmatched", "null"])
 def test_lookup_equals_a_plain_join(spark, how, hot_value):
     rows = spark.range(ROWS).withColumn("key", skewed(hot_value))
-    table = spark.range(0, ROWS, 2).selectExpr("id AS key", "id * 7 AS value")
+    table = spark.range(0, ROWS, 2).selectExpr("int(id) AS key", "id * 7 AS value")
     spread = lookup(rows, table, ["key"], how)
     assert_same_rows(spread, rows.join(table, "key", how))
     assert busiest_task_share(spread) < 0.1

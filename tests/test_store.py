@@ -37,6 +37,11 @@ def test_nothing_of_a_failed_draft_is_published(spark, store):
     assert (reopened.read("numbers").count(), "more" in reopened, reopened.notes) == (2, False, {})
 
 
+def test_a_folder_name_that_is_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Store(spark, tmp_path / "run[1]")
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, store):
     store.start_with("numbers", spark.range(2))
     earlier = store.read("numbers")
@@ -94,11 +99,11 @@ def ones(spark, first, end):
 
 
 def test_stray_changes_wait_while_a_busy_shard_is_rewritten(spark, store, counters):
-    quiet_files = set(store.read("counters", shard=[0, 1]).inputFiles())
+    quiet_files = set(store.read(counters.settled, shard=[0, 1]).inputFiles())
     for _ in range(2):
         with store.publishing() as draft:
             counters.upsert(draft, ones(spark, 5, 6).unionByName(ones(spark, 120_000, 160_000)))
-    assert set(store.read("counters", shard=[0, 1]).inputFiles()) == quiet_files
+    assert set(store.read(counters.settled, shard=[0, 1]).inputFiles()) == quiet_files
     assert rows_of(store.read(counters.waiting), "id") == [(5,), (5,)]
     assert rows_of(counters.read(store.current()).groupBy("n").count()) == [(1, 119_999), (2, 10_000), (3, 30_001)]
 

@@ -153,3 +153,8 @@ OLDEST_AGE_GROUP = "65+"
 # Stand-ins for a missing key and a missing label, so that report filters keep the row.
 UNKNOWN_KEY = -1
 NOT_SPECIFIED = "Not Specified"
+
+
+def members(code_set: type) -> list[int]:
+    """All codes of one of the numeric code sets."""
+    return [code for name, code in vars(code_set).items() if name.isupper() and isinstance(code, int)]

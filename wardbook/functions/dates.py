@@ -37,6 +37,11 @@ def date_number(day: ColumnOrName) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def from_date_number(number: Column) -> Column:
+    """The day that a number yyyymmdd stands for."""
+    return F.make_date(F.floor(number / 10_000), F.floor(number / 100) % 100, number % 100)
+
+
 def calendar_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Midnights crossed from ``start`` to ``end``; negative if ``end`` is earlier."""
     return F.datediff(day_of(end), day_of(start))

@@ -1,90 +1,106 @@
 """Days on which a cashier's till looks unlike that cashier's other days."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions import rules
-from wardbook.functions.codes import PaymentCode
 from wardbook.functions.columns import first_match
 from wardbook.functions.dates import day_of
 from wardbook.functions.money import total
 from wardbook.plans.lookups import with_cashier
-from wardbook.sources.hospital import Source, open_hospital
+from wardbook.sources.hospital import Hospital, Source, open_hospital
 
-# Quantiles one standard deviation below, at and above the middle of a normal distribution.
-_SPREAD_QUANTILES = [0.1587, 0.5, 0.8413]
+# The share of a normal distribution that lies below one standard deviation above its middle.
+_ONE_DEVIATION_UP = 0.8413
 # Takings are taken to vary by at least a quarter, so that a few similar days don't make all others extreme.
 _LEAST_LOG_SPREAD = 0.25
 
 
 def flag_unusual_cashier_days(spark: SparkSession, source: Source, threshold: float = 3.0) -> DataFrame:
-    """Every cashier's days, ranked by how far takings, refunds or voided receipts lie from that cashier's normal.
+    """Every cashier's days, by ``priority``: how far takings, refunds or voided receipts lie from their normal.
 
-    Each of the three is scored in standard deviations. A day's ``score`` is the largest, its ``reason`` says
-    which, and it is ``unusual`` from ``threshold`` on. Takings count in both directions, the others only when
-    high. No day can hide by shifting the normal that it is measured against. Transactions whose cashier is
-    unknown are judged together under a null ``staff_id``.
+    Takings stand out by a high total or by unusually large or small receipts; a quiet day alone does not.
+    Refunds, which include negative payments, stand out by their number or size, and voided receipts by their
+    number. Each is scored in standard deviations, against a normal that the day itself cannot shift. The largest
+    is the day's ``score`` and ``reason``. Transactions whose cashier is unknown are judged together.
     """
-    hospital = open_hospital(spark, source)
-    refund = rules.is_receipt() & (F.col("payment_code") == PaymentCode.REFUND)
-    days = (
-        with_cashier(hospital.statement_transactions, hospital)
-        .groupBy("staff_id", day_of("created_date").alias("date_key"))
-        .agg(
-            F.count("*").alias("transactions"),
-            total("amount", rules.is_receipt() & ~refund).alias("takings"),
-            F.count_if(refund).alias("refunds"),
-            total("amount", refund).alias("refunded"),
-            F.count_if(~rules.is_valid_posting()).alias("voided"),
-        )
-    )
-    cashier = Window.partitionBy("staff_id")
-    log_takings = F.log1p(F.greatest("takings", F.lit(0)))
-    low, middle, high = (F.col("quantiles")[place] for place in range(3))
     signals = {
-        "takings": F.abs(log_takings - middle) / F.greatest((high - low) / 2, F.lit(_LEAST_LOG_SPREAD)),
-        "refunds": F.greatest(_excess_share("refunds", cashier), _excess_refund_size(cashier)),
-        "voided": _excess_share("voided", cashier),
+        "takings": F.greatest(_excess_takings(), F.abs(_excess_size("taken")), F.lit(0.0)),
+        "refunds": F.greatest(_excess_share("refunds"), _excess_size("paid_out")),
+        "voided": _excess_share("voided"),
     }
-    scores = {f"{name}_score": signal for name, signal in signals.items()}
+    scores = {f"{name}_score": F.round(signal, 6) for name, signal in signals.items()}
     score = F.col("score")
     # Ranking sorts one row per cashier and day, a number that doesn't grow with the transactions.
     return (
-        days.withColumn("quantiles", F.percentile(log_takings, _SPREAD_QUANTILES).over(cashier))
-        .withColumns({"usual_takings": F.expm1(middle), **scores})
-        .withColumn("score", F.round(F.greatest(*scores), 6))
+        _cashier_days(open_hospital(spark, source))
+        .withColumns(scores)
+        .withColumn("score", F.greatest(*scores))
         .withColumns(
             {
-                "reason": first_match((F.col(f"{name}_score") == F.greatest(*scores), name) for name in signals),
+                "reason": first_match((F.col(f"{name}_score") == score, name) for name in signals),
                 "unusual": score >= threshold,
-                "review_rank": F.row_number().over(Window.orderBy(score.desc(), "date_key", "staff_id")),
+                "priority": F.row_number().over(Window.orderBy(score.desc(), "date_key", "staff_id")),
             }
         )
-        .drop("quantiles")
+        .drop("taken", "paid_out")
     )
 
 
-def _on_other_days(value: Column, cashier: WindowSpec) -> Column:
-    return F.sum(value).over(cashier) - value
+def _cashier_days(hospital: Hospital) -> DataFrame:
+    cash = F.when(rules.is_receipt(), rules.signed_amount())
 
+    def log_moments(amount: Column) -> Column:
+        size = F.when(amount > 0, F.log1p(amount))
+        return F.struct(F.count(size).alias("n"), F.sum(size).alias("sum"), F.sum(size * size).alias("squares"))
 
-def _excess_share(count: str, cashier: WindowSpec) -> Column:
+    return (
+        with_cashier(hospital.statement_transactions, hospital)
+        .groupBy("staff_id", day_of("created_date").alias("date_key"))
+        .agg(
+            F.count("*").alias("transactions"),
+            total(cash, cash > 0).alias("takings"),
+            F.count_if(cash < 0).alias("refunds"),
+            total(-cash, cash < 0).alias("refunded"),
+            F.count_if(~rules.is_valid_posting()).alias("voided"),
+            log_moments(cash).alias("taken"),
+            log_moments(-cash).alias("paid_out"),
+        )
+    )
+
+
+def _over_all_days(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy("staff_id"))
+
+
+def _on_other_days(name: str) -> Column:
+    return _over_all_days(F.sum(name)) - F.col(name)
+
+
+def _excess_takings() -> Column:
+    """How far the day's total lies above the median day's, on a log scale; null without takings."""
+    size = F.when(F.col("takings") > 0, F.log1p("takings"))
+    middle, high = (_over_all_days(F.percentile(size, share)) for share in (0.5, _ONE_DEVIATION_UP))
+    return (size - middle) / F.greatest(high - middle, F.lit(_LEAST_LOG_SPREAD))
+
+
+def _excess_size(moments: str) -> Column:
+    """How far the day's typical amount lies above that of other days, in standard errors; null without any."""
+    count, summed, squares = (_on_other_days(f"{moments}.{part}") for part in ("n", "sum", "squares"))
+    usual = F.try_divide(summed, count)
+    # One imagined amount at a distance of 1 keeps the spread sensible while there are few real ones.
+    variance = F.try_divide(squares - summed * usual + 1, count)
+    today = F.col(moments)
+    return (F.try_divide(today["sum"], today["n"]) - usual) * F.sqrt(today["n"] / variance)
+
+
+def _excess_share(count: str) -> Column:
     """How surprising so many of the day's transactions are: the root of the binomial deviance, 0 if they are few."""
     seen, trials = F.col(count), F.col("transactions")
-    rate = (_on_other_days(seen, cashier) + 0.5) / (_on_other_days(trials, cashier) + 1)
+    rate = (_on_other_days(count) + 0.5) / (_on_other_days("transactions") + 1)
 
     def term(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, observed * F.ln(observed / expected)).otherwise(0.0)
 
     deviance = 2 * (term(seen, trials * rate) + term(trials - seen, trials * (1 - rate)))
     return F.when(seen > trials * rate, F.sqrt(F.greatest(deviance, F.lit(0.0)))).otherwise(0.0)
-
-
-def _excess_refund_size(cashier: WindowSpec) -> Column:
-    """How far the day's refunded amount exceeds that of other days with refunds, on a log scale; null without any."""
-    size = F.when(F.col("refunded") > 0, F.log1p("refunded"))
-    others = F.count(size).over(cashier) - 1
-    mean = F.try_divide(_on_other_days(size, cashier), others)
-    # One imagined day at a distance of 1 keeps the spread sensible while there are few real ones.
-    variance = F.try_divide(_on_other_days(size * size, cashier) - others * mean * mean + 1, others)
-    return (size - mean) / F.sqrt(variance)

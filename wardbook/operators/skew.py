@@ -35,7 +35,9 @@ def lookup(
     If ``rows`` are costly to compute, ``origin`` is the plain table that their key, or part of it, comes from.
     """
     origin = rows if origin is None else origin
-    fingerprint = F.xxhash64(*(name for name in key if name in origin.columns))
+    # Equal numbers of different types hash differently, and both sides must agree on which keys are hot.
+    sampled = [field for field in origin.schema if field.name in key]
+    fingerprint = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in sampled))
     hot = {} if _will_be_broadcast(table) else _slices_per_hot_key(origin, fingerprint)
     if not hot:
         return rows.join(table, list(key), how)

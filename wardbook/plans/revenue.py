@@ -1,6 +1,6 @@
 """The revenue page: what was earned, and from whom.
 
-Names are looked up after aggregating. Windows run over aggregated rows only: one per department or doctor.
+Names are looked up after aggregating. Windows run over aggregated rows only, such as one per department or doctor.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions import rules
 from wardbook.functions.codes import CodeGroup
-from wardbook.functions.columns import ratio
+from wardbook.functions.columns import decode, ratio
 from wardbook.functions.dates import month_of
 from wardbook.functions.measures import revenue_measures, revenue_split_measures
 from wardbook.functions.money import to_cents, total
@@ -81,33 +81,37 @@ def revenue_slicer_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Totals and distinct statements for all 16 combinations of the year, department, payer and type filters.
 
     ``rolled_up`` adds 8, 4, 2 and 1 for each of these that is left open, which tells totals from real nulls.
-    A statement has one year and one patient type, so its count simply adds up over those. Only department
-    and payer need distinct counting, which expands the large input 4 times rather than 16.
+    Distinct counts would expand all rows 16 times. Instead, one row of each statement is marked as its first,
+    overall and within each department and payer. Marks add up, so only the finest totals need expanding.
     """
-    of_statement = ["billing_year", "patient_type_label"]
-    of_line = ["section_id", "payer_id"]
-
-    def subsets(kept: list[str], pair: list[str]) -> list[list[str]]:
-        return [kept + chosen for chosen in (pair, pair[:1], pair[1:], [])]
-
-    def sums(*names: str) -> list:
-        return [F.sum(name).alias(name) for name in names]
-
-    bills = facts.revenue_per_statement(open_hospital(spark, source), *of_line).withColumns(
-        {"billing_year": F.year("billing_date"), "patient_type_label": rules.revenue_patient_type()}
+    filters = ["billing_year", "section_id", "payer_id", "patient_type_label"]
+    by_section, by_payer = (Window.partitionBy("statement_id").orderBy(name) for name in ("section_id", "payer_id"))
+    # Which rows stand for their statement, by whether department (2) and payer (1) are left open.
+    marks = {
+        0: F.lit(True),
+        1: F.row_number().over(by_section) == F.rank().over(by_section),
+        2: F.row_number().over(by_payer) == F.rank().over(by_payer),
+        3: F.row_number().over(by_payer) == 1,
+    }
+    counts = {left_open: f"statements_{left_open}" for left_open in marks}
+    finest = (
+        facts.revenue_per_statement(open_hospital(spark, source), "section_id", "payer_id")
+        .withColumns({"billing_year": F.year("billing_date"), "patient_type_label": rules.revenue_patient_type()})
+        .withColumns({counts[left_open]: mark for left_open, mark in marks.items()})
+        .groupBy(filters)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("line_count", "net_amount", "discount_amt")),
+            *(F.count_if(name).alias(name) for name in counts.values()),
+        )
     )
-    counted = bills.groupingSets(subsets(of_statement, of_line), *of_statement, *of_line).agg(
-        (F.grouping("section_id") * 4 + F.grouping("payer_id") * 2).alias("left_open"),
-        *sums("line_count", "net_amount", "discount_amt"),
-        F.count_distinct("statement_id").alias("statements"),
+    statements = decode(
+        F.grouping("section_id") * 2 + F.grouping("payer_id"),
+        {left_open: F.sum(name) for left_open, name in counts.items()},
     )
-    settled = ["left_open", *of_line]
-    totals = counted.groupingSets(subsets(settled, of_statement), *settled, *of_statement).agg(
-        (F.grouping("billing_year") * 8 + F.col("left_open") + F.grouping("patient_type_label")).alias("rolled_up"),
-        *revenue_measures("line_count"),
-        *sums("statements"),
+    totals = finest.cube(filters).agg(
+        F.grouping_id().cast("int").alias("rolled_up"), *revenue_measures("line_count"), statements.alias("statements")
     )
-    return totals.select("rolled_up", "billing_year", *of_line, "patient_type_label", *_MEASURES, "statements")
+    return totals.select("rolled_up", *filters, *_MEASURES, "statements")
 
 
 def top_services_per_department(spark: SparkSession, source: Source, size: int = 10) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.columns import any_of
+from wardbook.functions.columns import any_of, count_total
 from wardbook.operators.checks import require_none
 from wardbook.operators.relational import union_all
 from wardbook.sources.hospital import Source, open_hospital
-from wardbook.sources.schemas import DATABASE_TABLES
+from wardbook.sources.schemas import DATABASE_TABLES, Table
 
 
 def table_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -20,18 +20,26 @@ def table_counts(spark: SparkSession, source: Source) -> DataFrame:
 def check_constraints(spark: SparkSession, source: Source) -> DataFrame:
     """Per table, the rows that repeat an earlier row's id and the rows that lack a required value."""
     hospital = open_hospital(spark, source)
-    return union_all(
-        hospital.table(table.name).select(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            (F.count("id") - F.count_distinct("id")).alias("repeated_ids"),
-            F.count_if(any_of(F.col(name).isNull() for name in table.required)).alias("incomplete_rows"),
-        )
-        for table in DATABASE_TABLES
-    )
+    return union_all(_violations(hospital.table(table.name), table) for table in DATABASE_TABLES)
 
 
 def require_constraints(spark: SparkSession, source: Source) -> None:
     """Raise ``CheckFailed`` if any table has a repeated id or lacks a required value."""
     broken = check_constraints(spark, source).where(F.col("repeated_ids") + F.col("incomplete_rows") > 0)
     require_none(broken, "Tables break their constraints")
+
+
+def _violations(rows: DataFrame, table: Table) -> DataFrame:
+    """Ids are ticked off as bits, 64 to a word, so counting them exactly shuffles a fraction of what ids would."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("id").bitwiseAND(63).cast("int"))
+    words = rows.groupBy(F.shiftright("id", 6)).agg(
+        F.count("*").alias("rows"),
+        (F.count("id") - F.bit_count(F.bit_or(bit))).alias("repeated"),
+        F.count_if(any_of(F.col(name).isNull() for name in table.required)).alias("incomplete"),
+    )
+    return words.select(
+        F.lit(table.name).alias("table_name"),
+        count_total("rows").alias("row_count"),
+        count_total("repeated").alias("repeated_ids"),
+        count_total("incomplete").alias("incomplete_rows"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions import rules
 from wardbook.functions.codes import UNKNOWN_KEY, CodeGroup
-from wardbook.functions.dates import date_number, month_of
+from wardbook.functions.dates import date_number, from_date_number, month_of
 from wardbook.operators.checks import require_none
 from wardbook.operators.relational import union_all
 from wardbook.operators.skew import lookup
@@ -101,7 +101,7 @@ def _fact(hospital: Hospital, members: dict[str, DataFrame]) -> DataFrame:
 
 def _calendar(fact: DataFrame) -> DataFrame:
     """Every day from the fact's first to its last, since comparisons over time need a calendar without gaps."""
-    first, last = (F.to_date(edge("date_id").cast("string"), "yyyyMMdd") for edge in (F.min, F.max))
+    first, last = from_date_number(F.min("date_id")), from_date_number(F.max("date_id"))
     return (
         fact.agg(F.sequence(first, last).alias("days"))
         .select(F.explode("days").alias("day"))

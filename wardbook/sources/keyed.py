@@ -27,6 +27,11 @@ class KeyedTable:
     rewrite_at: float = 0.05
     ids_per_shard: int = 2**22
 
+    @property
+    def settled(self) -> str:
+        """The name under which the shards are stored. On their own they may lack the latest changes."""
+        return f"{self.name}_settled"
+
     @property
     def waiting(self) -> str:
         """The name of the side table."""
@@ -34,35 +39,35 @@ class KeyedTable:
 
     def load(self, draft: Draft, rows: DataFrame) -> None:
         """Start the table afresh from rows that are unique by key."""
-        draft.replace(self.name, self._sharded(rows), ["shard"])
+        draft.replace(self.settled, self._sharded(rows), ["shard"])
         if self.waiting in draft:
             draft.clear(self.waiting)
 
     def start_with(self, store: Store, rows: DataFrame) -> None:
         """Publish ``rows`` as the table, unless an earlier run has already published it."""
-        store.start_with(self.name, self._sharded(rows), ["shard"])
+        store.start_with(self.settled, self._sharded(rows), ["shard"])
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
         """Combine ``rows`` with the stored rows of the same keys."""
-        if not draft.folders(self.name):
+        if not draft.folders(self.settled):
             self.load(draft, self.combine(rows))
             return
         draft.append(self.waiting, self._sharded(self.combine(rows)), ["shard"])
         due = self._due_shards(draft)
         if due:
-            both = draft.read(self.name, shard=due).unionByName(draft.read(self.waiting, shard=due))
-            draft.replace_partitions(self.name, self._sharded(self.combine(both.drop("shard"))), shard=due)
+            both = draft.read(self.settled, shard=due).unionByName(draft.read(self.waiting, shard=due))
+            draft.replace_partitions(self.settled, self._sharded(self.combine(both.drop("shard"))), shard=due)
             draft.clear(self.waiting, shard=due)
 
     def read(self, version: Version) -> DataFrame:
         """The table's rows. Shards without waiting changes are read as they are, with no join."""
-        stored = version.read(self.name)
+        stored = version.read(self.settled)
         behind = list(_bytes_per_shard(version, self.waiting))
         if not behind:
             return stored.drop("shard")
         changes = version.read(self.waiting).drop("shard")
         key = list(self.key)
-        to_update = version.read(self.name, shard=behind).drop("shard")
+        to_update = version.read(self.settled, shard=behind).drop("shard")
         changed = self.combine(to_update.join(changes.select(key), key, "left_semi").unionByName(changes))
         unchanged = to_update.join(changes.select(key), key, "left_anti")
         up_to_date = stored.where(~F.col("shard").isin(behind)).drop("shard")
@@ -73,7 +78,7 @@ class KeyedTable:
         return rows.withColumn("shard", F.pmod(id_range, F.lit(_MAX_SHARDS)).cast("int"))
 
     def _due_shards(self, version: Version) -> list[int]:
-        stored, waiting = _bytes_per_shard(version, self.name), _bytes_per_shard(version, self.waiting)
+        stored, waiting = _bytes_per_shard(version, self.settled), _bytes_per_shard(version, self.waiting)
         return [shard for shard, size in waiting.items() if size >= self.rewrite_at * stored[shard]]
 
 

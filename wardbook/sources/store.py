@@ -133,6 +133,8 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | PathLike):
         self.spark = spark
         self.path = fspath(path)
+        if set(self.path) & set("*?[]{}"):
+            raise ValueError(f"Spark would read {self.path} as a pattern; choose a plain folder name")
         published = files.matching(spark, files.child(self.path, "_versions", "*.json"))
         self._number = max((int(file.rpartition("/")[2].removesuffix(".json")) for file in published), default=0)
 

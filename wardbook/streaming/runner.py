@@ -53,12 +53,9 @@ def apply_batches(
             if number > draft.notes.get(LAST_BATCH, -1):
                 update(draft, batch)
                 draft.notes[LAST_BATCH] = number
-            else:
-                # A streaming aggregation commits its state only when the batch is consumed.
-                batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", files.child(store.path, "checkpoint"))
+    writer = stream.writeStream.option("checkpointLocation", files.child(store.path, "checkpoint"))
     query = writer.foreachBatch(apply).trigger(**trigger).start()
     try:
         query.awaitTermination()

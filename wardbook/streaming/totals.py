@@ -1,73 +1,82 @@
-"""Running totals of revenue and cash. Their tables grow with the calendar, not with the rows behind them."""
+"""Running totals of revenue and cash.
+
+Each batch is summed as an ordinary query, so that Spark can adapt its joins to the batch's size, and is then
+added to the stored totals. Those grow with the calendar, not with the rows behind them.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions import rules
 from wardbook.functions.measures import collection_measures, revenue_measures
-from wardbook.operators.relational import union_all
 from wardbook.plans import facts
 from wardbook.session import cached
 from wardbook.sources.hospital import Hospital, Source, open_hospital
 from wardbook.sources.schemas import BILL_LINES, TRANSACTIONS
-from wardbook.sources.store import Draft, Target, open_store
+from wardbook.sources.store import Draft, Target, no_rows, open_store
 from wardbook.streaming.runner import apply_batches, read_stream
 
 DAILY_REVENUE = "daily_revenue"
 HOURLY_COLLECTIONS = "hourly_collections"
 
+_DAY_AND_TYPE = ["billing_date", "revenue_type"]
+_HOUR_AND_FUND = ["hour_start", "fund_id"]
+_LINE_COLUMNS = ["statement_id", "encounter_id", "action_id", "payer_id", "net_amount", "discount_amt", "status"]
+
 
 def stream_revenue_totals(
     spark: SparkSession, source: Source, target: Target = None, every: str | None = None
 ) -> DataFrame:
     """Keep revenue per billing day and type current as bill lines are posted.
 
-    Each batch is joined as an ordinary batch query and added to the stored totals. Unlike a join ahead of a
-    streaming aggregation, that lets Spark split hot keys and choose the join by the batch's size.
+    A line is judged once, by its statement as it stands then. Statements issued later need a refresh.
     """
     hospital = open_hospital(spark, source)
     store = open_store(spark, target, DAILY_REVENUE)
 
-    def daily_totals(*parts: DataFrame) -> DataFrame:
-        return union_all(parts).groupBy("billing_date", "revenue_type").agg(*revenue_measures("line_count"))
-
-    def add(draft: Draft, batch: DataFrame) -> None:
-        so_far = draft.read(DAILY_REVENUE).withColumnsRenamed({"net": "net_amount", "discount": "discount_amt"})
+    def update(draft: Draft, batch: DataFrame) -> None:
         with cached(batch) as lines:
-            added = facts.typed_revenue_per_statement(_around(lines, hospital))
-            draft.replace(DAILY_REVENUE, daily_totals(so_far, added))
+            _add(draft, DAILY_REVENUE, _DAY_AND_TYPE, _daily_revenue(_around(lines, hospital)))
 
-    nothing = Hospital.from_frames(spark)
-    store.start_with(DAILY_REVENUE, daily_totals(facts.typed_revenue_per_statement(nothing)))
-    apply_batches(read_stream(source, BILL_LINES, store, every).where(rules.is_billable()), store, add, every)
+    store.start_with(DAILY_REVENUE, _daily_revenue(Hospital.from_frames(spark)))
+    billable = read_stream(source, BILL_LINES, store, every).where(rules.is_billable())
+    apply_batches(billable.select(_LINE_COLUMNS), store, update, every)
     return store.read(DAILY_REVENUE)
 
 
 def stream_hourly_collections(
     spark: SparkSession, source: Source, target: Target = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each fund's takings per clock hour current. A late receipt counts in its own hour, however late.
-
-    The aggregation's state is one small row per fund and hour, and each batch delivers the hours it changed.
-    """
+    """Keep each fund's takings per clock hour current. A late receipt counts in its own hour, however late."""
     store = open_store(spark, target, HOURLY_COLLECTIONS)
-    key = ["hour_start", "fund_id"]
-
-    def hourly_totals(transactions: DataFrame) -> DataFrame:
-        receipts = transactions.where(rules.is_receipt())
-        in_hours = receipts.withColumn("hour_start", F.window("created_date", "1 hour").start)
-        return in_hours.groupBy(*key).agg(*collection_measures())
 
-    def replace_hours(draft: Draft, batch: DataFrame) -> None:
-        with cached(batch) as changed:
-            others = draft.read(HOURLY_COLLECTIONS).join(changed, key, "left_anti")
-            draft.replace(HOURLY_COLLECTIONS, others.unionByName(changed).hint("rebalance"))
+    def update(draft: Draft, batch: DataFrame) -> None:
+        _add(draft, HOURLY_COLLECTIONS, _HOUR_AND_FUND, _hourly_collections(batch))
 
-    store.start_with(HOURLY_COLLECTIONS, hourly_totals(Hospital.from_frames(spark).statement_transactions))
-    apply_batches(hourly_totals(read_stream(source, TRANSACTIONS, store, every)), store, replace_hours, every)
+    store.start_with(HOURLY_COLLECTIONS, _hourly_collections(no_rows(spark, TRANSACTIONS.schema)))
+    apply_batches(read_stream(source, TRANSACTIONS, store, every).where(rules.is_receipt()), store, update, every)
     return store.read(HOURLY_COLLECTIONS)
 
 
+def _daily_revenue(hospital: Hospital) -> DataFrame:
+    return facts.typed_revenue_per_statement(hospital).groupBy(_DAY_AND_TYPE).agg(*revenue_measures("line_count"))
+
+
+def _hourly_collections(receipts: DataFrame) -> DataFrame:
+    in_hours = receipts.withColumn("hour_start", F.window("created_date", "1 hour").start)
+    return in_hours.groupBy(_HOUR_AND_FUND).agg(*collection_measures())
+
+
+def _add(draft: Draft, name: str, key: Sequence[str], totals: DataFrame) -> None:
+    """Add ``totals`` to those stored under the same key."""
+    stored = draft.read(name)
+    figures = (field for field in stored.schema if field.name not in key)
+    sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in figures)
+    draft.replace(name, stored.unionByName(totals).groupBy(*key).agg(*sums))
+
+
 def _around(lines: DataFrame, hospital: Hospital) -> Hospital:
     """The hospital cut down to these lines and their encounters, so that a small batch shuffles no large table."""
     named = lines.select(F.col("encounter_id").alias("id")).distinct()
