@@ -9,7 +9,6 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.building import write_source
 from wardbook import build_session
-from wardbook.operators import skew
 from wardbook.sources import files
 
 
@@ -18,6 +17,7 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.maxMetadataStringLength": "1000",
@@ -50,13 +50,6 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
-@pytest.fixture
-def nothing_is_small(settings, monkeypatch):
-    """Plan as for huge tables: no table is broadcast, and even a few rows can make a key hot."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
-
-
 @pytest.fixture(scope="session")
 def small_source() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

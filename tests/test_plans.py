@@ -14,9 +14,12 @@ READ_ONLY_JOBS = [name for name, job in source_jobs().items() if "target" not in
 
 
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
-def test_no_forced_broadcast_no_cross_join_and_no_python(spark, nothing_is_small, small_source, name):
+def test_no_cross_join_no_python_and_no_forced_broadcast_of_a_growing_table(spark, settings, small_source, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(source_jobs()[name](spark, small_source))
-    assert not re.search("Broadcast|Cartesian|EvalPython|InPandas|InArrow", plan)
+    assert not re.search("NestedLoop|Cartesian|EvalPython|InPandas|InArrow", plan)
+    broadcast_tables = re.findall(r"BroadcastExchange.*?(\w+)\.parquet", plan, re.DOTALL)
+    assert len(broadcast_tables) == plan.count("BroadcastExchange") and set(broadcast_tables) <= {"codes", "staff"}
 
 
 def test_filters_and_column_lists_reach_the_scan(spark, small_source):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of
 from wardbook import Hospital
-from wardbook.operators.skew import lookup
+from wardbook.operators.skew import broadcast_if_small, lookup
 from wardbook.plans import views
 
 ROWS = 60_000
@@ -47,6 +47,13 @@ def test_lookup_is_a_plain_join_without_a_hot_key_or_with_a_small_table(spark):
     assert "_slice" not in plan_of(lookup(even.withColumn("key", skewed(1)), spark.range(5).toDF("key"), ["key"]))
 
 
+def test_a_list_is_marked_for_broadcast_only_while_it_is_small(spark):
+    def is_broadcast(entries: int) -> bool:
+        return "Broadcast" in plan_of(spark.range(ROWS).join(broadcast_if_small(spark.range(entries)), "id"))
+
+    assert is_broadcast(10_000) and not is_broadcast(1_000_000)
+
+
 @pytest.mark.parametrize(
     "view", [views.view_visits, views.view_revenue_lines, views.view_amount_to_collect, views.view_collections]
 )

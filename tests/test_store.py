@@ -68,6 +68,14 @@ def test_partitions_are_read_replaced_and_emptied_on_their_own(store, monthly):
     assert store.read("rows", month=[FEBRUARY]).dtypes == monthly.dtypes
 
 
+def test_asking_for_what_is_not_there_is_an_error_and_not_an_empty_table(store, monthly):
+    store.start_with("rows", monthly)
+    with pytest.raises(LookupError, match="no table other"):
+        store.read("other")
+    with pytest.raises(ValueError, match="not partitioned by month"):
+        store.read("rows", month=[JANUARY])
+
+
 def test_many_small_appends_are_joined_up_and_their_folders_retired(spark, store):
     for number in range(18):
         with store.publishing() as draft:

@@ -11,7 +11,7 @@ import pytest
 from tests.building import arrow_table, change
 from tests.comparing import assert_same_rows, rows_of, run_spec
 from tests.specified import SPECIFIED
-from wardbook import Store
+from wardbook import CheckFailed, Store
 from wardbook.jobs import source_jobs
 from wardbook.sources.schemas import TABLES
 from wardbook.streaming.change_feed import (
@@ -108,6 +108,13 @@ def test_moves_and_discharges_free_a_bed(landing):
     assert occupied(change_feed=[change(2, "admissions", "U", 1, bed_id=2, status=5)]) == [(1, 0), (2, 0)]
 
 
+def test_a_target_that_lost_its_checkpoint_is_refused(spark, landing):
+    with Store(spark, landing.target).publishing() as draft:
+        draft.notes["last_batch"] = 5
+    with pytest.raises(CheckFailed, match="checkpoint is gone"):
+        landing.run(stream_first_visits, patient_visits=[{}])
+
+
 def test_a_running_stream_takes_up_new_files_until_it_is_stopped(spark, landing):
     running = Thread(target=stream_first_visits, args=(spark, landing.source, landing.target, "200 milliseconds"))
     running.start()

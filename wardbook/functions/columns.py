@@ -23,8 +23,10 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def first_match(branches: Iterable[tuple[Column, Any]], default: Any = None) -> Column:
     """The value of the first branch whose condition is true. A null condition is not true."""
-    first, *rest = branches
-    return reduce(lambda case, branch: case.when(*branch), rest, F.when(*first)).otherwise(default)
+    case = None
+    for condition, value in branches:
+        case = F.when(condition, value) if case is None else case.when(condition, value)
+    return F.lit(default) if case is None else case.otherwise(default)
 
 
 def decode(code: ColumnOrName, values: Mapping[Any, Any], default: Any = None) -> Column:

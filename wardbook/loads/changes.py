@@ -44,16 +44,18 @@ def load_new_bill_lines(spark: SparkSession, source: Source, target: Target = No
     hospital = open_hospital(spark, source)
     store = open_store(spark, target, "bill_lines")
     original = hospital.bill_services.withColumn("change_id", F.lit(None).cast("bigint"))
-    inserts = table_changes(hospital.change_feed.where(F.col("op") == ChangeOp.INSERT), BILL_LINES)
+    delivered = table_changes(hospital.change_feed.where(F.col("op") == ChangeOp.INSERT), BILL_LINES)
     from_feed = F.col("change_id").isNotNull()
 
     with staging(spark) as stage:
-        _, inserts = run_together(spark, lambda: store.start_with(BILL_LINES.name, original), lambda: stage(inserts))
+        _, inserts = run_together(
+            spark, lambda: store.start_with(BILL_LINES.name, original), lambda: stage(delivered.distinct())
+        )
         with store.publishing() as draft:
             stored = draft.read(BILL_LINES.name)
             candidates = first_per_key(inserts.where(is_usable()).select(stored.columns), ["id"], "change_id")
             # Narrowing the stored ids first lets the few candidates be the broadcast side.
-            taken = stored.select("id").join(inserts.select("id"), "id", "left_semi")
+            taken = stored.select("id").join(candidates.select("id"), "id", "left_semi")
             draft.append(BILL_LINES.name, candidates.join(taken, "id", "left_anti"))
 
             rejected = inserts.join(draft.read(BILL_LINES.name).where(from_feed), "change_id", "left_anti")

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardbook.functions.columns import decode
 from wardbook.functions.money import total
 from wardbook.operators.relational import union_all
 from wardbook.plans import facts
@@ -49,7 +50,8 @@ def segment_patients(
             F.count("*").alias("patients"), *(F.avg(name).alias(f"mean_{name}") for name in (*_MEASURES, *axes))
         )
         draft.replace(SEGMENTS, means.withColumn("segment", F.row_number().over(Window.orderBy("mean_net", "cluster"))))
-    return clustered.join(draft.read(SEGMENTS), "cluster").select("patient_id", *_MEASURES, "segment")
+    numbers = dict(draft.read(SEGMENTS).select("cluster", "segment").collect())
+    return clustered.select("patient_id", *_MEASURES, decode("cluster", numbers).cast("int").alias("segment"))
 
 
 def _usage(hospital: Hospital) -> DataFrame:

@@ -1,8 +1,8 @@
-"""A many-to-one join that spreads hot keys over many tasks.
+"""Many-to-one joins that spread hot keys over many tasks.
 
 Adaptive execution splits skewed joins too, but it goes by compressed bytes. It misses rows that are so alike
 that they compress to almost nothing, and beyond 2,000 partitions it sees only averaged sizes unless told
-otherwise. So the few keys that really dominate are found by counting, and it is left with the rest.
+otherwise. So the few keys that dominate are found by counting, and only milder skew is left to it.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ SAMPLED_SHARE = 0.01
 _LEAST_SIGHTINGS = 10
 _MOST_HOT_KEYS = 200
 _SLICES_PER_PARTITION = 4
+_SMALL_BYTES = 2**20
 
 
 def lookup(
@@ -49,10 +50,21 @@ def lookup(
     return dealt.join(copied, [*key, "_slice"], how).drop("_slice")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Have a short list broadcast even where automatic broadcasts are off, since all of its few keys are hot.
+
+    One that turns out not to be small is left to the planner.
+    """
+    return F.broadcast(table) if _estimated_bytes(table) <= _SMALL_BYTES else table
+
+
 def _will_be_broadcast(table: DataFrame) -> bool:
-    """The planner's own test, on its own estimate of the size. Neither is exposed in Python."""
-    plan = table._jdf.queryExecution().optimizedPlan()
-    return int(plan.stats().sizeInBytes()) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    """The planner's own estimate, for which Python has no public call. An unknown size counts as huge."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _slices_per_hot_key(rows: DataFrame, fingerprint: Column) -> dict[int, int]:

@@ -14,10 +14,10 @@ from wardbook.sources.store import Target, open_store
 
 PATIENT_SKETCHES = "patient_sketches"
 
-# 2^15 registers: a standard error of 0.6%, in 32 kB at most.
-_SKETCH_BITS = 15
+# 2^14 registers: a standard error of 0.8%, in 16 kB at most.
+_SKETCH_BITS = 14
 # A percentile's rank is off by at most one part in this many.
-_PERCENTILE_ACCURACY = 10_000
+_PERCENTILE_ACCURACY = 2_000
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.columns import ColumnOrName
-from wardbook.operators.skew import lookup
+from wardbook.operators.skew import broadcast_if_small, lookup
 from wardbook.sources.hospital import Hospital
 
 
@@ -15,7 +15,8 @@ def code_list(hospital: Hospital, group: str) -> DataFrame:
 
 def with_title(rows: DataFrame, entries: DataFrame, key: str, name: str) -> DataFrame:
     """Add, as ``name``, the title of the entry that ``key`` points to."""
-    return rows.join(entries.select(F.col("id").alias(key), F.col("title").alias(name)), key, "left")
+    titles = entries.select(F.col("id").alias(key), F.col("title").alias(name))
+    return rows.join(broadcast_if_small(titles), key, "left")
 
 
 def with_staff_name(rows: DataFrame, hospital: Hospital, key: str, name: str) -> DataFrame:

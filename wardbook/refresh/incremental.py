@@ -27,7 +27,8 @@ def refresh_revenue_incremental(spark: SparkSession, source: Source, target: Tar
     """Apply the feed's statement and line changes to the revenue snapshot, and compare months before and after.
 
     Only the statements that changes touch are recomputed, and only the months whose rows then differ are
-    rewritten: both the one a line leaves and the one it enters. The result equals a full rebuild.
+    rewritten: both the one a line leaves and the one it enters. The result equals a full rebuild, provided
+    that the source has changed in no other way since the snapshot. A snapshot is written first if there is none.
     """
     hospital = open_hospital(spark, source)
     store = open_store(spark, target, "snapshot")

@@ -39,10 +39,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def matching(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The paths that match a glob pattern, with the size of each file in bytes."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)
-    return {entry.getPath().toString(): entry.getLen() for entry in file_system.globStatus(location) or []}
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
+
+
+def folder_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes in each folder that matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    folders = (entry.getPath() for entry in file_system.globStatus(location) or [])
+    return {folder.toString(): file_system.getContentSummary(folder).getLength() for folder in folders}
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -47,6 +47,10 @@ class Version:
 
     def folders(self, name: str, **partitions: Collection) -> dict[str, int]:
         """A table's folders with their sizes in bytes; with ``month=[...]``, only those of these partitions."""
+        if name not in self:
+            raise LookupError(f"{self.path} has no table {name}; it has {sorted(self.tables)}")
+        if not set(partitions) <= set(self.tables[name]["partition_by"]):
+            raise ValueError(f"{name} is not partitioned by {', '.join(partitions)}")
         wanted = [{_partition_name(column, value) for value in values} for column, values in partitions.items()]
         return {
             folder: size
@@ -114,10 +118,8 @@ class Draft(Version):
         if partition_by and gather:
             rows = rows.hint("rebalance", *partition_by)
         rows.write.parquet(path, partitionBy=list(partition_by))
-        sizes = Counter()
-        for file, size in files.matching(self.spark, path + "/*=*" * len(partition_by) + "/part-*").items():
-            sizes[file[file.rindex(folder) : file.rindex("/")]] += size
-        return dict(sizes)
+        written = files.folder_sizes(self.spark, path + "/*=*" * len(partition_by))
+        return {leaf[leaf.rindex(folder) :]: size for leaf, size in written.items()}
 
     def _exchange(self, name: str, old: Collection[str], new: dict[str, int]) -> None:
         kept = {folder: size for folder, size in self.folders(name).items() if folder not in old}

@@ -11,6 +11,7 @@ from os import fspath
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.errors import CheckFailed
 from wardbook.sources import files
 from wardbook.sources.hospital import Hospital, Source, open_hospital
 from wardbook.sources.schemas import CHANGE_FEED, Table
@@ -47,6 +48,9 @@ def apply_batches(
     A batch's number is published along with its effects. When Spark repeats a batch after a stop, either it
     left no trace and is applied now, or it is recognised and not applied again.
     """
+    checkpoint = files.child(store.path, "checkpoint")
+    if LAST_BATCH in store.current().notes and not files.exists(store.spark, checkpoint):
+        raise CheckFailed(f"{checkpoint} is gone, so it is unknown which files were applied; start a new target")
 
     def apply(batch: DataFrame, number: int) -> None:
         with store.publishing() as draft:
@@ -55,7 +59,7 @@ def apply_batches(
                 draft.notes[LAST_BATCH] = number
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", files.child(store.path, "checkpoint"))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     query = writer.foreachBatch(apply).trigger(**trigger).start()
     try:
         query.awaitTermination()
