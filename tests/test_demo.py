@@ -97,5 +97,7 @@ def test_a_twin_has_the_sizes_and_shares_of_its_source_but_none_of_its_people(sp
     assert real.patients.join(twin.patients, "full_name").isEmpty()
 
 
-def test_an_empty_hospital_has_a_twin_of_one_row_per_table(spark, empty_source):
-    assert ("bill_lines", 0, 1) in rows_of(generate_shareable_twin(spark, empty_source))
+@pytest.mark.parametrize("tables, lines", [("empty_source", (0, 1)), ("awkward_source", (1500, 1500))])
+def test_any_hospital_has_a_sound_twin(spark, request, tmp_path, tables, lines):
+    assert ("bill_lines", *lines) in rows_of(generate_shareable_twin(spark, request.getfixturevalue(tables), tmp_path))
+    assert set(rows_of(run_spec("orphan_counts", tmp_path), "orphan_rows")) == {(0,)}

@@ -68,7 +68,7 @@ def _estimated_bytes(table: DataFrame) -> int:
 
 
 def _slices_per_hot_key(rows: DataFrame, fingerprint: Column) -> dict[int, int]:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = rows.sparkSession._jconf.numShufflePartitions()
     sample = rows.select(fingerprint.alias("key")).sample(SAMPLED_SHARE, seed=0)
     sightings = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
     per_partition = sightings.pop(None, 0) / partitions

@@ -137,5 +137,15 @@ def beds_in_use(hospital: Hospital) -> DataFrame:
     return matched.withColumn("in_use", F.col("in_use").isNotNull())
 
 
+def around_lines(lines: DataFrame, hospital: Hospital) -> Hospital:
+    """The hospital cut down to these lines and their encounters, so that a few lines shuffle no large table."""
+    named = lines.select(F.col("encounter_id").alias("id")).distinct()
+    return hospital.replacing(
+        bill_services=lines,
+        patient_visits=hospital.patient_visits.join(named, "id", "left_semi"),
+        admissions=hospital.admissions.join(named, "id", "left_semi"),
+    )
+
+
 def _on_statements(lines: DataFrame, chosen: DataFrame, hospital: Hospital) -> DataFrame:
     return lookup(lines, chosen, ["statement_id"], "inner", origin=hospital.bill_services)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from wardbook.functions.dates import months_covering
 from wardbook.loads.mirror import apply_changes, winning_changes
 from wardbook.operators.checks import compare_totals
-from wardbook.operators.relational import union_all
 from wardbook.operators.skew import lookup
+from wardbook.plans import facts
 from wardbook.plans.views import view_amount_to_collect, view_revenue_lines
 from wardbook.refresh.snapshot import BY_MONTH, REVENUE, TO_COLLECT, with_month
 from wardbook.session import run_together
@@ -18,7 +18,7 @@ from wardbook.sources.feed import table_changes
 from wardbook.sources.files import materialize, staging
 from wardbook.sources.hospital import Hospital, Source, open_hospital
 from wardbook.sources.schemas import BILL_LINES, STATEMENTS, Table
-from wardbook.sources.store import Target, open_store
+from wardbook.sources.store import Draft, Target, open_store
 
 RECENT_MONTHS = tuple(months_covering(date(2024, 1, 1), date(2024, 4, 30)))
 
@@ -26,8 +26,8 @@ RECENT_MONTHS = tuple(months_covering(date(2024, 1, 1), date(2024, 4, 30)))
 def refresh_revenue_incremental(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Apply the feed's statement and line changes to the revenue snapshot, and compare months before and after.
 
-    Only the statements that changes touch are recomputed, and only the months whose rows then differ are
-    rewritten: both the one a line leaves and the one it enters. The result equals a full rebuild, provided
+    Only changed lines and the lines of changed statements are recomputed. Only the months whose rows then differ
+    are rewritten: both the one a line leaves and the one it enters. The result equals a full rebuild, provided
     that the source has changed in no other way since the snapshot. A snapshot is written first if there is none.
     """
     hospital = open_hospital(spark, source)
@@ -39,20 +39,15 @@ def refresh_revenue_incremental(spark: SparkSession, source: Source, target: Tar
             lambda: stage(_feed_winners(hospital, BILL_LINES)),
             lambda: stage(_feed_winners(hospital, STATEMENTS)),
         )
+        changed_statements = statement_changes.select(F.col("id").alias("statement_id"))
+        on_changed_statements = lookup(hospital.bill_services, changed_statements, ["statement_id"], "left_semi")
+        lines = stage(apply_changes(on_changed_statements, line_changes))
+        changed = hospital.replacing(patient_statement=apply_changes(hospital.patient_statement, statement_changes))
+        fresh = stage(with_month(view_revenue_lines(spark, facts.around_lines(lines, changed)), REVENUE))
+
         before = store.read(REVENUE)
-        touched = stage(_touched_statements(before, line_changes, statement_changes))
-        touched_lines = lookup(hospital.bill_services, touched, ["statement_id"], "left_semi")
-        changed_part = hospital.replacing(
-            bill_services=stage(apply_changes(touched_lines, line_changes)),
-            patient_statement=apply_changes(hospital.patient_statement, statement_changes),
-        )
-        fresh = stage(with_month(view_revenue_lines(spark, changed_part), REVENUE))
-        months = _months_that_differ(lookup(before, touched, ["statement_id"], "left_semi"), fresh)
-        if months:
-            with store.publishing() as draft:
-                kept = lookup(draft.read(REVENUE, month=months), touched, ["statement_id"], "left_anti")
-                rows = fresh.where(F.col("month").isin(months)).unionByName(kept)
-                draft.replace_partitions(REVENUE, rows, month=months)
+        with store.publishing() as draft:
+            _exchange_lines(draft, lines.select("id").unionByName(line_changes.select("id")), fresh)
 
     return compare_totals(before, store.read(REVENUE), BY_MONTH, "net_amount").select(
         "month",
@@ -97,14 +92,12 @@ def _feed_winners(hospital: Hospital, table: Table) -> DataFrame:
     return winning_changes(table_changes(hospital.change_feed, table), table)
 
 
-def _touched_statements(stored: DataFrame, line_changes: DataFrame, statement_changes: DataFrame) -> DataFrame:
-    """The statements that changed, that a changed line was on, and that a changed line is on now."""
-    statements = [
-        statement_changes.select(F.col("id").alias("statement_id")),
-        stored.join(line_changes.select("id"), "id", "left_semi").select("statement_id"),
-        line_changes.select("statement_id"),
-    ]
-    return union_all(statements).distinct()
+def _exchange_lines(draft: Draft, ids: DataFrame, fresh: DataFrame) -> None:
+    """Put ``fresh`` in place of the stored revenue lines with these ``ids``."""
+    months = _months_that_differ(draft.read(REVENUE).join(ids, "id", "left_semi"), fresh)
+    if months:
+        kept = draft.read(REVENUE, month=months).join(ids, "id", "left_anti")
+        draft.replace_partitions(REVENUE, fresh.where(F.col("month").isin(months)).unionByName(kept), month=months)
 
 
 def _months_that_differ(stale: DataFrame, fresh: DataFrame) -> list[date]:

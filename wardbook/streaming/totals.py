@@ -38,7 +38,7 @@ def stream_revenue_totals(
 
     def update(draft: Draft, batch: DataFrame) -> None:
         with cached(batch) as lines:
-            _add(draft, DAILY_REVENUE, _DAY_AND_TYPE, _daily_revenue(_around(lines, hospital)))
+            _add(draft, DAILY_REVENUE, _DAY_AND_TYPE, _daily_revenue(facts.around_lines(lines, hospital)))
 
     store.start_with(DAILY_REVENUE, _daily_revenue(Hospital.from_frames(spark)))
     billable = read_stream(source, BILL_LINES, store, every).where(rules.is_billable())
@@ -75,13 +75,3 @@ def _add(draft: Draft, name: str, key: Sequence[str], totals: DataFrame) -> None
     figures = (field for field in stored.schema if field.name not in key)
     sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in figures)
     draft.replace(name, stored.unionByName(totals).groupBy(*key).agg(*sums))
-
-
-def _around(lines: DataFrame, hospital: Hospital) -> Hospital:
-    """The hospital cut down to these lines and their encounters, so that a small batch shuffles no large table."""
-    named = lines.select(F.col("encounter_id").alias("id")).distinct()
-    return hospital.replacing(
-        bill_services=lines,
-        patient_visits=hospital.patient_visits.join(named, "id", "left_semi"),
-        admissions=hospital.admissions.join(named, "id", "left_semi"),
-    )
