@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 SAMPLED_SHARE = 0.01
 
 _LEAST_SIGHTINGS = 10
-_MOST_HOT_KEYS = 200
 _SLICES_PER_PARTITION = 4
 _SMALL_BYTES = 2**20
 
@@ -70,7 +69,8 @@ def _estimated_bytes(table: DataFrame) -> int:
 def _slices_per_hot_key(rows: DataFrame, fingerprint: Column) -> dict[int, int]:
     partitions = rows.sparkSession._jconf.numShufflePartitions()
     sample = rows.select(fingerprint.alias("key")).sample(SAMPLED_SHARE, seed=0)
-    sightings = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
+    # No more keys than there are partitions can each fill one.
+    sightings = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
     per_partition = sightings.pop(None, 0) / partitions
     return {
         key: ceil(_SLICES_PER_PARTITION * count / per_partition)

@@ -4,12 +4,16 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.errors import TargetExists
 
+_RESULTS_FOLDERS: dict[str, str] = {}
+_RESULTS_LOCK = Lock()
+
 
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -87,13 +91,21 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the planner their real size.
+    Without a ``folder`` the files belong to the application: they go when it ends, or with ``release_results``.
     """
     spark = rows.sparkSession
-    path = child(folder, unique_name("rows")) if folder else work_folder(spark, "rows")
+    path = child(folder or _results_folder(spark), unique_name("rows"))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def release_results(spark: SparkSession) -> None:
+    """Remove what this application has materialized. DataFrames that read those files can't be used afterwards."""
+    with _RESULTS_LOCK:
+        if folder := _RESULTS_FOLDERS.pop(spark.sparkContext.applicationId, None):
+            _remove(spark, folder)
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yields a ``materialize`` for intermediate results, whose files are removed when the block ends."""
@@ -101,8 +113,24 @@ def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     try:
         yield lambda rows: materialize(rows, folder)
     finally:
-        file_system, own_folder = _locate(spark, folder)
-        file_system.delete(own_folder, True)
+        _remove(spark, folder)
+
+
+def _results_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    with _RESULTS_LOCK:
+        if application not in _RESULTS_FOLDERS:
+            folder = work_folder(spark, "results")
+            file_system, location = _locate(spark, folder)
+            file_system.mkdirs(location)
+            file_system.deleteOnExit(location)
+            _RESULTS_FOLDERS[application] = folder
+        return _RESULTS_FOLDERS[application]
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
 
 
 @cache
