@@ -7,11 +7,28 @@ reports with a row per document or page, in which rewritten texts appear as dige
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.llm.decontamination import flag_contaminated, split_items
+from wardbook.llm.extraction import extract_main_text, learn_weights
+from wardbook.llm.frames import text_of, word_count
 from wardbook.llm.language_model import score_documents
+from wardbook.llm.mixing import mix_sources
 from wardbook.llm.near_duplicates import group_near_duplicates
+from wardbook.llm.quality import calibrate, measure_documents, verdict_columns
 from wardbook.llm.relative_lz import remove_copied_passages
 from wardbook.llm.repeated_bytes import remove_repeated_bytes
-from wardbook.sources.files import child
+from wardbook.llm.sharding import assign_shards, stored_size
+from wardbook.llm.urls import UrlRule, filter_urls
+from wardbook.sources.files import child, materialize
+
+URL_RULES = (
+    UrlRule("block", "net", "/"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
+SOURCE_WEIGHTS = (1, 2, 3)
+SHARDS = 24
+SHARD_DIMENSIONS = ("source", "lang", "n_chars")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +65,46 @@ def copied_passage_report(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when all runs of 13 words that an earlier one has are removed."""
     trimmed = remove_copied_passages(read_table(spark, folder, "documents"))
     return trimmed.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's signals, and whether the rules keep it once they are calibrated for its language."""
+    signals = measure_documents(read_table(spark, folder, "documents"))
+    verdicts = verdict_columns(calibrate(signals, read_table(spark, folder, "labels")))
+    shown = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return signals.withColumns(verdicts).select("doc_id", *shown, *verdicts)
+
+
+def url_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:
+    """Whether each page is allowed, by the standing rules and a list of blocked URLs."""
+    judged = filter_urls(pages.select("page_id", "url"), listed, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "possible_hit", "listed")
+
+
+def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in shards of near-equal bytes, clustered by source, language and length."""
+    size, checksum = stored_size().alias("size"), F.crc32(text_of("text")).alias("text_crc32")
+    measured = materialize(read_table(spark, folder, "documents").select("doc_id", *SHARD_DIMENSIONS, size, checksum))
+    placed = assign_shards(measured, SHARDS, SHARD_DIMENSIONS, F.col("size"), alike=F.col("text_crc32"))
+    # Shards that are balanced by bytes all move when one is added, so there is no place to name in a grown layout.
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve_index")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix of the corpus's own size, with the sources reweighted."""
+    sized = read_table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    mixed = mix_sources(materialize(sized), SOURCE_WEIGHTS)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds part of a benchmark item, and of which."""
+    items = split_items(read_table(spark, folder, "benchmark"))
+    return flag_contaminated(read_table(spark, folder, "documents"), items).select("doc_id", "contaminated", "item_ids")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, with weights learned from those pages that mark their own."""
+    pages = read_table(spark, folder, "pages")
+    return extract_main_text(pages, learn_weights(pages)).select("page_id", "url", "text", "n_chars")
