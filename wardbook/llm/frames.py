@@ -1,9 +1,11 @@
 """What the operators share on the DataFrame side: carrying columns, telling rows apart and staging tables."""
 
+import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,31 @@ def steps(spark: SparkSession) -> Iterator[Stage]:
         yield stage
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Share a value of bounded size with all tasks, along with the code of its classes."""
+    return spark.sparkContext.broadcast(WithCode(value))
+
+
+@contextmanager
+def broadcasting(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """A ``broadcast`` that frees the executors' memory when the block ends."""
+    shared = broadcast(spark, value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+class WithCode:
+    """Unpickles as its value. A plain broadcast only names its classes, which executors may be unable to import."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def text_of(column: str) -> Column:
     """A text column in which null is the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

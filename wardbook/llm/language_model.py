@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardbook.llm import gru
 from wardbook.llm.arrays import sums_between
 from wardbook.llm.batches import nested, numbers, text_pieces
-from wardbook.llm.frames import DOCUMENT_KEY, Carrier, keyed_text, steps
+from wardbook.llm.frames import DOCUMENT_KEY, Carrier, broadcasting, keyed_text, steps
 from wardbook.llm.units import Bytes, Words, binary_array
 from wardbook.sources.files import materialize
 
@@ -97,14 +97,13 @@ def score_documents(
             .agg(F.sum("count").alias("count"))
         )
         vocabulary = Vocabulary(counts, settings)
-        shared = spark.sparkContext.broadcast(vocabulary)
-        encoded = texts.mapInArrow(
-            partial(_encode, shared),
-            "id long, version long, held_out boolean, symbols binary, n_tokens long, n_common long,"
-            " common_evidence double, spelling double, rare array<long>",
-        )
-        encoded = stage(encoded.withColumn("row", F.monotonically_increasing_id()))
-        shared.destroy()
+        with broadcasting(spark, vocabulary) as shared:
+            encoded = texts.mapInArrow(
+                partial(_encode, shared),
+                "id long, version long, held_out boolean, symbols binary, n_tokens long, n_common long,"
+                " common_evidence double, spelling double, rare array<long>",
+            )
+            encoded = stage(encoded.withColumn("row", F.monotonically_increasing_id()))
         weights = _fit(encoded.where(~F.col("held_out")), vocabulary, settings)
         scores = materialize(_scores(encoded, counts, vocabulary, weights, settings))
     return carrier.deliver(
