@@ -12,9 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.llm.bloom import with_possible_hit
 from wardbook.llm.frames import Carrier, steps, text_of
 from wardbook.llm.signals import SIGNALS, text_signals
-from wardbook.sources.files import materialize
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -83,22 +83,17 @@ def judge_quality(
     text_column: str = "text",
 ) -> DataFrame:
     """Calibrate the rules on ``labels`` and apply them. See ``calibrate`` and ``apply_thresholds``."""
-    signals = measure_documents(docs, stratum_column, id_column, text_column)
-    return apply_thresholds(docs, calibrate(signals, labels, limits, id_column), stratum_column, text_column)
-
-
-def measure_documents(
-    docs: DataFrame, stratum_column: str = "lang", id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """A stored row for each document, with its id, ``stratum``, ``text_hash`` and ``SIGNALS``."""
-    stratum, text_hash = F.col(stratum_column).cast("string"), F.xxhash64(text_of(text_column))
-    rows = docs.select(id_column, stratum, text_hash, text_signals(text_column))
-    rows = rows.toDF(id_column, "stratum", "text_hash", "signals")
-    return materialize(rows.select(id_column, "stratum", "text_hash", "signals.*"))
+    thresholds = calibrate(docs, labels, limits, stratum_column, id_column, text_column)
+    return apply_thresholds(docs, thresholds, stratum_column, text_column)
 
 
 def calibrate(
-    signals: DataFrame, labels: DataFrame, limits: RiskLimits = RiskLimits(), id_column: str = "doc_id"
+    docs: DataFrame,
+    labels: DataFrame,
+    limits: RiskLimits = RiskLimits(),
+    stratum_column: str = "lang",
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> Thresholds:
     """Choose each stratum's cutoffs from all labelled texts that pass the base rules.
 
@@ -110,12 +105,19 @@ def calibrate(
     Null ids and labels are ignored. Equal texts count once, and as good if any of their labels says so. Of cutoffs
     that gain the same, the most lenient wins. Where nothing can be certified, there are no cutoffs.
     """
-    verdicts = labels.where(F.col("quality").isNotNull()).groupBy(id_column).agg(F.max("quality").alias("quality"))
+    doc_id, stratum = F.col(id_column).cast("long").alias("id"), F.col(stratum_column).cast("string").alias("stratum")
+    texts = docs.select(doc_id, stratum, text_of(text_column).alias("text"))
     in_holdout = F.col("good") & (F.pmod("text_hash", F.lit(1000)) < 1000 * limits.holdout_share)
-    with steps(signals.sparkSession) as stage:
+    with steps(docs.sparkSession) as stage:
+        verdicts = stage(labels.select(doc_id, "quality").dropna().groupBy("id").agg(F.max("quality").alias("quality")))
+        # Texts that surely have no label aren't measured, and only the measurements are shuffled.
         labelled = stage(
-            signals.where(~_base_failed())
-            .join(verdicts, id_column)
+            with_possible_hit(texts, verdicts, "id")
+            .where("possible_hit")
+            .withColumns({"text_hash": F.xxhash64("text"), "signals": text_signals("text")})
+            .select("id", "stratum", "text_hash", "signals.*")
+            .where(~_base_failed())
+            .join(verdicts, "id")
             .groupBy("stratum", "text_hash", *SIGNALS)
             .agg((F.max("quality") > 0).alias("good"))
             .withColumn("holdout", in_holdout)
@@ -129,20 +131,25 @@ def calibrate(
 def apply_thresholds(
     docs: DataFrame, thresholds: Thresholds, stratum_column: str = "lang", text_column: str = "text"
 ) -> DataFrame:
-    """Judge every whole text, without a shuffle. Adds the ``SIGNALS`` and the columns of ``verdict_columns``.
+    """Judge every whole text, without a shuffle. Adds the ``SIGNALS`` and:
+
+    - ``base_failed``: it has fewer than 50 words, or more than half of them lie in repeated runs
+    - ``failed_rule``: the first of the ``RULES`` whose cutoff it exceeds, or null
+    - ``kept``: neither
 
     A null or empty text has no words and so fails the base rules. Long texts count whole. A null or unknown stratum
     belongs to the pool, a value equal to its cutoff passes, and repeated rows are judged alike. An empty table gives
     an empty result. Other columns pass through unless they are named like a result.
     """
     carrier = Carrier(docs, stratum=F.col(stratum_column).cast("string"), signals=text_signals(text_column))
-    return carrier.deliver(carrier.rows.select("*", "signals.*"), *SIGNALS, **verdict_columns(thresholds))
-
-
-def verdict_columns(thresholds: Thresholds) -> dict[str, Column]:
-    """From ``stratum`` and the signals: ``base_failed``, the first ``failed_rule`` if any, and ``kept`` if neither."""
     failed_rule = _failed_rule({stratum: certificate.cutoffs for stratum, certificate in thresholds.items()})
-    return {"base_failed": _base_failed(), "kept": ~_base_failed() & failed_rule.isNull(), "failed_rule": failed_rule}
+    return carrier.deliver(
+        carrier.rows.select("*", "signals.*"),
+        *SIGNALS,
+        base_failed=_base_failed(),
+        failed_rule=failed_rule,
+        kept=~_base_failed() & failed_rule.isNull(),
+    )
 
 
 def binomial_upper_bound(errors: int, trials: int, level: float) -> float:

@@ -13,7 +13,7 @@ from wardbook.llm.frames import text_of, word_count
 from wardbook.llm.language_model import score_documents
 from wardbook.llm.mixing import mix_sources
 from wardbook.llm.near_duplicates import group_near_duplicates
-from wardbook.llm.quality import calibrate, measure_documents, verdict_columns
+from wardbook.llm.quality import judge_quality
 from wardbook.llm.relative_lz import remove_copied_passages
 from wardbook.llm.repeated_bytes import remove_repeated_bytes
 from wardbook.llm.sharding import assign_shards, stored_size
@@ -69,10 +69,9 @@ def copied_passage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's signals, and whether the rules keep it once they are calibrated for its language."""
-    signals = measure_documents(read_table(spark, folder, "documents"))
-    verdicts = verdict_columns(calibrate(signals, read_table(spark, folder, "labels")))
-    shown = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return signals.withColumns(verdicts).select("doc_id", *shown, *verdicts)
+    judged = judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rule")
 
 
 def url_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:

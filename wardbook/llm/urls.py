@@ -1,14 +1,12 @@
 """Blocking pages by host and path rules and by a list of URLs of any size, in built-in functions only."""
 
 from collections.abc import Sequence
-from functools import reduce
-from math import ceil
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.llm.bloom import BITS_PER_ENTRY, MOST_BLOCKS, with_possible_hit
 from wardbook.llm.frames import Carrier, lower_ascii, text_of
 from wardbook.operators.skew import lookup
 from wardbook.sources.files import materialize
@@ -21,9 +19,6 @@ _HOST_NOISE = r"^(?:.*@)?(?:www\.)?|\.?(?::80|:443)?$"
 # Query parameters that only record where a visitor came from.
 _TRACKING = r"^(?:utm_[^=]*|fbclid|gclid|ref)(?:=|$)"
 
-# A block of the filter is one cache line, and a URL sets one bit in each of its 64-bit words.
-_WORDS = [f"word_{number}" for number in range(8)]
-
 
 class UrlRule(NamedTuple):
     """Gives its ``verdict`` on a host and all its subdomains, for the paths that start with ``path``."""
@@ -32,13 +27,17 @@ class UrlRule(NamedTuple):
     host: str
     path: str = "/"
 
+    @property
+    def name(self) -> str:
+        return self.host + self.path
+
 
 def filter_urls(
     pages: DataFrame,
     listed: DataFrame,
     rules: Sequence[UrlRule] = (),
-    bits_per_url: float = 12,
-    most_blocks: int = 2**19,
+    bits_per_url: float = BITS_PER_ENTRY,
+    most_blocks: int = MOST_BLOCKS,
     id_column: str = "page_id",
     url_column: str = "url",
 ) -> DataFrame:
@@ -63,14 +62,8 @@ def filter_urls(
     """
     url = text_of(url_column)
     entries = materialize(listed.select(canonical_url(url).alias("canonical_url")).dropna().distinct())
-    blocks = min(max(ceil(entries.count() * bits_per_url / (64 * len(_WORDS))), 1), most_blocks)
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), _bit_in(word)) for word in _WORDS)
-    bloom = _hashed(entries, blocks).groupBy("block").agg(*(F.bit_or(b).alias(w) for b, w in zip(bits, _WORDS)))
-
     carrier = Carrier(pages, id=F.col(id_column), url=url, canonical_url=canonical_url(url))
-    all_set = reduce(and_, (F.bit_get(word, _bit_in(word)).eqNullSafe(1) for word in _WORDS))
-    probed = _hashed(carrier.rows, blocks).join(F.broadcast(bloom), "block", "left")
-    probed = probed.withColumn("possible_hit", all_set).drop(*_WORDS)
+    probed = with_possible_hit(carrier.rows, entries, "canonical_url", bits_per_url, most_blocks)
     exact = entries.withColumn("listed", F.lit(True)).hint("shuffle_hash")
     hits = lookup(probed.where("possible_hit"), exact, ["canonical_url"])
     judged = hits.unionByName(probed.where("NOT possible_hit"), allowMissingColumns=True)
@@ -104,22 +97,11 @@ def _path(url: Column) -> Column:
     return F.regexp_extract(url, _URL_PARTS, 2)
 
 
-def _hashed(rows: DataFrame, blocks: int) -> DataFrame:
-    """Add each canonical URL's ``block``, and the ``pattern`` from which its bits are read."""
-    url = F.col("canonical_url")
-    block = F.when(url.isNotNull(), F.pmod(F.xxhash64(url), F.lit(blocks)))
-    return rows.withColumns({"block": block, "pattern": F.xxhash64(F.lit("bits"), url)})
-
-
-def _bit_in(word: str) -> Column:
-    return F.shiftright("pattern", 6 * _WORDS.index(word)).bitwiseAND(63).cast("int")
-
-
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     """The name and verdict of the longest rule that fits ``host`` and ``path``."""
     host, path = F.concat(F.lit("."), "host"), F.col("path")
     fitting = (
-        F.when(host.endswith(f".{rule.host}") & path.startswith(rule.path), F.lit([rule.host + rule.path, rule.verdict]))
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
+        F.when(host.endswith(f".{rule.host}") & path.startswith(rule.path), F.lit([rule.name, rule.verdict]))
+        for rule in sorted(rules, key=lambda rule: -len(rule.name))
     )
     return F.coalesce(*fitting, F.lit(None).cast("array<string>"))
