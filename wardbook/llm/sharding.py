@@ -6,17 +6,18 @@ filters on any of them can skip most files by their statistics.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from wardbook.llm.frames import Carrier, text_of
+from wardbook.llm.frames import Carrier, Stage, steps, text_of
 from wardbook.operators.sequences import with_totals_before
+from wardbook.sources.files import materialize
 
 ROW_OVERHEAD_BYTES = 8
 
-# No window orders more than two to this power of distinct values.
-_LEVEL_BITS = 14
+# Spark numbers the rows of a partition consecutively in this many bits, below the partition's own number.
+_ROW_BITS = 33
 
 
 def stored_size(text_column: str = "text") -> Column:
@@ -39,52 +40,38 @@ def assign_shards(
     text. Adds ``curve_index``, ``shard`` (from 0) and ``slot`` (the place in the shard, gapless from 0). A shard's
     ``size`` is within that of the largest row of the mean; with a constant size, counts are at most one apart.
 
-    Rows of one cell are ordered by a hash of ``alike``, which brings equal texts together, and then of their id. A
-    crowded cell is cut like any other stretch, and no task sorts more than a sliver of it. The result doesn't depend
-    on how the input is partitioned.
+    Rows of one cell are ordered by a hash of ``alike``, which brings equal texts together, and then of their id. So a
+    crowded cell is spread over tasks, and cut, like any other stretch. The rows are shuffled once, and the result
+    doesn't depend on how the input is partitioned.
 
     A null falls into the lowest cell, and a size that is null or below 1 counts as 1. Ids may be null or repeat, and
     repeated rows get consecutive places. With few rows or a very large one, some shards stay empty. An empty table
     gives an empty result. Other columns pass through unless they are named like a result.
     """
-    curve_bits = bits * len(dimensions)
-    if shards < 1 or not 0 < curve_bits < 63 or bits > 16:
+    if shards < 1 or not 0 < bits * len(dimensions) < 63 or bits > 16:
         raise ValueError("Give at least one shard and one dimension, with up to 16 bits each and 62 in all")
     values = {f"value_{place}": _orderable(docs, name) for place, name in enumerate(dimensions)}
     carrier = Carrier(
         docs,
         **values,
         size=F.greatest(size.cast("long"), F.lit(1)),
-        count=F.lit(1),
         likeness=F.hash(F.lit(0) if alike is None else alike),
         tie=F.xxhash64(id_column),
     )
-    total = carrier.rows.agg(F.sum("size")).first()[0] or 1
-    cuts = _cell_boundaries(carrier.rows, list(values), bits, total)
-    cells = [_cell(F.col(name), cuts[name], bits) for name in values]
-    curve = F.col("curve_index")
-    order = [
-        *([F.shiftright(curve, shift)] for shift in range(curve_bits - _LEVEL_BITS, 0, -_LEVEL_BITS)),
-        [curve],
-        [F.shiftright("likeness", 32 - _LEVEL_BITS)],
-        [F.col("likeness"), F.shiftright("tie", 64 - _LEVEL_BITS)],
-        [F.col("tie"), F.col("size")],
-    ]
-    on_curve = carrier.rows.withColumn("curve_index", hilbert_index(cells, bits))
-
-    # A row goes to the shard in which its middle lies.
-    twice_middle = (2 * F.col("size_before") + F.col("size")).cast("decimal(20)")
-    shard = F.call_function("div", twice_middle * shards, F.lit(2 * total)).cast("int")
-    placed = with_totals_before(on_curve, [], order, ["size", "count"]).withColumn("shard", shard)
-    starts = placed.groupBy("shard").agg(F.min("count_before").alias("first_place"))
-    slot = F.col("count_before") - F.col("first_place")
-    return carrier.deliver(placed.join(F.broadcast(starts), "shard"), "curve_index", "shard", slot=slot)
+    with steps(docs.sparkSession) as stage:
+        cuts = _cell_boundaries(carrier.rows, list(values), bits, stage)
+        curve_index = hilbert_index([_cell(F.col(name), cuts[name], bits) for name in values], bits)
+        on_curve = carrier.rows.withColumn("curve_index", curve_index).drop(*values)
+        ordered = materialize(_numbered(on_curve, "curve_index", "likeness", "tie", "size").drop("likeness", "tie"))
+        pieces = materialize(_shard_pieces(ordered, shards))
+    # A piece starts only where a shard or a sorted partition does, so there are no more than of those together.
+    placed = ordered.join(F.broadcast(pieces), "part").where(F.col("position").between(F.col("low"), F.col("high")))
+    return carrier.deliver(placed, "curve_index", "shard", slot=F.col("first_slot") + F.col("position") - F.col("low"))
 
 
 def write_shards(sharded: DataFrame, target: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder as Parquet, a subfolder per shard, in slot order."""
-    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(target)
+    """Write the result of ``assign_shards`` to a new folder as Parquet: a subfolder per shard, files in slot order."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(target)
 
 
 def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
@@ -112,9 +99,7 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
 
         return F.aggregate(steps, F.lit(0).cast("long"), append_bit)
 
-    index = F.aggregate(steps, F.array(*cells).cast("array<int>"), straighten, read_gray_code)
-    # Known not to be null, it isn't computed a second time for the null checks that joins add.
-    return F.coalesce(index, F.lit(0))
+    return F.aggregate(steps, F.array(*cells).cast("array<int>"), straighten, read_gray_code)
 
 
 def _orderable(docs: DataFrame, name: str) -> Column:
@@ -122,29 +107,50 @@ def _orderable(docs: DataFrame, name: str) -> Column:
     return F.col(name).cast("double" if is_number else "string")
 
 
-def _cell_boundaries(rows: DataFrame, names: list[str], bits: int, total: int) -> dict[str, list]:
-    """For each dimension and each cell but the lowest, the least value in that cell or above."""
+def _numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """The rows sorted, with a rising ``position`` that is gapless within each ``part``. Store them before use."""
+    positioned = rows.orderBy(*order).withColumn("position", F.monotonically_increasing_id())
+    return positioned.withColumn("part", F.shiftright("position", _ROW_BITS))
+
+
+def _with_run(ordered: DataFrame, runs: int) -> DataFrame:
+    """Cut numbered rows into so many runs of equal ``size``, and add the ``run`` in which each row's middle lies."""
+    total = ordered.agg(F.sum("size")).first()[0] or 1
+    twice_middle = (2 * F.col("size_before") + F.col("size")).cast("decimal(20)")
+    run = F.call_function("div", twice_middle * runs, F.lit(2 * total)).cast("int")
+    return with_totals_before(ordered, [], [[F.col("part")], [F.col("position")]], ["size"]).withColumn("run", run)
+
+
+def _shard_pieces(ordered: DataFrame, shards: int) -> DataFrame:
+    """The positions from ``low`` to ``high`` that each shard has in each part, and the ``first_slot`` of those."""
+    length = F.col("high") - F.col("low") + 1
+    return (
+        _with_run(ordered.select("part", "position", "size"), shards)
+        .groupBy("part", F.col("run").alias("shard"))
+        .agg(F.min("position").alias("low"), F.max("position").alias("high"))
+        .withColumn("first_slot", F.sum(length).over(Window.partitionBy("shard").orderBy("part")) - length)
+    )
+
+
+def _cell_boundaries(rows: DataFrame, names: list[str], bits: int, stage: Stage) -> dict[str, list]:
+    """For each dimension and each cell but the lowest, the least value in that cell or above.
+
+    Every dimension's values add up to the same size, so one cut through them all, laid end to end, serves for each.
+    """
     is_number = {name: kind == "double" for name, kind in rows.dtypes}
 
-    def entry(name: str) -> Column:
+    def entry(axis: int, name: str) -> Column:
         number, label = (F.col(name), F.lit("")) if is_number[name] else (F.lit(0.0), F.col(name))
-        return F.struct(F.lit(name).alias("dimension"), number.alias("number"), label.alias("label"))
-
-    value = ["number", "label"]
-    sizes = rows.select("size", F.inline(F.array(*map(entry, names)))).dropna(subset=value)
-    sizes = sizes.groupBy("dimension", *value).agg(F.sum("size").alias("size"))
-    magnitude = F.signum("number") * F.log1p(F.abs("number"))
-    order = [
-        [F.rint(magnitude * 2**6), F.substring("label", 1, 3)],
-        [F.rint(magnitude * 2**20), F.substring("label", 1, 13)],
-        [*map(F.col, value)],
-    ]
-    middle = (F.col("size_before") + F.col("size") / 2) / total
-    cell = F.least(F.floor(middle * 2**bits), F.lit(2**bits - 1)).alias("cell")
-    least = with_totals_before(sizes, ["dimension"], order, ["size"]).groupBy("dimension", cell)
+        return F.struct(F.lit(axis).alias("axis"), number.alias("number"), label.alias("label"))
+
+    value = ["axis", "number", "label"]
+    entries = rows.select("size", F.inline(F.array(*(entry(axis, name) for axis, name in enumerate(names)))))
+    ordered = stage(_numbered(entries.groupBy(*value).agg(F.sum("size").alias("size")), *value))
+    least = _with_run(ordered, len(names) << bits).dropna().groupBy("run").agg(F.min(F.struct(*value)))
     cuts = {name: [] for name in names}
-    for name, top, (number, label) in sorted(least.agg(F.min(F.struct(*value))).collect()):
-        cuts[name] += [number if is_number[name] else label] * (top - len(cuts[name]))
+    for run, (axis, number, label) in sorted(least.collect()):
+        own = cuts[names[axis]]
+        own += [number if is_number[names[axis]] else label] * (run - (axis << bits) - len(own))
     return cuts
 
 
