@@ -40,7 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents until the words of the sources follow their weights."""
     carrier = _exposing(docs, "doc_id", "text", "source")
-    sized = materialize(carrier.rows.withColumn("size", word_count("text")).drop("text"))
+    sized = carrier.rows.withColumn("size", word_count("text"))
     return carrier.deliver(repeat_copies(mix_sources(sized, SOURCE_WEIGHTS)))
 
 

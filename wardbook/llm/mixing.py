@@ -13,7 +13,8 @@ from wardbook.sources.files import materialize
 Weights = Mapping[str | None, float] | Sequence[float]
 
 _BANDS_PER_DOUBLING = 2
-_RANK_BUCKETS = 2**12
+_RANK_BUCKETS_PER_DOUBLING = 2**8
+_STRATUM = ["source", "band"]
 
 
 def mix_sources(
@@ -38,7 +39,8 @@ def mix_sources(
     grows with its size to the power ``length_bias``, and one whose chance reaches 1 gets that copy for certain. The
     others are ranked by random odds divided by their inclusion odds, and the first ``n`` are taken. That is done in
     bands of similar size, each with its ``n`` fixed beforehand, so that a source lands close to its target. The draws
-    are hashes of ``seed`` and id: reruns agree, however the input is partitioned.
+    are hashes of ``seed`` and id: reruns agree, however the input is partitioned. Only ids and sizes are shuffled, to
+    find the last rank that each band takes; the documents are then compared with it where they lie.
 
     A null source is a source of its own. A null or negative size is 0, and such a document gets only whole copies. No
     document is cut, however long. Ids may be null or repeat; rows equal in id, source and size tie, and as many of
@@ -49,14 +51,17 @@ def mix_sources(
         raise ValueError("share and length_bias must not be negative, and most_copies must be at least 1")
     size = F.greatest(F.col(size_column).cast("long"), F.lit(0))
     source = _source_key(F.col(source_column))
-    carrier = Carrier(docs, source=source, size=size, id=F.xxhash64(F.lit(seed), id_column, source, size))
+    carrier = Carrier(docs, source=source, size=size, id=F.xxhash64(F.lit(seed), id_column, source))
     appeal = F.when(F.col("size") > 0, F.pow("size", F.lit(length_bias))).otherwise(0.0)
-    band = F.floor(_BANDS_PER_DOUBLING * F.log2(F.col("size") + 1))
-    rows = carrier.rows.withColumns({"appeal": appeal, "band": band})
+    by_size = {"appeal": appeal, "band": F.floor(_BANDS_PER_DOUBLING * F.log2(F.col("size") + 1))}
+    # Passing the size through a generator keeps joins from computing it again for their null checks.
+    rows = carrier.rows.withColumn("size", F.explode(F.array("size"))).withColumns(by_size)
     with steps(docs.sparkSession) as stage:
-        profile = stage(rows.groupBy("source", "band", "size", "appeal").count())
-        strata = materialize(_sample_sizes(profile, _targets(profile, weights, share, most_copies)))
-    drawn = _drawn(lookup(rows, broadcast_if_small(strata), ["source", "band"], "inner"))
+        entrants = stage(rows.select("source", "size", "id")).withColumns(by_size)
+        profile = stage(entrants.groupBy(*_STRATUM, "size", "appeal").count())
+        strata = stage(_sample_sizes(profile, _targets(profile, weights, share, most_copies)))
+        strata = materialize(strata.join(_last_taken(_ranked(entrants, strata)), _STRATUM, "left"))
+    drawn = _drawn(_ranked(rows, strata))
     return carrier.deliver(drawn, "source_size", "target", "copies", taken=F.col("size") * F.col("copies"))
 
 
@@ -124,14 +129,38 @@ def _sample_sizes(profile: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def _drawn(rows: DataFrame) -> DataFrame:
-    """Add ``copies``. Places in a band are counted over buckets of the rank, so no task sorts a whole source."""
-    chance = F.col("slope") * F.col("appeal")
-    uniform = (F.shiftrightunsigned("id", 12) + 0.5) / 2**52
-    is_open = (chance > 0) & (chance < 1)
-    odds_ratio = uniform / (1 - uniform) / F.when(is_open, chance / (1 - chance)).otherwise(1)
-    ranked = rows.withColumns({"open": is_open.cast("int"), "rank": odds_ratio})
-    order = [[F.floor(-_RANK_BUCKETS / (1 + F.col("rank")))], [F.col("rank"), F.col("id")]]
-    is_taken = F.when(is_open, F.col("open_before") < F.col("sample_size")).otherwise(chance >= 1)
-    placed = with_totals_before(ranked, ["source", "band"], order, ["open"])
-    return placed.withColumn("copies", (F.col("whole") + is_taken.cast("int")).cast("int"))
+def _ranked(rows: DataFrame, strata: DataFrame) -> DataFrame:
+    """Add the stratum's columns, the row's ``chance`` and, unless that is 0 or certain, its ``rank``."""
+    chance, draw = F.col("slope") * F.col("appeal"), F.xxhash64("id", "size")
+    uniform = (F.shiftrightunsigned(draw, 12) + 0.5) / 2**52
+    odds_ratio = uniform / (1 - uniform) / (chance / (1 - chance))
+    rank = F.when((chance > 0) & (chance < 1), F.struct(odds_ratio.alias("ratio"), draw.alias("draw")))
+    return lookup(rows, broadcast_if_small(strata), _STRATUM, "inner").withColumns({"chance": chance, "rank": rank})
+
+
+def _last_taken(ranked: DataFrame) -> DataFrame:
+    """Each stratum's ``last_rank`` in the sample, how many rows are ``tied`` there and for how many there is ``room``.
+
+    Places are counted over narrow buckets of the rank, so no task sorts a whole source.
+    """
+    ranks = ranked.dropna(subset="rank").groupBy(*_STRATUM, "sample_size", "rank").agg(F.count("*").alias("tied"))
+    order = [[F.floor(_RANK_BUCKETS_PER_DOUBLING * F.log2("rank.ratio"))], [F.col("rank")]]
+    return (
+        with_totals_before(ranks, _STRATUM, order, ["tied"])
+        .withColumn("room", F.col("sample_size") - F.col("tied_before"))
+        .where(F.col("room") > 0)
+        .groupBy(*_STRATUM)
+        .agg(F.max(F.struct(F.col("rank").alias("last_rank"), "tied", "room")).alias("last"))
+        .select(*_STRATUM, "last.*")
+    )
+
+
+def _drawn(ranked: DataFrame) -> DataFrame:
+    """Add ``copies``. Only repeated rows among which a sample ends have to meet, to be counted off."""
+    rank, last_rank = F.col("rank"), F.col("last_rank")
+    is_parted = (F.col("room") < F.col("tied")) & (rank == last_rank)
+    plain = ranked.where(~is_parted.eqNullSafe(True)).withColumn("chosen", (F.col("chance") >= 1) | (rank <= last_rank))
+    number = F.row_number().over(Window.partitionBy(*_STRATUM).orderBy("id"))
+    parted = ranked.where(is_parted).withColumn("chosen", number <= F.col("room"))
+    copies = F.col("whole") + F.when(F.col("chosen"), 1).otherwise(0)
+    return plain.unionByName(parted).withColumn("copies", copies.cast("int"))
