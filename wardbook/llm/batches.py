@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from wardbook.llm.arrays import offsets_of, run_offsets
 
@@ -62,11 +63,14 @@ def text_pieces(batches: Iterable[pa.RecordBatch], budget: int = PIECE_BYTES) ->
     return (batch[piece] for batch in batches for piece in pieces(batch["text"], budget))
 
 
-def per_text(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+def per_text(
+    compute: Callable[..., pa.Array], result_type: DataType | str, budget: int = PIECE_BYTES
+) -> Callable[..., Column]:
     """A column function that runs ``compute`` on pieces of its arguments, of which the first is the text."""
 
     def by_pieces(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(*(column[piece] for column in columns)) for piece in pieces(columns[0])])
+        results = [compute(*(column[piece] for column in columns)) for piece in pieces(columns[0], budget)]
+        return pa.concat_arrays(results)
 
     # The mark keeps the optimizer from copying the call into each filter on its result.
     return F.arrow_udf(by_pieces, result_type).asNondeterministic()

@@ -1,7 +1,7 @@
 """Finding test items in training documents: BM25 retrieval for every passage, then a check of the overlap."""
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -11,13 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
 from wardbook.llm.arrays import covered, find, gram_hashes, offsets_of, owners_at, run_offsets, window_starts
-from wardbook.llm.batches import nested, numbers, text_pieces, unnested
-from wardbook.llm.frames import DOCUMENT_KEY, Carrier, Stage, keyed_text, steps, text_of
+from wardbook.llm.batches import nested, numbers, per_text, text_pieces, unnested
+from wardbook.llm.frames import DOCUMENT_KEY, Carrier, Stage, broadcast, broadcasting, keyed_text, steps, text_of
 from wardbook.llm.units import Words
 from wardbook.llm.wand import THRESHOLD, BlockMaxIndex
 from wardbook.operators.relational import union_all
@@ -27,9 +27,11 @@ from wardbook.sources.files import materialize
 _LETTER_OR_DIGIT = np.array([byte > 0x7F or chr(byte) in string.ascii_letters + string.digits for byte in range(256)])
 _SEARCHED_AT_ONCE = 2**21
 
-_LEAK = pa.schema(
-    dict.fromkeys([*DOCUMENT_KEY, "item_id", "shared_words"], pa.int64())
-    | dict.fromkeys(["question_overlap", "answer_overlap", "bm25"], pa.float64())
+_LEAKS = pa.list_(
+    pa.struct(
+        dict.fromkeys(["item_id", "shared_words"], pa.int64())
+        | dict.fromkeys(["question_overlap", "answer_overlap", "bm25"], pa.float64())
+    )
 )
 
 
@@ -42,7 +44,8 @@ class LeakSettings:
 
     Index terms are runs of ``term_words``. Passages have ``passage_words`` and overlap by half. An item is retrieved
     if a passage gives it ``retrieval_share`` of the BM25 score that its shortest leak would, with terms of average
-    weight. At most about ``index_words`` of items are broadcast at a time; more take further passes.
+    weight. At most about ``index_words`` of items are broadcast at a time. Up to that size the documents are read
+    once and not shuffled; more take further passes and a join.
     """
 
     min_words: int = 13
@@ -71,7 +74,7 @@ def flag_contaminated(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Mark the documents into which ``items`` have leaked. Those have a whole ``item_id``, ``question`` and ``answer``.
+    """Mark the documents into which test ``items`` (an integer ``item_id``, ``question``, ``answer``) have leaked.
 
     Texts are compared as lower-case runs of letters and digits, so case, punctuation and spacing don't hide a leak.
     Every passage of every document is a query against a BM25 index of the items. Block-max WAND retrieves all items
@@ -86,20 +89,23 @@ def flag_contaminated(
     once. Either table may be empty. Other columns pass through unless they are named like a result.
     """
     carrier = Carrier(docs, **keyed_text(id_column, text_column))
-    texts = carrier.rows.select(*DOCUMENT_KEY, F.make_valid_utf8("text").alias("text"))
-    with steps(docs.sparkSession) as stage:
+    spark, rows = docs.sparkSession, carrier.rows
+    with steps(spark) as stage:
+        load_first, *load_others = _index_parts(items, settings, stage)
         found = []
-        for index in _indexes(items, settings, stage):
-            shared = docs.sparkSession.sparkContext.broadcast(index)
-            found.append(stage(texts.mapInArrow(partial(_search, shared), from_arrow_schema(_LEAK))))
-            shared.destroy()
-        leaks = F.sort_array(F.collect_set(F.struct(*_LEAK.names[len(DOCUMENT_KEY) :])))
-        per_document = materialize(union_all(found).groupBy(*DOCUMENT_KEY).agg(leaks.alias("leaks")))
+        for load in load_others:
+            with broadcasting(spark, load()) as index:
+                found.append(stage(rows.select(*DOCUMENT_KEY, F.explode(_leaks_from(index)).alias("leak"))))
+        rows = rows.withColumn("leaks", _leaks_from(broadcast(spark, load_first())))
+        if found:
+            further = materialize(union_all(found).groupBy(*DOCUMENT_KEY).agg(F.collect_set("leak").alias("further")))
+            rows = rows.join(further, DOCUMENT_KEY, "left")
+            rows = rows.withColumn("leaks", F.concat("leaks", F.coalesce("further", F.array())))
     return carrier.deliver(
-        carrier.rows.join(per_document, DOCUMENT_KEY, "left"),
-        contaminated=F.col("leaks").isNotNull(),
-        item_ids=F.coalesce(F.array_distinct("leaks.item_id"), F.array()),
-        leaks=F.coalesce("leaks", F.array()),
+        rows.withColumn("leaks", F.sort_array(F.array_distinct("leaks"))),
+        contaminated=F.size("leaks") > 0,
+        item_ids=F.array_distinct("leaks.item_id"),
+        leaks=F.col("leaks"),
     )
 
 
@@ -122,17 +128,19 @@ class ItemIndex:
         scaled = np.ceil(impacts / self._thresholds[item] * THRESHOLD).astype(np.int64)
         self._postings = BlockMaxIndex(terms.view(np.uint64), item, scaled)
 
-    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
-        """The number of a text and what it has of an item, for each verified pair."""
+    def leaks(self, texts: pa.Array) -> pa.Array:
+        """For each text, what it has of each item that is retrieved and verified."""
         words = _analyze(texts)
         symbols = words.symbols()
         text, item, score = self._retrieve(symbols, words.offsets)
+        found = [[] for _ in range(len(texts))]
         for low, high in pairwise(run_offsets(text)):
             own = symbols[words.offsets[text[low]] : words.offsets[text[low] + 1]]
             grams = np.sort(gram_hashes(own, self._settings.gram_words))
             for candidate in range(low, high) if len(grams) else ():
                 if leak := self._verify(grams, item[candidate]):
-                    yield text[low], leak | {"bm25": score[candidate]}
+                    found[text[low]].append(leak | {"bm25": score[candidate]})
+        return pa.array(found, _LEAKS)
 
     def _retrieve(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each pair of a text and an item that one of its passages retrieves, in text order, with its best score."""
@@ -158,7 +166,8 @@ class ItemIndex:
         if not len(starts):
             return None
         shared = covered(starts, settings.gram_words, len(words))
-        question, answer = (part.mean() if len(part) else None for part in np.split(shared, [self._question_words[item]]))
+        parts = np.split(shared, [self._question_words[item]])
+        question, answer = (part.mean() if len(part) else None for part in parts)
         if shared.sum() < settings.min_words and (answer if question is None else question) < settings.min_overlap:
             return None
         overlaps = {"question_overlap": question, "answer_overlap": answer}
@@ -178,8 +187,8 @@ def _in_word(data: np.ndarray) -> np.ndarray:
     return inside
 
 
-def _indexes(items: DataFrame, settings: LeakSettings, stage: Stage) -> Iterator[ItemIndex]:
-    """The index in parts of bounded size. Term weights come from all items, whatever the number of parts."""
+def _index_parts(items: DataFrame, settings: LeakSettings, stage: Stage) -> list[Callable[[], ItemIndex]]:
+    """Functions that each load a bounded part of the index. Term weights come from all items."""
     question, answer = (F.make_valid_utf8(text_of(name)) for name in ("question", "answer"))
     texts = items.select(F.col("item_id").cast("long"), question, F.concat_ws(" ", question, answer))
     analyzed = stage(
@@ -200,9 +209,12 @@ def _indexes(items: DataFrame, settings: LeakSettings, stage: Stage) -> Iterator
     postings = lookup(uses, holders, ["term"], "inner", spread_by="item").select("item", "term", impact.alias("impact"))
 
     parts = ceil(total / settings.index_words)
-    for part in range(parts):
+
+    def load(part: int) -> ItemIndex:
         in_part = F.pmod(F.xxhash64("item"), F.lit(parts)) == part
-        yield ItemIndex(analyzed.where(in_part).drop("terms").toArrow(), postings.where(in_part).toArrow(), settings)
+        return ItemIndex(analyzed.where(in_part).drop("terms").toArrow(), postings.where(in_part).toArrow(), settings)
+
+    return [partial(load, part) for part in range(parts)]
 
 
 def _analyze_items(settings: LeakSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,8 +232,6 @@ def _analyze_items(settings: LeakSettings, batches: Iterator[pa.RecordBatch]) ->
         )
 
 
-def _search(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in text_pieces(batches, _SEARCHED_AT_ONCE):
-        ids, versions = numbers(rows, *DOCUMENT_KEY)
-        leaks = [leak | {"id": ids[text], "version": versions[text]} for text, leak in index.value.leaks(rows["text"])]
-        yield pa.RecordBatch.from_pylist(leaks, _LEAK)
+def _leaks_from(index: Broadcast) -> Column:
+    search = per_text(lambda texts: index.value.leaks(texts), from_arrow_type(_LEAKS), _SEARCHED_AT_ONCE)
+    return search(F.make_valid_utf8("text"))
