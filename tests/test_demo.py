@@ -4,7 +4,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, duckdb_over, rows_of, run_spec
 from wardbook import Hospital, TargetExists
-from wardbook.demo.build import generate_demo_hospital, generate_shareable_twin
+from wardbook.demo.build import generate_demo_hospital
 from wardbook.sources.schemas import TABLES
 
 
@@ -88,16 +88,3 @@ def test_a_seed_gives_the_same_rows_however_the_work_is_divided(spark, settings,
 def test_existing_tables_are_not_overwritten(spark, demo):
     with pytest.raises(TargetExists):
         generate_demo_hospital(spark, demo)
-
-
-def test_a_twin_has_the_sizes_and_shares_of_its_source_but_none_of_its_people(spark, medium_source, tmp_path):
-    for _, in_source, in_twin in rows_of(generate_shareable_twin(spark, medium_source, tmp_path)):
-        assert in_twin == pytest.approx(in_source, abs=0.05)
-    real, twin = Hospital.from_folder(spark, medium_source), Hospital.from_folder(spark, tmp_path)
-    assert real.patients.join(twin.patients, "full_name").isEmpty()
-
-
-@pytest.mark.parametrize("tables, lines", [("empty_source", (0, 1)), ("awkward_source", (1500, 1500))])
-def test_any_hospital_has_a_sound_twin(spark, request, tmp_path, tables, lines):
-    assert ("bill_lines", *lines) in rows_of(generate_shareable_twin(spark, request.getfixturevalue(tables), tmp_path))
-    assert set(rows_of(run_spec("orphan_counts", tmp_path), "orphan_rows")) == {(0,)}

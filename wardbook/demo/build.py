@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.clock import TODAY
 from wardbook.demo import lookups
-from wardbook.demo.profile import Profile, measure
+from wardbook.demo.profile import Profile
 from wardbook.demo.tables import DemoTables
 from wardbook.errors import TargetExists
 from wardbook.loads.beds import with_occupants
@@ -16,9 +16,9 @@ from wardbook.loads.billing import statements_of_encounters
 from wardbook.quality.constraints import table_counts
 from wardbook.session import run_together
 from wardbook.sources import files
-from wardbook.sources.hospital import Hospital, Source, open_hospital
+from wardbook.sources.hospital import Hospital
 from wardbook.sources.schemas import CHANGE_FEED, TABLES
-from wardbook.sources.store import Target, no_rows
+from wardbook.sources.store import no_rows
 
 
 def generate_demo_hospital(
@@ -28,19 +28,6 @@ def generate_demo_hospital(
     return table_counts(spark, write_hospital(spark, target, Profile().scaled(scale), seed, today))
 
 
-def generate_shareable_twin(
-    spark: SparkSession, source: Source, target: Target = None, seed: int = 42, today: date = TODAY
-) -> DataFrame:
-    """Write an invented hospital as large as a real one and with its main proportions, but none of its rows.
-
-    Returns each measure as found in the source and in the twin.
-    """
-    measured = files.materialize(measure(open_hospital(spark, source)))
-    folder = target or files.work_folder(spark, "twin")
-    twin = write_hospital(spark, folder, Profile.from_measurements(measured), seed, today)
-    return measured.toDF("measure", "source_value").join(measure(twin).toDF("measure", "twin_value"), "measure")
-
-
 def write_hospital(spark: SparkSession, target: str | PathLike, profile: Profile, seed: int, today: date) -> Hospital:
     """Write all source tables into ``target``, which must not hold any yet. The change feed is left empty.
 

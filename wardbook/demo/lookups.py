@@ -1,54 +1,33 @@
-"""The lookup lists and personal names of an invented hospital. All of them are made up."""
+"""The lookup lists of an invented hospital. Entries are only numbered, as in "Fund 3"."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.functions.codes import CodeGroup
 
-SERVICES = ("Pharmacy", "Laboratory", "Imaging", "Emergency")
-CLINICS = (
-    "General Practice",
-    "Children",
-    "Heart",
-    "Lungs",
-    "Bones and Joints",
-    "Skin",
-    "Eyes",
-    "Ear, Nose and Throat",
-    "Teeth",
-    "Maternity",
-    "Kidneys",
-    "Nerves",
-    "Day Surgery",
-    "Mental Health",
-)
-WARDS = ("North Ward", "East Ward", "South Ward", "West Ward")
-OFFICES = ("Accounts Office",)
-
-LISTS = {
-    CodeGroup.SECTION: (*SERVICES, *CLINICS, *WARDS, *OFFICES),
-    CodeGroup.COUNTRY: ("Homeland", *(f"Country {letter}" for letter in "ABCDEFGHIJKL")),
-    CodeGroup.SOURCE: ("Word of mouth", "Advertising", "Web search", "Insurer", "Another doctor", "Lives nearby"),
-    CodeGroup.PAYER: tuple(f"Insurer {letter}" for letter in "ABCDEFGH"),
-    CodeGroup.FUND: ("Front Desk", "Emergency Desk", "Pharmacy Counter", "Ward Office"),
-    CodeGroup.WARD_CLASS: ("Suite", "Private", "Semi-private", "Shared"),
+LIST_SIZES = {
+    CodeGroup.SECTION: 23,
+    CodeGroup.COUNTRY: 13,
+    CodeGroup.SOURCE: 6,
+    CodeGroup.PAYER: 8,
+    CodeGroup.FUND: 4,
+    CodeGroup.WARD_CLASS: 4,
 }
-
-GIVEN_NAMES = ("Arlen", "Bryn", "Cato", "Devi", "Emlyn", "Farin", "Galen", "Hollis", "Isra", "Joren", "Kiran")
-FAMILY_NAMES = ("Ashgrove", "Birchall", "Cresswell", "Dunmere", "Elmsley", "Fernhill", "Greywater", "Hazelby", "Ivorne")
+# The sections that have doctors, beds and cashiers.
+CLINICS, WARDS, OFFICES = slice(4, 18), slice(18, 22), slice(22, 23)
 
 
-def code_ids(group: str, titles: tuple[str, ...] | None = None) -> list[int]:
+def code_ids(group: str, part: slice = slice(None)) -> list[int]:
     """The ids of a list's entries, or of some of them. Each list has a hundred ids to itself."""
-    first = 100 * (list(LISTS).index(group) + 1) + 1
-    return [first + LISTS[group].index(title) for title in titles or LISTS[group]]
+    first = 100 * (list(LIST_SIZES).index(group) + 1) + 1
+    return list(range(first, first + LIST_SIZES[group]))[part]
 
 
 def codes(spark: SparkSession) -> DataFrame:
     """The entries of all lists."""
     entries = [
-        {"id": code_id, "group_code": group, "code": f"{group[0]}{code_id}", "title": title}
-        for group, titles in LISTS.items()
-        for code_id, title in zip(code_ids(group), titles)
+        {"id": code_id, "group_code": group, "code": f"{group[0]}{code_id}", "title": f"{group.capitalize()} {number}"}
+        for group in LIST_SIZES
+        for number, code_id in enumerate(code_ids(group), 1)
     ]
     return spark.createDataFrame(pa.Table.from_pylist(entries)).coalesce(1)

@@ -4,15 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from wardbook.functions.codes import AdmissionStatus, DealingType, Gender, PaymentCode, StaffType, VisitStatus
-from wardbook.operators.relational import union_all
-from wardbook.sources.hospital import Hospital
-
 _GROWING = ("beds", "patients", "visits", "admissions", "bill_lines", "transactions", "appointments")
-_SIZES = (*_GROWING, "doctors", "cashiers")
 
 
 @dataclass(frozen=True)
@@ -43,55 +35,3 @@ class Profile:
     def scaled(self, factor: float) -> Profile:
         """The same hospital with ``factor`` times the beds, patients and activity. Its staff stays as it is."""
         return replace(self, **{name: max(int(getattr(self, name) * factor), 1) for name in _GROWING})
-
-    @staticmethod
-    def from_measurements(measurements: DataFrame) -> Profile:
-        """The profile that ``measure`` found. Every size is at least 1, and an empty table keeps default shares."""
-        found = {name: value for name, value in measurements.collect() if value is not None}
-        return Profile(**{name: max(int(value), 1) if name in _SIZES else value for name, value in found.items()})
-
-
-def measure(hospital: Hospital) -> DataFrame:
-    """One ``value`` per ``measure`` of a profile. These few totals are all that is taken from a real hospital."""
-    rows, status = F.count("*"), F.col("status")
-
-    def share(condition: Column) -> Column:
-        return F.try_divide(F.count_if(condition), rows)
-
-    insured = share(F.col("dealing_type") == DealingType.INSURED)
-    by_table = {
-        "staff": {
-            "doctors": F.count_if(F.col("staff_type") == StaffType.DOCTOR),
-            "cashiers": F.count_if(F.col("staff_type") == StaffType.CASHIER),
-        },
-        "beds": {"beds": rows},
-        "patients": {
-            "patients": rows,
-            "female_share": share(F.col("gender_id") == Gender.FEMALE),
-            "no_source_share": share(F.col("hear_us").isNull()),
-        },
-        "patient_visits": {
-            "visits": rows,
-            "insured_visit_share": insured,
-            "closed_visit_share": share(status == VisitStatus.CLOSED),
-        },
-        "admissions": {
-            "admissions": rows,
-            "insured_admission_share": insured,
-            "discharged_share": share(status == AdmissionStatus.FINAL_DISCHARGE),
-            "canceled_admission_share": share(status == AdmissionStatus.CANCELED),
-        },
-        "bill_services": {"bill_lines": rows, "discounted_line_share": share(F.col("discount_amt") > 0)},
-        "statement_transactions": {
-            "transactions": rows,
-            "refund_share": share(F.col("payment_code") == PaymentCode.REFUND),
-            "down_payment_share": share(F.col("payment_code") == PaymentCode.DOWN_PAYMENT),
-        },
-        "appointments": {"appointments": rows},
-    }
-    return union_all(
-        hospital.table(table)
-        .agg(*(value.cast("double").alias(name) for name, value in measures.items()))
-        .unpivot([], list(measures), "measure", "value")
-        for table, measures in by_table.items()
-    )

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.demo.lookups import CLINICS, FAMILY_NAMES, GIVEN_NAMES, OFFICES, WARDS, code_ids
+from wardbook.demo.lookups import CLINICS, OFFICES, WARDS, code_ids
 from wardbook.demo.profile import Profile
 from wardbook.functions.codes import (
     AdmissionStatus,
@@ -79,7 +79,7 @@ class DemoTables:
         (office,) = code_ids(CodeGroup.SECTION, OFFICES)
         return self._rows(
             self.profile.doctors + self.profile.cashiers,
-            full_name=F.concat_ws(" ", F.when(is_doctor, "Dr."), _personal_name(Draws(self.seed, "staff"))),
+            full_name=padded_code("Staff ", "id"),
             section_id=F.when(is_doctor, _clinic_of(F.col("id"))).otherwise(office),
             staff_type=F.when(is_doctor, StaffType.DOCTOR).otherwise(StaffType.CASHIER),
         )
@@ -107,7 +107,7 @@ class DemoTables:
         has_source = ~draw.chance("no_source", self.profile.no_source_share)
         return self._rows(
             self.profile.patients,
-            full_name=_personal_name(draw),
+            full_name=padded_code("Patient ", "id"),
             gender_id=_either(draw.chance("female", self.profile.female_share), Gender.FEMALE, Gender.MALE),
             birth_date=F.add_months(last_birthday, (age * -12).cast("int")),
             nationality_id=_either(draw.chance("home", HOME_COUNTRY_SHARE), home, draw.one_of("country", abroad)),
@@ -247,10 +247,6 @@ def _in_turn(values: list[int], number: Column) -> Column:
     return F.get(F.lit(values), ((number - 1) % len(values)).cast("int"))
 
 
-def _personal_name(draw: Draws) -> Column:
-    return F.concat(draw.one_of("given_name", GIVEN_NAMES), F.lit(" "), draw.one_of("family_name", FAMILY_NAMES))
-
-
 def _dealing_type(draw: Draws, insured_share: float) -> Column:
     return _either(draw.chance("insured", insured_share), DealingType.INSURED, DealingType.CASH)
 
