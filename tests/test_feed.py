@@ -43,9 +43,21 @@ def test_other_keys_and_optional_nulls_are_accepted(spark):
     assert_verdict(spark, "ok", [*others, f" \n{TEXT}\t", line_with(net_amount="9999999999.99", status=2**31 - 1)])
 
 
+def test_an_unknown_key_may_hold_any_json(spark):
+    notes = ['{"a":1,"a":2}', "9" * 1200, "[" * 1500 + "]" * 1500]
+    keys = ("note", "gender_id", "_damage")
+    assert_verdict(spark, "ok", [f'{TEXT[:-1]}, "{key}": {note}}}' for key in keys for note in notes])
+
+
+def test_a_column_that_holds_such_json_is_bad(spark):
+    values = ['{"a":1,"a":2}', "9" * 1200]
+    assert_verdict(spark, "bad_value", [f'{{"payer_id": {value}, {TEXT[1:]}' for value in values])
+
+
 def test_anything_but_one_complete_object_is_malformed(spark):
     cut_off = [TEXT[:length] for length in range(len(TEXT))]
     trailing = [TEXT + tail for tail in (" x", "}", "]", ",", TEXT, f",{TEXT}", ",null")]
+    trailing += [TEXT + tail for tail in (",null]", ",{}] junk", ',{"_mark":""}]}', f'],"listed":[{{}},{TEXT}')]
     other = [None, "null", "7", f"[{TEXT}]", json.dumps(TEXT), TEXT.replace('"', "'"), line_with(note=float("nan"))]
     assert_verdict(spark, "malformed", cut_off + trailing + other)
 

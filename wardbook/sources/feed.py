@@ -22,7 +22,13 @@ _TEXT_NOTATION = {
     MONEY: r"\A-?[0-9]+\.[0-9]{2}\z",
     TIME: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
 }
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Strict syntax, but no limit on what an unknown key may hold.
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_damage",
+    **dict.fromkeys(["maxNumLen", "maxStringLen", "maxNestingDepth"], str(2**31 - 1)),
+}
 
 
 def check_changes(feed: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -33,7 +39,7 @@ def check_changes(feed: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """
     fields = F.col("_fields")
     types = {field.name: field.dataType for table in tables for field in _payload_fields(table)}
-    mistyped = any_of(_has_misfit(fields, data_type, tables) for data_type in dict.fromkeys(types.values()))
+    mistyped = any_of(_has_misfit(fields, data_type, types) for data_type in dict.fromkeys(types.values()))
     incomplete = decode("source_table", {table.name: _lacks_required(fields, table) for table in tables})
     verdict = first_match(
         [
@@ -41,13 +47,14 @@ def check_changes(feed: DataFrame, tables: Sequence[Table]) -> DataFrame:
             (~F.col("op").isin(*ChangeOp.ALL), "unknown_op"),
             (F.col("op") == ChangeOp.DELETE, OK),
             (fields.isNull(), "malformed"),
-            (mistyped, "bad_value"),
+            (fields["_unreadable"] | mistyped, "bad_value"),
             (incomplete, "missing_required"),
         ],
         OK,
     )
     values = {name: _typed_value(fields[name], name, data_type, tables) for name, data_type in types.items()}
-    checked = feed.withColumn("_fields", _json_object("payload")).withColumns({"verdict": verdict, **values})
+    parsed = decode("source_table", {table.name: _json_object("payload", table, list(types)) for table in tables})
+    checked = feed.withColumn("_fields", parsed).withColumns({"verdict": verdict, **values})
     # A filter on one of these columns would be rewritten in terms of the payload, and parse it once per field.
     # Passing them through a generator keeps filters above the parsing.
     added = F.inline(F.array(F.struct("verdict", *values)))
@@ -64,21 +71,33 @@ def is_usable() -> Column:
     return F.col("verdict") == OK
 
 
-def _json_object(text: str) -> Column:
-    """The fields of a complete JSON object; null for any other text.
+def _json_object(text: str, table: Table, names: Sequence[str]) -> Column:
+    """A struct of ``names`` if the text is one complete JSON object, else null. Only the table's own are read.
 
-    The parser stops at the end of the first value. Inside a list it must read on to the closing marker, and so
-    trips over anything that trails the object.
+    The parser stops at the end of the first value. So the text is put in a list between two marks, where it has to
+    read on. The marks are the text's own digest, which a text that closes the list itself cannot supply.
+    ``_unreadable`` says that a column holds something no variant can, such as an object with a repeated key.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<map<string,variant>>", _STRICT_JSON)
-    return F.transform(F.array(listed), lambda values: F.when(F.size(values) == 2, values[0]))[0]
+    own = [field.name for field in _payload_fields(table)]
+    schema = f"listed array<struct<_mark string, {', '.join(f'{name} variant' for name in own)}>>, _damage string"
+    digest = F.md5(text)
+    mark = F.concat(F.lit('{"_mark":"'), digest, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"listed":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+
+    def fields_of(parsed: Column) -> Column:
+        opening, row, closing = (F.get(parsed["listed"], place) for place in range(3))
+        is_whole = (opening["_mark"] == digest) & (closing["_mark"] == opening["_mark"]) & row.isNotNull()
+        values = ((row[name] if name in own else F.lit(None).cast("variant")).alias(name) for name in names)
+        return F.when(is_whole, F.struct(*values, parsed["_damage"].isNotNull().alias("_unreadable")))
+
+    return F.transform(F.array(F.from_json(wrapped, schema, _JSON_OPTIONS)), fields_of)[0]
 
 
 def _payload_fields(table: Table) -> list[StructField]:
     return [field for field in table.fields if field.name != "id"]
 
 
-def _has_misfit(fields: Column, data_type: DataType, tables: Sequence[Table]) -> Column:
+def _has_misfit(fields: Column, data_type: DataType, types: dict[str, DataType]) -> Column:
     """Whether one of the table's columns of this type has a value that is neither null nor valid."""
 
     def misfit(value: Column) -> Column:
@@ -87,11 +106,7 @@ def _has_misfit(fields: Column, data_type: DataType, tables: Sequence[Table]) ->
         well_written = (kind == "STRING") & value.cast("string").rlike(notation) if notation else kind == "BIGINT"
         return value.isNotNull() & ~F.is_variant_null(value) & ~(well_written & value.try_cast(data_type).isNotNull())
 
-    names = {
-        table.name: F.lit([field.name for field in _payload_fields(table) if field.dataType == data_type])
-        for table in tables
-    }
-    return F.exists(F.transform(decode("source_table", names), lambda name: fields[name]), misfit)
+    return F.exists(F.array(*(fields[name] for name in types if types[name] == data_type)), misfit)
 
 
 def _lacks_required(fields: Column, table: Table) -> Column:
