@@ -1,9 +1,11 @@
 """The command line."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 import pytest
 
+from tests.building import write_source
+from wardbook import clock
 from wardbook.cli import build_parser, main
 from wardbook.jobs import all_jobs
 
@@ -22,12 +24,28 @@ def test_help_lists_every_job():
         ("import_revenue_period --columns id payer_id", "columns", ["id", "payer_id"]),
         ("sample_receipts_for_audit --seed 7", "seed", 7),
         ("mark_occupied_beds --consistent", "consistent", True),
+        ("refresh_for_local_day --target t --time-zone UTC --instant 2025-01-02", "instant", datetime(2025, 1, 2)),
     ],
 )
 def test_options_are_read_as_their_parameters_need_them(arguments, name, value):
     assert getattr(build_parser().parse_args([*arguments.split(), "--source", "anywhere"]), name) == value
 
 
+@pytest.mark.parametrize("job", ["refresh_daily_snapshot", "inpatient_episodes", "publish_catalog_views"])
+def test_a_job_that_depends_on_the_date_needs_one_or_a_time_zone(job, capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args([job, "--source", "anywhere"])
+    assert "--time-zone is required" in capsys.readouterr().err
+
+
+def test_a_time_zone_gives_the_day_that_it_is_there(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(clock, "in_utc", lambda _: datetime(2030, 1, 11, 3, tzinfo=timezone.utc))
+    source = write_source(tmp_path, admissions=[{"admission_date": "2030-01-01"}])
+    for zone, days in (("America/New_York", 9), ("Asia/Tokyo", 10)):
+        assert main(["view_admissions", "--source", source, "--time-zone", zone]) == 0
+        assert f"|2030-01-01|{days} " in capsys.readouterr().out
+
+
 def test_a_result_is_shown_or_written(spark, small_source, tmp_path, capsys):
     assert main(["appointment_status_counts", "--source", small_source]) == 0
     assert "|status|bookings|" in capsys.readouterr().out

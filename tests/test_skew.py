@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, plan_of
 from wardbook import Hospital
 from wardbook.operators.skew import broadcast_if_small, lookup
-from wardbook.plans import views
+from wardbook.plans import facts, views
 
 ROWS = 60_000
 
@@ -75,3 +75,14 @@ def test_views_spread_a_hot_patient_statement_and_encounter(spark, view):
     result = view(spark, hospital)
     assert result.count() == ROWS
     assert busiest_task_share(result) < 0.1
+
+
+def test_a_statement_whose_lines_name_many_patients_is_spread_after_summing(spark):
+    line = {"statement_id": skewed(0), "patient_id": F.col("id"), "action_id": F.lit(1), "net_amount": F.lit(1)}
+    hospital = Hospital.from_frames(
+        spark,
+        patient_statement=spark.range(ROWS).withColumn("status", F.lit(3)),
+        bill_services=spark.range(ROWS).withColumns(line),
+    )
+    sums = facts.revenue_per_statement(hospital, "patient_id")
+    assert sums.count() == ROWS and busiest_task_share(sums) < 0.1

@@ -4,11 +4,11 @@ import pytest
 
 from tests.building import hospital_of
 from tests.comparing import assert_same_rows, plan_of, rows_of
-from wardbook import Hospital
+from wardbook import CheckFailed, Hospital
 from wardbook.plans import facts
 from wardbook.plans.inpatients import bed_occupancy
 from wardbook.plans.views import view_patients
-from wardbook.sources.hospital import FORMAT_OPTIONS
+from wardbook.sources.formats import FORMAT_OPTIONS
 from wardbook.sources.normalized import from_normalized
 from wardbook.sources.schemas import BILL_LINES
 
@@ -29,6 +29,21 @@ def test_tables_are_the_same_in_every_file_format(spark, small_source, tmp_path,
         assert_same_rows(Hospital.from_folder(spark, tmp_path, file_format).table(name), original.table(name))
 
 
+@pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
+def test_files_may_lack_only_columns_that_have_a_default(spark, tmp_path, file_format):
+    lines = hospital_of(spark, bill_services=[{"action_id": 1}]).bill_services
+
+    def without(column: str) -> Hospital:
+        folder = tmp_path / f"no {column}"
+        writer = lines.drop(column).coalesce(1).write.options(**FORMAT_OPTIONS[file_format])
+        writer.save(f"{folder}/bill_services.{file_format}", file_format)
+        return Hospital.from_folder(spark, folder, file_format)
+
+    assert_same_rows(without("status").bill_services, lines)
+    with pytest.raises(CheckFailed, match="lacks the columns net_amount"):
+        without("net_amount").table("bill_services")
+
+
 @pytest.mark.parametrize(
     "text", ["id,fund_id,staff_id,receipt_id\n1,one,1,1", "id,staff_id,fund_id,receipt_id\n1,1,1,1"]
 )

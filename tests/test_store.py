@@ -123,6 +123,14 @@ def test_staged_files_lie_in_the_shared_folder_and_go_with_their_block(spark):
     assert not any(file.exists() for file in staged)
 
 
+def test_materialized_files_stay_until_the_application_releases_them(spark):
+    rows = files.materialize(spark.range(3))
+    written = rows.inputFiles()
+    assert rows.count() == 3 and all(files.exists(spark, file) for file in written)
+    files.release_results(spark)
+    assert not any(files.exists(spark, file) for file in written)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     unconfigured = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

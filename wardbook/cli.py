@@ -5,19 +5,27 @@ import inspect
 import sys
 from collections.abc import Sequence
 from datetime import date, datetime
-from typing import Any
+from typing import Any, get_args
 
+from wardbook.clock import wall_time
 from wardbook.errors import CheckFailed, TargetExists
 from wardbook.jobs import Job, all_jobs
 from wardbook.session import build_session
-from wardbook.sources.hospital import FORMAT_OPTIONS, Hospital
+from wardbook.sources.formats import FORMAT_OPTIONS
+from wardbook.sources.hospital import Hospital
+from wardbook.sources.normalized import read_normalized
 
 _PARSERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 _HELP = {
     "source": "folder that holds the source tables",
     "target": "folder that the job stores its tables in",
     "every": "keep running, with a batch at this interval, such as '5 minutes'",
+    "today": "the day to report for",
+    "now": "the local time to report for",
+    "time_zone": "the hospital's time zone, such as Europe/Lisbon",
+    "instant": "the time of the run, in UTC; default: the present",
 }
+_CLOCKS = {"today": date, "now": datetime}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -25,12 +33,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     job, master, output, rows = (options.pop(name) for name in ("job", "master", "output", "rows"))
     source_format, output_format = options.pop("source_format"), options.pop("output_format")
+    normalized = options.pop("normalized")
 
     spark = build_session(master)
-    if "source" in options and source_format != "parquet":
-        options["source"] = Hospital.from_folder(spark, options["source"], source_format)
     try:
-        result = all_jobs()[job](spark, **options)
+        if "source" in options and (normalized or source_format != "parquet"):
+            tables = Hospital.from_folder(spark, options["source"], source_format)
+            options["source"] = read_normalized(spark, tables) if normalized else tables
+        result = all_jobs()[job](spark, **_with_clock(options, all_jobs()[job]))
     except (CheckFailed, TargetExists) as refusal:
         print(f"{job}: {refusal}", file=sys.stderr)
         return 1
@@ -47,6 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
     group = shared.add_argument_group("options of every job")
     group.add_argument("--master", help="Spark master; leave out under spark-submit")
     group.add_argument("--source-format", choices=FORMAT_OPTIONS, default="parquet")
+    group.add_argument("--normalized", action="store_true", help="the source has a table per lookup list")
     group.add_argument("--output", help="write the result to this new folder instead of showing it")
     group.add_argument("--output-format", choices=FORMAT_OPTIONS, default="parquet")
     group.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -61,16 +72,34 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
-    _, *parameters = inspect.signature(job).parameters.values()
-    for parameter in parameters:
-        help_text = _HELP.get(parameter.name, f"default: {_shown(parameter.default)}")
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", help=help_text, **_option(parameter.default))
+    """A job that depends on the date must be given one, or the time zone whose clock tells it."""
+    parameters = dict(inspect.signature(job).parameters)
+    for name in _CLOCKS.keys() & parameters.keys():
+        clock = command.add_mutually_exclusive_group(required=True)
+        clock.add_argument(f"--{name}", type=_PARSERS[_CLOCKS[name]], help=_HELP[name])
+        clock.add_argument("--time-zone", help=_HELP["time_zone"])
+        parameters.pop("time_zone", None)
+    for name, parameter in parameters.items():
+        if name not in ("spark", "notify", *_CLOCKS):
+            help_text = _HELP.get(name, f"default: {_shown(parameter.default)}")
+            command.add_argument(f"--{name.replace('_', '-')}", help=help_text, **_option(parameter))
 
 
-def _option(default: Any) -> dict[str, Any]:
-    """A parameter's default tells how to read its value."""
+def _with_clock(options: dict[str, Any], job: Job) -> dict[str, Any]:
+    """The job's own options, with the present time in the given zone if there is one."""
+    if options.get("time_zone"):
+        now = wall_time(options["time_zone"])
+        options = options | {"now": now, "today": now.date()}
+    return {name: value for name, value in options.items() if name in inspect.signature(job).parameters}
+
+
+def _option(parameter: inspect.Parameter) -> dict[str, Any]:
+    """A parameter's default tells how to read its value, or else its first type does."""
+    default = parameter.default
     if default is inspect.Parameter.empty:
         return {"required": True}
+    if default is None:
+        return {"type": _PARSERS.get(get_args(parameter.annotation)[0], str)}
     if isinstance(default, bool):
         return {"action": argparse.BooleanOptionalAction, "default": default}
     if isinstance(default, tuple):

@@ -1,10 +1,23 @@
-"""The default reporting moment.
+"""The reporting moment.
 
-Open stays, missed bookings and ages depend on the date. No job reads the wall clock, so that a rerun gives
-the same answer: each takes ``today`` or ``now``, and falls back on the values below.
+Open stays, missed bookings and ages depend on the date. So that a rerun gives the same answer, jobs take ``today`` or
+``now`` and don't read the clock. Called from Python without one, they fall back on the values below. The command line
+and the nightly run insist on a date or a time zone.
 """
 
-from datetime import datetime
+from datetime import datetime, timezone
+from zoneinfo import ZoneInfo
 
 NOW = datetime(2024, 3, 10, 12, 0)
 TODAY = NOW.date()
+
+
+def in_utc(instant: datetime | None = None) -> datetime:
+    """An instant, by default the present one. One that names no zone is taken to be in UTC."""
+    instant = instant or datetime.now(timezone.utc)
+    return instant.astimezone(timezone.utc) if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+
+
+def wall_time(time_zone: str, instant: datetime | None = None) -> datetime:
+    """What clocks in a zone such as ``Europe/Lisbon`` show at an instant, whatever the machine's own zone."""
+    return in_utc(instant).astimezone(ZoneInfo(time_zone)).replace(tzinfo=None)

@@ -17,7 +17,7 @@ from wardbook.quality.constraints import table_counts
 from wardbook.session import run_together
 from wardbook.sources import files
 from wardbook.sources.hospital import Hospital
-from wardbook.sources.schemas import CHANGE_FEED, TABLES
+from wardbook.sources.schemas import CHANGE_FEED, COUNTER_SALES, TABLES
 from wardbook.sources.store import no_rows
 
 
@@ -29,7 +29,7 @@ def generate_demo_hospital(
 
 
 def write_hospital(spark: SparkSession, target: str | PathLike, profile: Profile, seed: int, today: date) -> Hospital:
-    """Write all source tables into ``target``, which must not hold any yet. The change feed is left empty.
+    """Write all source tables into ``target``, which must not hold any yet. Feed and counter sales stay empty.
 
     Bed occupancy, statements and what patients owe come from the same code that derives them for real data.
     """
@@ -53,6 +53,7 @@ def write_hospital(spark: SparkSession, target: str | PathLike, profile: Profile
         admissions=tables.admissions(),
         cashier_funds=tables.cashier_rows(),
         change_feed=no_rows(spark, CHANGE_FEED.schema),
+        counter_sales=no_rows(spark, COUNTER_SALES.schema),
     )
     write(
         beds=with_occupants(TABLES["beds"].conform(tables.beds()), written.admissions),

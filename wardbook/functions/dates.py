@@ -4,13 +4,16 @@ Source times carry no zone. Nothing here passes through a zoned timestamp, so re
 session time zone, even on the night when clocks change.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardbook.functions.columns import ColumnOrName, column
 
+# A fixed day, or an expression that gives one.
+Day = date | Column
+
 
 def local_time(value: datetime) -> Column:
     """A zone-less literal."""
@@ -66,3 +69,8 @@ def months_covering(first_day: date, last_day: date) -> list[date]:
     """The first day of every month that the period touches."""
     first, last = (day.year * 12 + day.month - 1 for day in (first_day, last_day))
     return [date(number // 12, number % 12 + 1, 1) for number in range(first, last + 1)]
+
+
+def year_earlier(day: date) -> date:
+    """The same date of the year before, which for 29 February is the 28th."""
+    return (day - timedelta(days=(day.month, day.day) == (2, 29))).replace(year=day.year - 1)

@@ -1,7 +1,5 @@
 """The business rules, each stated once, over the column names of the source tables."""
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from wardbook.functions.codes import (
     VisitStatus,
 )
 from wardbook.functions.columns import ColumnOrName, column, decode, first_match
-from wardbook.functions.dates import calendar_days, calendar_years, day_of
+from wardbook.functions.dates import Day, calendar_days, calendar_years, day_of
 
 
 def is_valid_posting() -> Column:
@@ -104,7 +102,7 @@ def is_in_house() -> Column:
     return F.col("status").isin(*AdmissionStatus.IN_HOUSE)
 
 
-def length_of_stay(today: date) -> Column:
+def length_of_stay(today: Day) -> Column:
     """Days in hospital: 0 if canceled, null without an admission date, at least 1 once discharged.
 
     An open stay counts to ``today``, and as one day on its first day. One dated in the future stays
@@ -120,24 +118,24 @@ def is_kept_booking() -> Column:
     return F.col("status").isin(*BookingStatus.KEPT)
 
 
-def is_no_show(today: date) -> Column:
+def is_no_show(today: Day) -> Column:
     """A booking marked as missed, or left pending past its day. One earlier today is still pending."""
     lapsed = F.col("status").isin(*BookingStatus.PENDING) & (day_of("appointment_date") < today)
     return (F.col("status") == BookingStatus.NO_SHOW) | lapsed
 
 
-def appointment_status(today: date) -> Column:
+def appointment_status(today: Day) -> Column:
     """A booking's outcome as reports show it; null for an unknown status."""
     labels = BookingStatus.LABELS
     return F.when(is_no_show(today), labels[BookingStatus.NO_SHOW]).otherwise(decode("status", labels))
 
 
-def age(today: date) -> Column:
+def age(today: Day) -> Column:
     """The age that a patient reaches in ``today``'s year, whether or not the birthday has passed."""
     return calendar_years("birth_date", F.lit(today))
 
 
-def age_group(today: date) -> Column:
+def age_group(today: Day) -> Column:
     """The band of ``age``. Patients without a birth date fall into the oldest."""
     years = age(today)
     return first_match(((years < end, label) for end, label in AGE_GROUPS.items()), OLDEST_AGE_GROUP)

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
-_PACKAGES = ("loads", "plans", "refresh", "quality", "streaming", "models", "demo")
+JOB_PACKAGES = ("loads", "plans", "refresh", "quality", "streaming", "models", "demo")
 
 
 @cache
 def all_jobs() -> dict[str, Job]:
     """Every public function that takes ``spark`` and then a ``source`` or ``target``, and returns a DataFrame."""
-    packages = (import_module(f"wardbook.{name}") for name in _PACKAGES)
+    packages = (import_module(f"wardbook.{name}") for name in JOB_PACKAGES)
     modules = (
         import_module(found.name)
         for package in packages
@@ -32,7 +32,12 @@ def all_jobs() -> dict[str, Job]:
 
 def source_jobs() -> dict[str, Job]:
     """The jobs that can be called with just a session and a source."""
-    return {name: job for name, job in all_jobs().items() if "source" in inspect.signature(job).parameters}
+    return {name: job for name, job in all_jobs().items() if _required(job) == ["spark", "source"]}
+
+
+def _required(job: Job) -> list[str]:
+    parameters = inspect.signature(job).parameters
+    return [name for name, parameter in parameters.items() if parameter.default is inspect.Parameter.empty]
 
 
 def _is_job(function: Callable) -> bool:

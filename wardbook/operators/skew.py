@@ -5,11 +5,15 @@ that they compress to almost nothing, and beyond 2,000 partitions it sees only a
 otherwise. So the few keys that dominate are found by counting, and only milder skew is left to it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from wardbook.functions.columns import ColumnOrName
 
 SAMPLED_SHARE = 0.01
 
@@ -17,14 +21,33 @@ _LEAST_SIGHTINGS = 10
 _SLICES_PER_PARTITION = 4
 _SMALL_BYTES = 2**20
 
+# Gives the fingerprints of a column's hot values, each with the number of slices that it needs.
+HotKeys = Callable[[], dict[int, int]]
+
+
+class KeyProfile:
+    """The hot values of several columns of a table, all counted in one pass when the first is asked for."""
+
+    def __init__(self, read: Callable[[], DataFrame], columns: Sequence[str]):
+        self._read, self._columns = read, columns
+        self._counted, self._lock = None, Lock()
+
+    def hot_keys(self, column: str) -> dict[int, int]:
+        """The ``HotKeys`` of one of the columns."""
+        with self._lock:
+            if self._counted is None:
+                rows = self._read()
+                self._counted = _slices_per_hot_key(rows, [_fingerprint(rows, [name]) for name in self._columns])
+        return self._counted[self._columns.index(column)]
+
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     key: Sequence[str],
     how: str = "left",
-    origin: DataFrame | None = None,
-    spread_by: str = "id",
+    hot_keys: HotKeys | None = None,
+    spread_by: ColumnOrName = "id",
 ) -> DataFrame:
     """The same rows as ``rows.join(table, key, how)``, for an inner, left, semi or anti join.
 
@@ -32,13 +55,12 @@ def lookup(
     fill more than a partition are dealt into slices by ``spread_by``, and its row of ``table`` is copied to each.
     The sample decides only how the work is divided, never the result.
 
-    If ``rows`` are costly to compute, ``origin`` is the plain table that their key, or part of it, comes from.
+    ``hot_keys`` spares that sample: they are those of the first key column in the table that it comes from.
     """
-    origin = rows if origin is None else origin
-    # Equal numbers of different types hash differently, and both sides must agree on which keys are hot.
-    sampled = [field for field in origin.schema if field.name in key]
-    fingerprint = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in sampled))
-    hot = {} if _will_be_broadcast(table) else _slices_per_hot_key(origin, fingerprint)
+    if _will_be_broadcast(table):
+        return rows.join(table, list(key), how)
+    fingerprint = _fingerprint(rows, key[:1] if hot_keys else key)
+    hot = hot_keys() if hot_keys else _slices_per_hot_key(rows, [fingerprint])[0]
     if not hot:
         return rows.join(table, list(key), how)
 
@@ -66,14 +88,23 @@ def _estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _slices_per_hot_key(rows: DataFrame, fingerprint: Column) -> dict[int, int]:
+def _fingerprint(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Equal numbers of different types hash differently, and both sides must agree on which keys are hot."""
+    types = {name: rows.schema[name].dataType for name in key}
+    common = {name: "bigint" if isinstance(kind, IntegralType) else kind for name, kind in types.items()}
+    return F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in common.items()))
+
+
+def _slices_per_hot_key(rows: DataFrame, fingerprints: Sequence[Column]) -> list[dict[int, int]]:
     partitions = rows.sparkSession._jconf.numShufflePartitions()
-    sample = rows.select(fingerprint.alias("key")).sample(SAMPLED_SHARE, seed=0)
-    # No more keys than there are partitions can each fill one.
-    sightings = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
-    per_partition = sightings.pop(None, 0) / partitions
-    return {
-        key: ceil(_SLICES_PER_PARTITION * count / per_partition)
-        for key, count in sightings.items()
-        if count >= max(per_partition, _LEAST_SIGHTINGS)
-    }
+    sample = rows.select(F.array(*fingerprints).alias("keys")).sample(SAMPLED_SHARE, seed=0)
+    sightings = sample.select(F.posexplode("keys").alias("place", "key"))
+    counted = sightings.groupingSets([["place", "key"], ["place"]], "place", "key").count()
+    # No more keys than there are partitions can each fill one. The greatest count is the size of the sample.
+    leaders = counted.orderBy(F.desc("count")).take(len(fingerprints) * (partitions + 1))
+    hot = [{} for _ in fingerprints]
+    for place, key, count in leaders:
+        per_partition = leaders[0]["count"] / partitions
+        if key is not None and count >= max(per_partition, _LEAST_SIGHTINGS):
+            hot[place][key] = ceil(_SLICES_PER_PARTITION * count / per_partition)
+    return hot

@@ -112,14 +112,11 @@ def statement_settlement(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _entries(hospital: Hospital, receipts: DataFrame, *shared: str) -> DataFrame:
+def _entries(hospital: Hospital, receipts: DataFrame, *by: str) -> DataFrame:
     """Each row is a ``charge`` on its billing date, or signed ``cash`` on the day it was taken."""
-    charges = (
-        facts.sum_per_statement(facts.patient_paid_lines(hospital), *shared)
-        .join(facts.live_statements(hospital), "statement_id")
-        .select(*shared, F.col("billing_date").alias("date_key"), F.col("net_amount").alias("charge"))
-    )
-    return union_all([charges, receipts.select(*shared, "date_key", rules.signed_amount().alias("cash"))])
+    owed = facts.sums_on_statements(facts.patient_paid_lines(hospital), facts.live_statements(hospital), hospital, *by)
+    charges = owed.select(*by, F.col("billing_date").alias("date_key"), F.col("net_amount").alias("charge"))
+    return union_all([charges, receipts.select(*by, "date_key", rules.signed_amount().alias("cash"))])
 
 
 def _patient_entries(hospital: Hospital) -> DataFrame:

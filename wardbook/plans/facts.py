@@ -14,8 +14,10 @@ from wardbook.functions.codes import DealingType, PatientType, StatementStatus
 from wardbook.functions.columns import ColumnOrName
 from wardbook.functions.dates import day_of, local_time
 from wardbook.functions.money import subtotal
+from wardbook.operators.ranges import IdSet
 from wardbook.operators.relational import union_all
 from wardbook.operators.skew import lookup
+from wardbook.session import run_together
 from wardbook.sources.hospital import Hospital
 
 
@@ -47,22 +49,34 @@ def billable_lines(hospital: Hospital) -> DataFrame:
 
 def revenue_lines(hospital: Hospital) -> DataFrame:
     """Billable lines on issued statements, with their ``billing_date``."""
-    return _on_statements(billable_lines(hospital), issued_statements(hospital), hospital)
+    return on_statements(billable_lines(hospital), issued_statements(hospital), hospital)
+
+
+def on_statements(lines: DataFrame, chosen: DataFrame, hospital: Hospital, spread_by: ColumnOrName = "id") -> DataFrame:
+    """The lines that lie on the ``chosen`` statements, with the columns of those."""
+    hot_keys = hospital.hot_keys("bill_services", "statement_id")
+    return lookup(lines, chosen, ["statement_id"], "inner", hot_keys, spread_by)
 
 
 def sum_per_statement(lines: DataFrame, *line_columns: ColumnOrName) -> DataFrame:
     """Bill lines summed per statement and ``line_columns``, with their ``line_count``.
 
     Do this ahead of a join when a statement's lines mostly agree in those columns, as they do in patient, doctor,
-    encounter and payer. Far less is then shuffled, and a statement with very many lines is no longer a hot key.
+    encounter and payer. Far less is then shuffled.
     """
     sums = (subtotal(name).alias(name) for name in ("net_amount", "discount_amt"))
     return lines.groupBy("statement_id", *line_columns).agg(F.count("*").alias("line_count"), *sums)
 
 
+def sums_on_statements(lines: DataFrame, chosen: DataFrame, hospital: Hospital, *by: ColumnOrName) -> DataFrame:
+    """``on_statements`` after ``sum_per_statement``. A statement whose lines differ in ``by`` can still be hot."""
+    sums = sum_per_statement(lines, *by)
+    return on_statements(sums, chosen, hospital, F.hash(*sums.columns)) if by else sums.join(chosen, "statement_id")
+
+
 def revenue_per_statement(hospital: Hospital, *line_columns: ColumnOrName) -> DataFrame:
     """``revenue_lines``, summed per statement and ``line_columns`` before the join."""
-    return sum_per_statement(billable_lines(hospital), *line_columns).join(issued_statements(hospital), "statement_id")
+    return sums_on_statements(billable_lines(hospital), issued_statements(hospital), hospital, *line_columns)
 
 
 def typed_revenue_per_statement(hospital: Hospital) -> DataFrame:
@@ -75,7 +89,7 @@ def with_revenue_type(lines: DataFrame, hospital: Hospital, spread_by: str = "id
     key = ["encounter_id", "patient_type_id"]
     insured = encounters(hospital).where(F.col("dealing_type") == DealingType.INSURED)
     marks = insured.select(*key, F.lit(True).alias("insured"))
-    matched = lookup(lines, marks, key, origin=hospital.bill_services, spread_by=spread_by)
+    matched = lookup(lines, marks, key, "left", hospital.hot_keys("bill_services", "encounter_id"), spread_by)
     return matched.withColumn("revenue_type", rules.revenue_type("insured")).drop("insured")
 
 
@@ -86,7 +100,7 @@ def patient_paid_lines(hospital: Hospital) -> DataFrame:
 
 def owed_lines(hospital: Hospital) -> DataFrame:
     """Patient-paid lines on live statements, with their ``billing_date``."""
-    return _on_statements(patient_paid_lines(hospital), live_statements(hospital), hospital)
+    return on_statements(patient_paid_lines(hospital), live_statements(hospital), hospital)
 
 
 def receipts(hospital: Hospital) -> DataFrame:
@@ -101,7 +115,8 @@ def receipts(hospital: Hospital) -> DataFrame:
 def with_statement_patient(receipt_rows: DataFrame, hospital: Hospital) -> DataFrame:
     """Add the statement's ``patient_id`` and ``patient_type_id``, whatever its status; null without one."""
     patients = hospital.patient_statement.select(F.col("id").alias("statement_id"), "patient_id", "patient_type_id")
-    return lookup(receipt_rows, patients, ["statement_id"], origin=receipts(hospital))
+    hot_keys = hospital.hot_keys("statement_transactions", "patient_statement_id")
+    return lookup(receipt_rows, patients, ["statement_id"], "left", hot_keys)
 
 
 def encounters(hospital: Hospital) -> DataFrame:
@@ -137,15 +152,21 @@ def beds_in_use(hospital: Hospital) -> DataFrame:
     return matched.withColumn("in_use", F.col("in_use").isNotNull())
 
 
+def touched_lines(rows: DataFrame, lines: IdSet, bills: IdSet) -> DataFrame:
+    """The rows that are among the changed ``lines`` or lie on the changed ``bills``, each once."""
+    nearby = rows.where(bills.may_hold("statement_id"))
+    on_bills = lookup(nearby, bills.named("statement_id"), ["statement_id"], "left_semi")
+    return lines.matching(rows).unionByName(on_bills.join(lines.named("id"), "id", "left_anti"))
+
+
 def around_lines(lines: DataFrame, hospital: Hospital) -> Hospital:
-    """The hospital cut down to these lines and their encounters, so that a few lines shuffle no large table."""
-    named = lines.select(F.col("encounter_id").alias("id")).distinct()
+    """The hospital cut down to these lines and what they name, so that a few lines read no large table whole."""
+    bills, named = run_together(
+        lines.sparkSession, lambda: IdSet(lines.select("statement_id")), lambda: IdSet(lines.select("encounter_id"))
+    )
     return hospital.replacing(
         bill_services=lines,
-        patient_visits=hospital.patient_visits.join(named, "id", "left_semi"),
-        admissions=hospital.admissions.join(named, "id", "left_semi"),
+        patient_statement=bills.matching(hospital.patient_statement),
+        patient_visits=named.matching(hospital.patient_visits),
+        admissions=named.matching(hospital.admissions),
     )
-
-
-def _on_statements(lines: DataFrame, chosen: DataFrame, hospital: Hospital) -> DataFrame:
-    return lookup(lines, chosen, ["statement_id"], "inner", origin=hospital.bill_services)

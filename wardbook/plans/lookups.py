@@ -27,15 +27,17 @@ def with_staff_name(rows: DataFrame, hospital: Hospital, key: str, name: str) ->
 def with_cashier(transactions: DataFrame, hospital: Hospital) -> DataFrame:
     """Add the cashier's ``staff_id``. A transaction's ``cashier_id`` names a cashier row, not a staff member."""
     cashier_rows = hospital.cashier_funds.select(F.col("id").alias("cashier_id"), "staff_id")
-    return lookup(transactions, cashier_rows, ["cashier_id"])
+    hot_keys = hospital.hot_keys("statement_transactions", "cashier_id")
+    return lookup(transactions, cashier_rows, ["cashier_id"], "left", hot_keys)
 
 
-def with_patient(rows: DataFrame, hospital: Hospital, *details: ColumnOrName) -> DataFrame:
-    """Add ``details`` from the record of the row's patient."""
-    return lookup(rows, hospital.patients.select(F.col("id").alias("patient_id"), *details), ["patient_id"])
+def with_patient(rows: DataFrame, table: str, hospital: Hospital, *details: ColumnOrName) -> DataFrame:
+    """Add ``details`` from the patient's record to rows of the named source ``table``."""
+    records = hospital.patients.select(F.col("id").alias("patient_id"), *details)
+    return lookup(rows, records, ["patient_id"], "left", hospital.hot_keys(table, "patient_id"))
 
 
 def with_bed_class(admissions: DataFrame, hospital: Hospital) -> DataFrame:
     """Add the ``class_id`` of the admission's bed."""
     classes = hospital.beds.select(F.col("id").alias("bed_id"), "class_id")
-    return lookup(admissions, classes, ["bed_id"], origin=hospital.admissions)
+    return lookup(admissions, classes, ["bed_id"], "left", hospital.hot_keys("admissions", "bed_id"))

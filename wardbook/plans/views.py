@@ -1,81 +1,51 @@
 """The view layer: the business rules applied row by row, so that reports only have to aggregate."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.clock import TODAY
-from wardbook.functions import rules
-from wardbook.functions.codes import NOT_SPECIFIED, UNKNOWN_KEY, AdmissionStatus, CodeGroup, PaymentCode, PaymentMethod
-from wardbook.functions.columns import decode
-from wardbook.functions.dates import day_of
+from wardbook.functions.codes import CodeGroup
 from wardbook.operators.checks import require_reconciled
 from wardbook.operators.relational import join_top_one
-from wardbook.plans import facts
+from wardbook.plans import facts, view_columns
 from wardbook.plans.lookups import code_list, with_cashier, with_patient, with_staff_name, with_title
+from wardbook.sources.files import materialize
 from wardbook.sources.hospital import Hospital, Source, open_hospital
 
+REVENUE = "view_revenue_lines"
+VISITS = "view_visits"
+ADMISSIONS = "view_admissions"
+APPOINTMENTS = "view_appointments"
+PATIENTS = "view_patients"
+COLLECTIONS = "view_collections"
+TO_COLLECT = "view_amount_to_collect"
+ONE_CASHIER = "view_collections_one_cashier"
+
 
 def view_revenue_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Every billable line on an issued statement, dated by the statement and classed by who pays it."""
     hospital = open_hospital(spark, source)
-    return facts.with_revenue_type(facts.revenue_lines(hospital), hospital).select(
-        "id",
-        "statement_id",
-        "encounter_id",
-        "net_amount",
-        "discount_amt",
-        rules.gross_amount().alias("gross_amount"),
-        "payer_id",
-        "patient_id",
-        "staff_id",
-        "section_id",
-        "patient_type_id",
-        "billing_date",
-        "revenue_type",
-        rules.revenue_patient_type().alias("patient_type_label"),
-    )
+    return facts.with_revenue_type(facts.revenue_lines(hospital), hospital).select(view_columns.revenue_lines())
 
 
 def view_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Every outpatient visit, with its day and the patient's gender."""
     hospital = open_hospital(spark, source)
-    return with_patient(hospital.patient_visits, hospital, "gender_id").select(
-        "id",
-        "patient_id",
-        "section_id",
-        "doctor_id",
-        "dealing_type",
-        "status",
-        day_of("visit_date").alias("date_key"),
-        rules.gender_label().alias("gender"),
-    )
+    return with_patient(hospital.patient_visits, "patient_visits", hospital, "gender_id").select(view_columns.visits())
 
 
 def view_admissions(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
     """Every admission, canceled ones too, with its length of stay and its status in words."""
-    return open_hospital(spark, source).admissions.drop("admission_doctor").withColumns(
-        {
-            "date_key": day_of("admission_date"),
-            "length_of_stay": rules.length_of_stay(today),
-            "admission_status": decode("status", AdmissionStatus.LABELS, "None"),
-        }
-    )
+    return open_hospital(spark, source).admissions.select(view_columns.admissions(today))
 
 
 def view_appointments(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
     """Every booking with its outcome. Those left pending past their day count as no-shows."""
-    return open_hospital(spark, source).appointments.select(
-        "id",
-        F.coalesce("patient_id", F.lit(UNKNOWN_KEY)).alias("patient_id"),
-        "resource_id",
-        "gender_id",
-        "status",
-        day_of("appointment_date").alias("date_key"),
-        rules.appointment_status(today).alias("appointment_status"),
-        rules.gender_label().alias("gender"),
-    )
+    return open_hospital(spark, source).appointments.select(view_columns.appointments(today))
 
 
 def view_patients(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
@@ -86,18 +56,7 @@ def view_patients(spark: SparkSession, source: Source, today: date = TODAY) -> D
     hospital = open_hospital(spark, source)
     patients = with_title(hospital.patients, code_list(hospital, CodeGroup.COUNTRY), "nationality_id", "country")
     patients = with_title(patients, code_list(hospital, CodeGroup.SOURCE).where("is_active"), "hear_us", "source")
-    return patients.select(
-        "id",
-        "gender_id",
-        "nationality_id",
-        "hear_us",
-        day_of("created_date").alias("date_key"),
-        rules.age(today).alias("age"),
-        rules.age_group(today).alias("age_group"),
-        rules.gender_label().alias("gender"),
-        F.coalesce("country", F.lit(NOT_SPECIFIED)).alias("nationality_label"),
-        F.coalesce("source", F.lit(NOT_SPECIFIED)).alias("source_label"),
-    )
+    return patients.select(view_columns.patients(today))
 
 
 def view_collections(spark: SparkSession, source: Source) -> DataFrame:
@@ -108,22 +67,7 @@ def view_collections(spark: SparkSession, source: Source) -> DataFrame:
     hospital = open_hospital(spark, source)
     receipts = facts.with_statement_patient(with_cashier(facts.receipts(hospital), hospital), hospital)
     receipts = with_title(receipts, code_list(hospital, CodeGroup.FUND), "fund_id", "fund_name")
-    return with_staff_name(receipts, hospital, "staff_id", "cashier_name").select(
-        "id",
-        "statement_id",
-        "amount",
-        "payment_code",
-        "payment_type",
-        "fund_id",
-        "date_key",
-        "patient_id",
-        "patient_type_id",
-        "fund_name",
-        "cashier_name",
-        decode("payment_code", PaymentCode.LABELS).alias("payment_code_label"),
-        decode("payment_type", PaymentMethod.LABELS).alias("payment_method_label"),
-        rules.receipt_patient_type().alias("patient_type_label"),
-    )
+    return with_staff_name(receipts, hospital, "staff_id", "cashier_name").select(view_columns.collections())
 
 
 def view_amount_to_collect(spark: SparkSession, source: Source) -> DataFrame:
@@ -131,9 +75,7 @@ def view_amount_to_collect(spark: SparkSession, source: Source) -> DataFrame:
 
     Payments are not subtracted. The view has no key: identical rows are separate charges.
     """
-    return facts.owed_lines(open_hospital(spark, source)).select(
-        "patient_id", F.col("billing_date").alias("date_key"), F.col("net_amount").alias("total_to_collect")
-    )
+    return facts.owed_lines(open_hospital(spark, source)).select(view_columns.amount_to_collect())
 
 
 def view_collections_one_cashier(spark: SparkSession, source: Source) -> DataFrame:
@@ -142,10 +84,8 @@ def view_collections_one_cashier(spark: SparkSession, source: Source) -> DataFra
     A receipt may have several cashier rows, and a plain join would report its cash once for each.
     """
     hospital = open_hospital(spark, source)
-    view = with_staff_name(receipts_with_first_cashier(hospital), hospital, "staff_id", "cashier_name").select(
-        "id", "date_key", "amount", "payment_code", "cashier_fund_id", "cashier_row_fund_id", "staff_id", "cashier_name"
-    )
-    require_reconciled(facts.receipts(hospital), view, "view_collections_one_cashier", "amount")
+    view = materialize(_with_one_cashier(hospital))
+    require_reconciled(facts.receipts(hospital), view, ONE_CASHIER, "amount")
     return view
 
 
@@ -160,14 +100,26 @@ def receipts_with_first_cashier(hospital: Hospital) -> DataFrame:
     return join_top_one(facts.receipts(hospital), cashier_rows, ["id"], "cashier_fund_id")
 
 
-def all_views(spark: SparkSession, source: Source, today: date = TODAY) -> dict[str, DataFrame]:
-    """The seven views that reports read, by name."""
+def view_builders(spark: SparkSession, source: Source, today: date = TODAY) -> dict[str, Callable[[], DataFrame]]:
+    """A function for each view, the one-cashier view included. The source is not touched until one is called."""
+    hospital = open_hospital(spark, source)
     return {
-        "view_revenue_lines": view_revenue_lines(spark, source),
-        "view_visits": view_visits(spark, source),
-        "view_admissions": view_admissions(spark, source, today),
-        "view_appointments": view_appointments(spark, source, today),
-        "view_patients": view_patients(spark, source, today),
-        "view_collections": view_collections(spark, source),
-        "view_amount_to_collect": view_amount_to_collect(spark, source),
+        REVENUE: partial(view_revenue_lines, spark, hospital),
+        VISITS: partial(view_visits, spark, hospital),
+        ADMISSIONS: partial(view_admissions, spark, hospital, today),
+        APPOINTMENTS: partial(view_appointments, spark, hospital, today),
+        PATIENTS: partial(view_patients, spark, hospital, today),
+        COLLECTIONS: partial(view_collections, spark, hospital),
+        TO_COLLECT: partial(view_amount_to_collect, spark, hospital),
+        ONE_CASHIER: partial(_with_one_cashier, hospital),
     }
+
+
+def all_views(spark: SparkSession, source: Source, today: date = TODAY) -> dict[str, DataFrame]:
+    """The seven views that reports read, by name."""
+    return {name: build() for name, build in view_builders(spark, source, today).items() if name != ONE_CASHIER}
+
+
+def _with_one_cashier(hospital: Hospital) -> DataFrame:
+    named = with_staff_name(receipts_with_first_cashier(hospital), hospital, "staff_id", "cashier_name")
+    return named.select(view_columns.collections_one_cashier())

@@ -1,65 +1,96 @@
 """The source rows that each view must hold, found without the view.
 
-Only filters and semi-joins are used. These cannot repeat a row, so they are a sound yardstick for views,
-whose joins can.
+The source is only filtered and summed. That cannot repeat a row, so it is a sound yardstick for views, whose joins can.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.clock import TODAY
+from wardbook.functions import rules
+from wardbook.functions.codes import BookingStatus, StatementStatus
 from wardbook.functions.columns import count_total
-from wardbook.functions.money import as_total
-from wardbook.plans import facts
+from wardbook.functions.money import subtotal, total
+from wardbook.operators.relational import union_all
+from wardbook.plans import facts, views
 from wardbook.sources.hospital import Hospital
 
 
 @dataclass(frozen=True)
 class Origin:
-    """A view's source ``table``, and the view's columns that carry its money and its date.
+    """A view's source ``table``, the column with its ``day``, and what each row adds to the view's control total.
 
-    Where not all source rows belong in the view, ``eligible`` gives those that do, as ``row_count`` and ``amount``.
+    That is the column ``amount`` in a view of money, and otherwise its ``figure``.
     """
 
     table: str
     amount: str | None = None
     day: str = "date_key"
-    eligible: Callable[[Hospital], DataFrame] | None = None
+    figure: Callable[[], Column] = lambda: F.lit(0)
 
-    def expected_totals(self, hospital: Hospital) -> DataFrame:
-        """One row: the ``row_count`` and ``amount`` that the view must have."""
-        if self.eligible:
-            rows = self.eligible(hospital)
-        else:
-            rows = hospital.table(self.table).withColumns({"row_count": F.lit(1), "amount": as_total(F.lit(None))})
-        return rows.select(count_total("row_count").alias("row_count"), as_total(F.sum("amount")).alias("amount"))
+    def summand(self) -> Column:
+        """What a row of the view adds to the control total."""
+        return F.col(self.amount) if self.amount else self.figure()
 
 
-def _lines_on(lines: DataFrame, statements: DataFrame) -> DataFrame:
-    eligible = facts.sum_per_statement(lines).join(statements, "statement_id", "left_semi")
-    return eligible.withColumnsRenamed({"line_count": "row_count", "net_amount": "amount"})
-
-
-def _revenue(hospital: Hospital) -> DataFrame:
-    return _lines_on(facts.billable_lines(hospital), facts.issued_statements(hospital))
-
-
-def _owed(hospital: Hospital) -> DataFrame:
-    return _lines_on(facts.patient_paid_lines(hospital), facts.live_statements(hospital))
-
-
-def _receipts(hospital: Hospital) -> DataFrame:
-    return facts.receipts(hospital).withColumn("row_count", F.lit(1))
+def _no_shows() -> Column:
+    return (F.col("appointment_status") == BookingStatus.LABELS[BookingStatus.NO_SHOW]).cast("int")
 
 
 ORIGINS = {
-    "view_revenue_lines": Origin("bill_services", "net_amount", "billing_date", _revenue),
-    "view_visits": Origin("patient_visits"),
-    "view_admissions": Origin("admissions"),
-    "view_appointments": Origin("appointments"),
-    "view_patients": Origin("patients"),
-    "view_collections": Origin("statement_transactions", "amount", eligible=_receipts),
-    "view_amount_to_collect": Origin("bill_services", "total_to_collect", eligible=_owed),
+    views.REVENUE: Origin("bill_services", "net_amount", "billing_date"),
+    views.VISITS: Origin("patient_visits"),
+    views.ADMISSIONS: Origin("admissions", figure=lambda: F.col("length_of_stay")),
+    views.APPOINTMENTS: Origin("appointments", figure=_no_shows),
+    views.PATIENTS: Origin("patients", figure=lambda: F.col("age")),
+    views.COLLECTIONS: Origin("statement_transactions", "amount"),
+    views.TO_COLLECT: Origin("bill_services", "total_to_collect"),
+    views.ONE_CASHIER: Origin("statement_transactions", "amount"),
 }
+
+
+def expected_totals(hospital: Hospital, today: date = TODAY) -> DataFrame:
+    """The ``row_count`` and control ``total`` that each ``view_name`` must have, from one pass over each table."""
+
+    def of_all(rows: DataFrame, summand: Column, *names: str) -> DataFrame:
+        sums = rows.select(F.count("*").alias("row_count"), total(summand).alias("total"))
+        return sums.select(F.explode(F.lit(list(names))).alias("view_name"), "*")
+
+    return union_all(
+        [
+            of_all(hospital.patient_visits, F.lit(0), views.VISITS),
+            of_all(hospital.admissions, rules.length_of_stay(today), views.ADMISSIONS),
+            of_all(hospital.appointments, rules.is_no_show(today).cast("int"), views.APPOINTMENTS),
+            of_all(hospital.patients, rules.age(today), views.PATIENTS),
+            of_all(facts.receipts(hospital), F.col("amount"), views.COLLECTIONS, views.ONE_CASHIER),
+            _line_totals(hospital),
+        ]
+    )
+
+
+def _line_totals(hospital: Hospital) -> DataFrame:
+    """Lines and statements are stacked and grouped together, so a repeated statement can't count a line twice."""
+    own_part = F.when(rules.is_patient_paid(), F.col("net_amount")).alias("own_part")
+    lines = facts.billable_lines(hospital).select("statement_id", "net_amount", own_part)
+    issued = (F.col("statement_status") == StatementStatus.ISSUED).alias("issued")
+    per_statement = (
+        union_all([lines, facts.live_statements(hospital).select("statement_id", issued)])
+        .groupBy("statement_id")
+        .agg(
+            F.bool_or("issued").alias("issued"),
+            *(F.count(name).alias(f"{name}_lines") for name in ("net_amount", "own_part")),
+            *(subtotal(name).alias(name) for name in ("net_amount", "own_part")),
+        )
+    )
+
+    def sums(view_name: str, amount: str, belongs: Column) -> Column:
+        row_count = count_total(F.when(belongs, F.col(f"{amount}_lines"))).alias("row_count")
+        return F.struct(F.lit(view_name).alias("view_name"), row_count, total(amount, belongs).alias("total"))
+
+    revenue = sums(views.REVENUE, "net_amount", F.col("issued"))
+    to_collect = sums(views.TO_COLLECT, "own_part", F.col("issued").isNotNull())
+    return per_statement.select(F.inline(F.array(revenue, to_collect)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardbook.clock import TODAY
 from wardbook.functions import rules
 from wardbook.functions.codes import StatementStatus
-from wardbook.functions.columns import count_total, first_match
+from wardbook.functions.columns import count_total, decode, first_match
 from wardbook.functions.dates import day_of, month_of
 from wardbook.functions.money import total
 from wardbook.operators.checks import require_equal
@@ -16,8 +16,8 @@ from wardbook.operators.relational import union_all
 from wardbook.operators.skew import lookup
 from wardbook.plans import facts
 from wardbook.plans.lookups import with_patient
-from wardbook.plans.views import all_views, view_revenue_lines
-from wardbook.quality.eligibility import ORIGINS
+from wardbook.plans.views import COLLECTIONS, all_views, view_revenue_lines
+from wardbook.quality.eligibility import ORIGINS, expected_totals
 from wardbook.quality.fanout import receipts_with_copies
 from wardbook.session import run_together
 from wardbook.sources.files import materialize
@@ -32,21 +32,24 @@ def reconcile_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     hospital = open_hospital(spark, source)
     plain_join = "collections_plain_join"
 
-    def applies_to(*view_names: str) -> Column:
-        return F.lit(list(view_names)).alias("view_names")
-
-    counts = [receipts_with_copies(hospital).select(applies_to(plain_join), count_total("copies").alias("view_rows"))]
-    for name, view in all_views(spark, hospital).items():
-        origin = ORIGINS[name]
-        same_source = applies_to(name, plain_join) if name == "view_collections" else applies_to(name)
-        counts += [
-            hospital.table(origin.table).select(same_source, F.count("*").alias("source_rows")),
-            origin.expected_totals(hospital).select(same_source, F.col("row_count").alias("eligible_rows")),
-            view.select(applies_to(name), F.count("*").alias("view_rows")),
+    def counted(rows: DataFrame, name: str, figure: Column) -> DataFrame:
+        return rows.select(F.lit(name).alias("view_name"), figure)
+
+    views = all_views(spark, hospital)
+    in_source = union_all(
+        [
+            *(counted(hospital.table(ORIGINS[name].table), name, F.count("*").alias("source_rows")) for name in views),
+            expected_totals(hospital).select("view_name", F.col("row_count").alias("eligible_rows")),
         ]
+    )
+    same_source = decode("view_name", {COLLECTIONS: F.lit([COLLECTIONS, plain_join])}, F.array("view_name"))
+    counts = [
+        in_source.where(F.col("view_name").isin(*views)).withColumn("view_name", F.explode(same_source)),
+        *(counted(view, name, F.count("*").alias("view_rows")) for name, view in views.items()),
+        counted(receipts_with_copies(hospital), plain_join, count_total("copies").alias("view_rows")),
+    ]
     return (
         union_all(counts)
-        .withColumn("view_name", F.explode("view_names"))
         .groupBy("view_name")
         .agg(*(F.sum(measure).alias(measure) for measure in ("source_rows", "eligible_rows", "view_rows")))
         .withColumn("difference", F.col("view_rows") - F.col("eligible_rows"))
@@ -103,8 +106,7 @@ def reconcile_revenue_with_to_collect(spark: SparkSession, source: Source) -> Da
         "to_collect": rules.is_patient_paid(),
     }
     return (
-        facts.sum_per_statement(facts.billable_lines(hospital), "payer_id")
-        .join(facts.live_statements(hospital), "statement_id")
+        facts.sums_on_statements(facts.billable_lines(hospital), facts.live_statements(hospital), hospital, "payer_id")
         .groupBy(month_of("billing_date").alias("month"))
         .agg(*(total("net_amount", belongs).alias(name) for name, belongs in parts.items()))
     )
@@ -118,7 +120,7 @@ def reconcile_appointments_with_visits(spark: SparkSession, source: Source, toda
     """
     hospital = open_hospital(spark, source)
     record = (F.col("gender_id").alias("registered_gender"), F.lit(True).alias("registered"))
-    bookings = with_patient(hospital.appointments, hospital, *record).select(
+    bookings = with_patient(hospital.appointments, "appointments", hospital, *record).select(
         "patient_id",
         "resource_id",
         day_of("appointment_date").alias("day"),

@@ -94,7 +94,7 @@ def _fact(hospital: Hospital, members: dict[str, DataFrame]) -> DataFrame:
     for name, line_column in _LINE_COLUMNS.items():
         key = DIMENSION_KEYS[name]
         known = members[name].select(key, F.col(key).alias(line_column))
-        matched = lookup(lines, known, [line_column], origin=hospital.bill_services)
+        matched = lookup(lines, known, [line_column], "left", hospital.hot_keys("bill_services", line_column))
         lines = matched.withColumn(key, F.coalesce(key, F.lit(UNKNOWN_KEY)))
     return lines.select("id", *DIMENSION_KEYS.values(), "net_amount", "discount_amt")
 

@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip the sort of a shuffled join whenever every measured build partition is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Noting the Python line behind every expression costs more calls to the JVM than building the expression does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

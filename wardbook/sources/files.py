@@ -56,6 +56,20 @@ def folder_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
     return {folder.toString(): file_system.getContentSummary(folder).getLength() for folder in folders}
 
 
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns of one Parquet file. Its footer is read directly, for which Spark's reader would start a job."""
+    _, location = _locate(spark, path)
+    file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    opened = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(
+        file.fromPath(location, spark._jsc.hadoopConfiguration())
+    )
+    try:
+        schema = opened.getFileMetaData().getSchema()
+        return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+    finally:
+        opened.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, location = _locate(spark, path)

@@ -3,26 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.sources.files import child
+from wardbook.operators.skew import HotKeys, KeyProfile
+from wardbook.sources.files import child, qualified
+from wardbook.sources.formats import read_files
 from wardbook.sources.schemas import TABLES, Table
 
-# The supported file formats. Text that doesn't fit its table stops the job rather than turn into nulls.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "orc": {},
-    "json": {"mode": "FAILFAST"},
-    "csv": {
-        "mode": "FAILFAST",
-        "header": "true",
-        "enforceSchema": "false",
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
+# The columns by which the large tables are joined to others.
+_JOIN_KEYS = {
+    "bill_services": ("statement_id", "encounter_id", "patient_id", "staff_id", "section_id", "payer_id"),
+    "statement_transactions": ("patient_statement_id", "cashier_id"),
+    "patient_visits": ("patient_id",),
+    "admissions": ("patient_id", "bed_id"),
+    "appointments": ("patient_id",),
 }
 
 
@@ -33,7 +30,8 @@ def _source_table(name: str) -> property:
 class Hospital:
     """Hands out the source tables as lazy DataFrames with their declared schemas.
 
-    Every job takes a ``source``, which is either one of these or a folder of Parquet tables.
+    Every job takes a ``source``, which is either one of these or a folder of Parquet tables. A table in files, in
+    the catalog or in a database is refused if it lacks a column that has no default.
     """
 
     codes = _source_table("codes")
@@ -48,34 +46,49 @@ class Hospital:
     cashier_funds = _source_table("cashier_funds")
     appointments = _source_table("appointments")
     change_feed = _source_table("change_feed")
+    counter_sales = _source_table("counter_sales")
 
-    def __init__(self, read: Callable[[Table], DataFrame]):
-        self._read = read
+    def __init__(self, read: Callable[[Table], DataFrame], sql_name: Callable[[Table], str] | None = None):
+        """``sql_name`` says how SQL in any session can refer to a table, where it can."""
+        self.read, self.sql_name = read, sql_name
+        self._profiles = {name: KeyProfile(partial(read, TABLES[name]), keys) for name, keys in _JOIN_KEYS.items()}
 
     def table(self, name: str) -> DataFrame:
         """The rows of the source table called ``name``."""
-        return self._read(TABLES[name])
+        return self.read(TABLES[name])
+
+    def hot_keys(self, name: str, column: str) -> HotKeys:
+        """For ``lookup``. However many joins ask, a table is sampled at most once."""
+        return partial(self._profiles[name].hot_keys, column)
 
     def replacing(self, **frames: DataFrame) -> Hospital:
         """The same hospital with other rows in the named tables, such as a batch of new bill lines."""
         conformed = {name: TABLES[name].conform(rows) for name, rows in frames.items()}
-        return Hospital(lambda table: conformed[table.name] if table.name in conformed else self._read(table))
+        other = Hospital(lambda table: conformed[table.name] if table.name in conformed else self.read(table))
+        other._profiles |= {name: profile for name, profile in self._profiles.items() if name not in frames}
+        return other
 
     @staticmethod
     def from_folder(spark: SparkSession, folder: str | PathLike, file_format: str = "parquet") -> Hospital:
         """Tables kept as ``<folder>/<table>.<file_format>``, each a file or a folder of files."""
-        options = FORMAT_OPTIONS[file_format]
 
-        def read(table: Table) -> DataFrame:
-            path = child(fspath(folder), f"{table.name}.{file_format}")
-            return spark.read.load(path, file_format, table.schema, **options)
+        def path(table: Table) -> str:
+            return child(fspath(folder), f"{table.name}.{file_format}")
 
-        return Hospital(read)
+        def sql_name(table: Table) -> str:
+            return f"{file_format}.`{qualified(spark, path(table)).replace('`', '``')}`"
+
+        in_sql = sql_name if file_format in ("parquet", "orc") else None
+        return Hospital(lambda table: read_files(spark, path(table), table, file_format), in_sql)
 
     @staticmethod
     def from_catalog(spark: SparkSession, prefix: str = "") -> Hospital:
         """Tables of the session catalog, in the namespaces that ``load_hospital_database`` creates."""
-        return Hospital(lambda table: table.conform(spark.table(prefix + _qualified_name(table))))
+
+        def sql_name(table: Table) -> str:
+            return prefix + _qualified_name(table)
+
+        return Hospital(lambda table: _checked(spark.table(sql_name(table)), table), sql_name)
 
     @staticmethod
     def from_frames(spark: SparkSession, **frames: DataFrame) -> Hospital:
@@ -103,7 +116,7 @@ class Hospital:
             id_range = f"(SELECT MIN(id) AS low_id, MAX(id) AS high_id FROM {name}) id_range"
             low, high = spark.read.jdbc(url, id_range, properties=settings).first()
             rows = spark.read.jdbc(url, name, "id", low or 0, high or 0, connections, properties=settings)
-            return table.conform(rows)
+            return _checked(rows, table)
 
         return Hospital(read)
 
@@ -116,6 +129,11 @@ def open_hospital(spark: SparkSession, source: Source) -> Hospital:
     return source if isinstance(source, Hospital) else Hospital.from_folder(spark, source)
 
 
+def _checked(rows: DataFrame, table: Table) -> DataFrame:
+    table.left_to_default(rows.columns)
+    return table.conform(rows)
+
+
 def _qualified_name(table: Table) -> str:
     if table.namespace is None:
         raise LookupError(f"{table.name} is delivered as files; supply it with Hospital.replacing()")

@@ -1,12 +1,16 @@
 """Hospital systems that keep each lookup list, and their rooms, in a table of its own."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from wardbook.functions.codes import CodeGroup
 from wardbook.operators.relational import union_all
+from wardbook.sources import schemas
 from wardbook.sources.hospital import Hospital
-from wardbook.sources.schemas import CODES
+from wardbook.sources.schemas import CODES, KEY, TEXT, Table
 
 # The lookup lists, by the name that each has as a table.
 LOOKUP_TABLES = {
@@ -25,14 +29,58 @@ _RENAMED = {
 }
 
 
+def _variant(table: Table, *left_out: str, **renamed: str) -> Table:
+    fields = [
+        StructField(renamed.get(field.name, field.name), field.dataType, field.nullable)
+        for field in table.fields
+        if field.name not in left_out
+    ]
+    return replace(table, fields=fields)
+
+
+_TITLES = _variant(CODES, "group_code", "code", "foreign_title", "is_active")
+_ROOM_FIELDS = [StructField("id", KEY, False), StructField("class_id", KEY, False), StructField("code", TEXT)]
+
+# The eighteen tables of such a system. Its ``codes`` hold the acquisition sources.
+NORMALIZED_TABLES = (
+    replace(_variant(CODES, "group_code"), name="organization_sections"),
+    replace(_TITLES, name="countries"),
+    _variant(CODES, "code", "foreign_title"),
+    _variant(schemas.STAFF, section_id="section"),
+    schemas.PATIENTS,
+    schemas.VISITS,
+    replace(_TITLES, name="classes", namespace=schemas.ADMISSION),
+    Table("rooms", schemas.ADMISSION, _ROOM_FIELDS),
+    _variant(schemas.BEDS, "room_code", "class_id"),
+    schemas.ADMISSIONS,
+    replace(_TITLES, name="payer", namespace=schemas.BILLING),
+    replace(_TITLES, name="funds", namespace=schemas.BILLING),
+    _variant(schemas.CASHIER_FUNDS, "receipt_id"),
+    schemas.STATEMENTS,
+    schemas.BILL_LINES,
+    schemas.TRANSACTIONS,
+    replace(_TITLES, name="resources", namespace=schemas.SCHEDULING),
+    _variant(schemas.APPOINTMENTS, appointment_date="date"),
+)
+
+
+def read_normalized(spark: SparkSession, place: Hospital) -> Hospital:
+    """The hospital whose ``NORMALIZED_TABLES`` lie in a folder, a catalog or a database, in the form that jobs take."""
+    tables = {table.name: place.read(table) for table in NORMALIZED_TABLES if table.name != "resources"}
+    return from_normalized(spark, **tables)
+
+
 def from_normalized(spark: SparkSession, **frames: DataFrame) -> Hospital:
     """Like ``Hospital.from_frames``, but also taking the ``LOOKUP_TABLES`` and ``rooms`` (id, class_id, code).
 
-    The lists may use the same ids, since every lookup names its list. Only ``check_constraints``, and with it
-    ``load_hospital_database``, expects ids to be unique across lists.
+    The lists may use the same ids, since every lookup names its list. Only ``check_constraints`` and
+    ``load_hospital_database`` expect ids to be unique across lists; ``load_normalized_database`` doesn't.
     """
     tables = {name: rows.withColumnsRenamed(_RENAMED.get(name, {})) for name, rows in frames.items()}
-    lists = [tables["codes"]] if "codes" in tables else []
+    lists = []
+    if "codes" in tables:
+        own_tables = [group for name, group in LOOKUP_TABLES.items() if name in tables]
+        lists.append(CODES.conform(tables["codes"]).where(~F.col("group_code").isin(own_tables).eqNullSafe(True)))
     for name, group in LOOKUP_TABLES.items():
         if name in tables:
             lists.append(tables.pop(name).withColumn("group_code", F.lit(group)))

@@ -1,6 +1,6 @@
 """The declared schemas of the source tables. Nothing is ever inferred from files."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from decimal import Decimal
 from typing import Any
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardbook.errors import CheckFailed
 from wardbook.functions.codes import BedStatus, PostingStatus
 from wardbook.functions.money import MONEY
 
@@ -49,6 +50,13 @@ class Table:
         """The columns that must not be null."""
         return [column.name for column in self.fields if not column.nullable]
 
+    def left_to_default(self, present: Iterable[str]) -> set[str]:
+        """The columns that a source lacks. Raises ``CheckFailed`` unless each of them has a default."""
+        absent = set(self.columns) - {name.lower() for name in present}
+        if missing := absent - set(self.defaults):
+            raise CheckFailed(f"The source of {self.name} lacks the columns {', '.join(sorted(missing))}")
+        return absent
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` this table's columns and types.
 
@@ -234,6 +242,18 @@ CHANGE_FEED = Table(
         _optional("payload", TEXT),
     ],
 )
+COUNTER_SALES = Table(
+    "counter_sales",
+    None,
+    [
+        _required("id", KEY),
+        _optional("staff_id", KEY),
+        _required("amount", MONEY),
+        _required("payment_code", CODE),
+        _required("status", CODE),
+        _required("created_date", TIME),
+    ],
+)
 
 # The tables of the hospital and scheduling databases. The primary key of each is ``id``.
 DATABASE_TABLES = (
@@ -251,4 +271,4 @@ DATABASE_TABLES = (
 )
 # The tables whose changes the feed carries.
 FEED_TABLES = (STATEMENTS, BILL_LINES, ADMISSIONS, APPOINTMENTS)
-TABLES = {table.name: table for table in (*DATABASE_TABLES, CHANGE_FEED)}
+TABLES = {table.name: table for table in (*DATABASE_TABLES, CHANGE_FEED, COUNTER_SALES)}
