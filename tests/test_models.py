@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.building import hospital_of
 from tests.comparing import rows_of, run_spec
-from wardbook import Hospital, Store
-from wardbook.models.cashier_days import flag_unusual_cashier_days
+from wardbook import CheckFailed, Hospital, Store
+from wardbook.models.cashier_days import flag_unusual_cashier_days, flag_unusual_counter_days
+from wardbook.models.fitting import MAX_ITERATIONS
 from wardbook.models.forecast import forecast_department_revenue
 from wardbook.models.length_of_stay import predict_length_of_stay, score_admissions
 from wardbook.models.no_show import predict_no_show, score_bookings
@@ -39,7 +40,8 @@ def test_no_show_model_ranks_and_is_calibrated_on_later_bookings(spark, large_so
 
     trained, hospital = Store(spark, tmp_path).current(), Hospital.from_folder(spark, large_source)
     reported = tuple(trained.read("quality").first())
-    assert reported == pytest.approx((len(known), known.missed.mean(), known.probability.mean(), auc), abs=1e-3)
+    assert reported == pytest.approx((len(known), known.missed.mean(), known.probability.mean(), auc), abs=1e-9)
+    assert 0 < trained.notes["iterations"] < MAX_ITERATIONS
     again = score_bookings(hospital.appointments.where("appointment_date >= '2023-10-01'"), hospital, trained)
     assert rows_of(again, "id", "probability") == rows_of(predictions, "id", "probability")
 
@@ -91,6 +93,13 @@ def test_every_later_stay_is_scored_without_regard_to_its_discharge(spark, hard_
     assert rows_of(again, "id", "predicted_days") == rows_of(scored, "id", "predicted_days")
 
 
+@pytest.mark.parametrize("job", [predict_no_show, predict_length_of_stay, segment_patients])
+def test_a_fit_that_is_cut_short_is_not_published(spark, small_source, tmp_path, job):
+    with pytest.raises(CheckFailed, match="not converged"):
+        job(spark, small_source, tmp_path, max_iterations=1)
+    assert not Store(spark, tmp_path).current().tables
+
+
 def daily_revenue(source) -> dict:
     return {(section, day): net for section, day, net in rows_of(run_spec("daily_department_revenue", source))}
 
@@ -149,13 +158,17 @@ def test_patients_who_are_all_alike_form_one_segment(spark):
     assert rows_of(segment_patients(spark, hospital_of(spark, patients=[{}, {}, {}])), "segment") == [(1,)] * 3
 
 
-def test_planted_faults_lead_the_ranking_of_cashier_days(spark):
+@pytest.mark.parametrize(
+    "job, table", [(flag_unusual_cashier_days, "statement_transactions"), (flag_unusual_counter_days, "counter_sales")]
+)
+def test_planted_faults_lead_the_ranking_of_cashier_days(spark, job, table):
     # Made-up tills: the second takes fifty times as much as the first, which is normal for it.
     generator, opening = random.Random(2), datetime(2023, 1, 1, 9)
     faults = {(1, 10): {"status": 2}, (2, 20): {"payment_code": 2}, (1, 30): {"amount": "5000.00"}}
     transactions = [
         {
             "cashier_id": till,
+            "staff_id": till,
             "created_date": opening + timedelta(days=day),
             "amount": f"{generator.uniform(50, 150) * size:.2f}",
             "payment_code": 2 if generator.random() < 0.03 else 1,
@@ -166,8 +179,8 @@ def test_planted_faults_lead_the_ranking_of_cashier_days(spark):
         for day in range(90)
         for number in range(20)
     ]
-    hospital = hospital_of(spark, statement_transactions=transactions, cashier_funds=[{"staff_id": 1}, {"staff_id": 2}])
-    days = flag_unusual_cashier_days(spark, hospital).orderBy("priority").collect()
+    hospital = hospital_of(spark, **{table: transactions}, cashier_funds=[{"staff_id": 1}, {"staff_id": 2}])
+    days = job(spark, hospital).orderBy("priority").collect()
     leaders = {(day.staff_id, (day.date_key - opening.date()).days): day.reason for day in days[:3]}
     assert leaders == {(1, 10): "voided", (2, 20): "refunds", (1, 30): "takings"}
     assert 3 <= sum(day.unusual for day in days) <= 6

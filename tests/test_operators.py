@@ -8,12 +8,13 @@ from datetime import datetime, timedelta
 import pyarrow as pa
 import pytest
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from wardbook import CheckFailed
 from wardbook.operators.checks import compare_totals, require_reconciled
-from wardbook.operators.graphs import SMALL_GRAPH_LINKS, page_rank
+from wardbook.operators.graphs import page_rank
 from wardbook.operators.intervals import overlap_summary
 from wardbook.operators.medians import exact_median
+from wardbook.operators.ranges import IdSet
 from wardbook.operators.relational import join_top_one, top_per_group, update_from
 from wardbook.operators.sequences import by_number, by_time, with_previous, with_totals_before
 
@@ -96,22 +97,36 @@ def test_median_is_exact_within_and_across_bands(spark):
     }
 
 
-@pytest.mark.parametrize("small_graph", [SMALL_GRAPH_LINKS, 0], ids=["in memory", "by joins"])
-def test_page_rank_follows_its_definition(spark, small_graph):
+@pytest.mark.parametrize("iterations", [0, 4, 12])
+def test_page_rank_follows_its_definition(spark, iterations):
     nodes = [1, 2, 3, 4, 2**40]
     weights = {(1, 2): 3, (1, 3): 1, (2, 1): 2, (3, 2**40): 5}
     out = {node: sum(weight for (source, _), weight in weights.items() if source == node) for node in nodes}
     share = {(a, b): weights.get((a, b), 0) / out[a] if out[a] else 1 / 5 for a in nodes for b in nodes}
     scores = dict.fromkeys(nodes, 1 / 5)
-    for _ in range(4):
+    for _ in range(iterations):
         scores = {b: 0.15 / 5 + 0.85 * sum(scores[a] * share[a, b] for a in nodes) for b in nodes}
 
     edges = frame(spark, [{"source": a, "target": b, "weight": weight} for (a, b), weight in weights.items()])
-    ranked = page_rank(frame(spark, [{"node": node} for node in nodes]), edges, 4, 0.85, small_graph).toArrow()
+    ranked = page_rank(frame(spark, [{"node": node} for node in nodes]), edges, iterations, 0.85).toArrow()
     assert dict(rows_of(ranked, "node", "score")) == pytest.approx(scores, rel=1e-12)
     assert dict(rows_of(ranked, "node", "weight_out")) == out
 
 
+def test_an_id_set_finds_its_rows_and_hands_the_scan_a_few_narrow_ranges(spark, tmp_path):
+    wanted = [-(2**63), *(3**power for power in range(30)), *range(90_000, 91_000), 2**63 - 1]
+    ids = IdSet(frame(spark, [{"id": row_id} for row_id in [*wanted, *wanted, None]]))
+    spark.range(100_000).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    assert rows_of(ids.matching(rows)) == [(row_id,) for row_id in sorted(wanted) if 0 <= row_id < 100_000]
+    assert all(any(low <= row_id <= high for low, high in ids.ranges) for row_id in wanted) and len(ids.ranges) == 16
+
+    recent = IdSet(frame(spark, [{"id": row_id} for row_id in [7, *range(90_000, 91_000)]]))
+    assert rows.where(recent.may_hold("id")).count() == 1001
+    assert "LessThanOrEqual(id,7)" in plan_of(recent.matching(rows))
+    assert IdSet(rows.limit(0)).matching(rows).isEmpty()
+
+
 def test_top_per_group_is_the_same_when_sliced_first(spark, settings, events):
     rows = frame(spark, events)
     direct = top_per_group(rows, ["group"], ["amount", "id"], 7).toArrow()

@@ -8,7 +8,7 @@ from wardbook.functions.columns import first_match
 from wardbook.functions.dates import day_of
 from wardbook.functions.money import total
 from wardbook.plans.lookups import with_cashier
-from wardbook.sources.hospital import Hospital, Source, open_hospital
+from wardbook.sources.hospital import Source, open_hospital
 
 # The share of a normal distribution that lies below one standard deviation above its middle.
 _ONE_DEVIATION_UP = 0.8413
@@ -24,6 +24,16 @@ def flag_unusual_cashier_days(spark: SparkSession, source: Source, threshold: fl
     number. Each is scored in standard deviations, against a normal that the day itself cannot shift. The largest
     is the day's ``score`` and ``reason``. Transactions whose cashier is unknown are judged together.
     """
+    hospital = open_hospital(spark, source)
+    return _ranked_days(with_cashier(hospital.statement_transactions, hospital), threshold)
+
+
+def flag_unusual_counter_days(spark: SparkSession, source: Source, threshold: float = 3.0) -> DataFrame:
+    """The ranking of ``flag_unusual_cashier_days`` for the tills' own journal of sales without a statement."""
+    return _ranked_days(open_hospital(spark, source).counter_sales, threshold)
+
+
+def _ranked_days(transactions: DataFrame, threshold: float) -> DataFrame:
     signals = {
         "takings": F.greatest(_excess_takings(), F.abs(_excess_size("taken")), F.lit(0.0)),
         "refunds": F.greatest(_excess_share("refunds"), _excess_size("paid_out")),
@@ -33,7 +43,7 @@ def flag_unusual_cashier_days(spark: SparkSession, source: Source, threshold: fl
     score = F.col("score")
     # Ranking sorts one row per cashier and day, a number that doesn't grow with the transactions.
     return (
-        _cashier_days(open_hospital(spark, source))
+        _cashier_days(transactions)
         .withColumns(scores)
         .withColumn("score", F.greatest(*scores))
         .withColumns(
@@ -47,25 +57,21 @@ def flag_unusual_cashier_days(spark: SparkSession, source: Source, threshold: fl
     )
 
 
-def _cashier_days(hospital: Hospital) -> DataFrame:
+def _cashier_days(transactions: DataFrame) -> DataFrame:
     cash = F.when(rules.is_receipt(), rules.signed_amount())
 
     def log_moments(amount: Column) -> Column:
         size = F.when(amount > 0, F.log1p(amount))
         return F.struct(F.count(size).alias("n"), F.sum(size).alias("sum"), F.sum(size * size).alias("squares"))
 
-    return (
-        with_cashier(hospital.statement_transactions, hospital)
-        .groupBy("staff_id", day_of("created_date").alias("date_key"))
-        .agg(
-            F.count("*").alias("transactions"),
-            total(cash, cash > 0).alias("takings"),
-            F.count_if(cash < 0).alias("refunds"),
-            total(-cash, cash < 0).alias("refunded"),
-            F.count_if(~rules.is_valid_posting()).alias("voided"),
-            log_moments(cash).alias("taken"),
-            log_moments(-cash).alias("paid_out"),
-        )
+    return transactions.groupBy("staff_id", day_of("created_date").alias("date_key")).agg(
+        F.count("*").alias("transactions"),
+        total(cash, cash > 0).alias("takings"),
+        F.count_if(cash < 0).alias("refunds"),
+        total(-cash, cash < 0).alias("refunded"),
+        F.count_if(~rules.is_valid_posting()).alias("voided"),
+        log_moments(cash).alias("taken"),
+        log_moments(-cash).alias("paid_out"),
     )
 
 

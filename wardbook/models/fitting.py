@@ -7,6 +7,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.errors import CheckFailed
 from wardbook.functions.dates import calendar_years
 from wardbook.session import cached
 from wardbook.sources import files
@@ -14,6 +15,8 @@ from wardbook.sources.store import Draft, Version
 
 PREDICTIONS = "predictions"
 QUALITY = "quality"
+ITERATIONS = "iterations"
+MAX_ITERATIONS = 1000
 
 _HASHED_FEATURES = 2**15
 _TYPICAL_AGE, _AGE_UNIT, _OLDEST_BELIEVABLE_AGE = 40, 20, 110
@@ -47,10 +50,18 @@ def fit_and_store(
     with cached(examples.select("label", *numbers, *categories)) as training:
         settings = {learner.regParam: prior / training.count(), learner.standardization: False}
         model = Pipeline(stages=[hasher, learner.copy(settings)]).fit(training)
+    record_iterations(draft, model.stages[-1].summary.totalIterations, learner.getMaxIter())
     draft.notes["model"] = files.child("model", files.unique_name("fit"))
     model.save(files.child(draft.path, draft.notes["model"]))
 
 
+def record_iterations(draft: Draft, used: int, limit: int) -> None:
+    """Note how long a fit took. One that was ended by its limit, and not by its tolerance, is refused."""
+    if used >= limit:
+        raise CheckFailed(f"The fit has not converged after {used} iterations; raise max_iterations")
+    draft.notes[ITERATIONS] = used
+
+
 def stored_model(version: Version) -> PipelineModel:
     """The model of a version, loaded from its files."""
     return PipelineModel.load(files.child(version.path, version.notes["model"]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.codes import AdmissionStatus
 from wardbook.functions.dates import calendar_days, day_of
-from wardbook.models.fitting import PREDICTIONS, QUALITY, age_feature, fit_and_store, stored_model
+from wardbook.models.fitting import MAX_ITERATIONS, PREDICTIONS, QUALITY, age_feature, fit_and_store, stored_model
 from wardbook.operators.relational import union_all
 from wardbook.plans import facts
 from wardbook.plans.lookups import with_bed_class, with_patient
@@ -20,13 +20,17 @@ _CATEGORIES = ("section_id", "class_id", "admission_doctor", "dealing_type")
 
 
 def predict_length_of_stay(
-    spark: SparkSession, source: Source, target: Target = None, cutoff: date = date(2023, 10, 1)
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    cutoff: date = date(2023, 10, 1),
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn from stays that ended before ``cutoff``, and predict the days of every stay that began since.
 
     A ridge regression on the logarithm of the days, from ward, bed class, doctor, dealing type, age and time of
     day. On that scale it aims at the typical stay, and a few very long ones don't drag it up. The model, the
-    predictions and their ``quality`` are stored.
+    predictions and their ``quality`` are stored, unless the fit fails to converge within ``max_iterations``.
     """
     hospital = open_hospital(spark, source)
     completed = (F.col("status") == AdmissionStatus.FINAL_DISCHARGE) & F.col("discharge_date").isNotNull()
@@ -38,7 +42,7 @@ def predict_length_of_stay(
         examples = _features(history, hospital).withColumn("label", F.ln("actual_days"))
         # One blank stay of a day and one of two keep the fit defined for a history that is empty or uniform.
         blanks = spark.range(1, 3, numPartitions=1).select(F.ln("id").alias("label"))
-        learner = LinearRegression(maxIter=30, tol=1e-5)
+        learner = LinearRegression(maxIter=max_iterations, tol=1e-5)
         fit_and_store(draft, learner, union_all([examples, blanks]), _NUMBERS, _CATEGORIES, prior=20.0)
 
         scored = score_admissions(stays.where(day_of("admission_date") >= cutoff), hospital, draft)
@@ -66,5 +70,5 @@ def prediction_quality(predictions: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _features(admissions: DataFrame, hospital: Hospital) -> DataFrame:
-    known = with_bed_class(with_patient(admissions, hospital, "birth_date"), hospital)
+    known = with_bed_class(with_patient(admissions, "admissions", hospital, "birth_date"), hospital)
     return known.withColumns({"age": age_feature("admission_date"), "time_of_day": F.hour("admission_date") / 12 - 1})

@@ -4,15 +4,16 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.clock import TODAY
 from wardbook.functions import rules
 from wardbook.functions.columns import count_total, first_match, ratio
 from wardbook.functions.dates import day_of
-from wardbook.models.fitting import PREDICTIONS, QUALITY, age_feature, fit_and_store, stored_model
+from wardbook.models.fitting import MAX_ITERATIONS, PREDICTIONS, QUALITY, age_feature, fit_and_store, stored_model
 from wardbook.operators.relational import union_all
+from wardbook.operators.sequences import with_totals_before
 from wardbook.operators.skew import lookup
 from wardbook.plans.lookups import with_patient
 from wardbook.sources.hospital import Hospital, Source, open_hospital
@@ -24,16 +25,20 @@ _NUMBERS = ("age", "missed_share", "kept_share")
 _CATEGORIES = ("hour", "weekday", "resource_id")
 # A patient's own record counts as much as the general rate once it has this many bookings.
 _RECORD_PRIOR_BOOKINGS = 5
-_RANKING_STEPS = 10_000
 
 
 def predict_no_show(
-    spark: SparkSession, source: Source, target: Target = None, cutoff: date = date(2023, 10, 1), today: date = TODAY
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    cutoff: date = date(2023, 10, 1),
+    today: date = TODAY,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn from bookings before ``cutoff``, and give every later one its probability of being missed.
 
     A logistic regression on hour, weekday, doctor, age and the patient's record of earlier bookings. The model,
-    the predictions and their ``quality`` are stored.
+    the predictions and their ``quality`` are stored, unless the fit fails to converge within ``max_iterations``.
     """
     hospital = open_hospital(spark, source)
     missed = first_match([(rules.is_no_show(today), True), (rules.is_kept_booking(), False)])
@@ -49,7 +54,7 @@ def predict_no_show(
         examples = _features(labelled, hospital, draft, F.col("booked") - 1, F.col("misses") - label)
         # One blank example of each outcome keeps the fit defined for a history that lacks either.
         blanks = spark.range(2, numPartitions=1).toDF("label")
-        learner = LogisticRegression(maxIter=30, tol=1e-5)
+        learner = LogisticRegression(maxIter=max_iterations, tol=1e-5)
         fit_and_store(draft, learner, union_all([examples, blanks]), _NUMBERS, _CATEGORIES, prior=2.0)
 
         scored = score_bookings(bookings.where(day_of("appointment_date") >= cutoff), hospital, draft)
@@ -67,17 +72,16 @@ def score_bookings(bookings: DataFrame, hospital: Hospital, trained: Version) ->
 def prediction_quality(predictions: DataFrame) -> DataFrame:
     """One row on the bookings whose outcome is known: their missed share, mean probability and ``auc``.
 
-    ``auc`` is the chance that a missed booking outscores a kept one, taken from a fine histogram of the scores.
+    ``auc`` is the exact chance that a missed booking outscores a kept one, equal scores counting half.
     """
-    steps = (
-        predictions.where(F.col("missed").isNotNull())
-        .groupBy(F.floor(F.col("probability") * _RANKING_STEPS).alias("step"))
-        .agg(
-            F.count_if("missed").alias("missed"),
-            F.count_if(~F.col("missed")).alias("kept"),
-            F.sum("probability").alias("expected"),
-        )
-        .withColumn("outscored", F.sum("kept").over(Window.orderBy("step")) - F.col("kept") / 2)
+    outcomes = F.count_if("missed").alias("missed"), F.count_if(~F.col("missed")).alias("kept")
+    per_score = predictions.groupBy("probability").agg(*outcomes)
+    in_order = [[F.round("probability", 3)], [F.col("probability")]]
+    steps = with_totals_before(per_score, [], in_order, ["kept"]).withColumns(
+        {
+            "outscored": F.col("kept_before") + F.col("kept") / 2,
+            "expected": F.col("probability") * (F.col("missed") + F.col("kept")),
+        }
     )
     bookings = count_total(F.col("missed") + F.col("kept"))
     return steps.agg(
@@ -89,8 +93,9 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
 
 
 def _features(bookings: DataFrame, hospital: Hospital, trained: Version, booked: Column, misses: Column) -> DataFrame:
-    known = with_patient(bookings, hospital, "birth_date")
-    known = lookup(known, trained.read(TRACK_RECORDS), ["patient_id"], origin=bookings)
+    known = with_patient(bookings, "appointments", hospital, "birth_date")
+    hot_keys = hospital.hot_keys("appointments", "patient_id")
+    known = lookup(known, trained.read(TRACK_RECORDS), ["patient_id"], "left", hot_keys)
     return known.withColumns(
         {
             "age": age_feature("appointment_date"),

@@ -9,29 +9,31 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.columns import decode
 from wardbook.functions.money import total
+from wardbook.models.fitting import MAX_ITERATIONS, record_iterations
 from wardbook.operators.relational import union_all
 from wardbook.plans import facts
 from wardbook.sources.hospital import Hospital, Source, open_hospital
-from wardbook.sources.store import Target, open_store
+from wardbook.sources.store import Draft, Target, open_store
 
 USAGE = "usage"
 SCALING = "scaling"
 SEGMENTS = "segments"
 
 _MEASURES = ("visits", "admissions", "net")
-# Points are merged on a grid of this many cells per standard deviation before they are clustered.
-_CELLS_PER_DEVIATION = 50
-# Points farther out are drawn in for the fit, or a shared account would claim a segment for itself.
-_FARTHEST_DEVIATIONS = 5.0
 
 
 def segment_patients(
-    spark: SparkSession, source: Source, target: Target = None, segments: int = 5, seed: int = 42
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    segments: int = 5,
+    seed: int = 42,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Put every patient into a segment by visits, admissions and net revenue, numbered by rising mean revenue.
 
-    Runs k-means on the standardised logarithms of the three. It iterates over weighted grid cells, whose number
-    hardly grows with the number of patients. The ``scaling`` and the means of the ``segments`` are stored.
+    Runs k-means on the standardised logarithms of the three until its means stand still. Patients with equal figures
+    are one weighted point. The ``scaling`` and the means of the ``segments`` are stored.
     """
     with open_store(spark, target, SEGMENTS).publishing() as draft:
         draft.replace(USAGE, _usage(open_hospital(spark, source)))
@@ -43,7 +45,9 @@ def segment_patients(
         scaling = {measure: (mean, deviation) for measure, mean, deviation in draft.read(SCALING).collect()}
         axes = {f"{name}_scaled": _standardised(name, *scaling.get(name, (0.0, 0.0))) for name in _MEASURES}
         points = usage.withColumns(axes)
-        centres = _centres(points, list(axes), segments, seed) if scaling else [[0.0] * len(axes)]
+        # The default solver fails when there are fewer distinct points than segments.
+        learner = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=1e-3, solver="row")
+        centres = _centres(draft, points, list(axes), learner) if scaling else [[0.0] * len(axes)]
         clustered = points.withColumn("cluster", _nearest(list(axes), centres))
 
         means = clustered.groupBy("cluster").agg(
@@ -81,14 +85,10 @@ def _standardised(name: str, mean: float, deviation: float) -> Column:
     return (F.log1p(name) - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
 
 
-def _centres(points: DataFrame, axes: Sequence[str], segments: int, seed: int) -> list[list[float]]:
-    cells = (
-        points.withColumns({axis: F.least(axis, F.lit(_FARTHEST_DEVIATIONS)) for axis in axes})
-        .groupBy([F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in axes])
-        .agg(array_to_vector(F.array([F.avg(axis) for axis in axes])).alias("features"), F.count("*").alias("patients"))
-    )
-    # The default solver fails when there are fewer distinct points than segments.
-    model = KMeans(k=segments, seed=seed, weightCol="patients", maxIter=100, tol=1e-3, solver="row").fit(cells)
+def _centres(draft: Draft, points: DataFrame, axes: Sequence[str], learner: KMeans) -> list[list[float]]:
+    distinct = points.groupBy(*axes).count().select(array_to_vector(F.array(*axes)).alias("features"), "count")
+    model = learner.fit(distinct, {learner.weightCol: "count"})
+    record_iterations(draft, model.summary.numIter, learner.getMaxIter())
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -1,64 +1,57 @@
 """Weighted PageRank."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.relational import union_all
 from wardbook.sources.files import materialize, staging
 
-# A graph of up to this many links takes a few megabytes, and less time to solve than to schedule.
-SMALL_GRAPH_LINKS = 200_000
+_STEPS_PER_WRITE = 5
 
 
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, iterations: int, damping: float, small_graph: int = SMALL_GRAPH_LINKS
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node`` with its ``weight_in``, ``weight_out`` and ``score``. The scores add up to 1.
 
     ``edges`` has ``source``, ``target`` and a positive ``weight``. A node without outgoing edges passes its
-    score on to all nodes evenly. The graph is measured first: a small one is iterated in memory, any other
-    as Spark joins whose lineage is cut in shared storage after every step.
-    """
-    # A weightless link from each node to itself keeps nodes without edges in every step.
-    idle = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0).alias("weight"))
-    links = materialize(union_all([edges, idle]))
-    ends = [
-        links.select(F.col("target").alias("node"), F.col("weight").alias("weight_in")),
-        links.select(F.col("source").alias("node"), F.col("weight").alias("weight_out")),
-    ]
-    weights = union_all(ends).groupBy("node").agg(*(F.sum(name).alias(name) for name in ("weight_in", "weight_out")))
-    if links.count() <= small_graph:
-        return weights.join(_scores_in_memory(links, iterations, damping), "node")
-    return weights.join(_scores_by_joins(links, weights, iterations, damping), "node")
-
-
-def _scores_in_memory(links: DataFrame, iterations: int, damping: float) -> DataFrame:
-    table = links.toArrow().sort_by([("source", "ascending"), ("target", "ascending")])
-    nodes, source = np.unique(table["source"].to_numpy(), return_inverse=True)
-    target = np.searchsorted(nodes, table["target"].to_numpy())
-    weight = table["weight"].to_numpy()
-    weight_out = np.bincount(source, weight)
-    share = np.divide(weight, weight_out[source], out=np.zeros(len(weight)), where=weight > 0)
-    scores = even = np.ones(len(nodes)) / max(len(nodes), 1)
-    for _ in range(iterations):
-        received = np.bincount(target, scores[source] * share) + scores[weight_out == 0].sum() * even
-        scores = (1 - damping) * even + damping * received
-    return links.sparkSession.createDataFrame(pa.table({"node": nodes, "score": scores}))
+    score on to all nodes evenly.
 
-
-def _scores_by_joins(links: DataFrame, weights: DataFrame, iterations: int, damping: float) -> DataFrame:
-    with staging(links.sparkSession) as stage:
-        share = F.coalesce(F.try_divide("weight", "weight_out"), F.lit(0.0))
+    A score is the sum of what was dealt out evenly in each earlier iteration and has since moved along the edges. So
+    one unit per node is followed for all steps, each a join and a sum with no total over the graph between them, and
+    the amounts dealt out are fitted in at the end. The lineage is cut in shared storage every few steps.
+    """
+    with staging(nodes.sparkSession) as stage:
+        links = stage(edges)
+        ends = [
+            nodes.select("node", F.lit(0).alias("weight_in"), F.lit(0).alias("weight_out")),
+            links.select(F.col("target").alias("node"), F.col("weight").alias("weight_in")),
+            links.select(F.col("source").alias("node"), F.col("weight").alias("weight_out")),
+        ]
+        sums = (F.sum(name).alias(name) for name in ("weight_in", "weight_out"))
+        weights = stage(union_all(ends).groupBy("node").agg(*sums))
         outgoing = links.withColumnRenamed("source", "node").join(weights, "node")
-        shares = stage(outgoing.select("node", "target", share.alias("share")))
-        size = weights.count()
-        scores = weights.select("node", F.lit(1 / size).alias("score"))
-        for _ in range(iterations):
-            passed = F.sum(F.col("score") * F.col("share")).alias("received")
-            received = stage(shares.join(scores, "node").groupBy(F.col("target").alias("node")).agg(passed))
-            stranded = 1 - received.agg(F.sum("received")).first()[0]
-            score = (1 - damping) / size + damping * (F.col("received") + stranded / size)
-            scores = received.select("node", score.alias("score"))
-        return materialize(scores)
+        moving = outgoing.select("node", "target", (F.col("weight") / F.col("weight_out")).alias("share"))
+        # A link without a share leads from each node to itself, and carries its earlier steps along.
+        shares = stage(union_all([moving, weights.select("node", F.col("node").alias("target"))]))
+
+        steps = [f"step_{number}" for number in range(iterations + 1)]
+        walks = weights.select("node", F.lit(1.0).alias(steps[0]))
+        for number in range(1, len(steps)):
+            earlier = (F.max(F.when(F.col("share").isNull(), F.col(name))).alias(name) for name in steps[:number])
+            arrived = F.zeroifnull(F.sum(F.col(steps[number - 1]) * F.col("share"))).alias(steps[number])
+            walks = shares.join(walks, "node").groupBy(F.col("target").alias("node")).agg(*earlier, arrived)
+            if number % _STEPS_PER_WRITE == 0:
+                walks = stage(walks)
+
+        factors = _factors(walks.agg(*map(F.sum, steps)).first(), damping)
+        score = sum(F.col(name) * factor for name, factor in zip(steps, factors))
+        return materialize(weights.join(walks.select("node", score.alias("score")), "node"))
+
+
+def _factors(totals: list[float | None], damping: float) -> list[float]:
+    """What each step counts in the last scores. Every iteration deals out as much as makes its scores add up to 1."""
+    factors = []
+    for _ in totals:
+        moved = [damping * factor for factor in factors]
+        still_moving = sum(factor * (total or 0) for factor, total in zip(moved, totals[1:]))
+        factors = [(1 - still_moving) / (totals[0] or 1), *moved]
+    return factors
