@@ -2,13 +2,14 @@
 
 from datetime import date, datetime
 from itertools import count
+from shutil import copytree
 from threading import Thread
 from time import monotonic, sleep
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import arrow_table, change
+from tests.building import arrow_table, change, write_source
 from tests.comparing import assert_same_rows, rows_of, run_spec
 from tests.specified import SPECIFIED
 from wardbook import CheckFailed, Store
@@ -22,6 +23,16 @@ from wardbook.streaming.change_feed import (
 from wardbook.streaming.records import stream_first_visits, stream_receipt_cashiers
 from wardbook.streaming.totals import stream_hourly_collections
 
+STREAMED_TABLES = {
+    "stream_land_change_feed": ["change_feed"],
+    "stream_appointment_upserts": ["change_feed"],
+    "stream_live_bed_occupancy": ["change_feed"],
+    "stream_revenue_totals": ["bill_services"],
+    "stream_hourly_collections": ["statement_transactions"],
+    "stream_first_visits": ["patient_visits"],
+    "stream_receipt_cashiers": ["statement_transactions", "cashier_funds"],
+}
+
 
 class Landing:
     """A source whose tables are folders that files are delivered to."""
@@ -48,7 +59,7 @@ def landing(spark, tmp_path):
     return Landing(spark, tmp_path)
 
 
-@pytest.mark.parametrize("name", [name for name in SPECIFIED if name.startswith("stream_")])
+@pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_a_stream_stopped_before_and_after_publishing_ends_as_if_never_stopped(
     spark, awkward_source, tmp_path, stopping, name
 ):
@@ -60,6 +71,32 @@ def test_a_stream_stopped_before_and_after_publishing_ends_as_if_never_stopped(
     assert Store(spark, tmp_path).current().notes["last_batch"] == 2
 
 
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_rerun_takes_up_the_rows_that_a_single_file_has_gained(spark, awkward_source, tmp_path, name):
+    job, source = source_jobs()[name], copytree(awkward_source, tmp_path / "source")
+    for table in STREAMED_TABLES[name]:
+        pq.write_table(pq.read_table(source / f"{table}.parquet")[:40], source / f"{table}.parquet")
+    job(spark, source, tmp_path / "target")
+    copytree(awkward_source, source, dirs_exist_ok=True)
+    assert_same_rows(job(spark, source, tmp_path / "target"), run_spec(SPECIFIED[name], awkward_source))
+
+
+def test_a_single_file_can_neither_change_its_rows_nor_be_followed(spark, tmp_path):
+    source, target = write_source(tmp_path / "source", patient_visits=[{"patient_id": 1}]), tmp_path / "target"
+    stream_first_visits(spark, source, target)
+    with pytest.raises(CheckFailed, match="can't be followed"):
+        stream_first_visits(spark, source, target, every="1 minute")
+    with pytest.raises(CheckFailed, match="changed or removed"):
+        stream_first_visits(spark, write_source(tmp_path / "source", patient_visits=[{"patient_id": 2}]), target)
+
+
+def test_a_limit_on_the_batch_size_delays_files_and_drops_none(spark, landing):
+    for visit in range(5):
+        landing.deliver(patient_visits=[{"id": visit}])
+    assert rows_of(stream_first_visits(spark, landing.source, landing.target, batch_bytes=1), "visits") == [(5,)]
+    assert Store(spark, landing.target).current().notes["last_batch"] == 4
+
+
 def test_a_receipt_has_one_row_whichever_stream_is_ahead(landing):
     def matched(**tables):
         return rows_of(landing.run(stream_receipt_cashiers, **tables), "id", "cashier_rows", "staff_id")

@@ -13,7 +13,7 @@ from wardbook.sources.feed import table_changes
 from wardbook.sources.hospital import Source, open_hospital
 from wardbook.sources.schemas import ADMISSIONS, APPOINTMENTS, CHANGE_FEED
 from wardbook.sources.store import Draft, Store, Target, no_rows, open_store
-from wardbook.streaming.runner import apply_batches, read_stream
+from wardbook.streaming.runner import BATCH_BYTES, apply_batches, read_stream
 
 LANDED_CHANGES = "landed_changes"
 OCCUPANCY = "occupancy"
@@ -23,7 +23,7 @@ _CHANGES_PER_TASK = 10_000
 
 
 def stream_land_change_feed(
-    spark: SparkSession, source: Source, target: Target = None, every: str | None = None
+    spark: SparkSession, source: Source, target: Target = None, every: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Store every change exactly once, by source table and day of change, and summarise what has landed.
 
@@ -32,7 +32,7 @@ def stream_land_change_feed(
     """
     store = open_store(spark, target, LANDED_CHANGES)
     store.start_with(LANDED_CHANGES, _placed(no_rows(spark, CHANGE_FEED.schema)), _LANDING_LAYOUT)
-    apply_batches(_placed(read_stream(source, CHANGE_FEED, store, every)), store, _land, every)
+    apply_batches(_placed(read_stream(source, CHANGE_FEED, store, every, batch_bytes)), store, _land, every)
     return (
         store.read(LANDED_CHANGES)
         .groupBy("source_table", "change_date")
@@ -46,18 +46,19 @@ def stream_land_change_feed(
 
 
 def stream_appointment_upserts(
-    spark: SparkSession, source: Source, target: Target = None, every: str | None = None
+    spark: SparkSession, source: Source, target: Target = None, every: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep a stored copy of the appointments in step with the feed, and return it."""
     store = open_store(spark, target, "appointments")
     mirror = Mirror(APPOINTMENTS)
-    feed = _start_mirror(mirror, open_hospital(spark, source).appointments, source, store, every)
-    apply_batches(feed, store, mirror.merge, every)
+    feed = read_stream(source, CHANGE_FEED, store, every, batch_bytes)
+    mirror.start_with(store, open_hospital(spark, source).appointments)
+    apply_batches(table_changes(feed, APPOINTMENTS), store, mirror.merge, every)
     return mirror.read(store.current()).select(APPOINTMENTS.columns)
 
 
 def stream_live_bed_occupancy(
-    spark: SparkSession, source: Source, target: Target = None, every: str | None = None
+    spark: SparkSession, source: Source, target: Target = None, every: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep occupancy per ward and class current as patients are admitted, moved and discharged.
 
@@ -76,10 +77,11 @@ def stream_live_bed_occupancy(
         mirror.merge(draft, batch)
         count_beds(draft)
 
-    feed = _start_mirror(mirror, hospital.admissions.where(rules.is_in_house()), source, store, every)
+    feed = read_stream(source, CHANGE_FEED, store, every, batch_bytes)
+    mirror.start_with(store, hospital.admissions.where(rules.is_in_house()))
     with store.publishing() as opening:
         count_beds(opening)
-    apply_batches(feed, store, update, every)
+    apply_batches(table_changes(feed, ADMISSIONS), store, update, every)
     return store.read(OCCUPANCY)
 
 
@@ -98,11 +100,3 @@ def _land(draft: Draft, batch: DataFrame) -> None:
     if small:
         new = new.repartition(draft.spark.sparkContext.defaultParallelism, *_LANDING_LAYOUT)
     draft.append(LANDED_CHANGES, new, _LANDING_LAYOUT, gather=not small)
-
-
-def _start_mirror(mirror: Mirror, rows: DataFrame, source: Source, store: Store, every: str | None) -> DataFrame:
-    """Store the mirror's first state if need be, and return the stream of its checked changes."""
-    _, feed = run_together(
-        store.spark, lambda: mirror.start_with(store, rows), lambda: read_stream(source, CHANGE_FEED, store, every)
-    )
-    return table_changes(feed, mirror.table)

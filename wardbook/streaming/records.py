@@ -15,7 +15,7 @@ from wardbook.sources.hospital import Hospital, Source
 from wardbook.sources.keyed import KeyedTable
 from wardbook.sources.schemas import CASHIER_FUNDS, TRANSACTIONS, VISITS
 from wardbook.sources.store import Store, Target, no_rows, open_store
-from wardbook.streaming.runner import apply_batches, read_stream
+from wardbook.streaming.runner import BATCH_BYTES, apply_batches, read_stream
 
 
 def _combine_visits(summaries: DataFrame) -> DataFrame:
@@ -39,11 +39,11 @@ RECEIPT_CASHIERS = KeyedTable("receipt_cashiers", ["id"], _combine_receipts)
 
 
 def stream_first_visits(
-    spark: SparkSession, source: Source, target: Target = None, every: str | None = None
+    spark: SparkSession, source: Source, target: Target = None, every: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep each patient's visit count, first visit and latest day current. A back-dated visit becomes the first."""
     store = open_store(spark, target, PATIENT_VISIT_SPANS.name)
-    summaries = read_stream(source, VISITS, store, every).select(
+    summaries = read_stream(source, VISITS, store, every, batch_bytes).select(
         "patient_id",
         F.lit(1).alias("visits"),
         visit_order("section_id").alias("first"),
@@ -60,15 +60,16 @@ def stream_first_visits(
 
 
 def stream_receipt_cashiers(
-    spark: SparkSession, source: Source, target: Target = None, every: str | None = None
+    spark: SparkSession, source: Source, target: Target = None, every: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Match receipts with their cashier rows, whichever stream is ahead, keeping one row per receipt.
 
     Cashier rows that come first wait in the row of the receipt they name, which stays hidden until it arrives.
     """
     store = open_store(spark, target, RECEIPT_CASHIERS.name)
+    tables = (TRANSACTIONS, CASHIER_FUNDS)
     streams = Hospital.from_frames(
-        spark, **{table.name: read_stream(source, table, store, every) for table in (TRANSACTIONS, CASHIER_FUNDS)}
+        spark, **{table.name: read_stream(source, table, store, every, batch_bytes) for table in tables}
     )
     receipts = facts.receipts(streams).select("id", "date_key", "amount", F.lit(0).alias("cashier_rows"))
     cashier_rows = streams.cashier_funds.where(F.col("receipt_id").isNotNull()).select(

@@ -18,26 +18,29 @@ from wardbook.sources.schemas import CHANGE_FEED, Table
 from wardbook.sources.store import Draft, Store
 
 LAST_BATCH = "last_batch"
+BATCH_BYTES = 16 * 2**30
 
-# A backlog is worked off in this many batches, so that a stop loses only part of the progress.
+# Even a small backlog is worked off in this many batches, so that a stop loses only part of the progress.
 _BACKLOG_BATCHES = 3
 
 
-def read_stream(source: Source, table: Table, store: Store, every: str | None = None) -> DataFrame:
-    """A source table as a stream with its declared schema.
+def read_stream(source: Source, table: Table, store: Store, every: str | None, batch_bytes: int) -> DataFrame:
+    """A source table as a stream with its declared schema. Files beyond ``batch_bytes`` wait for a later batch.
 
-    A table that is a folder of Parquet files is followed where it lies, so files added later are picked up.
-    Any other, such as a single file, cannot be followed: it is dealt into files in the store once, and replayed.
+    A table that is a folder of Parquet files is followed where it lies, so files added later are picked up. Any other,
+    such as a single file or a database table, can't be followed: each run copies its new rows into the store and
+    streams them from there, and to keep running with ``every`` is refused.
     """
-    spark = store.spark
+    spark, rows = store.spark, open_hospital(store.spark, source).read(table)
+    reader = spark.readStream.schema(table.schema)
     path = None if isinstance(source, Hospital) else files.child(fspath(source), f"{table.name}.parquet")
     if path is None or not files.is_folder(spark, path):
-        path = _dealt_into_files(open_hospital(spark, source).table(table.name), table, store)
-    reader = spark.readStream.schema(table.schema)
+        if every:
+            raise CheckFailed(f"{table.name} is not a folder of Parquet files and can't be followed; leave out 'every'")
+        path, reader = _with_new_rows(rows, table, store), reader.option("recursiveFileLookup", True)
     if every is None:
-        backlog = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-        reader = reader.option("maxFilesPerTrigger", max(ceil(backlog / _BACKLOG_BATCHES), 1))
-    return reader.parquet(path)
+        batch_bytes = min(batch_bytes, ceil(sum(files.folder_sizes(spark, path).values()) / _BACKLOG_BATCHES))
+    return reader.option("maxBytesPerTrigger", max(batch_bytes, 1)).parquet(path)
 
 
 def apply_batches(
@@ -67,13 +70,23 @@ def apply_batches(
         query.stop()
 
 
-def _dealt_into_files(rows: DataFrame, table: Table, store: Store) -> str:
-    """Rows are dealt out by id, and the feed by week of extract. No job depends on their order of arrival."""
-    replay = Store(store.spark, files.child(store.path, f"replay_{table.name}"))
+def _with_new_rows(rows: DataFrame, table: Table, store: Store) -> str:
+    """The store's copy of a table, after adding the rows that it lacks.
+
+    What it lacks is found from its files, so a copy that stopped halfway is completed without repeats. A stream can't
+    take a row back, so the source must still have all that were copied; only the feed may drop its old extracts.
+    """
+    spark, folder = store.spark, files.child(store.path, f"replay_{table.name}")
+    new = rows
+    if files.exists(spark, folder):
+        copied = spark.read.schema(table.schema).parquet(folder, recursiveFileLookup=True)
+        if table is not CHANGE_FEED:
+            gone = copied.exceptAll(rows).select("id")
+            require_none(gone, f"Rows of {table.name} were changed or removed after being streamed; start a new target")
+        if (new := rows.exceptAll(copied)).isEmpty():
+            return folder
+    # Rows are dealt out by id, and the feed by week of extract. No job depends on their order of arrival.
     turn = F.floor(F.unix_date("extract_date") / 7) if table is CHANGE_FEED else F.hash("id")
-    dealt = rows.withColumn("delivery", F.pmod(turn, F.lit(_BACKLOG_BATCHES)))
-    replay.start_with("rows", dealt, ["delivery"], gather=False)
-    deliveries = list(replay.current().folders("rows"))
-    if not deliveries:
-        return files.child(replay.path, "rows")
-    return files.child(replay.path, deliveries[0].rpartition("/")[0], "delivery=*")
+    dealt = new.withColumn("delivery", F.pmod(turn, F.lit(_BACKLOG_BATCHES)))
+    dealt.write.parquet(files.child(folder, files.unique_name("copy")), partitionBy="delivery")
+    return folder

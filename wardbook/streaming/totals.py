@@ -16,7 +16,7 @@ from wardbook.session import cached
 from wardbook.sources.hospital import Hospital, Source, open_hospital
 from wardbook.sources.schemas import BILL_LINES, TRANSACTIONS
 from wardbook.sources.store import Draft, Target, no_rows, open_store
-from wardbook.streaming.runner import apply_batches, read_stream
+from wardbook.streaming.runner import BATCH_BYTES, apply_batches, read_stream
 
 DAILY_REVENUE = "daily_revenue"
 HOURLY_COLLECTIONS = "hourly_collections"
@@ -27,11 +27,12 @@ _LINE_COLUMNS = ["statement_id", "encounter_id", "action_id", "payer_id", "net_a
 
 
 def stream_revenue_totals(
-    spark: SparkSession, source: Source, target: Target = None, every: str | None = None
+    spark: SparkSession, source: Source, target: Target = None, every: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep revenue per billing day and type current as bill lines are posted.
 
-    A line is judged once, by its statement as it stands then. Statements issued later need a refresh.
+    A line is judged once, by its statement as it stands then. Statements issued later need a refresh. Of the statements
+    and encounters, a batch reads only the ranges of ids that its lines name.
     """
     hospital = open_hospital(spark, source)
     store = open_store(spark, target, DAILY_REVENUE)
@@ -41,13 +42,13 @@ def stream_revenue_totals(
             _add(draft, DAILY_REVENUE, _DAY_AND_TYPE, _daily_revenue(facts.around_lines(lines, hospital)))
 
     store.start_with(DAILY_REVENUE, _daily_revenue(Hospital.from_frames(spark)))
-    billable = read_stream(source, BILL_LINES, store, every).where(rules.is_billable())
+    billable = read_stream(source, BILL_LINES, store, every, batch_bytes).where(rules.is_billable())
     apply_batches(billable.select(_LINE_COLUMNS), store, update, every)
     return store.read(DAILY_REVENUE)
 
 
 def stream_hourly_collections(
-    spark: SparkSession, source: Source, target: Target = None, every: str | None = None
+    spark: SparkSession, source: Source, target: Target = None, every: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep each fund's takings per clock hour current. A late receipt counts in its own hour, however late."""
     store = open_store(spark, target, HOURLY_COLLECTIONS)
@@ -56,7 +57,8 @@ def stream_hourly_collections(
         _add(draft, HOURLY_COLLECTIONS, _HOUR_AND_FUND, _hourly_collections(batch))
 
     store.start_with(HOURLY_COLLECTIONS, _hourly_collections(no_rows(spark, TRANSACTIONS.schema)))
-    apply_batches(read_stream(source, TRANSACTIONS, store, every).where(rules.is_receipt()), store, update, every)
+    transactions = read_stream(source, TRANSACTIONS, store, every, batch_bytes)
+    apply_batches(transactions.where(rules.is_receipt()), store, update, every)
     return store.read(HOURLY_COLLECTIONS)
 
 
