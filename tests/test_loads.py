@@ -1,6 +1,11 @@
 """What the load jobs store, refuse and do when they run again."""
 
+from datetime import datetime
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.building import change, hospital_of
 from tests.comparing import assert_same_rows, rows_of, run_spec
@@ -16,8 +21,10 @@ from wardbook.loads.changes import (
 from wardbook.loads.database import load_bookable_resources, load_hospital_database
 from wardbook.loads.dimensions import load_dimension_tables
 from wardbook.loads.mirror import Mirror
+from wardbook.loads.normalized import load_normalized_database
 from wardbook.plans.revenue import revenue_summary
 from wardbook.sources.keyed import KeyedTable
+from wardbook.sources.normalized import NORMALIZED_TABLES
 from wardbook.sources.schemas import BILL_LINES, DATABASE_TABLES
 
 
@@ -31,6 +38,47 @@ def test_loaded_database_equals_its_source_and_is_never_overwritten(spark, awkwa
     assert_same_rows(revenue_summary(spark, stored), revenue_summary(spark, source))
 
 
+def test_a_load_stopped_while_writing_or_registering_can_be_run_again(spark, small_source, tmp_path, stopping):
+    for version in (1, 2):
+        with stopping(tmp_path / "stopped_tables", version):
+            load_hospital_database(spark, small_source, tmp_path, "stopped_")
+        assert bool(spark.catalog.listDatabases("stopped_*")) == (version == 2)
+    loaded = load_hospital_database(spark, small_source, tmp_path, "stopped_")
+    assert_same_rows(loaded, run_spec("table_descriptions", small_source))
+    with pytest.raises(TargetExists):
+        load_hospital_database(spark, small_source, tmp_path, "stopped_")
+
+
+def test_eighteen_tables_whose_lists_share_ids_are_loaded_and_checked_table_by_table(spark, tmp_path):
+    def delivery(name: str, **tables: list[dict]):
+        (tmp_path / name).mkdir()
+        for table in NORMALIZED_TABLES:
+            rows = pa.Table.from_pylist(tables.get(table.name, []), to_arrow_schema(table.schema))
+            pq.write_table(rows, tmp_path / name / f"{table.name}.parquet")
+        return tmp_path / name
+
+    with pytest.raises(CheckFailed, match="funds"):
+        load_normalized_database(spark, delivery("twice", funds=[{"id": 1}] * 2), tmp_path / "target", "lists_")
+    source = delivery(
+        "sound",
+        countries=[{"id": 1, "title": "Northland"}],
+        codes=[{"id": 1, "group_code": "HEAR_US", "title": "Radio", "is_active": False}],
+        classes=[{"id": 1, "title": "Shared"}],
+        rooms=[{"id": 4, "class_id": 1}],
+        beds=[{"id": 9, "room_id": 4, "status": 1}],
+        patients=[{"id": 1, "nationality_id": 1, "hear_us": 1, "created_date": datetime(2024, 1, 1)}],
+        admissions=[{"id": 1, "patient_id": 1, "bed_id": 9}, {"id": 2, "patient_id": 1, "bed_id": 1}],
+    )
+    assert rows_of(load_normalized_database(spark, source, tmp_path / "target", "lists_")) == [
+        ("classes", None, None, 1, None),
+        ("classes", 1, "Shared", 1, None),
+        ("codes", 1, "Radio", 1, None),
+        ("countries", 1, "Northland", 1, None),
+    ]
+    assert all(spark.catalog.tableExists(f"lists_{table.namespace}.{table.name}") for table in NORMALIZED_TABLES)
+    assert len(NORMALIZED_TABLES) == 18
+
+
 def test_files_of_a_database_that_the_catalog_has_forgotten_are_safe_too(spark, empty_source, tmp_path):
     (tmp_path / "forgotten_his_billing").mkdir()
     with pytest.raises(TargetExists, match="forgotten_his_billing"):
@@ -122,6 +170,15 @@ def test_every_insert_is_appended_or_quarantined_exactly_once(spark, tmp_path, s
     assert reasons == [(1, "missing_required"), (3, "duplicate_id"), (4, "duplicate_id")]
 
 
+def test_an_insert_with_text_after_its_payload_is_quarantined(spark, tmp_path):
+    # The payloads are damaged on purpose.
+    inserts = [change(number, "bill_services", "I", number) for number in (1, 2, 3)]
+    feed = [row | {"payload": row["payload"] + tail} for row, tail in zip(inserts, ["", ",null]", ",{}] junk"])]
+    assert rows_of(load_new_bill_lines(spark, hospital_of(spark, change_feed=feed), tmp_path), "id") == [(1,)]
+    rejected = Store(spark, tmp_path).read("rejected_changes")
+    assert rows_of(rejected, "change_id", "verdict") == [(2, "malformed"), (3, "malformed")]
+
+
 def test_a_late_change_neither_overwrites_nor_revives(spark, tmp_path):
     feed = [
         change(5, "patient_statement", "D", 1, "2024-03-11"),
@@ -158,9 +215,11 @@ def test_an_extract_that_grew_is_merged_again(spark, tmp_path):
         assert merge_statement_changes(spark, hospital, tmp_path).count() == delivered
 
 
-def test_merging_bill_lines_again_has_no_effect(spark, awkward_source, tmp_path):
-    merge_bill_line_changes(spark, awkward_source, tmp_path)
-    assert rows_of(merge_bill_line_changes(spark, awkward_source, tmp_path).select("effect").distinct()) == [("none",)]
+def test_merging_bill_lines_again_keeps_the_table_and_its_report(spark, awkward_source, tmp_path, stopping):
+    with stopping(tmp_path, version=2, published=True):
+        merge_bill_line_changes(spark, awkward_source, tmp_path)
+    report = merge_bill_line_changes(spark, awkward_source, tmp_path)
+    assert_same_rows(report, run_spec("bill_line_effects", awkward_source))
     stored = Mirror(BILL_LINES).read(Store(spark, tmp_path).current())
     assert_same_rows(stored.select(BILL_LINES.columns), run_spec("merged_bill_lines", awkward_source))
 

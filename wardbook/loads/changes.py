@@ -7,7 +7,7 @@ from wardbook.functions.codes import ChangeOp
 from wardbook.functions.columns import count_total, decode, first_match
 from wardbook.loads.mirror import REJECTED_CHANGES, REJECTED_COLUMNS, Mirror, quarantine, winning_changes
 from wardbook.operators.checks import require_equal
-from wardbook.operators.relational import first_per_key, union_all
+from wardbook.operators.relational import first_per_key, last_per_key, union_all
 from wardbook.session import cached, run_together
 from wardbook.sources.feed import check_changes, is_usable, table_changes
 from wardbook.sources.files import staging
@@ -93,7 +93,8 @@ def merge_statement_changes(
 def merge_bill_line_changes(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Merge the feed into a stored copy of the bill lines, and report the net effect on each line it names.
 
-    The merge is published only if the stored row count has moved by the reported inserts less deletes.
+    The merge is published only if the stored row count has moved by the new inserts less deletes. A change that an
+    earlier run has merged keeps the effect that it had then, so a rerun gives the same report.
     """
     hospital = open_hospital(spark, source)
     store = open_store(spark, target, "bill_lines")
@@ -102,15 +103,18 @@ def merge_bill_line_changes(spark: SparkSession, source: Source, target: Target
     earlier = store.current()
 
     with store.publishing() as draft, cached(table_changes(hospital.change_feed, BILL_LINES)) as changes:
-        effects = _effects(mirror.stored.read(earlier), winning_changes(changes, BILL_LINES))
-        run_together(spark, lambda: mirror.merge(draft, changes), lambda: draft.replace(EFFECTS, effects))
-
-        reported = draft.read(EFFECTS).agg(count_total(decode("effect", {"inserted": 1, "deleted": -1})))
-        before, after, (growth,) = run_together(
-            spark, mirror.read(earlier).count, mirror.read(draft).count, reported.first
-        )
+        winners = winning_changes(changes, BILL_LINES)
+        if EFFECTS in earlier:
+            known = earlier.read(EFFECTS).select(F.col("change_id").alias("last_change_id"))
+            winners = winners.join(known, "last_change_id", "left_anti")
+        with cached(_effects(mirror.stored.read(earlier), winners)) as effects:
+            run_together(spark, lambda: mirror.merge(draft, changes), lambda: draft.append(EFFECTS, effects))
+            reported = effects.agg(count_total(decode("effect", {"inserted": 1, "deleted": -1})))
+            before, after, (growth,) = run_together(
+                spark, mirror.read(earlier).count, mirror.read(draft).count, reported.first
+            )
         require_equal(after - before, growth, "The bill line count did not move by inserts less deletes")
-    return store.read(EFFECTS)
+    return last_per_key(store.read(EFFECTS), ["id"], "change_id")
 
 
 def _effects(stored: DataFrame, winners: DataFrame) -> DataFrame:

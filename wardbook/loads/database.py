@@ -1,5 +1,6 @@
 """Creating the hospital and scheduling databases in the session's catalog."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,38 +13,56 @@ from wardbook.quality.constraints import require_constraints
 from wardbook.session import run_together
 from wardbook.sources import files
 from wardbook.sources.hospital import Hospital, Source, open_hospital
+from wardbook.sources.namespaces import create_namespace, register_table
 from wardbook.sources.schemas import DATABASE_TABLES, SCHEDULING, Table
 from wardbook.sources.store import Store, Target
 
+_COMPLETE = "complete"
+
 
 def load_hospital_database(spark: SparkSession, source: Source, target: Target = None, prefix: str = "") -> DataFrame:
     """Load the eleven source tables unchanged into four new namespaces, and describe what was stored.
 
-    Nothing is created if a table breaks a constraint, or if a namespace exists in the catalog or in ``target``.
-    ``prefix`` goes before each namespace's name, so that several hospitals can share a catalog.
+    Nothing is created if a table breaks a constraint, or if a namespace exists in the catalog or in ``target``. A load
+    that failed or was stopped can be run again. ``prefix`` goes before each namespace's name, so that several hospitals
+    can share a catalog.
+    """
+    stored = create_database(spark, open_hospital(spark, source), DATABASE_TABLES, target, prefix)
+    return union_all(_description(stored.read(table), table) for table in DATABASE_TABLES)
+
+
+def create_database(
+    spark: SparkSession, hospital: Hospital, tables: Sequence[Table], target: Target, prefix: str
+) -> Hospital:
+    """Check and store ``tables`` in new namespaces, and return them as the catalog has them.
+
+    All files are written before anything is registered, and the load counts as complete only after that. Its namespaces
+    say in their comment whose they are, so a rerun takes over those of an unfinished load and no others.
     """
-    hospital = open_hospital(spark, source)
     folder, prefix = _placement(spark, target, prefix)
-    namespaces = sorted({prefix + table.namespace for table in DATABASE_TABLES})
-    taken = [
-        name
-        for name in namespaces
-        if spark.catalog.databaseExists(name) or files.exists(spark, files.child(folder, name))
-    ]
-    if taken:
-        raise TargetExists(f"Refusing to load over existing namespaces: {', '.join(taken)}")
-    require_constraints(spark, hospital)
+    store = Store(spark, files.child(folder, f"{prefix}tables"))
+    owner, complete = f"Loaded into {files.qualified(spark, store.path)}", store.current().notes.get(_COMPLETE)
 
-    for name in namespaces:
-        _create_namespace(spark, name, folder)
+    def is_taken(name: str) -> bool:
+        if spark.catalog.databaseExists(name):
+            return complete is not False or spark.catalog.getDatabase(name).description != owner
+        return complete or (complete is None and files.exists(spark, files.child(folder, name)))
 
-    def write(table: Table) -> None:
-        name = f"{prefix}{table.namespace}.{table.name}"
-        hospital.table(table.name).write.saveAsTable(name, format="parquet", mode="errorifexists")
+    namespaces = sorted({prefix + table.namespace for table in tables})
+    if taken := [name for name in namespaces if is_taken(name)]:
+        raise TargetExists(f"Refusing to load over existing namespaces: {', '.join(taken)}")
+    require_constraints(hospital, tables)
 
-    run_together(spark, *(partial(write, table) for table in DATABASE_TABLES))
-    stored = Hospital.from_catalog(spark, prefix)
-    return union_all(_description(stored.table(table.name), table) for table in DATABASE_TABLES)
+    with store.publishing() as draft:
+        run_together(spark, *(partial(draft.replace, table.name, hospital.read(table)) for table in tables))
+        draft.notes[_COMPLETE] = False
+    with store.publishing() as draft:
+        for name in namespaces:
+            create_namespace(spark, name, folder, owner)
+        for table in tables:
+            register_table(draft, table.name, f"{prefix}{table.namespace}.{table.name}")
+        draft.notes[_COMPLETE] = True
+    return Hospital.from_catalog(spark, prefix)
 
 
 def load_bookable_resources(
@@ -54,23 +73,20 @@ def load_bookable_resources(
     A later run writes new files and points the table at them.
     """
     folder, prefix = _placement(spark, target, prefix)
-    doctors = open_hospital(spark, source).staff.where(F.col("staff_type") == StaffType.DOCTOR)
-    resources = doctors.select("id", F.col("full_name").alias("title")).orderBy("id").limit(size)
     with Store(spark, folder).publishing() as draft:
-        draft.replace("resources", resources)
-    (location,) = (files.qualified(spark, files.child(folder, written)) for written in draft.folders("resources"))
-
-    namespace = prefix + SCHEDULING
-    name = f"{namespace}.resources"
-    if not spark.catalog.databaseExists(namespace):
-        _create_namespace(spark, namespace, folder)
-    if spark.catalog.tableExists(name):
-        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", {"name": name, "location": location})
-    else:
-        spark.catalog.createTable(name, location, "parquet", resources.schema)
+        draft.replace("resources", bookable_doctors(open_hospital(spark, source), size))
+    name = f"{prefix}{SCHEDULING}.resources"
+    create_namespace(spark, prefix + SCHEDULING, folder)
+    register_table(draft, "resources", name)
     return spark.table(name)
 
 
+def bookable_doctors(hospital: Hospital, size: int = 20) -> DataFrame:
+    """The doctors with the lowest ids, as ``id`` and ``title``."""
+    doctors = hospital.staff.where(F.col("staff_type") == StaffType.DOCTOR)
+    return doctors.select("id", F.col("full_name").alias("title")).orderBy("id").limit(size)
+
+
 def _placement(spark: SparkSession, target: Target, prefix: str) -> tuple[str, str]:
     """A load without a target is a trial: it gets a work folder, and a prefix that keeps the real names free."""
     if target:
@@ -78,11 +94,6 @@ def _placement(spark: SparkSession, target: Target, prefix: str) -> tuple[str, s
     return files.work_folder(spark, "database"), prefix or f"{files.unique_name('trial')}_"
 
 
-def _create_namespace(spark: SparkSession, name: str, folder: str) -> None:
-    location = files.qualified(spark, files.child(folder, name))
-    spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :location", {"name": name, "location": location})
-
-
 def _description(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(
         F.lit(table.namespace).alias("namespace"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.codes import ChangeOp
+from wardbook.operators.ranges import IdSet
 from wardbook.operators.relational import last_per_key
 from wardbook.session import cached, run_together
 from wardbook.sources.feed import is_usable
@@ -34,15 +35,22 @@ class Mirror:
 
     def start_with(self, store: Store, rows: DataFrame) -> None:
         """Publish ``rows`` as the state before all changes, unless the store has the table already."""
-        unchanged = {"last_change_id": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
-        self.stored.start_with(store, rows.withColumns(unchanged))
+        self.stored.start_with(store, _unchanged(rows))
+
+    def load(self, draft: Draft, rows: DataFrame) -> None:
+        """Start afresh, with ``rows`` as the state before all changes."""
+        self.stored.load(draft, _unchanged(rows))
+
+    def upsert(self, draft: Draft, changes: DataFrame) -> None:
+        """Apply the usable ones among this table's checked ``changes``."""
+        self.stored.upsert(draft, _new_rows(changes, self.table))
 
     def merge(self, draft: Draft, changes: DataFrame) -> None:
-        """Apply the usable ones among this table's checked ``changes``, and quarantine the others."""
+        """Apply the usable changes, and quarantine the others."""
         with cached(changes):
             run_together(
                 draft.spark,
-                lambda: self.stored.upsert(draft, _new_rows(changes, self.table)),
+                lambda: self.upsert(draft, changes),
                 lambda: quarantine(draft, changes.where(~is_usable())),
             )
 
@@ -66,10 +74,15 @@ def quarantine(draft: Draft, rejected: DataFrame) -> None:
     """Keep rejected changes with their raw payload and verdict, each once however often it is delivered."""
     new = rejected.select(REJECTED_COLUMNS).distinct()
     if REJECTED_CHANGES in draft:
-        new = new.join(draft.read(REJECTED_CHANGES), "change_id", "left_anti")
+        nearby = draft.read(REJECTED_CHANGES).where(IdSet(rejected.select("change_id")).may_hold("change_id"))
+        new = new.join(nearby, "change_id", "left_anti")
     draft.append(REJECTED_CHANGES, new)
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"last_change_id": F.lit(None).cast("bigint"), "deleted": F.lit(False)})
+
+
 def _new_rows(changes: DataFrame, table: Table) -> DataFrame:
     deleted = (F.col("op") == ChangeOp.DELETE).alias("deleted")
     return changes.where(is_usable()).select(*table.columns, F.col("change_id").alias("last_change_id"), deleted)

@@ -1,12 +1,14 @@
 """Primary keys and required columns, which Parquet does not enforce."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.columns import any_of, count_total
 from wardbook.operators.checks import require_none
 from wardbook.operators.relational import union_all
-from wardbook.sources.hospital import Source, open_hospital
+from wardbook.sources.hospital import Hospital, Source, open_hospital
 from wardbook.sources.schemas import DATABASE_TABLES, Table
 
 
@@ -23,10 +25,10 @@ def check_constraints(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(_violations(hospital.table(table.name), table) for table in DATABASE_TABLES)
 
 
-def require_constraints(spark: SparkSession, source: Source) -> None:
-    """Raise ``CheckFailed`` if any table has a repeated id or lacks a required value."""
-    broken = check_constraints(spark, source).where(F.col("repeated_ids") + F.col("incomplete_rows") > 0)
-    require_none(broken, "Tables break their constraints")
+def require_constraints(hospital: Hospital, tables: Sequence[Table]) -> None:
+    """Raise ``CheckFailed`` if any of the tables has a repeated id or lacks a required value."""
+    counts = union_all(_violations(hospital.read(table), table) for table in tables)
+    require_none(counts.where(F.col("repeated_ids") + F.col("incomplete_rows") > 0), "Tables break their constraints")
 
 
 def _violations(rows: DataFrame, table: Table) -> DataFrame:

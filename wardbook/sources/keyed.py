@@ -49,7 +49,7 @@ class KeyedTable:
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
         """Combine ``rows`` with the stored rows of the same keys."""
-        if not draft.folders(self.settled):
+        if self.settled not in draft or not draft.folders(self.settled):
             self.load(draft, self.combine(rows))
             return
         draft.append(self.waiting, self._sharded(self.combine(rows)), ["shard"])
