@@ -1,19 +1,28 @@
 """Snapshots: what they hold, which files a refresh touches, and what a failed refresh leaves behind."""
 
 from datetime import date
+from shutil import copytree
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import change, hospital_of
 from tests.comparing import assert_same_rows, plan_of, rows_of, run_spec
 from wardbook import CheckFailed, Hospital, Store
-from wardbook.plans.views import all_views, view_revenue_lines
+from wardbook.plans.views import ADMISSIONS, APPOINTMENTS, REVENUE, TO_COLLECT, all_views, view_revenue_lines
 from wardbook.refresh.clock_values import CLOCK_VALUES, refresh_clock_changes
-from wardbook.refresh.incremental import refresh_revenue_incremental, refresh_to_collect_window
+from wardbook.refresh.incremental import (
+    refresh_operations_incremental,
+    refresh_revenue_incremental,
+    refresh_to_collect_window,
+)
 from wardbook.refresh.run_log import run_history
 from wardbook.refresh.scorecard import executive_monthly_scorecard
-from wardbook.refresh.snapshot import REVENUE, TO_COLLECT, import_revenue_period, refresh_daily_snapshot
+from wardbook.refresh.snapshot import import_revenue_period, refresh_daily_snapshot
 from wardbook.refresh.star import DIMENSION_KEYS, build_star_schema
+from wardbook.sources.files import materialize
+from wardbook.sources.store import Version
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in range(1, 5))
 
@@ -58,8 +67,34 @@ def test_a_view_that_multiplies_rows_is_not_published(spark, tmp_path):
     assert "differs from its source" in run_history(store).first().error
 
 
+@pytest.mark.parametrize("column", ["net_amount", "action_id"])
+def test_a_source_that_lacks_a_column_fails_the_refresh_and_keeps_the_snapshot(spark, awkward_source, tmp_path, column):
+    source, store = copytree(awkward_source, tmp_path / "source"), Store(spark, tmp_path / "target")
+    import_revenue_period(spark, source, store.path)
+    published, lines = store.current().tables, source / "bill_services.parquet"
+    pq.write_table(pq.read_table(lines).drop_columns(column), lines)
+    with pytest.raises(CheckFailed, match=column):
+        refresh_daily_snapshot(spark, source, store.path)
+    assert store.current().tables == published and run_history(store).first().status == "failed"
+
+
+def test_without_broadcasts_a_refresh_reads_the_bill_lines_three_times(spark, settings, moving_bill, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows_read, lines = spark.sparkContext.accumulator(0), moving_bill.bill_services.coalesce(1)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    watched = moving_bill.replacing(bill_services=lines.mapInArrow(counting, lines.schema))
+    refresh_daily_snapshot(spark, watched, tmp_path)
+    assert rows_read.value == 3 * lines.count()
+
+
 def test_an_import_reads_only_its_months_and_columns(spark, moving_bill, tmp_path):
-    imported = import_revenue_period(spark, moving_bill, tmp_path, FEBRUARY, date(2024, 2, 10), ["id"])
+    import_revenue_period(spark, moving_bill, tmp_path)
+    imported = import_revenue_period(spark, tmp_path / "no source", tmp_path, FEBRUARY, date(2024, 2, 10), ["id"])
     assert rows_of(imported) == [(2,), (3,)]
     assert all("month=2024-02-01" in file for file in imported.inputFiles())
     assert "ReadSchema: struct<id:bigint,billing_date:date>" in plan_of(imported)
@@ -81,6 +116,53 @@ def test_incremental_refresh_rewrites_only_the_months_that_differ(spark, moving_
     assert store.current().tables == refreshed
 
 
+def test_without_a_new_extract_no_payload_is_parsed_and_no_month_opened(spark, moving_bill, tmp_path, monkeypatch):
+    refresh_revenue_incremental(spark, moving_bill, tmp_path)
+    opened, read = [], Version.read
+    monkeypatch.setattr(Version, "read", lambda self, name, **part: opened.append(name) or read(self, name, **part))
+    unreadable = materialize(moving_bill.change_feed).withColumn("payload", F.raise_error("a payload was read"))
+    report = refresh_revenue_incremental(spark, moving_bill.replacing(change_feed=unreadable), tmp_path)
+    assert rows_of(report, "month", "lines_before", "lines_after") == [(JANUARY, 1, 1), (MARCH, 1, 1), (APRIL, 2, 2)]
+    assert REVENUE not in opened
+
+
+def test_after_a_full_refresh_the_extracts_are_applied_again(spark, moving_bill, tmp_path):
+    refresh_revenue_incremental(spark, moving_bill, tmp_path)
+    refresh_daily_snapshot(spark, moving_bill, tmp_path)
+    report = refresh_revenue_incremental(spark, moving_bill, tmp_path)
+    assert rows_of(report, "lines_before", "lines_after") == [(0, 2), (1, 1), (1, 1), (2, 0)]
+
+
+def test_operations_follow_the_feed_and_the_clock_and_leave_other_months_alone(spark, tmp_path, stopping):
+    closed = {"admission_date": "2024-01-02", "discharge_date": "2024-01-05"}
+    stays = [closed, {"admission_date": "2024-02-20"}]
+    bookings = [{"status": 3, "appointment_date": str(JANUARY)}, {"status": 1, "appointment_date": "2024-03-20"}]
+    feed = [change(1, "admissions", "D", 3), change(2, "admissions", "U", 1, **closed)]
+    feed.append(change(3, "appointments", "X", 1))
+    hospital = hospital_of(spark, admissions=[*stays, {}], appointments=bookings, change_feed=feed)
+    store = Store(spark, tmp_path)
+    with stopping(tmp_path, version=2):
+        refresh_operations_incremental(spark, hospital, tmp_path, APRIL)
+    first = store.current()
+
+    assert rows_of(refresh_operations_incremental(spark, hospital, tmp_path, APRIL)) == [
+        (ADMISSIONS, None, 1, 0, 0, 0, 1),
+        (ADMISSIONS, JANUARY, 1, 1, 3, 3, 0),
+        (ADMISSIONS, FEBRUARY, 1, 1, 19, 41, 1),
+        (APPOINTMENTS, JANUARY, 1, 1, 0, 0, 0),
+        (APPOINTMENTS, MARCH, 1, 1, 0, 1, 1),
+    ]
+    second = store.current()
+    rebuilt = all_views(spark, hospital_of(spark, admissions=stays, appointments=bookings), APRIL)
+    for name in (ADMISSIONS, APPOINTMENTS):
+        assert_same_rows(second.read(name).drop("month"), rebuilt[name])
+        assert second.folders(name, month=[JANUARY]) == first.folders(name, month=[JANUARY])
+    assert rows_of(second.read("rejected_changes"), "change_id", "verdict") == [(3, "unknown_op")]
+
+    refresh_operations_incremental(spark, hospital, tmp_path, APRIL)
+    assert store.current().tables == second.tables
+
+
 def test_incremental_refreshes_over_a_growing_feed_equal_a_full_rebuild(spark, awkward_source, tmp_path):
     hospital = Hospital.from_folder(spark, awkward_source)
     first_week = hospital.change_feed.where("extract_date < '2024-03-18'")

@@ -1,60 +1,116 @@
 """Refreshing some months of a snapshot and leaving the files of the others alone."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.dates import months_covering
+from wardbook.clock import TODAY
+from wardbook.functions import rules
+from wardbook.functions.columns import count_total, decode, first_match
+from wardbook.functions.dates import month_of, months_covering
+from wardbook.functions.money import total
+from wardbook.loads.extracts import as_changed, changed_ids, changes_in, merge_extracts, pending_extracts
 from wardbook.loads.mirror import apply_changes, winning_changes
 from wardbook.operators.checks import compare_totals
-from wardbook.operators.skew import lookup
-from wardbook.plans import facts
-from wardbook.plans.views import view_amount_to_collect, view_revenue_lines
-from wardbook.refresh.snapshot import BY_MONTH, REVENUE, TO_COLLECT, with_month
+from wardbook.operators.ranges import IdSet
+from wardbook.operators.relational import union_all
+from wardbook.plans import facts, views
+from wardbook.plans.views import REVENUE, TO_COLLECT
+from wardbook.refresh.snapshot import (
+    BY_MONTH,
+    MONTHLY_TOTALS,
+    VIEW_DAYS,
+    in_months,
+    replace_months,
+    snapshot_with,
+    with_month,
+)
 from wardbook.session import run_together
 from wardbook.sources.feed import table_changes
 from wardbook.sources.files import materialize, staging
 from wardbook.sources.hospital import Hospital, Source, open_hospital
-from wardbook.sources.schemas import BILL_LINES, STATEMENTS, Table
-from wardbook.sources.store import Draft, Target, open_store
+from wardbook.sources.schemas import ADMISSIONS, APPOINTMENTS, BILL_LINES, STATEMENTS
+from wardbook.sources.store import Draft, Target, Version, open_store
 
 RECENT_MONTHS = tuple(months_covering(date(2024, 1, 1), date(2024, 4, 30)))
 
+_BILLING_TABLES = (STATEMENTS, BILL_LINES)
+# The views that change as time passes, each with its table and the rule that depends on the day.
+_OPERATIONS = {
+    views.ADMISSIONS: (ADMISSIONS, rules.length_of_stay),
+    views.APPOINTMENTS: (APPOINTMENTS, rules.is_no_show),
+}
+
 
 def refresh_revenue_incremental(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Apply the feed's statement and line changes to the revenue snapshot, and compare months before and after.
+    """Apply the new extracts' statement and line changes to the revenue snapshot, and compare months before and after.
 
     Only changed lines and the lines of changed statements are recomputed. Only the months whose rows then differ
-    are rewritten: both the one a line leaves and the one it enters. The result equals a full rebuild, provided
-    that the source has changed in no other way since the snapshot. A snapshot is written first if there is none.
+    are rewritten: both the one a line leaves and the one it enters. Without a new extract, no payload is parsed and
+    no month opened. The result equals a full rebuild, provided that the source has changed in no other way since the
+    snapshot. A snapshot is written first if there is none.
     """
     hospital = open_hospital(spark, source)
     store = open_store(spark, target, "snapshot")
-    with staging(spark) as stage:
-        _, line_changes, statement_changes = run_together(
-            spark,
-            lambda: store.start_with(REVENUE, with_month(view_revenue_lines(spark, hospital), REVENUE), BY_MONTH),
-            lambda: stage(_feed_winners(hospital, BILL_LINES)),
-            lambda: stage(_feed_winners(hospital, STATEMENTS)),
-        )
-        changed_statements = statement_changes.select(F.col("id").alias("statement_id"))
-        on_changed_statements = lookup(hospital.bill_services, changed_statements, ["statement_id"], "left_semi")
-        lines = stage(apply_changes(on_changed_statements, line_changes))
-        changed = hospital.replacing(patient_statement=apply_changes(hospital.patient_statement, statement_changes))
-        fresh = stage(with_month(view_revenue_lines(spark, facts.around_lines(lines, changed)), REVENUE))
-
-        before = store.read(REVENUE)
-        with store.publishing() as draft:
-            _exchange_lines(draft, lines.select("id").unionByName(line_changes.select("id")), fresh)
-
-    return compare_totals(before, store.read(REVENUE), BY_MONTH, "net_amount").select(
-        "month",
-        F.col("source_rows").alias("lines_before"),
-        F.col("source_amount").alias("net_before"),
-        F.col("view_rows").alias("lines_after"),
-        F.col("view_amount").alias("net_after"),
+    earlier = snapshot_with(store, hospital, [REVENUE])
+    with store.publishing() as draft, staging(spark) as stage:
+        if extracts := pending_extracts(draft, hospital.change_feed, _BILLING_TABLES):
+            changes = stage(changes_in(extracts, hospital.change_feed, _BILLING_TABLES))
+            lines, bills, _ = run_together(
+                spark,
+                lambda: IdSet(changed_ids(changes, BILL_LINES)),
+                lambda: IdSet(changed_ids(changes, STATEMENTS)),
+                lambda: merge_extracts(draft, extracts, changes, _BILLING_TABLES),
+            )
+            stale, fresh = run_together(
+                spark,
+                lambda: stage(_stored_revenue(earlier, as_changed(earlier, hospital, _BILLING_TABLES), lines, bills)),
+                lambda: _current_revenue(as_changed(draft, hospital, _BILLING_TABLES), lines, bills, stage),
+            )
+            _exchange_rows(draft, REVENUE, stale, fresh)
+    report = _before_and_after(earlier, draft, [REVENUE])
+    report = report.select("month", "rows_before", "total_before", "rows_after", "total_after")
+    return report.toDF("month", "lines_before", "net_before", "lines_after", "net_after")
+
+
+def refresh_operations_incremental(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    today: date = date(2024, 4, 15),
+    first_snapshot_day: date = TODAY,
+) -> DataFrame:
+    """Bring the snapshot's admissions and appointments up to date with the new extracts and with ``today``.
+
+    Rows change even without a change in the feed, as open stays lengthen and bookings become no-shows. Only months with
+    ``changed_rows`` are rewritten; these are the ids that enter, leave or differ. The totals are days of stay and
+    no-shows. If the snapshot lacks the two views, they are first written for ``first_snapshot_day``.
+    """
+    hospital = open_hospital(spark, source)
+    store = open_store(spark, target, "snapshot")
+    earlier = snapshot_with(store, hospital, list(_OPERATIONS), first_snapshot_day)
+    tables, changed_rows = [table for table, _ in _OPERATIONS.values()], {}
+    with store.publishing() as draft, staging(spark) as stage:
+        extracts = pending_extracts(draft, hospital.change_feed, tables)
+        changes = changes_in(extracts, hospital.change_feed, tables)
+        if extracts:
+            merge_extracts(draft, extracts, changes := stage(changes), tables)
+        current = as_changed(draft, hospital, tables)
+        for name, (table, rule) in _OPERATIONS.items():
+            stored_day = date.fromisoformat(draft.notes[VIEW_DAYS][name])
+            if table.name in extracts or stored_day != today:
+                aged = current.read(table).where(~rule(stored_day).eqNullSafe(rule(today))).select("id")
+                ids = IdSet(stage(aged.union(changed_ids(changes, table))))
+                fresh = with_month(ids.matching(views.view_builders(spark, current, today)[name]()), name)
+                counts = _exchange_rows(draft, name, ids.matching(earlier.read(name)), stage(fresh))
+                changed_rows[name] = first_match((in_months([month]), count) for month, count in counts.items())
+                draft.notes[VIEW_DAYS][name] = today.isoformat()
+    return _before_and_after(earlier, draft, list(_OPERATIONS)).select(
+        *("view_name", "month", "rows_before", "rows_after"),
+        *(F.col(name).cast("bigint") for name in ("total_before", "total_after")),
+        F.zeroifnull(decode("view_name", changed_rows).cast("bigint")).alias("changed_rows"),
     )
 
 
@@ -70,14 +126,14 @@ def refresh_to_collect_window(
     store = open_store(spark, target, "snapshot")
     _, changes = run_together(
         spark,
-        lambda: store.start_with(TO_COLLECT, with_month(view_amount_to_collect(spark, hospital), TO_COLLECT), BY_MONTH),
-        lambda: materialize(_feed_winners(hospital, STATEMENTS)),
+        lambda: snapshot_with(store, hospital, [TO_COLLECT]),
+        lambda: materialize(winning_changes(table_changes(hospital.change_feed, STATEMENTS), STATEMENTS)),
     )
     changed = hospital.replacing(patient_statement=apply_changes(hospital.patient_statement, changes))
-    current = with_month(view_amount_to_collect(spark, changed), TO_COLLECT)
+    current = with_month(views.view_amount_to_collect(spark, changed), TO_COLLECT)
     window = [day.replace(day=1) for day in months]
     with store.publishing() as draft:
-        draft.replace_partitions(TO_COLLECT, current.where(F.col("month").isin(window)), month=window)
+        replace_months(draft, TO_COLLECT, current.where(in_months(window)), window)
 
     return compare_totals(current, store.read(TO_COLLECT), BY_MONTH, "total_to_collect").select(
         "month",
@@ -88,19 +144,40 @@ def refresh_to_collect_window(
     )
 
 
-def _feed_winners(hospital: Hospital, table: Table) -> DataFrame:
-    return winning_changes(table_changes(hospital.change_feed, table), table)
+def _stored_revenue(snapshot: Version, before: Hospital, lines: IdSet, bills: IdSet) -> DataFrame:
+    """The touched lines as the snapshot has them. Their statements, as they were, tell which months to open."""
+    held_by = IdSet(lines.matching(before.bill_services).select("statement_id").union(bills.named("statement_id")))
+    months = held_by.matching(facts.issued_statements(before), "statement_id").select(month_of("billing_date"))
+    stored = snapshot.read(REVENUE, month=[month for (month,) in months.distinct().collect()])
+    return facts.touched_lines(stored, lines, bills)
 
 
-def _exchange_lines(draft: Draft, ids: DataFrame, fresh: DataFrame) -> None:
-    """Put ``fresh`` in place of the stored revenue lines with these ``ids``."""
-    months = _months_that_differ(draft.read(REVENUE).join(ids, "id", "left_semi"), fresh)
-    if months:
-        kept = draft.read(REVENUE, month=months).join(ids, "id", "left_anti")
-        draft.replace_partitions(REVENUE, fresh.where(F.col("month").isin(months)).unionByName(kept), month=months)
+def _current_revenue(after: Hospital, lines: IdSet, bills: IdSet, stage: Callable) -> DataFrame:
+    touched = stage(facts.touched_lines(after.bill_services, lines, bills))
+    view = views.view_revenue_lines(touched.sparkSession, facts.around_lines(touched, after))
+    return stage(with_month(view, REVENUE))
+
 
+def _exchange_rows(draft: Draft, view_name: str, stale: DataFrame, fresh: DataFrame) -> dict[date | None, int]:
+    """Put ``fresh`` rows in place of the ``stale`` ones, and return how many ids differ in each month.
 
-def _months_that_differ(stale: DataFrame, fresh: DataFrame) -> list[date]:
-    """Lines are unique on each side, so one that occurs only once in both together has changed."""
+    Ids are unique on each side, so a row that occurs only once in both together has changed.
+    """
     unmatched = stale.unionByName(fresh).groupBy(fresh.columns).count().where(F.col("count") == 1)
-    return [month for (month,) in unmatched.select("month").distinct().collect()]
+    months = dict(unmatched.groupBy("month").agg(F.count_distinct("id")).collect())
+    if months:
+        kept = draft.read(view_name, month=months).join(stale.select("id"), "id", "left_anti")
+        replace_months(draft, view_name, fresh.where(in_months(months)).unionByName(kept), months)
+    return months
+
+
+def _before_and_after(earlier: Version, later: Version, view_names: Sequence[str]) -> DataFrame:
+    """Each month's rows and total in two versions, from the totals that are kept with them."""
+    sides = {"before": earlier, "after": later}
+    stacked = union_all(
+        version.read(MONTHLY_TOTALS).withColumnsRenamed({"row_count": f"rows_{side}", "total": f"total_{side}"})
+        for side, version in sides.items()
+    )
+    rows = (count_total(f"rows_{side}").alias(f"rows_{side}") for side in sides)
+    totals = (total(f"total_{side}").alias(f"total_{side}") for side in sides)
+    return stacked.where(F.col("view_name").isin(*view_names)).groupBy("view_name", "month").agg(*rows, *totals)

@@ -1,43 +1,57 @@
 """A record of every refresh, kept apart from the snapshot so that failures are recorded too."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from datetime import date, datetime, timezone
+from datetime import date, datetime
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame
 
+from wardbook.clock import in_utc
 from wardbook.operators.relational import last_per_key
 from wardbook.sources import files
 from wardbook.sources.store import Store
 
 _FOLDER = "runs"
-_SCHEMA = "run_id string, today date, step int, status string, recorded_at timestamp, error string"
+_SCHEMA = "run_id string, instant timestamp, today date, step int, status string, recorded_at timestamp, error string"
+
+# Takes the message that a run has failed, and gets it to someone.
+Notify = Callable[[str], None]
 
 
 @contextmanager
-def recorded_run(store: Store, today: date) -> Iterator[None]:
-    """Record that a run started, and then whether it succeeded or failed."""
-    run_id = files.unique_name("run")
+def recorded_run(
+    store: Store, today: date, instant: datetime | None = None, notify: Notify | None = None
+) -> Iterator[SimpleNamespace]:
+    """Record that a run started, and then that it failed or its ``outcome``, which the block may change."""
+    run_id, started = files.unique_name("run"), in_utc(instant)
 
     def record(step: int, status: str, error: str | None = None) -> None:
         entry = {
             "run_id": run_id,
+            "instant": started.isoformat(),
             "today": today.isoformat(),
             "step": step,
             "status": status,
-            "recorded_at": datetime.now(timezone.utc).isoformat(),
+            "recorded_at": in_utc().isoformat(),
             "error": error,
         }
         files.create_text(store.spark, files.child(store.path, _FOLDER, f"{run_id}_{step}.json"), json.dumps(entry))
 
-    record(1, "started")
+    run = SimpleNamespace(outcome="succeeded")
     try:
-        yield
+        record(1, "started")
+        yield run
     except Exception as error:
-        record(2, "failed", f"{type(error).__name__}: {error}")
+        reason = f"{type(error).__name__}: {error}"
+        try:
+            record(2, "failed", reason)
+        finally:
+            if notify:
+                notify(f"The refresh of {store.path} for {today} failed. {reason}")
         raise
-    record(2, "succeeded")
+    record(2, run.outcome)
 
 
 def run_history(store: Store) -> DataFrame:

@@ -1,53 +1,49 @@
-"""The daily snapshot of all views, and reading part of it back."""
+"""The stored snapshot that reports read: all views by month, with their control totals."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.clock import TODAY
-from wardbook.functions.dates import month_of, months_covering
+from wardbook.functions import rules
+from wardbook.functions.codes import StatementStatus
+from wardbook.functions.dates import month_of
+from wardbook.functions.money import MONEY, total
+from wardbook.loads.extracts import forget_changes
 from wardbook.operators.checks import require_equal
 from wardbook.operators.relational import union_all
-from wardbook.plans.views import all_views, view_revenue_lines
-from wardbook.quality.eligibility import ORIGINS
+from wardbook.plans import facts, view_columns
+from wardbook.plans.views import ONE_CASHIER, REVENUE, TO_COLLECT, view_builders
+from wardbook.quality.eligibility import ORIGINS, expected_totals
 from wardbook.refresh.run_log import recorded_run
-from wardbook.session import run_together
-from wardbook.sources.hospital import Source, open_hospital
-from wardbook.sources.store import Store, Target, Version, open_store
+from wardbook.session import cached, run_together
+from wardbook.sources.hospital import Hospital, Source, open_hospital
+from wardbook.sources.schemas import BEDS, FEED_TABLES
+from wardbook.sources.store import Draft, Store, Target, Version, open_store
 
-REVENUE = "view_revenue_lines"
-TO_COLLECT = "view_amount_to_collect"
-CONTENTS = "totals_at_last_full_refresh"
+MONTHLY_TOTALS = "monthly_totals"
+VIEW_DAYS = "view_days"
 BY_MONTH = ("month",)
 
 
 def refresh_daily_snapshot(
     spark: SparkSession, source: Source, target: Target = None, today: date = TODAY
 ) -> DataFrame:
-    """Rebuild all seven views by month, check them against the source, and replace the snapshot in one step.
+    """Rebuild all views by month, check them against the source, and replace the snapshot in one step.
 
-    Until then readers see the previous snapshot, and they keep seeing it if the run fails. Returns the stored
-    row count and amount per view and month.
+    Until then readers see the previous snapshot, and they keep seeing it if the run fails. Changes that other
+    refreshes had merged from the feed go with it. Returns the stored row count and amount per month of the seven views.
     """
-    hospital = open_hospital(spark, source)
     store = open_store(spark, target, "snapshot")
     with recorded_run(store, today), store.publishing() as draft:
-        in_source = union_all(
-            origin.expected_totals(hospital).select(F.lit(name).alias("view_name"), "*")
-            for name, origin in ORIGINS.items()
-        )
-        views = all_views(spark, hospital, today)
-        writes = (partial(draft.replace, name, with_month(view, name), BY_MONTH) for name, view in views.items())
-        expected, *_ = run_together(spark, in_source.where(F.col("row_count") > 0).collect, *writes)
-
-        draft.replace(CONTENTS, _monthly_totals(draft))
-        stored = draft.read(CONTENTS).groupBy("view_name").sum("row_count", "amount").collect()
-        require_equal(sorted(stored), sorted(expected), "The snapshot differs from its source")
-        draft.notes["today"] = today.isoformat()
-    return store.read(CONTENTS)
+        forget_changes(draft, FEED_TABLES)
+        rebuild_snapshot(draft, open_hospital(spark, source), today)
+    is_money = F.col("view_name").isin([name for name, origin in ORIGINS.items() if origin.amount])
+    totals = draft.read(MONTHLY_TOTALS).where(F.col("view_name") != ONE_CASHIER)
+    return totals.select("view_name", "month", "row_count", F.when(is_money, F.col("total")).alias("amount"))
 
 
 def import_revenue_period(
@@ -59,15 +55,35 @@ def import_revenue_period(
     columns: Sequence[str] = ("id", "billing_date", "section_id", "payer_id", "net_amount"),
 ) -> DataFrame:
     """A few columns of one period's revenue lines, from the snapshot. It is written first if there is none."""
-    store = open_store(spark, target, "snapshot")
-    store.start_with(REVENUE, with_month(view_revenue_lines(spark, source), REVENUE), BY_MONTH)
-    return read_period(store, REVENUE, first_day, last_day).select(*columns)
+    snapshot = snapshot_with(open_store(spark, target, "snapshot"), source, [REVENUE])
+    return read_period(snapshot, REVENUE, first_day, last_day).select(*columns)
+
+
+def rebuild_snapshot(draft: Draft, hospital: Hospital, today: date) -> None:
+    """Write every view and the beds, and raise ``CheckFailed`` unless the stored totals are those of the source."""
+    expected, _ = run_together(
+        draft.spark,
+        lambda: expected_totals(hospital, today).where(F.col("row_count") > 0).collect(),
+        lambda: _write_tables(draft, hospital, [*ORIGINS, BEDS.name], today),
+    )
+    stored = draft.read(MONTHLY_TOTALS).groupBy("view_name").sum("row_count", "total").collect()
+    require_equal(sorted(stored), sorted(expected), "The snapshot differs from its source")
 
 
-def read_period(store: Store, view_name: str, first_day: date, last_day: date) -> DataFrame:
-    """A stored view's rows from ``first_day`` to ``last_day``. Other months' files are not even listed."""
-    rows = store.read(view_name, month=months_covering(first_day, last_day))
-    return rows.where(F.col(ORIGINS[view_name].day).between(first_day, last_day))
+def snapshot_with(store: Store, source: Source, names: Sequence[str], today: date = TODAY) -> Version:
+    """The published snapshot. The source is read only to add those of the named tables that it lacks."""
+    with store.publishing() as draft:
+        if missing := [name for name in names if name not in draft]:
+            _write_tables(draft, open_hospital(store.spark, source), missing, today)
+    return draft
+
+
+def read_period(snapshot: Version, view_name: str, first_day: date | None, last_day: date) -> DataFrame:
+    """A stored view's rows up to ``last_day``, from ``first_day`` if given. Other months' files are not even listed."""
+    day, first_month = F.col(ORIGINS[view_name].day), first_day.replace(day=1).isoformat() if first_day else ""
+    stored = {folder.rpartition("month=")[2] for folder in snapshot.folders(view_name)}
+    rows = snapshot.read(view_name, month=[month for month in stored if first_month <= month <= last_day.isoformat()])
+    return rows.where(day.between(first_day, last_day) if first_day else day <= last_day)
 
 
 def with_month(view: DataFrame, view_name: str) -> DataFrame:
@@ -75,10 +91,53 @@ def with_month(view: DataFrame, view_name: str) -> DataFrame:
     return view.withColumn("month", month_of(ORIGINS[view_name].day))
 
 
-def _monthly_totals(snapshot: Version) -> DataFrame:
-    def amounts(name: str, amount: str | None) -> DataFrame:
-        money = [F.col(amount).alias("amount")] if amount else []
-        return snapshot.read(name).select(F.lit(name).alias("view_name"), "month", *money)
-
-    stacked = union_all(amounts(name, origin.amount) for name, origin in ORIGINS.items())
-    return stacked.groupBy("view_name", "month").agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount"))
+def in_months(months: Collection[date | None]) -> Column:
+    """Whether a row lies in one of the months, among which null is one. Never null itself."""
+    return F.when(F.col("month").isNull(), None in months).otherwise(F.col("month").isin(list(filter(None, months))))
+
+
+def replace_months(draft: Draft, view_name: str, rows: DataFrame, months: Collection[date | None]) -> None:
+    """Put ``rows`` in place of some months of a view, and measure just those anew."""
+    draft.replace_partitions(view_name, rows, month=months)
+    others = draft.read(MONTHLY_TOTALS).where((F.col("view_name") != view_name) | ~in_months(months))
+    draft.replace(MONTHLY_TOTALS, others.union(_monthly_totals({view_name: draft.read(view_name, month=months)})))
+
+
+def _write_tables(draft: Draft, hospital: Hospital, names: Sequence[str], today: date) -> None:
+    builders = view_builders(draft.spark, hospital, today)
+
+    def write(name: str, rows: DataFrame) -> None:
+        draft.replace(name, with_month(rows, name), BY_MONTH)
+
+    def write_from_one_join() -> None:
+        """Issued statements are live, so both views of the bill lines are parts of the same join."""
+        issued, owed = F.col("statement_status") == StatementStatus.ISSUED, rules.is_patient_paid()
+        lines = facts.billable_lines(hospital).drop("action_id", "status", "created_date")
+        joined = facts.on_statements(lines, facts.live_statements(hospital).drop("statement_patient_id"), hospital)
+        with cached(joined.where(issued | owed)) as both:
+            revenue = facts.with_revenue_type(both.where(issued), hospital).select(view_columns.revenue_lines())
+            to_collect = both.where(owed).select(view_columns.amount_to_collect())
+            run_together(draft.spark, partial(write, REVENUE, revenue), partial(write, TO_COLLECT, to_collect))
+
+    steps = {name: lambda name=name: write(name, builders[name]()) for name in names if name in builders}
+    views = list(steps)
+    if REVENUE in steps and steps.pop(TO_COLLECT, None):
+        steps[REVENUE] = write_from_one_join
+    if BEDS.name in names:
+        steps[BEDS.name] = lambda: draft.replace(BEDS.name, hospital.beds)
+    run_together(draft.spark, *steps.values())
+
+    written = run_together(draft.spark, *(partial(draft.read, name) for name in views))
+    totals = [_monthly_totals(dict(zip(views, written)))] if views else []
+    if MONTHLY_TOTALS in draft:
+        totals.append(draft.read(MONTHLY_TOTALS).where(~F.col("view_name").isin(views)))
+    draft.replace(MONTHLY_TOTALS, union_all(totals))
+    draft.notes.setdefault(VIEW_DAYS, {}).update(dict.fromkeys(views, today.isoformat()))
+
+
+def _monthly_totals(views: dict[str, DataFrame]) -> DataFrame:
+    stacked = union_all(
+        rows.select(F.lit(name).alias("view_name"), "month", ORIGINS[name].summand().cast(MONEY).alias("summand"))
+        for name, rows in views.items()
+    )
+    return stacked.groupBy("view_name", "month").agg(F.count("*").alias("row_count"), total("summand").alias("total"))
