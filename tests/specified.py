@@ -16,6 +16,12 @@ SPECIFIED = {name: name for name in all_jobs() if name in spec_files()} | {
     "merge_statement_changes": "merged_statements",
     "merge_bill_line_changes": "bill_line_effects",
     "publish_view_layer": "patient_overview",
+    "publish_catalog_views": "view_descriptions",
+    "run_scheduled_refresh": "published_days",
+    "refresh_operations_incremental": "operations_before_and_after",
+    "serve_finance_pages": "finance_pages",
+    "serve_operations_pages": "operations_pages",
+    "explain_revenue_restatements": "revenue_restatements",
     "refresh_daily_snapshot": "snapshot_totals",
     "refresh_revenue_incremental": "revenue_before_and_after",
     "refresh_to_collect_window": "to_collect_drift",
