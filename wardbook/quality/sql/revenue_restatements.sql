@@ -11,7 +11,8 @@ WITH extracts AS (
     FROM patient_statement, days
     WHERE id NOT IN (SELECT row_id FROM winners WHERE source_table = 'patient_statement' AND winners.day = days.day)
     UNION ALL
-    SELECT day, row_id, (body ->> 'status')::INTEGER, coalesce(body ->> 'issue_date', body ->> 'created_date')::TIMESTAMP
+    SELECT
+        day, row_id, (body ->> 'status')::INTEGER, coalesce(body ->> 'issue_date', body ->> 'created_date')::TIMESTAMP
     FROM winners WHERE source_table = 'patient_statement' AND op <> 'D'
 ), lines AS (
     FROM days, bill_services

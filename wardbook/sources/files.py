@@ -96,7 +96,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path that all executors can reach, below the folder named by ``spark.checkpoint.dir``."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared and not spark.sparkContext.master.startswith("local"):
+    if not shared and spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that the whole cluster shares")
     return child(shared or _single_machine_folder(), unique_name(purpose))
 
