@@ -5,6 +5,9 @@ Each stage takes the session, the documents that the stage before kept, and the
 repeated rows and empty tables are treated as the operators describe.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,8 @@ from wardbook.llm.mixing import mix_sources, repeat_copies
 from wardbook.llm.near_duplicates import group_near_duplicates
 from wardbook.llm.quality import judge_quality
 from wardbook.llm.queries import SHARD_DIMENSIONS, SHARDS, SOURCE_WEIGHTS, read_table
-from wardbook.llm.sharding import assign_shards, stored_size
+from wardbook.llm.sharding import assign_shards, stored_size, write_shards
+from wardbook.session import build_session
 from wardbook.sources.files import materialize
 
 
@@ -68,6 +72,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir))
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and write a folder for each shard."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("target", help="new folder for the shards")
+    options = parser.parse_args(arguments)
+    write_shards(run(build_session(), options.corpus), options.target)
+
+
 def _exposing(docs: DataFrame, *names: str) -> Carrier:
     """Show an operator only the columns it needs, so that its results can replace none of the others."""
     return Carrier(docs, **{name: F.col(name) for name in names})
+
+
+if __name__ == "__main__":
+    main()

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import documents, edited, prose, words_of
 from wardbook.llm.queries import read_table
@@ -58,8 +58,9 @@ def test_the_mix_drops_and_repeats_documents_to_the_weights(after):
     assert words == pytest.approx({"a": total / 6, "b": total / 3, "c": total / 2}, rel=0.02)
 
 
-def test_a_run_shards_exactly_the_mix(spark, corpus, after):
-    sharded = run(spark, corpus)
+def test_a_run_writes_exactly_the_mix_as_shards(spark, corpus, after, tmp_path):
+    main([corpus, str(tmp_path / "shards")])
+    sharded = spark.read.parquet(str(tmp_path / "shards")).select(after["sharding"].columns)
     assert_same_rows(sharded, after["sharding"])
     assert_same_rows(sharded.drop("curve_index", "shard", "slot"), after["source_mixing"])
     assert len(set(rows_of(sharded, "shard", "slot"))) == sharded.count()
