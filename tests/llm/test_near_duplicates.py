@@ -9,6 +9,7 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, edited, in_order, lower_ascii, prose, tangled_texts, words_of
+from wardbook.llm import near_duplicates
 from wardbook.llm.components import component_roots
 from wardbook.llm.count_tree import CountTree, count_vectors, similar
 from wardbook.llm.frames import steps
@@ -76,6 +77,23 @@ def test_a_large_loose_family_over_many_tiles_loses_no_link(spark):
     assert found_groups(result) == expected
 
 
+def test_texts_that_share_a_template_without_being_similar_are_not_paired_up(spark, monkeypatch):
+    draw, placements, link = random.Random(6), [], near_duplicates._link_in_tiles
+
+    def counting(*arguments):
+        placements.append(arguments[-1].count())
+        return link(*arguments)
+
+    monkeypatch.setattr(near_duplicates, "_link_in_tiles", counting)
+    template = prose(draw, 104)
+    fillings = [" ".join(f"w{n}x{place}" for place in range(draw.randint(8, 24))) for n in range(400)]
+    rows = list(enumerate(f"{template} {filling}" for filling in [*fillings, fillings[0] + " more"]))
+    expected = groups_by_all_pairs(rows)
+    assert 100 < len({row[2] for row in expected}) < 300
+    assert found_groups(group_near_duplicates(documents(spark, rows), tile_shingles=4000)) == expected
+    assert sum(placements) < 2 * len(rows)
+
+
 def test_the_threshold_is_inclusive_and_each_group_has_one_representative(spark):
     words = [f"w{number}" for number in range(104)]
     other = [word.replace("w", "v") for word in words]

@@ -47,6 +47,15 @@ def steps(spark: SparkSession) -> Iterator[Stage]:
         yield stage
 
 
+def fair_share(rows: DataFrame, weight: str, most: int) -> int:
+    """How large a piece of a hot group may be: one task's part of all ``weight``, from a 32nd of ``most`` to all of it.
+
+    So a piece fits into memory, and more tasks mean smaller pieces.
+    """
+    total = rows.agg(F.sum(weight)).first()[0] or 0
+    return max(min(total // rows.sparkSession._jconf.numShufflePartitions(), most), most // 32, 1)
+
+
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
     """Share a value of bounded size with all tasks, along with the code of its classes."""
     return spark.sparkContext.broadcast(WithCode(value))

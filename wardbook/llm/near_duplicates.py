@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardbook.llm.batches import byte_lengths, numbers, packs
 from wardbook.llm.components import component_roots
 from wardbook.llm.count_tree import link_similar
-from wardbook.llm.frames import DOCUMENT_KEY, Carrier, Stage, keyed_text, steps, text_of
+from wardbook.llm.frames import DOCUMENT_KEY, Carrier, Stage, fair_share, keyed_text, steps, text_of
 from wardbook.llm.shingles import ShingleIndex
 from wardbook.llm.units import Bytes
 from wardbook.operators.skew import lookup
@@ -70,8 +70,9 @@ def group_near_duplicates(
         texts = stage(texts.withColumn("weight", F.shiftright(F.length("tokens"), 3) + _SET_WEIGHT))
         sets = texts.where(F.size("homes") > 0)
 
-        first_links = stage(link(_tiles_by_first_home(sets, tile_shingles, stage)))
-        further_links = link(_tiles_of_divided_homes(sets, first_links, tile_shingles, stage))
+        first_links = stage(link(_tiles_by_first_home(sets, fair_share(sets, "weight", tile_shingles), stage)))
+        visits = _hopeful_visits(sets, first_links, ratio, stage)
+        further_links = link(_tiles_of_divided_homes(sets, visits, tile_shingles, stage))
         roots = component_roots(first_links.union(further_links), stage)
         groups = materialize(_name_groups(members, texts, roots, stage))
     first_of_equals = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy("id")) == 1
@@ -101,29 +102,44 @@ def _tiles_by_first_home(sets: DataFrame, tile_shingles: int, stage: Stage) -> D
     return placed.select(*_SET, F.col("node").alias("label"), "home", F.explode(tiles).alias("tile"))
 
 
-def _tiles_of_divided_homes(sets: DataFrame, links: DataFrame, tile_shingles: int, stage: Stage) -> DataFrame:
-    """Tiles in which every pair of a home meets, unless ``links`` put both in its largest group.
+def _hopeful_visits(sets: DataFrame, links: DataFrame, threshold: Fraction, stage: Stage) -> DataFrame:
+    """Each set with the ``label`` of its group so far, once for every ``home`` in which it may have a partner.
 
-    The tiles of a home form a grid. Every set fills one column, and a set outside that group one row as well.
+    A pair has to meet only in the home of its first common shingle, and all that either has before it is not common.
+    So texts that fill one template in ways too different are sent away one by one, however many they are.
     """
-    labels = links.groupBy("node").agg(F.min("leader").alias("label"))
-    visits = stage(
-        sets.select("node", "weight", "homes")
-        .join(labels, "node", "left")
-        .select("node", "weight", F.coalesce("label", "node").alias("label"), F.explode("homes").alias("home"))
+    visits = sets.select("node", "n_shingles", "weight", F.inline(F.arrays_zip("homes", "skipped")))
+    visits = visits.withColumnRenamed("homes", "home")
+    least = stage(visits.groupBy("home").agg(F.min("skipped").alias("least")))
+    overlap, union = F.col("n_shingles") - F.col("skipped"), F.col("n_shingles") + F.col("least")
+    return stage(
+        lookup(visits, least, ["home"], spread_by="node")
+        .where(overlap * threshold.denominator >= union * threshold.numerator)
+        .join(links.groupBy("node").agg(F.min("leader").alias("label")), "node", "left")
+        .select("node", "weight", F.coalesce("label", "node").alias("label"), "home")
     )
-    divided = (
+
+
+def _tiles_of_divided_homes(sets: DataFrame, visits: DataFrame, tile_shingles: int, stage: Stage) -> DataFrame:
+    """Tiles in which every pair of a home's visitors meets, unless both are in its largest group.
+
+    The tiles of a home form a grid. Every set fills one column, and a set outside that group one row as well. Columns
+    are as narrow as keeps all tasks busy, but no lighter than the rows, of which each column gets a copy.
+    """
+    divided = stage(
         visits.groupBy("home", "label")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("home")
         .agg(
             F.max(F.struct("weight", "label"))["label"].alias("largest"),
-            F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("height"),
-            F.ceil(F.sum("weight") / tile_shingles).alias("width"),
+            F.sum("weight").alias("whole"),
+            (F.sum("weight") - F.max("weight")).alias("outside"),
         )
-        .where(F.col("height") > 0)
+        .where(F.col("outside") > 0)
     )
-    height, width = F.col("height"), F.col("width")
+    height = F.ceil(F.col("outside") / tile_shingles)
+    column_weight = F.greatest(F.col("outside") / height, F.lit(fair_share(divided, "whole", tile_shingles)))
+    width = F.ceil(F.col("whole") / column_weight)
     column, row = (F.pmod(F.xxhash64("node"), count) for count in (width, height))
     down = F.sequence(column, column + (height - 1) * width, width)
     across = F.sequence(row * width, (row + 1) * width - 1)

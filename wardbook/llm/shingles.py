@@ -43,8 +43,9 @@ class ShingleIndex:
     def describe(self, texts: DataFrame) -> DataFrame:
         """One row for each distinct ``digest`` of ``texts``, which also has ``text``.
 
-        It has a unique ``node`` number, ``n_shingles`` and the ``homes`` of the prefix, the most used first. If there
-        are any, ``tokens`` has the 64-bit hashes of all its shingles that another text may share.
+        It has a unique ``node`` number, ``n_shingles`` and the ``homes`` of the prefix, the most used first.
+        ``skipped`` says for each how many shingles come before its first. If there are any homes, ``tokens`` has the
+        64-bit hashes of all the text's shingles that another may share.
         """
         blocks = (
             texts.select("digest", "text")
@@ -61,7 +62,7 @@ class ShingleIndex:
         )
         return blocks.cogroup(replies.groupBy("block")).applyInArrow(
             lambda block, answers: self._describe_block(block, answers),
-            "digest binary, node long, n_shingles long, homes array<long>, tokens binary",
+            "digest binary, node long, n_shingles long, homes array<long>, skipped array<long>, tokens binary",
         )
 
     def sets(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,12 +114,14 @@ class ShingleIndex:
         # The prefix is all but the last (least overlap - 1) shingles, and a text's own shingles come first in it.
         least_overlap = -(-sizes * self.threshold.numerator // self.threshold.denominator)
         shared_in_prefix = np.where(sizes > 0, np.diff(offsets) - least_overlap + 1, 0)
-        home_lists = [[] for _ in sizes]
+        unshared = sizes - np.diff(offsets)
+        home_lists, skipped = [[] for _ in sizes], [[] for _ in sizes]
         for text in np.flatnonzero(shared_in_prefix > 0):
             own = slice(offsets[text], offsets[text + 1])
             prefix = np.argsort(ranks[own], kind="stable")[: shared_in_prefix[text]]
-            found, uses = np.unique(homes[own][prefix], return_counts=True)
-            home_lists[text] = found[np.argsort(-uses, kind="stable")].tolist()
+            found, firsts, uses = np.unique(homes[own][prefix], return_index=True, return_counts=True)
+            by_use = np.argsort(-uses, kind="stable")
+            home_lists[text], skipped[text] = found[by_use].tolist(), (unshared[text] + firsts[by_use]).tolist()
         travelling = tokens[shared[np.repeat(shared_in_prefix > 0, np.diff(offsets))]]
         return pa.table(
             {
@@ -126,6 +129,7 @@ class ShingleIndex:
                 "node": (rows["block"].to_numpy() << 32) + np.arange(len(sizes)),
                 "n_shingles": sizes,
                 "homes": pa.array(home_lists, pa.list_(pa.int64())),
+                "skipped": pa.array(skipped, pa.list_(pa.int64())),
                 "tokens": _packed(travelling, "<u8", np.diff(offsets) * (shared_in_prefix > 0)),
             }
         )
