@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.building import hospital_of
+from tests.building import change, hospital_of
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from wardbook import CheckFailed, Hospital
 from wardbook.plans import facts
@@ -44,6 +44,12 @@ def test_files_may_lack_only_columns_that_have_a_default(spark, tmp_path, file_f
         without("net_amount").table("bill_services")
 
 
+def test_a_column_may_be_kept_in_folder_names(spark, tmp_path):
+    feed = hospital_of(spark, change_feed=[change(1, "admissions", "I", 1)]).change_feed
+    feed.write.parquet(str(tmp_path / "change_feed.parquet"), partitionBy="extract_date")
+    assert_same_rows(Hospital.from_folder(spark, tmp_path).change_feed, feed)
+
+
 @pytest.mark.parametrize(
     "text", ["id,fund_id,staff_id,receipt_id\n1,one,1,1", "id,staff_id,fund_id,receipt_id\n1,1,1,1"]
 )

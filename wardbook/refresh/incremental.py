@@ -20,9 +20,9 @@ from wardbook.plans import facts, views
 from wardbook.plans.views import REVENUE, TO_COLLECT
 from wardbook.refresh.snapshot import (
     BY_MONTH,
-    MONTHLY_TOTALS,
     VIEW_DAYS,
     in_months,
+    monthly_totals,
     replace_months,
     snapshot_with,
     with_month,
@@ -175,7 +175,7 @@ def _before_and_after(earlier: Version, later: Version, view_names: Sequence[str
     """Each month's rows and total in two versions, from the totals that are kept with them."""
     sides = {"before": earlier, "after": later}
     stacked = union_all(
-        version.read(MONTHLY_TOTALS).withColumnsRenamed({"row_count": f"rows_{side}", "total": f"total_{side}"})
+        monthly_totals(version).withColumnsRenamed({"row_count": f"rows_{side}", "total": f"total_{side}"})
         for side, version in sides.items()
     )
     rows = (count_total(f"rows_{side}").alias(f"rows_{side}") for side in sides)

@@ -16,7 +16,7 @@ from wardbook.operators.relational import union_all
 from wardbook.plans.views import ONE_CASHIER, VISITS
 from wardbook.quality.eligibility import ORIGINS
 from wardbook.refresh.run_log import Notify, recorded_run
-from wardbook.refresh.snapshot import MONTHLY_TOTALS, rebuild_snapshot
+from wardbook.refresh.snapshot import monthly_totals, rebuild_snapshot
 from wardbook.sources.files import staging
 from wardbook.sources.hospital import Hospital, Source, open_hospital
 from wardbook.sources.schemas import FEED_TABLES
@@ -88,7 +88,7 @@ def _figures(draft: Draft, today: date) -> DataFrame:
     names = draft.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(ORIGINS))).alias("view_name"))
     visitors = draft.read(VISITS).agg(F.lit(VISITS).alias("view_name"), F.count_distinct("patient_id").alias("total"))
     return (
-        union_all([draft.read(MONTHLY_TOTALS), visitors, names])
+        union_all([monthly_totals(draft), visitors, names])
         .where(F.col("view_name") != ONE_CASHIER)
         .groupBy(F.lit(today).alias("today"), "view_name")
         .agg(count_total("row_count").alias("row_count"), total("total").alias("total"))

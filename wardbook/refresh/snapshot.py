@@ -2,8 +2,10 @@
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from decimal import Decimal
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,9 @@ from wardbook.clock import TODAY
 from wardbook.functions import rules
 from wardbook.functions.codes import StatementStatus
 from wardbook.functions.dates import month_of
-from wardbook.functions.money import MONEY, total
+from wardbook.functions.money import total
 from wardbook.loads.extracts import forget_changes
 from wardbook.operators.checks import require_equal
-from wardbook.operators.relational import union_all
 from wardbook.plans import facts, view_columns
 from wardbook.plans.views import ONE_CASHIER, REVENUE, TO_COLLECT, view_builders
 from wardbook.quality.eligibility import ORIGINS, expected_totals
@@ -24,10 +25,15 @@ from wardbook.sources.hospital import Hospital, Source, open_hospital
 from wardbook.sources.schemas import BEDS, FEED_TABLES
 from wardbook.sources.store import Draft, Store, Target, Version, open_store
 
-MONTHLY_TOTALS = "monthly_totals"
 VIEW_DAYS = "view_days"
 BY_MONTH = ("month",)
 
+# Noted with every version: by view and month, the row count and the control total as text.
+_TOTALS = "monthly_totals"
+_TOTALS_SCHEMA = pa.schema(
+    {"view_name": pa.string(), "month": pa.date32(), "row_count": pa.int64(), "total": pa.decimal128(22, 2)}
+)
+
 
 def refresh_daily_snapshot(
     spark: SparkSession, source: Source, target: Target = None, today: date = TODAY
@@ -42,7 +48,7 @@ def refresh_daily_snapshot(
         forget_changes(draft, FEED_TABLES)
         rebuild_snapshot(draft, open_hospital(spark, source), today)
     is_money = F.col("view_name").isin([name for name, origin in ORIGINS.items() if origin.amount])
-    totals = draft.read(MONTHLY_TOTALS).where(F.col("view_name") != ONE_CASHIER)
+    totals = monthly_totals(draft).where(F.col("view_name") != ONE_CASHIER)
     return totals.select("view_name", "month", "row_count", F.when(is_money, F.col("total")).alias("amount"))
 
 
@@ -63,11 +69,13 @@ def rebuild_snapshot(draft: Draft, hospital: Hospital, today: date) -> None:
     """Write every view and the beds, and raise ``CheckFailed`` unless the stored totals are those of the source."""
     expected, _ = run_together(
         draft.spark,
-        lambda: expected_totals(hospital, today).where(F.col("row_count") > 0).collect(),
+        lambda: expected_totals(hospital, today).collect(),
         lambda: _write_tables(draft, hospital, [*ORIGINS, BEDS.name], today),
     )
-    stored = draft.read(MONTHLY_TOTALS).groupBy("view_name").sum("row_count", "total").collect()
-    require_equal(sorted(stored), sorted(expected), "The snapshot differs from its source")
+    for name, *in_source in expected:
+        months = draft.notes[_TOTALS][name].values()
+        stored = [sum(rows for rows, _ in months), sum(Decimal(amount) for _, amount in months)]
+        require_equal(stored, in_source, f"In rows and total, the stored {name} differs from its source")
 
 
 def snapshot_with(store: Store, source: Source, names: Sequence[str], today: date = TODAY) -> Version:
@@ -86,6 +94,16 @@ def read_period(snapshot: Version, view_name: str, first_day: date | None, last_
     return rows.where(day.between(first_day, last_day) if first_day else day <= last_day)
 
 
+def monthly_totals(snapshot: Version) -> DataFrame:
+    """The ``row_count`` and control ``total`` per ``view_name`` and ``month``, as measured when each was written."""
+    rows = [
+        dict(zip(_TOTALS_SCHEMA.names, (name, date.fromisoformat(month) if month else None, count, Decimal(amount))))
+        for name, months in snapshot.notes[_TOTALS].items()
+        for month, (count, amount) in months.items()
+    ]
+    return snapshot.spark.createDataFrame(pa.Table.from_pylist(rows, _TOTALS_SCHEMA))
+
+
 def with_month(view: DataFrame, view_name: str) -> DataFrame:
     """Add the ``month`` by which the view is stored."""
     return view.withColumn("month", month_of(ORIGINS[view_name].day))
@@ -99,15 +117,19 @@ def in_months(months: Collection[date | None]) -> Column:
 def replace_months(draft: Draft, view_name: str, rows: DataFrame, months: Collection[date | None]) -> None:
     """Put ``rows`` in place of some months of a view, and measure just those anew."""
     draft.replace_partitions(view_name, rows, month=months)
-    others = draft.read(MONTHLY_TOTALS).where((F.col("view_name") != view_name) | ~in_months(months))
-    draft.replace(MONTHLY_TOTALS, others.union(_monthly_totals({view_name: draft.read(view_name, month=months)})))
+    totals = draft.notes[_TOTALS][view_name]
+    for month in months:
+        totals.pop(str(month or ""), None)
+    totals |= _measured(draft.read(view_name, month=months), view_name)
 
 
 def _write_tables(draft: Draft, hospital: Hospital, names: Sequence[str], today: date) -> None:
     builders = view_builders(draft.spark, hospital, today)
+    totals, days = (draft.notes.setdefault(note, {}) for note in (_TOTALS, VIEW_DAYS))
 
     def write(name: str, rows: DataFrame) -> None:
         draft.replace(name, with_month(rows, name), BY_MONTH)
+        totals[name], days[name] = _measured(draft.read(name), name), today.isoformat()
 
     def write_from_one_join() -> None:
         """Issued statements are live, so both views of the bill lines are parts of the same join."""
@@ -120,24 +142,13 @@ def _write_tables(draft: Draft, hospital: Hospital, names: Sequence[str], today:
             run_together(draft.spark, partial(write, REVENUE, revenue), partial(write, TO_COLLECT, to_collect))
 
     steps = {name: lambda name=name: write(name, builders[name]()) for name in names if name in builders}
-    views = list(steps)
     if REVENUE in steps and steps.pop(TO_COLLECT, None):
         steps[REVENUE] = write_from_one_join
     if BEDS.name in names:
         steps[BEDS.name] = lambda: draft.replace(BEDS.name, hospital.beds)
     run_together(draft.spark, *steps.values())
 
-    written = run_together(draft.spark, *(partial(draft.read, name) for name in views))
-    totals = [_monthly_totals(dict(zip(views, written)))] if views else []
-    if MONTHLY_TOTALS in draft:
-        totals.append(draft.read(MONTHLY_TOTALS).where(~F.col("view_name").isin(views)))
-    draft.replace(MONTHLY_TOTALS, union_all(totals))
-    draft.notes.setdefault(VIEW_DAYS, {}).update(dict.fromkeys(views, today.isoformat()))
 
-
-def _monthly_totals(views: dict[str, DataFrame]) -> DataFrame:
-    stacked = union_all(
-        rows.select(F.lit(name).alias("view_name"), "month", ORIGINS[name].summand().cast(MONEY).alias("summand"))
-        for name, rows in views.items()
-    )
-    return stacked.groupBy("view_name", "month").agg(F.count("*").alias("row_count"), total("summand").alias("total"))
+def _measured(stored: DataFrame, view_name: str) -> dict[str, list]:
+    months = stored.groupBy("month").agg(F.count("*"), total(ORIGINS[view_name].summand())).collect()
+    return {str(month or ""): [rows, str(amount)] for month, rows, amount in months}

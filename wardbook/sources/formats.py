@@ -1,6 +1,7 @@
 """Reading a table's files with its declared schema."""
 
 import json
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,18 +37,19 @@ def read_files(spark: SparkSession, path: str, table: Table, file_format: str) -
     rows = reader.load(path, schema=table.schema)
     # The public call would copy every file name into Python.
     listed = rows._jdf.inputFiles()
-    probed = {listed[0], listed[-1]} if len(listed) else ()
-    absent = {name for file in probed for name in table.left_to_default(_columns(spark, file, table, file_format))}
+    absent = set()
+    for uri in {listed[0], listed[-1]} if len(listed) else ():
+        in_folder_names = re.findall(r"/(\w+)=", uri)
+        absent |= table.left_to_default([*in_folder_names, *_columns(spark, unquote(uri), table, file_format)])
     if not absent:
-        return rows
+        return rows.select(table.columns)
     if file_format == "csv":
         present = StructType([field for field in table.schema if field.name not in absent])
         return table.conform(reader.load(path, schema=present))
     return table.conform(rows.withColumns({name: F.coalesce(name, F.lit(table.defaults[name])) for name in absent}))
 
 
-def _columns(spark: SparkSession, uri: str, table: Table, file_format: str) -> list[str]:
-    file = unquote(uri)
+def _columns(spark: SparkSession, file: str, table: Table, file_format: str) -> list[str]:
     if file_format == "parquet":
         return parquet_columns(spark, file)
     if file_format == "json":
