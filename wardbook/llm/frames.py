@@ -9,6 +9,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.functions.columns import ColumnOrName
 from wardbook.session import setting
 from wardbook.sources.files import staging
 
@@ -47,13 +48,15 @@ def steps(spark: SparkSession) -> Iterator[Stage]:
         yield stage
 
 
-def fair_share(rows: DataFrame, weight: str, most: int) -> int:
-    """How large a piece of a hot group may be: one task's part of all ``weight``, from a 32nd of ``most`` to all of it.
+def fair_share(rows: DataFrame, work: ColumnOrName, most: int, dimensions: int = 1) -> int:
+    """How large a piece of a hot group may be: one task's part of all ``work``, from a 32nd of ``most`` to all of it.
 
-    So a piece fits into memory, and more tasks mean smaller pieces.
+    So a piece fits into memory, and more tasks mean smaller pieces. Work on pairs has two ``dimensions``, and its
+    pieces are squares, whose side is returned.
     """
-    total = rows.agg(F.sum(weight)).first()[0] or 0
-    return max(min(total // rows.sparkSession._jconf.numShufflePartitions(), most), most // 32, 1)
+    total = rows.agg(F.sum(work)).first()[0] or 0
+    side = (total / rows.sparkSession._jconf.numShufflePartitions()) ** (1 / dimensions)
+    return max(min(int(side), most), most // 32, 1)
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:

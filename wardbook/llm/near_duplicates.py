@@ -123,8 +123,8 @@ def _hopeful_visits(sets: DataFrame, links: DataFrame, threshold: Fraction, stag
 def _tiles_of_divided_homes(sets: DataFrame, visits: DataFrame, tile_shingles: int, stage: Stage) -> DataFrame:
     """Tiles in which every pair of a home's visitors meets, unless both are in its largest group.
 
-    The tiles of a home form a grid. Every set fills one column, and a set outside that group one row as well. Columns
-    are as narrow as keeps all tasks busy, but no lighter than the rows, of which each column gets a copy.
+    The tiles of a home form a grid. Every set fills one column, and a set outside that group one row as well. Tiles
+    are square, which takes the fewest copies, and only as small as it takes to keep all tasks busy.
     """
     divided = stage(
         visits.groupBy("home", "label")
@@ -137,9 +137,9 @@ def _tiles_of_divided_homes(sets: DataFrame, visits: DataFrame, tile_shingles: i
         )
         .where(F.col("outside") > 0)
     )
-    height = F.ceil(F.col("outside") / tile_shingles)
-    column_weight = F.greatest(F.col("outside") / height, F.lit(fair_share(divided, "whole", tile_shingles)))
-    width = F.ceil(F.col("whole") / column_weight)
+    pairs = F.col("whole").cast("double") * F.col("outside")
+    side = max(fair_share(divided, "whole", tile_shingles), fair_share(divided, pairs, tile_shingles, dimensions=2))
+    height, width = (F.ceil(F.col(name) / side) for name in ("outside", "whole"))
     column, row = (F.pmod(F.xxhash64("node"), count) for count in (width, height))
     down = F.sequence(column, column + (height - 1) * width, width)
     across = F.sequence(row * width, (row + 1) * width - 1)
