@@ -22,6 +22,8 @@ LAYOUTS = {
     "page-wide form": "<form id=page><div class=menu>{menu}</div><div>{article}</div><footer>{short}</footer></form>",
     "anonymous": "<div class=a1><div>{short}</div>{menu}</div><div class=b2><div>{article}</div></div>"
     "<div class=c3>{menu}<div>{short}</div></div>",
+    "anonymous with comments": "<div class=d4><p>{long}</p></div>{menu}<div class=e5>{article}</div>"
+    "<div class=f6>{comments}</div><div class=g7><p>{long}</p></div>",
     "table": "<table><tr><td>{menu}</td><td>{article}</td></tr><tr><td>{menu}{short}</td></tr></table>",
 }
 INTERRUPTIONS = [
@@ -60,12 +62,12 @@ def test_held_out_pages_of_every_layout_give_exactly_their_article(spark, label_
     draw = random.Random(1)
     rows = [(n, *made_up_page(draw, layout)) for n, layout in enumerate([*LAYOUTS] * 40)]
     pages = spark.createDataFrame(rows, "page_id long, html string, article string")
-    weights = learn_weights(pages.where("page_id < 100"), label_column)
+    weights = learn_weights(pages.where("page_id < 120"), label_column)
     assert all((weight > 0) == name.endswith(" word") for (_, name), weight in weights.items())
     assert weights["unmarked", "furniture"] < weights["unmarked", "p"]
 
-    found = rows_of(extract_main_text(pages.where("page_id >= 100"), weights), "page_id", "text", "n_chars")
-    assert found == [(n, article, len(article)) for n, _, article in rows[100:]]
+    found = rows_of(extract_main_text(pages.where("page_id >= 120"), weights), "page_id", "text", "n_chars")
+    assert found == [(n, article, len(article)) for n, _, article in rows[120:]]
 
 
 @pytest.mark.parametrize(
@@ -84,6 +86,13 @@ def test_references_white_space_and_damaged_markup(html, text):
     assert main_text(html, {}) == text
 
 
+@pytest.mark.parametrize("wrapper", ["<div class=x{n}><p>{text}</p></div>", "<div class=x{n}>{text}</div>"])
+def test_paragraphs_that_each_have_a_container_are_all_kept(wrapper):
+    paragraphs = [prose(random.Random(n), 30) for n in range(5)]
+    body = "".join(wrapper.format(n=n, text=text) for n, text in enumerate(paragraphs))
+    assert main_text(f"<div>{body}</div>", {}) == "\n\n".join(paragraphs)
+
+
 def test_of_equal_regions_the_first_wins():
     assert best_region([2, -5, 1, 1]) == (0, 1)
 

@@ -23,7 +23,8 @@ Weights = Mapping[Feature, float]
 INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
 
 # How likely each kind of word is to belong to the article before any page has been seen, and what that belief weighs.
-_WORD_KINDS = {"prose word": 0.95, "link word": 0.2, "furniture word": 0.0}
+# Stray words lie in other containers than the page's running text does.
+_WORD_KINDS = {"prose word": 0.95, "stray word": 0.55, "link word": 0.2, "furniture word": 0.0}
 _PRIOR_TOKENS = 20
 
 # A tag that never occurs within articles costs as much as this many words that always do.
@@ -121,12 +122,34 @@ def _marked(blocks: list[Block]) -> list[bool]:
     return []
 
 
+def _word_kinds(blocks: list[Block]) -> list[str]:
+    """The kind of each block's words.
+
+    The running text is the first after the title whose lineage has a fair part of the words, or else the lineage with
+    the most. If that is one block among many, the containers say nothing and no word is stray.
+    """
+    text = [block for block in blocks if not (block.is_furniture or block.is_link)]
+    words, title = Counter(), next((place for place, block in enumerate(text) if "h1" in block.before), len(text))
+    for block in text:
+        words[block.lineage] += block.words
+    largest = max(words, key=words.get, default=0)
+    after_title = (block.lineage for block in text[title + 1 :])
+    running = next((lineage for lineage in after_title if 5 * words[lineage] >= words[largest]), largest)
+    is_scattered = sum(block.lineage == running for block in text) == 1 and 2 * words[running] < words.total()
+
+    def kind(block: Block) -> str:
+        if block.is_furniture or block.is_link:
+            return "furniture word" if block.is_furniture else "link word"
+        return "prose word" if is_scattered or block.lineage == running or "h1" in block.before else "stray word"
+
+    return [kind(block) for block in blocks]
+
+
 def _stretches(blocks: list[Block], marked: list[bool]) -> Iterator[list[tuple[Feature, int]]]:
     """The tokens of a page by kind and count: for each block, first the tags before it and then its own."""
     zones = [INSIDE if inside else OUTSIDE for inside in marked] or [UNMARKED] * len(blocks)
-    for block, zone, zone_before in zip(blocks, zones, [OUTSIDE, *zones]):
+    for block, kind, zone, zone_before in zip(blocks, _word_kinds(blocks), zones, [OUTSIDE, *zones]):
         yield [((zone_before if zone == INSIDE else zone, tag), 1) for tag in block.before]
-        kind = "furniture word" if block.is_furniture else "link word" if block.is_link else "prose word"
         yield [((zone, kind), block.words), ((zone, "inline"), block.inline_tags * (kind == "prose word"))]
 
 

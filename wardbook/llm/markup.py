@@ -39,6 +39,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_CLASS = re.compile(r"""\sclass\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"\shidden(?:=|\s*/?$|\s+[\w-]+=)|display\s*:\s*none", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
@@ -49,7 +50,8 @@ class Block:
     """A paragraph or the like, or a whole piece of furniture such as a menu, advert or comment section.
 
     ``before`` has the block-level tags since the last block, end tags with their slash. ``marks`` are the numbers of
-    the outermost article and of the main element around it, 0 for none.
+    the outermost article and of the main element around it, 0 for none. Blocks have the same ``lineage`` if the
+    containers around them have the same names and classes.
     """
 
     before: list[str] = field(default_factory=list)
@@ -60,6 +62,7 @@ class Block:
     inline_tags: int = 0
     is_furniture: bool = False
     marks: tuple[int, int] = (0, 0)
+    lineage: int = 0
 
     @property
     def is_link(self) -> bool:
@@ -85,6 +88,8 @@ class _Element(NamedTuple):
     number: int = 0
     furniture: int = 0
     marks: tuple[int, int] = (0, 0)
+    lineage: int = 0
+    lineage_inside: int = 0
 
 
 class _Reader:
@@ -133,7 +138,7 @@ class _Reader:
             self._end("p")
         if name in _CLOSED_BY_SIBLING and self._stack[-1].name == name:
             self._end(name)
-        _, _, furniture, (article, main) = self._stack[-1]
+        _, _, furniture, (article, main), _, lineage = self._stack[-1]
         if furniture:
             self._texts.append(" ")
             if name in ("h1", "main") and furniture not in self._around_title:
@@ -145,7 +150,8 @@ class _Reader:
             self._block.before.append("furniture" if furniture else name)
         if name not in _VOID:
             marks = (article or (name == "article") * number, main or (name == "main") * number)
-            self._push(_Element(name, number, furniture, marks))
+            inside = hash((lineage, name, *_CLASS.findall(attributes))) if name in _CONTAINERS else lineage
+            self._push(_Element(name, number, furniture, marks, lineage, inside))
 
     def _end(self, name: str) -> None:
         if not self._open[name]:
@@ -175,7 +181,7 @@ class _Reader:
         if words:
             block, element = self._block, self._stack[-1]
             block.text, block.words = " ".join(words), len(words)
-            block.is_furniture, block.marks = bool(element.furniture), element.marks
+            block.is_furniture, block.marks, block.lineage = bool(element.furniture), element.marks, element.lineage
             self._furniture_words[element.furniture] += len(words)
             self.blocks.append(block)
             self._block = Block()
