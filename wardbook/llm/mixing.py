@@ -13,7 +13,7 @@ from wardbook.sources.files import materialize
 Weights = Mapping[str | None, float] | Sequence[float]
 
 _BANDS_PER_DOUBLING = 2
-_RANK_BUCKETS_PER_DOUBLING = 2**8
+_RANK_BUCKETS_PER_DOUBLING = (1, 2**9)
 _STRATUM = ["source", "band"]
 
 
@@ -141,10 +141,10 @@ def _ranked(rows: DataFrame, strata: DataFrame) -> DataFrame:
 def _last_taken(ranked: DataFrame) -> DataFrame:
     """Each stratum's ``last_rank`` in the sample, how many rows are ``tied`` there and for how many there is ``room``.
 
-    Places are counted over narrow buckets of the rank, so no task sorts a whole source.
+    Places are counted over nested buckets of the rank, so no task sorts a whole source.
     """
     ranks = ranked.dropna(subset="rank").groupBy(*_STRATUM, "sample_size", "rank").agg(F.count("*").alias("tied"))
-    order = [[F.floor(_RANK_BUCKETS_PER_DOUBLING * F.log2("rank.ratio"))], [F.col("rank")]]
+    order = [*([F.floor(buckets * F.log2("rank.ratio"))] for buckets in _RANK_BUCKETS_PER_DOUBLING), [F.col("rank")]]
     return (
         with_totals_before(ranks, _STRATUM, order, ["tied"])
         .withColumn("room", F.col("sample_size") - F.col("tied_before"))
