@@ -5,7 +5,7 @@
 2. Each repeated anchor gets a *home*, named after one of the places where it occurs. A window belongs to the home
    of its first anchor. The windows of a copied passage thus share a home and travel as one *region* of text.
 3. A task packs whole homes into shards and hands each shard to the method's own search.
-4. A home too large for a shard is dealt into slices, which are searched separately. They then compare the 128-bit
+4. A home too large for one task is dealt into slices, which are searched separately. They then compare the 128-bit
    fingerprints of their distinct windows, so that no repeat is lost between slices.
 
 Anchors only decide what is compared. A collision among them costs time and never changes the result.
@@ -31,7 +31,7 @@ from wardbook.llm.arrays import (
     sliding_minimum,
 )
 from wardbook.llm.batches import nested, numbers, packs, per_text, structs, text_pieces, unnested
-from wardbook.llm.frames import DOCUMENT_KEY, steps
+from wardbook.llm.frames import DOCUMENT_KEY, Stage, fair_share, steps
 from wardbook.llm.units import Bytes, Words
 from wardbook.operators.skew import lookup
 from wardbook.sources.files import materialize
@@ -39,6 +39,8 @@ from wardbook.sources.files import materialize
 Units = Bytes | Words
 
 _HASHED_AT_ONCE = 2**15
+# Slices are dealt to tasks by hash, which evens out only if a task gets several.
+_SLICES_PER_TASK = 8
 
 _SPAN_FIELDS = "id long, version long, start long, end long"
 _REGION_FIELDS = "home int, slice long, slices long, id long, version long, copies long, start long, size long"
@@ -72,7 +74,7 @@ def repeated_spans(texts: DataFrame, search: Search) -> DataFrame:
     texts = texts.select(*DOCUMENT_KEY, "text")
     with steps(texts.sparkSession) as stage:
         anchors = stage(texts.mapInArrow(partial(_anchor_runs, search), f"{_SPAN_FIELDS}, anchor long"))
-        homes = stage(_homes(anchors, search))
+        homes = _homes(anchors, search, stage)
         run = F.struct("start", "end", "home", "slices")
         shared = stage(
             lookup(anchors, homes.hint("shuffle_hash"), ["anchor"], "inner")
@@ -143,19 +145,22 @@ def _anchor_runs(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch(keys | runs | {"anchor": np.concatenate(anchors).view(np.int64)}).filter(start < end)
 
 
-def _homes(anchors: DataFrame, search: Search) -> DataFrame:
+def _homes(anchors: DataFrame, search: Search, stage: Stage) -> DataFrame:
     """The ``home`` of every anchor that may lie in a repeat, and the number of ``slices`` of that home."""
     frames = F.col("end") - F.col("start")
     # A run that outlasts a window may hold two equal windows by itself, as periodic text does.
     sightings = F.lit(1) if search.earlier_only else F.when(frames > search.window - search.frame + 1, 2).otherwise(1)
     place = F.hash(*DOCUMENT_KEY, F.floor(F.col("start") * 32 / search.shard_size))
-    slices = F.ceil(F.sum("load").over(Window.partitionBy("home")) / (2 * search.shard_size))
-    return (
+    repeated = stage(
         anchors.groupBy("anchor")
         .agg(F.sum(sightings).alias("seen"), F.min(place).alias("home"), F.sum(frames + search.window).alias("load"))
         .where(F.col("seen") > 1)
-        .select("anchor", "home", slices.alias("slices"))
+        .drop("seen")
     )
+    slice_load = fair_share(repeated, F.col("load") / _SLICES_PER_TASK, 2 * search.shard_size)
+    slices = F.ceil(F.sum("load") / slice_load).alias("slices")
+    crowded = stage(repeated.groupBy("home").agg(slices).where(F.col("slices") > 1))
+    return repeated.join(crowded, "home", "left").select("anchor", "home", "slices").fillna({"slices": 1})
 
 
 def _cut_regions(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
