@@ -1,14 +1,13 @@
 """What every operator and pipeline stage does with empty tables, nulls everywhere and columns of awkward names."""
 
 import random
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
 from tests.comparing import rows_of
-from tests.llm.corpora import documents, odd_texts, prose
+from tests.llm.corpora import documents, odd_texts, prose, run_each
 from wardbook.llm.decontamination import flag_contaminated, split_items
 from wardbook.llm.extraction import extract_main_text, learn_weights
 from wardbook.llm.language_model import score_documents
@@ -51,12 +50,6 @@ def with_clashes(docs, *more: str):
     return docs.select("*", *(F.lit(f"my {name}").alias(name) for name in [*CLASHING, *more]))
 
 
-def run_each(calls: dict) -> dict:
-    """On tiny tables a job mostly waits, so several run at a time."""
-    with ThreadPoolExecutor(5) as pool:
-        return {name: pool.submit(call) for name, call in calls.items()}
-
-
 @pytest.fixture(scope="module", params=["odd rows", "no rows"])
 def docs(spark, request):
     return odd_documents(spark).where(F.lit(request.param == "odd rows"))

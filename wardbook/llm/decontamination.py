@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from wardbook.llm.arrays import covered, find, gram_hashes, offsets_of, owners_at, run_offsets, window_starts
 from wardbook.llm.batches import nested, numbers, per_text, text_pieces, unnested
 from wardbook.llm.frames import DOCUMENT_KEY, Carrier, Stage, broadcast, broadcasting, keyed_text, steps, text_of
+from wardbook.llm.identical_rows import spread_join
 from wardbook.llm.units import Words
 from wardbook.llm.wand import THRESHOLD, BlockMaxIndex
 from wardbook.operators.relational import union_all
@@ -96,13 +97,13 @@ def flag_contaminated(
         for load in load_others:
             with broadcasting(spark, load()) as index:
                 found.append(stage(rows.select(*DOCUMENT_KEY, F.explode(_leaks_from(index)).alias("leak"))))
-        rows = rows.withColumn("leaks", _leaks_from(broadcast(spark, load_first())))
+        leaks = _leaks_from(broadcast(spark, load_first()))
         if found:
             further = materialize(union_all(found).groupBy(*DOCUMENT_KEY).agg(F.collect_set("leak").alias("further")))
-            rows = rows.join(further, DOCUMENT_KEY, "left")
-            rows = rows.withColumn("leaks", F.concat("leaks", F.coalesce("further", F.array())))
+            rows = spread_join(rows, further, DOCUMENT_KEY, "left")
+            leaks = F.concat(leaks, F.coalesce("further", F.array()))
     return carrier.deliver(
-        rows.withColumn("leaks", F.sort_array(F.array_distinct("leaks"))),
+        rows.withColumn("leaks", F.sort_array(F.array_distinct(leaks))),
         contaminated=F.size("leaks") > 0,
         item_ids=F.array_distinct("leaks.item_id"),
         leaks=F.col("leaks"),

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from wardbook.llm import gru
 from wardbook.llm.arrays import sums_between
 from wardbook.llm.batches import nested, numbers, text_pieces
-from wardbook.llm.frames import DOCUMENT_KEY, Carrier, broadcasting, keyed_text, steps
+from wardbook.llm.frames import DOCUMENT_KEY, Carrier, Stage, broadcasting, keyed_text, steps
+from wardbook.llm.identical_rows import spread_join, with_repeat, with_row
 from wardbook.llm.units import Bytes, Words, binary_array
 from wardbook.sources.files import materialize
 
@@ -103,11 +104,11 @@ def score_documents(
                 "id long, version long, held_out boolean, symbols binary, n_tokens long, n_common long,"
                 " common_evidence double, spelling double, rare array<long>",
             )
-            encoded = stage(encoded.withColumn("row", F.monotonically_increasing_id()))
+            encoded = _mark_repeats(stage(with_row(encoded)), stage)
         weights = _fit(encoded.where(~F.col("held_out")), vocabulary, settings)
-        scores = materialize(_scores(encoded, counts, vocabulary, weights, settings))
+        scores = materialize(_scores(encoded.where(F.isnull("repeat")), counts, vocabulary, weights, settings))
     return carrier.deliver(
-        carrier.rows.join(scores, DOCUMENT_KEY),
+        spread_join(carrier.rows, scores, DOCUMENT_KEY),
         *("held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"),
         perplexity=F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")),
     )
@@ -198,11 +199,18 @@ def _encode(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         )
 
 
+def _mark_repeats(encoded: DataFrame, stage: Stage) -> DataFrame:
+    """Number each further row of a document as a ``repeat``, by which it gets a shard of its own and isn't scored."""
+    key = [*DOCUMENT_KEY, "held_out"]
+    repeats = with_repeat(encoded.select(*key, "row"), key).where(F.col("repeat") > 0)
+    return encoded.join(stage(repeats.select("row", "repeat")), "row", "left")
+
+
 def _fit(training: DataFrame, vocabulary: Vocabulary, settings: ModelSettings) -> gru.Weights:
     """One pass over all training texts. A single shard goes first, so that later tasks agree on what units mean."""
     weights = gru.initial_weights(vocabulary.symbol_counts, settings.embedding_size, settings.state_size, settings.seed)
     shards = ceil(vocabulary.train_tokens / settings.shard_tokens)
-    shard = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(shards)).alias("shard")
+    shard = F.pmod(F.xxhash64(*DOCUMENT_KEY, "repeat"), F.lit(shards)).alias("shard")
     sharded = training.select(*DOCUMENT_KEY, "symbols", shard)
     early = ceil(shards**0.5)
     for wave, (low, high) in enumerate([(0, min(1, shards)), (1, early), (early, shards)]):

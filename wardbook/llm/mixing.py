@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.llm.frames import Carrier, steps
+from wardbook.llm.identical_rows import spread_join, with_repeat, with_row
 from wardbook.operators.sequences import with_totals_before
-from wardbook.operators.skew import broadcast_if_small, lookup
+from wardbook.operators.skew import broadcast_if_small
 from wardbook.sources.files import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -61,7 +62,7 @@ def mix_sources(
         profile = stage(entrants.groupBy(*_STRATUM, "size", "appeal").count())
         strata = stage(_sample_sizes(profile, _targets(profile, weights, share, most_copies)))
         strata = materialize(strata.join(_last_taken(_ranked(entrants, strata)), _STRATUM, "left"))
-    drawn = _drawn(_ranked(rows, strata))
+    drawn = _drawn(rows, strata)
     return carrier.deliver(drawn, "source_size", "target", "copies", taken=F.col("size") * F.col("copies"))
 
 
@@ -135,7 +136,7 @@ def _ranked(rows: DataFrame, strata: DataFrame) -> DataFrame:
     uniform = (F.shiftrightunsigned(draw, 12) + 0.5) / 2**52
     odds_ratio = uniform / (1 - uniform) / (chance / (1 - chance))
     rank = F.when((chance > 0) & (chance < 1), F.struct(odds_ratio.alias("ratio"), draw.alias("draw")))
-    return lookup(rows, broadcast_if_small(strata), _STRATUM, "inner").withColumns({"chance": chance, "rank": rank})
+    return spread_join(rows, broadcast_if_small(strata), _STRATUM).withColumns({"chance": chance, "rank": rank})
 
 
 def _last_taken(ranked: DataFrame) -> DataFrame:
@@ -155,12 +156,14 @@ def _last_taken(ranked: DataFrame) -> DataFrame:
     )
 
 
-def _drawn(ranked: DataFrame) -> DataFrame:
-    """Add ``copies``. Only repeated rows among which a sample ends have to meet, to be counted off."""
-    rank, last_rank = F.col("rank"), F.col("last_rank")
-    is_parted = (F.col("room") < F.col("tied")) & (rank == last_rank)
-    plain = ranked.where(~is_parted.eqNullSafe(True)).withColumn("chosen", (F.col("chance") >= 1) | (rank <= last_rank))
-    number = F.row_number().over(Window.partitionBy(*_STRATUM).orderBy("id"))
-    parted = ranked.where(is_parted).withColumn("chosen", number <= F.col("room"))
+def _drawn(rows: DataFrame, strata: DataFrame) -> DataFrame:
+    """Add ``copies``. Only repeated rows among which a sample ends are shuffled, to be counted off."""
+    rank, last_rank, ends_in_tie = F.col("rank"), F.col("last_rank"), F.col("room") < F.col("tied")
+    drawn = _ranked(rows, strata).withColumn("chosen", (F.col("chance") >= 1) | (rank <= last_rank))
+    if not strata.where(ends_in_tie).isEmpty():
+        is_parted = (ends_in_tie & (rank == last_rank)).eqNullSafe(True)
+        parted = with_repeat(materialize(with_row(drawn.where(is_parted))), _STRATUM)
+        parted = parted.withColumn("chosen", F.col("repeat") < F.col("room")).drop("row", "repeat")
+        drawn = drawn.where(~is_parted).unionByName(parted)
     copies = F.col("whole") + F.when(F.col("chosen"), 1).otherwise(0)
-    return plain.unionByName(parted).withColumn("copies", copies.cast("int"))
+    return drawn.withColumn("copies", copies.cast("int"))

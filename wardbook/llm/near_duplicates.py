@@ -7,13 +7,14 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.batches import byte_lengths, numbers, packs
 from wardbook.llm.components import component_roots
 from wardbook.llm.count_tree import link_similar
 from wardbook.llm.frames import DOCUMENT_KEY, Carrier, Stage, fair_share, keyed_text, steps, text_of
+from wardbook.llm.identical_rows import spread_join, with_repeat, with_row
 from wardbook.llm.shingles import ShingleIndex
 from wardbook.llm.units import Bytes
 from wardbook.operators.skew import lookup
@@ -75,12 +76,11 @@ def group_near_duplicates(
         further_links = link(_tiles_of_divided_homes(sets, visits, tile_shingles, stage))
         roots = component_roots(first_links.union(further_links), stage)
         groups = materialize(_name_groups(members, texts, roots, stage))
-    first_of_equals = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy("id")) == 1
     return carrier.deliver(
-        carrier.rows.join(groups, DOCUMENT_KEY),
+        _with_groups(carrier.rows, groups),
         "n_shingles",
         "component_id",
-        is_representative=(F.col("n_shingles") == 0) | (F.col("leads") & first_of_equals),
+        is_representative=(F.col("n_shingles") == 0) | F.col("leads"),
     )
 
 
@@ -169,14 +169,26 @@ def _link_in_tiles(threshold: Fraction, token_groups: int, tile_shingles: int, p
 
 
 def _name_groups(members: DataFrame, texts: DataFrame, roots: DataFrame, stage: Stage) -> DataFrame:
-    """For each document key: ``n_shingles``, ``component_id``, and whether it ``leads`` its group."""
+    """For each document key: ``n_rows``, ``n_shingles``, ``component_id``, and whether it ``leads`` its group."""
     rooted = texts.join(roots, "node", "left")
     rooted = rooted.select("digest", "n_shingles", F.coalesce("parent", "node").alias("root"))
-    members = stage(lookup(members, rooted, ["digest"], "inner").drop("digest", "bytes").distinct())
+    members = spread_join(members, rooted, ["digest"]).drop("digest", "bytes")
+    members = stage(members.groupBy(members.columns).agg(F.count("*").alias("n_rows")))
     leaders = members.groupBy("root").agg(F.min(F.struct(F.isnull("own_id"), *DOCUMENT_KEY, "own_id")).alias("leader"))
     return lookup(members, leaders, ["root"], "inner").select(
         *DOCUMENT_KEY,
+        "n_rows",
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("leader.own_id")).otherwise(F.col("own_id")).alias("component_id"),
         ((F.col("id") == F.col("leader.id")) & (F.col("version") == F.col("leader.version"))).alias("leads"),
     )
+
+
+def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each row with its group. Where the leading document has several rows, only one of them still ``leads``."""
+    is_contested = F.col("leads") & (F.col("n_rows") > 1) & (F.col("n_shingles") > 0)
+    if groups.where(is_contested).isEmpty():
+        return spread_join(rows, groups, DOCUMENT_KEY)
+    rivals = materialize(with_row(spread_join(rows, materialize(groups.where(is_contested)), DOCUMENT_KEY)))
+    decided = with_repeat(rivals, DOCUMENT_KEY).withColumn("leads", F.col("repeat") == 0).drop("row", "repeat")
+    return spread_join(rows, groups.where(~is_contested), DOCUMENT_KEY).unionByName(decided)

@@ -32,8 +32,8 @@ from wardbook.llm.arrays import (
 )
 from wardbook.llm.batches import nested, numbers, packs, per_text, structs, text_pieces, unnested
 from wardbook.llm.frames import DOCUMENT_KEY, Stage, fair_share, steps
+from wardbook.llm.identical_rows import spread_join
 from wardbook.llm.units import Bytes, Words
-from wardbook.operators.skew import lookup
 from wardbook.sources.files import materialize
 
 Units = Bytes | Words
@@ -77,12 +77,12 @@ def repeated_spans(texts: DataFrame, search: Search) -> DataFrame:
         homes = _homes(anchors, search, stage)
         run = F.struct("start", "end", "home", "slices")
         shared = stage(
-            lookup(anchors, homes.hint("shuffle_hash"), ["anchor"], "inner")
+            spread_join(anchors, homes.hint("shuffle_hash"), ["anchor"])
             .groupBy(*DOCUMENT_KEY)
             .agg(F.sort_array(F.collect_set(run)).alias("runs"), F.count("*").alias("sightings"))
         )
         findings = stage(
-            texts.join(shared, DOCUMENT_KEY)
+            spread_join(texts, shared, DOCUMENT_KEY)
             .dropDuplicates(DOCUMENT_KEY)
             .mapInArrow(partial(_cut_regions, search), f"{_REGION_FIELDS}, text binary")
             .repartition("home", "slice")
@@ -105,7 +105,7 @@ def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """Add each document's ``spans``, an empty list if it has none, and ``n_removed``, the units that they cover."""
     found = F.coalesce("spans", F.array())
     removed = F.aggregate(found, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return rows.join(spans, DOCUMENT_KEY, "left").withColumns({"spans": found, "n_removed": removed})
+    return spread_join(rows, spans, DOCUMENT_KEY, "left").withColumns({"spans": found, "n_removed": removed})
 
 
 def remainder(units_of: Callable[[pa.Array], Units], text: str, spans: str) -> Column:

@@ -41,7 +41,8 @@ def assign_shards(
     ``size`` is within that of the largest row of the mean; with a constant size, counts are at most one apart.
 
     Rows of one cell are ordered by a hash of ``alike``, which brings equal texts together, and then of their id. So a
-    crowded cell is spread over tasks, and cut, like any other stretch. The rows are shuffled once, and the result
+    crowded cell is spread over tasks, and cut, like any other stretch. Rows that tie in all that and in size are
+    spread by the task that read them. The rows are shuffled once, and but for the order of such ties the result
     doesn't depend on how the input is partitioned.
 
     A null falls into the lowest cell, and a size that is null or below 1 counts as 1. Ids may be null or repeat, and
@@ -57,12 +58,14 @@ def assign_shards(
         size=F.greatest(size.cast("long"), F.lit(1)),
         likeness=F.hash(F.lit(0) if alike is None else alike),
         tie=F.xxhash64(id_column),
+        origin=F.spark_partition_id(),
     )
     with steps(docs.sparkSession) as stage:
         cuts = _cell_boundaries(carrier.rows, list(values), bits, stage)
         curve_index = hilbert_index([_cell(F.col(name), cuts[name], bits) for name in values], bits)
         on_curve = carrier.rows.withColumn("curve_index", curve_index).drop(*values)
-        ordered = materialize(_numbered(on_curve, "curve_index", "likeness", "tie", "size").drop("likeness", "tie"))
+        ordered = _numbered(on_curve, "curve_index", "likeness", "tie", "size", "origin")
+        ordered = materialize(ordered.drop("likeness", "tie", "origin"))
         pieces = materialize(_shard_pieces(ordered, shards))
     # A piece starts only where a shard or a sorted partition does, so there are no more than of those together.
     placed = ordered.join(F.broadcast(pieces), "part").where(F.col("position").between(F.col("low"), F.col("high")))

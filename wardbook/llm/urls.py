@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.bloom import BITS_PER_ENTRY, MOST_BLOCKS, with_possible_hit
 from wardbook.llm.frames import Carrier, lower_ascii, text_of
-from wardbook.operators.skew import lookup
+from wardbook.llm.identical_rows import spread_join
 from wardbook.sources.files import materialize
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
@@ -65,7 +65,7 @@ def filter_urls(
     carrier = Carrier(pages, id=F.col(id_column), url=url, canonical_url=canonical_url(url))
     probed = with_possible_hit(carrier.rows, entries, "canonical_url", bits_per_url, most_blocks)
     exact = entries.withColumn("listed", F.lit(True)).hint("shuffle_hash")
-    hits = lookup(probed.where("possible_hit"), exact, ["canonical_url"])
+    hits = spread_join(probed.where("possible_hit"), exact, ["canonical_url"], "left")
     judged = hits.unionByName(probed.where("NOT possible_hit"), allowMissingColumns=True)
 
     judged = judged.withColumns({"host": _host(F.col("url")), "path": _path(F.col("url"))})
