@@ -43,6 +43,8 @@ def results(spark, shard_sizes):
     session, draw, train = spark.newSession(), random.Random(3), language_model._train_wave
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # One stored file to a task, so that a result that is read back shows the tasks that wrote it.
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
     rows = [(number, prose(draw, 14)) for number in range(ROWS - REPEATS)] + [(None, REPEATED)] * REPEATS
     docs = materialize(documents(session, rows, partitions=8))
 
