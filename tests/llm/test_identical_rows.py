@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm.corpora import documents, prose, run_each
 from wardbook.llm import language_model
+from wardbook.llm.identical_rows import spread_join
 from wardbook.llm.language_model import ModelSettings, score_documents
 from wardbook.llm.mixing import mix_sources
 from wardbook.llm.near_duplicates import group_near_duplicates
@@ -93,3 +94,10 @@ def test_the_repeats_are_judged_alike(results):
 
 def test_each_repeat_has_a_place_of_its_own(results):
     assert len(set(rows_of(results["shards"].result(), "shard", "slot"))) == ROWS
+
+
+def test_spark_may_rerun_single_lost_tasks_of_a_spread_join(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = spread_join(spark.range(ROWS).withColumn("id", F.col("id") % 2), spark.range(ROWS), ["id"])
+    assert "_slice" in plan_of(joined)
+    assert joined._jdf.queryExecution().toRdd().outputDeterministicLevel().toString() != "INDETERMINATE"
