@@ -57,7 +57,7 @@ def lookup(
 
     ``hot_keys`` spares that sample: they are those of the first key column in the table that it comes from.
     """
-    if _will_be_broadcast(table):
+    if will_be_broadcast(table):
         return rows.join(table, list(key), how)
     fingerprint = _fingerprint(rows, key[:1] if hot_keys else key)
     hot = hot_keys() if hot_keys else _slices_per_hot_key(rows, [fingerprint])[0]
@@ -79,7 +79,8 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if _estimated_bytes(table) <= _SMALL_BYTES else table
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the planner finds ``table`` small enough to join it without shuffling the other side."""
     return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 

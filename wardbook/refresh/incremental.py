@@ -16,6 +16,7 @@ from wardbook.loads.mirror import apply_changes, winning_changes
 from wardbook.operators.checks import compare_totals
 from wardbook.operators.ranges import IdSet
 from wardbook.operators.relational import union_all
+from wardbook.operators.skew import will_be_broadcast
 from wardbook.plans import facts, views
 from wardbook.plans.views import REVENUE, TO_COLLECT
 from wardbook.refresh.snapshot import (
@@ -161,13 +162,15 @@ def _current_revenue(after: Hospital, lines: IdSet, bills: IdSet, stage: Callabl
 def _exchange_rows(draft: Draft, view_name: str, stale: DataFrame, fresh: DataFrame) -> dict[date | None, int]:
     """Put ``fresh`` rows in place of the ``stale`` ones, and return how many ids differ in each month.
 
-    Ids are unique on each side, so a row that occurs only once in both together has changed.
+    Ids are unique on each side, so a row that occurs only once in both together has changed. While the stale ids can
+    be broadcast, the rows that stay go from file to file without a shuffle, as they already lie together by month.
     """
     unmatched = stale.unionByName(fresh).groupBy(fresh.columns).count().where(F.col("count") == 1)
     months = dict(unmatched.groupBy("month").agg(F.count_distinct("id")).collect())
     if months:
-        kept = draft.read(view_name, month=months).join(stale.select("id"), "id", "left_anti")
-        replace_months(draft, view_name, fresh.where(in_months(months)).unionByName(kept), months)
+        leaving, entering = stale.select("id"), fresh.where(in_months(months)).hint("rebalance", *BY_MONTH)
+        kept = draft.read(view_name, month=months).join(leaving, "id", "left_anti")
+        replace_months(draft, view_name, entering.unionByName(kept), months, gather=not will_be_broadcast(leaving))
     return months
 
 

@@ -114,9 +114,11 @@ def in_months(months: Collection[date | None]) -> Column:
     return F.when(F.col("month").isNull(), None in months).otherwise(F.col("month").isin(list(filter(None, months))))
 
 
-def replace_months(draft: Draft, view_name: str, rows: DataFrame, months: Collection[date | None]) -> None:
+def replace_months(
+    draft: Draft, view_name: str, rows: DataFrame, months: Collection[date | None], gather: bool = True
+) -> None:
     """Put ``rows`` in place of some months of a view, and measure just those anew."""
-    draft.replace_partitions(view_name, rows, month=months)
+    draft.replace_partitions(view_name, rows, gather, month=months)
     totals = draft.notes[_TOTALS][view_name]
     for month in months:
         totals.pop(str(month or ""), None)

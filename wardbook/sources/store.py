@@ -97,10 +97,10 @@ class Draft(Version):
         """Take the named partitions out of a table."""
         self._exchange(name, self.folders(name, **partitions), {})
 
-    def replace_partitions(self, name: str, rows: DataFrame, **partitions: Collection) -> None:
+    def replace_partitions(self, name: str, rows: DataFrame, gather: bool = True, **partitions: Collection) -> None:
         """Put ``rows`` in place of the named partitions. One that gets no rows ends up empty."""
         self.clear(name, **partitions)
-        self.append(name, rows, self.tables[name]["partition_by"])
+        self.append(name, rows, self.tables[name]["partition_by"], gather)
 
     def route(self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables in a single pass over ``rows``, such as a table and its quarantine.
