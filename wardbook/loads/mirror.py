@@ -38,8 +38,8 @@ class Mirror:
         self.stored.start_with(store, _unchanged(rows))
 
     def load(self, draft: Draft, rows: DataFrame) -> None:
-        """Start afresh, with ``rows`` as the state before all changes."""
-        self.stored.load(draft, _unchanged(rows))
+        """Start afresh, with ``rows`` as the state before all changes. Rows in order of id are not shuffled."""
+        self.stored.load(draft, _unchanged(rows), gather=self.stored.would_scatter(rows))
 
     def upsert(self, draft: Draft, changes: DataFrame) -> None:
         """Apply the usable ones among this table's checked ``changes``."""

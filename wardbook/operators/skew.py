@@ -84,6 +84,12 @@ def will_be_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffles_to_join(rows: DataFrame) -> bool:
+    """Whether the planner carries out a join behind ``rows`` by shuffling both sides."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    return "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     """The planner's own estimate, for which Python has no public call. An unknown size counts as huge."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

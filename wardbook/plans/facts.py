@@ -20,8 +20,10 @@ from wardbook.operators.skew import lookup
 from wardbook.session import run_together
 from wardbook.sources.hospital import Hospital
 
+_ENCOUNTER_KEY = ("encounter_id", "patient_type_id")
 
-def statements(hospital: Hospital) -> DataFrame:
+
+def statements(hospital: Hospital, *details: ColumnOrName) -> DataFrame:
     """What lines and receipts take from their statement, under names that don't clash with their own."""
     return hospital.patient_statement.select(
         F.col("id").alias("statement_id"),
@@ -29,6 +31,7 @@ def statements(hospital: Hospital) -> DataFrame:
         F.col("patient_id").alias("statement_patient_id"),
         "patient_type_id",
         rules.billing_date().alias("billing_date"),
+        *details,
     )
 
 
@@ -37,9 +40,24 @@ def issued_statements(hospital: Hospital) -> DataFrame:
     return statements(hospital).where(F.col("statement_status") == StatementStatus.ISSUED)
 
 
-def live_statements(hospital: Hospital) -> DataFrame:
+def live_statements(hospital: Hospital, *details: ColumnOrName) -> DataFrame:
     """The statements that can be collected on: all but the canceled ones, so open ones too."""
-    return statements(hospital).where(F.col("statement_status") != StatementStatus.CANCELED)
+    return statements(hospital, *details).where(F.col("statement_status") != StatementStatus.CANCELED)
+
+
+def classed_statements(hospital: Hospital) -> DataFrame:
+    """Live statements with their ``classed_encounter_id``, and ``statement_insured`` true if that one is insured.
+
+    Both are null where several insured encounters have the same key.
+    """
+    insured = _insured_encounters(hospital).groupBy(*_ENCOUNTER_KEY).agg(F.count("*").alias("matches"))
+    own = live_statements(hospital, "encounter_id")
+    matched, matches = lookup(own, insured, _ENCOUNTER_KEY, spread_by="statement_id"), F.zeroifnull("matches")
+    classed = {
+        "classed_encounter_id": F.when(matches <= 1, F.col("encounter_id")),
+        "statement_insured": F.when(matches == 1, True),
+    }
+    return matched.withColumns(classed).drop("encounter_id", "matches")
 
 
 def billable_lines(hospital: Hospital) -> DataFrame:
@@ -86,13 +104,22 @@ def typed_revenue_per_statement(hospital: Hospital) -> DataFrame:
 
 def with_revenue_type(lines: DataFrame, hospital: Hospital, spread_by: str = "id") -> DataFrame:
     """Class revenue lines as Credit, Copayment or Cash. A line whose encounter is missing stays."""
-    key = ["encounter_id", "patient_type_id"]
-    insured = encounters(hospital).where(F.col("dealing_type") == DealingType.INSURED)
-    marks = insured.select(*key, F.lit(True).alias("insured"))
-    matched = lookup(lines, marks, key, "left", hospital.hot_keys("bill_services", "encounter_id"), spread_by)
+    marks = _insured_encounters(hospital).withColumn("insured", F.lit(True))
+    hot_keys = hospital.hot_keys("bill_services", "encounter_id")
+    matched = lookup(lines, marks, _ENCOUNTER_KEY, "left", hot_keys, spread_by)
     return matched.withColumn("revenue_type", rules.revenue_type("insured")).drop("insured")
 
 
+def with_revenue_type_by_statement(lines: DataFrame, hospital: Hospital) -> DataFrame:
+    """``with_revenue_type`` for lines on ``classed_statements``. They are read twice, so cache them.
+
+    Only the lines that name another encounter than their statement are shuffled to look it up.
+    """
+    agrees = F.col("encounter_id").eqNullSafe(F.col("classed_encounter_id"))
+    classed = lines.where(agrees).withColumn("revenue_type", rules.revenue_type("statement_insured"))
+    return classed.unionByName(with_revenue_type(lines.where(~agrees), hospital))
+
+
 def patient_paid_lines(hospital: Hospital) -> DataFrame:
     """The billable lines that patients pay themselves. They are owed if their statement is live."""
     return billable_lines(hospital).where(rules.is_patient_paid())
@@ -170,3 +197,7 @@ def around_lines(lines: DataFrame, hospital: Hospital) -> Hospital:
         patient_visits=named.matching(hospital.patient_visits),
         admissions=named.matching(hospital.admissions),
     )
+
+
+def _insured_encounters(hospital: Hospital) -> DataFrame:
+    return encounters(hospital).where(F.col("dealing_type") == DealingType.INSURED).select(*_ENCOUNTER_KEY)

@@ -4,6 +4,7 @@ from collections.abc import Collection, Sequence
 from datetime import date
 from decimal import Decimal
 from functools import partial
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from wardbook.functions.dates import month_of
 from wardbook.functions.money import total
 from wardbook.loads.extracts import forget_changes
 from wardbook.operators.checks import require_equal
+from wardbook.operators.skew import shuffles_to_join
 from wardbook.plans import facts, view_columns
 from wardbook.plans.views import ONE_CASHIER, REVENUE, TO_COLLECT, view_builders
 from wardbook.quality.eligibility import ORIGINS, expected_totals
@@ -34,6 +36,10 @@ _TOTALS_SCHEMA = pa.schema(
     {"view_name": pa.string(), "month": pa.date32(), "row_count": pa.int64(), "total": pa.decimal128(22, 2)}
 )
 
+# A task sorts its rows by month in memory, and writes a file for each month among them.
+_LEAST_ROWS_PER_TASK = 250_000
+_MOST_ROWS_PER_TASK = 2_000_000
+
 
 def refresh_daily_snapshot(
     spark: SparkSession, source: Source, target: Target = None, today: date = TODAY
@@ -129,21 +135,31 @@ def _write_tables(draft: Draft, hospital: Hospital, names: Sequence[str], today:
     builders = view_builders(draft.spark, hospital, today)
     totals, days = (draft.notes.setdefault(note, {}) for note in (_TOTALS, VIEW_DAYS))
 
-    def write(name: str, rows: DataFrame) -> None:
-        draft.replace(name, with_month(rows, name), BY_MONTH)
+    def write(name: str, rows: DataFrame, gather: bool) -> None:
+        draft.replace(name, with_month(rows, name), BY_MONTH, gather)
         totals[name], days[name] = _measured(draft.read(name), name), today.isoformat()
 
+    def build_and_write(name: str) -> None:
+        """Rows that a join has dealt evenly to tasks are written from there, and not shuffled again by month."""
+        rows = builders[name]()
+        write(name, rows, gather=not shuffles_to_join(rows))
+
     def write_from_one_join() -> None:
         """Issued statements are live, so both views of the bill lines are parts of the same join."""
         issued, owed = F.col("statement_status") == StatementStatus.ISSUED, rules.is_patient_paid()
         lines = facts.billable_lines(hospital).drop("action_id", "status", "created_date")
-        joined = facts.on_statements(lines, facts.live_statements(hospital).drop("statement_patient_id"), hospital)
-        with cached(joined.where(issued | owed)) as both:
-            revenue = facts.with_revenue_type(both.where(issued), hospital).select(view_columns.revenue_lines())
+        joined = facts.on_statements(lines, facts.classed_statements(hospital).drop("statement_patient_id"), hospital)
+        gather = not shuffles_to_join(joined)
+        with cached(joined.where(issued | owed)) as kept:
+            both = kept if gather else _in_writing_tasks(kept)
+            typed = facts.with_revenue_type_by_statement(both.where(issued), hospital)
+            revenue = typed.select(view_columns.revenue_lines())
             to_collect = both.where(owed).select(view_columns.amount_to_collect())
-            run_together(draft.spark, partial(write, REVENUE, revenue), partial(write, TO_COLLECT, to_collect))
+            run_together(
+                draft.spark, partial(write, REVENUE, revenue, gather), partial(write, TO_COLLECT, to_collect, gather)
+            )
 
-    steps = {name: lambda name=name: write(name, builders[name]()) for name in names if name in builders}
+    steps = {name: partial(build_and_write, name) for name in names if name in builders}
     if REVENUE in steps and steps.pop(TO_COLLECT, None):
         steps[REVENUE] = write_from_one_join
     if BEDS.name in names:
@@ -151,6 +167,12 @@ def _write_tables(draft: Draft, hospital: Hospital, names: Sequence[str], today:
     run_together(draft.spark, *steps.values())
 
 
+def _in_writing_tasks(kept: DataFrame) -> DataFrame:
+    """Join up the small partitions of cached rows, which adaptive execution leaves as they are."""
+    rows, cores = kept.count(), kept.sparkSession.sparkContext.defaultParallelism
+    return kept.coalesce(max(ceil(rows / _MOST_ROWS_PER_TASK), min(rows // _LEAST_ROWS_PER_TASK, cores), 1))
+
+
 def _measured(stored: DataFrame, view_name: str) -> dict[str, list]:
     months = stored.groupBy("month").agg(F.count("*"), total(ORIGINS[view_name].summand())).collect()
     return {str(month or ""): [rows, str(amount)] for month, rows, amount in months}

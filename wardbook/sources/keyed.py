@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardbook.sources.store import Draft, Store, Version
 
 _MAX_SHARDS = 4096
+_MAX_SCATTER = 8
 
 
 @dataclass(frozen=True)
@@ -37,12 +38,18 @@ class KeyedTable:
         """The name of the side table."""
         return f"{self.name}_waiting"
 
-    def load(self, draft: Draft, rows: DataFrame) -> None:
-        """Start the table afresh from rows that are unique by key."""
-        draft.replace(self.settled, self._sharded(rows), ["shard"])
+    def load(self, draft: Draft, rows: DataFrame, gather: bool = True) -> None:
+        """Start the table afresh from rows that are unique by key. ``gather`` is as in ``Draft.replace``."""
+        draft.replace(self.settled, self._sharded(rows), ["shard"], gather)
         if self.waiting in draft:
             draft.clear(self.waiting)
 
+    def would_scatter(self, rows: DataFrame) -> bool:
+        """Whether ``rows``, written as they lie, would make many files per task and per shard. Only ids are read."""
+        pieces = self._sharded(rows).select(F.spark_partition_id().alias("task"), "shard").distinct()
+        files, tasks, shards = pieces.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("shard")).first()
+        return files > _MAX_SCATTER * max(tasks, shards)
+
     def start_with(self, store: Store, rows: DataFrame) -> None:
         """Publish ``rows`` as the table, unless an earlier run has already published it."""
         store.start_with(self.settled, self._sharded(rows), ["shard"])

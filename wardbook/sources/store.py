@@ -117,7 +117,7 @@ class Draft(Version):
         path = files.child(self.path, folder)
         if partition_by and gather:
             rows = rows.hint("rebalance", *partition_by)
-        rows.write.parquet(path, partitionBy=list(partition_by))
+        rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
         written = files.folder_sizes(self.spark, path + "/*=*" * len(partition_by))
         return {leaf[leaf.rindex(folder) :]: size for leaf, size in written.items()}
 
