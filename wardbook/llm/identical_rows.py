@@ -16,7 +16,7 @@ from wardbook.operators.skew import lookup
 
 def spread_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """A ``lookup`` that deals out the rows of a hot key even if they all have the same ``id``."""
-    return lookup(rows, table, key, how, spread_by=F.xxhash64("id", F.spark_partition_id()))
+    return lookup(rows, table, key, how, shift=F.spark_partition_id())
 
 
 def with_row(rows: DataFrame) -> DataFrame:

@@ -48,6 +48,7 @@ def lookup(
     how: str = "left",
     hot_keys: HotKeys | None = None,
     spread_by: ColumnOrName = "id",
+    shift: Column | None = None,
 ) -> DataFrame:
     """The same rows as ``rows.join(table, key, how)``, for an inner, left, semi or anti join.
 
@@ -56,6 +57,7 @@ def lookup(
     The sample decides only how the work is divided, never the result.
 
     ``hot_keys`` spares that sample: they are those of the first key column in the table that it comes from.
+    ``shift`` moves a row on by that many slices, so that consecutive numbers take turns where hashes might collide.
     """
     if will_be_broadcast(table):
         return rows.join(table, list(key), how)
@@ -66,7 +68,8 @@ def lookup(
 
     slices_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     slices = F.when(fingerprint.isin(list(hot)), slices_of[fingerprint]).otherwise(1)
-    dealt = rows.withColumn("_slice", F.pmod(F.hash(spread_by), slices))
+    hashed = F.pmod(F.hash(spread_by), slices)
+    dealt = rows.withColumn("_slice", hashed if shift is None else F.pmod(hashed + shift, slices))
     copied = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(copied, [*key, "_slice"], how).drop("_slice")
 
