@@ -12,6 +12,7 @@ import duckdb
 import pytest
 
 from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.llm.corpora import documents
 from wardbook.llm import queries
 from wardbook.llm.decontamination import LeakSettings
 from wardbook.llm.frames import WithCode
@@ -28,6 +29,16 @@ def test_query_matches_its_sql(spark, small_source, name):
     assert_same_rows(getattr(queries, name)(spark, small_source), expected)
 
 
+def test_a_shared_passage_of_over_fifty_words_is_reported_though_too_short_to_be_removed(spark, tmp_path):
+    over, fifty = (" ".join(f"{letter}{number}" for number in range(count)) for letter, count in [("a", 51), ("b", 50)])
+    rows = [(1, f"one {over} two"), (2, f"three {over}"), (3, f"four {fifty}"), (4, f"{fifty} five"), (5, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_byte_report(spark, str(tmp_path))
+    assert report.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "n_shared_words"]
+    found = rows_of(report, "doc_id", "n_removed", "n_shared_words")
+    assert found == [(1, 0, 51), (2, 0, 51), (3, 0, 0), (4, 0, 0), (5, 0, 0)]
+
+
 def test_the_quality_rules_keep_good_documents_and_reject_bad_ones(spark, large_source):
     judged = queries.quality_verdicts(spark, large_source).where("NOT base_failed")
     labelled = judged.join(queries.read_table(spark, large_source, "labels"), "doc_id").toPandas()

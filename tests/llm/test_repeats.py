@@ -52,6 +52,21 @@ def without_copied_passages(rows, size: int) -> list[tuple]:
     return in_order(trimmed(*row) for row in split)
 
 
+def shared_passages(rows, size: int) -> list[tuple]:
+    split = [(doc_id, tuple(words_of(text))) for doc_id, text in rows]
+    holders = Counter(window for _, words in split for window in set(windows(words, size)))
+    result = []
+    for doc_id, words in split:
+        marks = removal_marks(words, size, lambda window: holders[window] > 1)
+        edges = np.flatnonzero(np.diff([False, *marks, False])).tolist()
+        result.append((doc_id, sum(marks), edges[0::2], edges[1::2]))
+    return in_order(result)
+
+
+def shared_results(result) -> list[tuple]:
+    return rows_of(result.select("doc_id", "n_shared_words", "shared_spans.start", "shared_spans.end"))
+
+
 def byte_results(result) -> list[tuple]:
     return rows_of(result.selectExpr("doc_id", "n_bytes", "n_removed", "size(spans)", "kept_bytes"))
 
@@ -92,6 +107,20 @@ def test_a_repeat_needs_all_its_bytes_within_one_document(spark):
     assert (result[1].spans, result[1].kept_bytes, result[1].kept_text) == ([(1, 402)], b"<\xa9", "<�")
 
 
+@pytest.mark.parametrize(("size", "shard_bytes"), [(51, 2**20), (13, 800), (2, 12_000)])
+def test_shared_passages_equal_brute_force_and_remove_nothing_more(spark, size, shard_bytes):
+    rows = tangled_texts(seed=size)
+    result = remove_repeated_bytes(documents(spark, rows), shard_bytes=shard_bytes, min_shared_words=size)
+    assert shared_results(result) == shared_passages(rows, size)
+    assert byte_results(result) == without_repeated_bytes(rows, 400)
+
+
+def test_a_passage_repeated_over_many_slices_is_shared_only_if_another_document_has_it(spark):
+    rows = [(1, "a b c " * 1000), (2, "a b c " * 17), (3, "x y z " * 1000)]
+    result = remove_repeated_bytes(documents(spark, rows), shard_bytes=1600, min_shared_words=51)
+    assert shared_results(result) == [(1, 3000, [0], [3000]), (2, 51, [0], [51]), (3, 0, [], [])]
+
+
 @pytest.mark.parametrize(("size", "block_words"), [(13, 2**18), (13, 200), (2, 3000)])
 def test_copied_passages_equal_brute_force_with_whole_and_sliced_homes(spark, size, block_words):
     rows = tangled_texts(seed=size + block_words)

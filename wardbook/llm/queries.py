@@ -26,6 +26,7 @@ URL_RULES = (
     UrlRule("block", "example.com", "/de/"),
     UrlRule("allow", "org", "/fr/"),
 )
+MIN_SHARED_WORDS = 51
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 24
 SHARD_DIMENSIONS = ("source", "lang", "n_chars")
@@ -46,13 +47,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_byte_report(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses when all strings of 400 bytes that occur twice are removed."""
-    return remove_repeated_bytes(read_table(spark, folder, "documents")).select(
+    """What each document loses when all strings of 400 bytes that occur twice are removed.
+
+    ``n_shared_words`` counts its words in passages of over 50 words that another document has too, removed or not.
+    """
+    return remove_repeated_bytes(read_table(spark, folder, "documents"), min_shared_words=MIN_SHARED_WORDS).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_shared_words",
     )
 
 

@@ -6,11 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.arrays import run_offsets, window_starts
-from wardbook.llm.frames import Carrier, keyed_text
-from wardbook.llm.repeats import Search, remainder, repeated_spans, with_spans
+from wardbook.llm.arrays import owners_of, run_offsets, window_starts
+from wardbook.llm.frames import DOCUMENT_KEY, Carrier, keyed_text
+from wardbook.llm.repeats import Search, covered, in_several_documents, remainder, repeated_spans, with_spans
 from wardbook.llm.suffix_array import permuted_prefixes, suffix_array
-from wardbook.llm.units import Bytes
+from wardbook.llm.units import Bytes, Words
+from wardbook.sources.files import materialize
 
 
 def remove_repeated_bytes(
@@ -19,6 +20,7 @@ def remove_repeated_bytes(
     shard_bytes: int = 2**20,
     id_column: str = "doc_id",
     text_column: str = "text",
+    min_shared_words: int | None = None,
 ) -> DataFrame:
     """Remove every UTF-8 byte covered by a string of ``min_bytes`` that also starts anywhere else in the corpus.
 
@@ -30,6 +32,13 @@ def remove_repeated_bytes(
     - ``kept_bytes``: the remaining bytes. A span may end inside a character.
     - ``kept_text``: the same as valid text, with U+FFFD for what is left of such characters
 
+    A copied passage of many short words can be under ``min_bytes``, and then stays. With ``min_shared_words``, every
+    run of that many words that another document has too is reported, whether it is removed or not. Words are split
+    at ASCII white space and compared unchanged. This takes a second search, removes nothing more, and adds:
+
+    - ``shared_spans``: the maximal runs of such words, as word numbers ``start`` (included) and ``end`` (not included)
+    - ``n_shared_words``: the words in them
+
     Equal strings are brought into the same shard (see ``repeats``), and each shard gets a suffix array by induced
     sorting. ``shard_bytes`` bounds a task's memory and doesn't affect the result.
 
@@ -39,6 +48,8 @@ def remove_repeated_bytes(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
+    if min_shared_words is not None and min_shared_words < 1:
+        raise ValueError("min_shared_words must be at least 1")
     gram = max(min_bytes // 6, 1)
     search = Search(
         units=Bytes,
@@ -51,7 +62,13 @@ def remove_repeated_bytes(
         in_shard=partial(_repeats_in_shard, min_bytes),
     )
     carrier = Carrier(docs, **keyed_text(id_column, text_column))
-    rows = with_spans(carrier.rows, repeated_spans(carrier.rows, search))
+    found, reported = repeated_spans(carrier.rows, search), {}
+    if min_shared_words is not None:
+        passages = _shared_passages(carrier.rows, min_shared_words, max(shard_bytes // 4, 1))
+        found = materialize(found.join(passages, DOCUMENT_KEY, "full"))
+        shared = F.coalesce("shared_spans", F.array())
+        reported = {"shared_spans": shared, "n_shared_words": covered(shared)}
+    rows = with_spans(carrier.rows, found)
     return carrier.deliver(
         rows.withColumn("rest", remainder(Bytes, "text", "spans")),
         "n_removed",
@@ -59,7 +76,24 @@ def remove_repeated_bytes(
         n_bytes=F.col("rest.size"),
         kept_bytes=F.col("rest.kept"),
         kept_text=F.make_valid_utf8(F.col("rest.kept").cast("string")),
+        **reported,
+    )
+
+
+def _shared_passages(texts: DataFrame, min_words: int, shard_words: int) -> DataFrame:
+    """The documents that have ``min_words`` in a row in common with another, and those runs as ``shared_spans``."""
+    search = Search(
+        units=Words,
+        window=min_words,
+        frame=min_words,
+        gram=(min_words + 2) // 3,
+        region_size=max(shard_words // 16, min_words),
+        shard_size=shard_words,
+        earlier_only=False,
+        in_shard=partial(_shared_in_shard, min_words),
+        others_only=True,
     )
+    return repeated_spans(texts, search).withColumnRenamed("spans", "shared_spans")
 
 
 def _repeats_in_shard(window: int, shard: Bytes, _: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,3 +116,25 @@ def _repeats_in_shard(window: int, shard: Bytes, _: np.ndarray, copies: np.ndarr
     repeated = np.zeros(len(shard.data), bool)
     repeated[order] = np.repeat(sizes > 1, sizes) | (weights > 1)
     return np.flatnonzero(repeated), order[equal[:-1]]
+
+
+def _shared_in_shard(window: int, shard: Words, ids: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that two documents in the shard have, and as witnesses one of each such window and all the others.
+
+    A window that only one document has here may turn out to be shared with another slice, in all its occurrences.
+    """
+    symbols = shard.values().dictionary_encode().indices.to_numpy()
+    order = suffix_array(symbols)
+    kinds = np.cumsum((permuted_prefixes(symbols, order) < window).take(order), dtype=np.int32)
+
+    starts, counts = window_starts(shard.offsets, window)
+    region = np.full(len(order), -1, np.int32)
+    region[starts] = owners_of(counts)
+    region = region.take(order)
+    order, kinds, region = (column[region >= 0] for column in (order, kinds, region))
+
+    equal = run_offsets(kinds)
+    shared = in_several_documents(equal, ids[region], copies[region] > 1)
+    witnesses = ~shared
+    witnesses[equal[:-1]] = True
+    return np.sort(order[shared]), order[witnesses]

@@ -53,7 +53,8 @@ class Search:
 
     ``in_shard`` takes a shard's regions as units, their documents' ids and how many identical rows each stands for.
     It returns the positions at which repeated windows start, and those of the *witnesses*: the windows that other
-    slices of their home must hear of. With ``earlier_only`` a window counts only if a smaller id has it too.
+    slices of their home must hear of. With ``earlier_only`` a window counts only if a smaller id has it too. With
+    ``others_only`` it counts only if another row has it, and ``in_shard`` gets a hash of the document key as the id.
     """
 
     units: Callable[[pa.Array], Units]
@@ -64,6 +65,7 @@ class Search:
     shard_size: int
     earlier_only: bool
     in_shard: Callable[[Units, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    others_only: bool = False
 
 
 def repeated_spans(texts: DataFrame, search: Search) -> DataFrame:
@@ -104,8 +106,12 @@ def repeated_spans(texts: DataFrame, search: Search) -> DataFrame:
 def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """Add each document's ``spans``, an empty list if it has none, and ``n_removed``, the units that they cover."""
     found = F.coalesce("spans", F.array())
-    removed = F.aggregate(found, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return spread_join(rows, spans, DOCUMENT_KEY, "left").withColumns({"spans": found, "n_removed": removed})
+    return spread_join(rows, spans, DOCUMENT_KEY, "left").withColumns({"spans": found, "n_removed": covered(found)})
+
+
+def covered(spans: Column) -> Column:
+    """The number of units in a list of spans that don't overlap."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
 def remainder(units_of: Callable[[pa.Array], Units], text: str, spans: str) -> Column:
@@ -122,6 +128,16 @@ def remainder(units_of: Callable[[pa.Array], Units], text: str, spans: str) -> C
     return per_text(cut, "size long, kept binary")(text, spans)
 
 
+def in_several_documents(equal: np.ndarray, documents: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """For each occurrence, whether two documents have its window, or one occurrence is ``known`` to be shared.
+
+    Those of window ``i`` are ``equal[i]`` up to ``equal[i + 1]``.
+    """
+    sizes = np.diff(equal)
+    proves = known | (documents != np.repeat(documents[equal[:-1]], sizes))
+    return np.repeat(np.logical_or.reduceat(proves, equal[:-1]), sizes)
+
+
 def _anchor_runs(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each run of consecutive frames of a document that have the same anchor."""
     for rows in text_pieces(batches):
@@ -149,7 +165,8 @@ def _homes(anchors: DataFrame, search: Search, stage: Stage) -> DataFrame:
     """The ``home`` of every anchor that may lie in a repeat, and the number of ``slices`` of that home."""
     frames = F.col("end") - F.col("start")
     # A run that outlasts a window may hold two equal windows by itself, as periodic text does.
-    sightings = F.lit(1) if search.earlier_only else F.when(frames > search.window - search.frame + 1, 2).otherwise(1)
+    by_itself = F.when(frames > search.window - search.frame + 1, 2).otherwise(1)
+    sightings = F.lit(1) if search.earlier_only or search.others_only else by_itself
     place = F.hash(*DOCUMENT_KEY, F.floor(F.col("start") * 32 / search.shard_size))
     repeated = stage(
         anchors.groupBy("anchor")
@@ -205,7 +222,7 @@ def _search_shards(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterato
         units = search.units(shard["text"])
         ids, versions, copies, home, slices, start = numbers(shard, *DOCUMENT_KEY, "copies", "home", "slices", "start")
         to_document = start - units.offsets[:-1]
-        repeated, witnesses = search.in_shard(units, ids, copies)
+        repeated, witnesses = search.in_shard(units, _key_hashes(ids, versions) if search.others_only else ids, copies)
 
         region = owners_at(units.offsets, repeated)
         runs = run_offsets(region, repeated - np.arange(len(repeated)))
@@ -236,6 +253,10 @@ def _search_shards(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterato
         )
 
 
+def _key_hashes(ids: np.ndarray, versions: np.ndarray) -> np.ndarray:
+    return ids ^ versions
+
+
 def _fingerprints(units: Units, positions: np.ndarray, window: int) -> np.ndarray:
     data = memoryview(units.data)
     starts, ends = (bound.tolist() for bound in units.bounds(positions, window))
@@ -250,7 +271,12 @@ def _compare_witnesses(search: Search, meeting: pa.Table) -> pa.Table:
     high, low, ids, versions, start, settled = numbers(witnesses, "high", "low", *DOCUMENT_KEY, "start", "settled")
     equal = run_offsets(high, low)
     sizes = np.diff(equal)
-    repeated = ids > np.repeat(ids[equal[:-1]], sizes) if search.earlier_only else np.repeat(sizes > 1, sizes)
+    if search.earlier_only:
+        repeated = ids > np.repeat(ids[equal[:-1]], sizes)
+    elif search.others_only:
+        repeated = in_several_documents(equal, _key_hashes(ids, versions), settled)
+    else:
+        repeated = np.repeat(sizes > 1, sizes)
     spans = pa.table({"id": ids, "version": versions, "start": start, "end": start + search.window})
     return spans.filter(repeated & ~settled)
 
